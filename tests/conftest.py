@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.archives import SAMPLE, write_folder
+from tests.messy import write_messy_study
 from waveloom.session import build_session
 
 
@@ -33,3 +35,14 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_messy_study(tmp_path_factory.mktemp("messy"), Path(small_data))
+
+
+@pytest.fixture(scope="session")
+def sample_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The hand-made archive as files, in a folder whose name needs escaping in both URIs and patterns."""
+    return write_folder(tmp_path_factory.mktemp("sample") / "raw data [1] 100%", SAMPLE)

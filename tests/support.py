@@ -55,7 +55,9 @@ def assert_as_specified(actual: DataFrame, name: str, data_dir: str) -> None:
     with open_tables(data_dir) as connection:
         expected = connection.sql(specification(name))
         assert actual.columns == expected.columns
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+        assert rows, "the data gives this job nothing to return"
+        assert_same_rows(actual, rows)
 
 
 def plan_of(result: DataFrame) -> str:

@@ -1,4 +1,4 @@
-"""Every job that has a SQL specification returns exactly its rows."""
+"""Every job that has a SQL specification returns exactly its rows, even from a study full of odd rows."""
 
 import pytest
 
@@ -8,5 +8,5 @@ from waveloom.jobs.specifications import specified_jobs
 
 
 @pytest.mark.parametrize("name", specified_jobs())
-def test_job_meets_its_specification(spark, medium_data, name):
-    assert_as_specified(all_jobs()[name](spark, medium_data), name, medium_data)
+def test_job_meets_its_specification(spark, messy_data, name):
+    assert_as_specified(all_jobs()[name](spark, messy_data), name, messy_data)

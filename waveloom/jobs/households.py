@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from waveloom.functions.keys import household_of_id
 from waveloom.operators import households
 from waveloom.operators.components import connected_components
+from waveloom.operators.households import HOUSEHOLD_KEYS
 from waveloom.operators.reshape import feature_columns
 from waveloom.operators.selection import is_section
 from waveloom.plans.extract import extract_section
-from waveloom.plans.panel import HOUSEHOLD_KEYS, plan_files
+from waveloom.plans.panel import plan_files
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
@@ -26,7 +27,7 @@ def tenure_lines(archive: Archive) -> DataFrame:
     """The housing section's lines that name a household: who answered, and whether the home is owned or rented."""
     request = Request.of({**_MEMBERS, "h004": _TENURE})
     lines = extract_section(archive, request, "h", HOUSEHOLD_LEVEL).where(F.isnotnull("hhid"))
-    return lines.select(*HOUSEHOLD_KEYS, "record_id", *request.aliases)
+    return lines.select("wave", "hhid", "record_id", *request.aliases)
 
 
 def household_representative(
@@ -48,7 +49,8 @@ def household_priority_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*choices)
         .where(record["default"] != record["financial"])
         .select(
-            *HOUSEHOLD_KEYS,
+            "wave",
+            "hhid",
             *(column.alias(f"{name}_record_id") for name, column in record.items()),
             *(column.alias(f"{name}_answer") for name, column in answer.items()),
             (~answer["default"].eqNullSafe(answer["financial"])).alias("answer_differs"),
@@ -62,7 +64,7 @@ def household_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         votes.agg(F.count(_TENURE).alias("votes"))
         .where(F.col("votes") > 0)
-        .groupBy(*HOUSEHOLD_KEYS)
+        .groupBy("wave", "hhid")
         .agg(
             F.sum("votes").alias("answers"),
             F.count("*").alias("distinct_answers"),

@@ -1,14 +1,20 @@
-"""Learned models on the panels: who drops out, what income is missing, and how spending is split."""
+"""Learned models on the panels: who drops out, what the missing answers may be, and how spending is split."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waveloom.jobs.assemblies import study_spec
+from waveloom.jobs.defaults import CORE_PATTERNS, EXPLORE, SPENDING_PATTERNS
 from waveloom.jobs.longitudinal import INTERVIEWED
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.reshape import feature_columns, shift_feature, wide_to_long
+from waveloom.plans.assembly import Assembly
+from waveloom.sources.fixed_width import ReadOptions
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
+from waveloom.stats.imputation import impute, pool_means
 from waveloom.stats.regression import predict_probability, predict_value, with_features
 from waveloom.stats.segments import with_segment
 
@@ -19,11 +25,16 @@ _SPENDING_SHARES = {
     "hctrans": "transport_share",
     "hchous": "housing_share",
 }
+_PURCHASES = ("rauto_pur_f", "rrefrig_pur_f", "rwasherdrier_pur_f", "rdishwasher_pur_f", "rtv_pur_f")
+_ANSWERS_BY_SURVEY = {
+    "core": ("rpr_lose_job", "rrisk_financial", "rhosp_cost_oop", "rmstat", "ragey_b", "hitot"),
+    "mail": ("hctots", "hcdurs", "hcndur", "hctotc", *_PURCHASES),
+}
 
 
 def _log_amount(amount: Column) -> Column:
-    """``ln(1 + amount)``, on which incomes are roughly normal; null for anything but a finite amount from zero."""
-    return F.when((amount >= 0) & (amount < float("inf")), F.log1p(amount))
+    """``ln(1 + amount)``, on which incomes are roughly normal; null for anything but a finite positive amount."""
+    return F.when((amount > 0) & (amount < float("inf")), F.log1p(amount))
 
 
 def _categories(*names: str) -> dict[str, Column]:
@@ -61,10 +72,11 @@ def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household income of everyone interviewed, with a prediction for every row that fills it where it is missing.
 
     The prediction draws on traits, age, marital state and the person's standing in *other* waves, nearer ones
-    counting more. It never sees an income of the same wave.
+    counting more. It never sees an income of the same wave. Zero incomes are not learned from: they are rare, and on
+    the log scale so far out that a few would pull the whole fit.
     """
     wide = StudyData(spark, data_dir).table(WIDE_CORE)
-    positive = {wave: F.nullif(_log_amount(F.col(name)), F.lit(0.0)) for wave, name in feature_columns(wide, "hitot").items()}
+    positive = {wave: _log_amount(F.col(name)) for wave, name in feature_columns(wide, "hitot").items()}
     levels = wide.agg(*map(F.avg, positive.values())).first()
     standings = (
         F.struct(F.lit(wave).alias("wave"), (income - level).alias("standing"))
@@ -115,3 +127,30 @@ def spending_segments(spark: SparkSession, data_dir: str, *, segments: int = 4,
         .select(*PANEL_KEYS, *((F.col(feature) / total).alias(share) for feature, share in _SPENDING_SHARES.items()))
     )
     return with_segment(replies, list(_SPENDING_SHARES.values()), segments, seed)
+
+
+def multiple_imputation(
+    spark: SparkSession, data_dir: str, *, imputations: int = 5, sweeps: int = 4, seed: int = 0
+) -> DataFrame:
+    """The four-source panel completed several times, each missing answer drawn from a model of the other answers.
+
+    There is one row per imputation, person and wave in which that person took part; of several rows in a wave, the
+    lowest answer counts. Refused and unknown codes are missing answers. What a person was not asked stays null.
+    """
+    spec = study_spec(StudyData(spark, data_dir), EXPLORE, CORE_PATTERNS, SPENDING_PATTERNS)
+    assembled = Assembly(spark, replace(spec, options=ReadOptions(drop_sentinels=True))).panel(flags=True)
+    answers, participation = [], []
+    for survey, names in _ANSWERS_BY_SURVEY.items():
+        answers += [F.min(name).alias(name) for name in names]
+        participation.append(F.bool_or(F.greatest(f"in_{survey}", *map(F.isnotnull, names))).alias(survey))
+    panel = assembled.dropna(subset="hhidpn").groupBy(*PANEL_KEYS).agg(*answers, *participation)
+    took_part = {name: F.col(survey) for survey, names in _ANSWERS_BY_SURVEY.items() for name in names}
+    participants = panel.where(F.greatest(*_ANSWERS_BY_SURVEY))
+    return impute(participants, took_part, ["rmstat", *_PURCHASES], imputations, sweeps, seed)
+
+
+def pooled_wave_means(
+    spark: SparkSession, data_dir: str, *, variables: Sequence[str] = ("hitot", "hctots", "rpr_lose_job"), seed: int = 0
+) -> DataFrame:
+    """Means per wave from the multiply imputed panel, with standard errors that include the cost of non-response."""
+    return pool_means(multiple_imputation(spark, data_dir, seed=seed), variables)

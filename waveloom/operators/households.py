@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from waveloom.operators.joins import join_sections
 from waveloom.study import COVER_SHEET_FIRST
 
+# The most selective key leads, because Spark's sorts compare a prefix of the first key before anything else.
+HOUSEHOLD_KEYS = ("hhid", "wave")
+
 
 def first_line(priority: Sequence[str], columns: Sequence[str]) -> Column:
     """An aggregate: the whole line that sorts first by ``priority``, nulls last, and then by ``columns``.
@@ -21,7 +24,7 @@ def first_line(priority: Sequence[str], columns: Sequence[str]) -> Column:
 
 def household_representative(
     lines: DataFrame,
-    keys: Sequence[str] = ("wave", "hhid"),
+    keys: Sequence[str] = HOUSEHOLD_KEYS,
     priority: Sequence[str] = COVER_SHEET_FIRST,
     ordinal: str | None = "record_id",
 ) -> DataFrame:
@@ -37,7 +40,7 @@ def household_representative(
 
 
 def attach_household(
-    people: DataFrame, households: DataFrame, keys: Sequence[str] = ("wave", "hhid"), crowded: bool | None = None
+    people: DataFrame, households: DataFrame, keys: Sequence[str] = HOUSEHOLD_KEYS, crowded: bool | None = None
 ) -> DataFrame:
     """Copy the one line of each household to all its members.
 

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -154,7 +154,7 @@ class Assembly:
         self.build_sources()
         return join_panels({source: self.source_panel(source) for source in self.spec.sources}, flags=flags)
 
-    def export(self, path: str, single_file: bool = False, sort_by: tuple[str, ...] = ()) -> AssemblyResult:
+    def export(self, path: str, single_file: bool = False, sort_by: Sequence[str] = ()) -> AssemblyResult:
         """Write the joined panel as CSV, replacing an earlier export, and log the core panel's coverage."""
         panel = self.panel()
         coverage = wave_coverage(self.source_panel(CORE))
@@ -170,7 +170,7 @@ def assemble(
     output: str,
     work_folder: str | None = None,
     single_file: bool = False,
-    sort_by: tuple[str, ...] = (),
+    sort_by: Sequence[str] = (),
 ) -> AssemblyResult:
     """Assemble the sources of ``spec`` and export them.
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError, RequestError
 from waveloom.functions.keys import person_key
-from waveloom.operators.households import attach_household, household_representative
+from waveloom.operators.households import HOUSEHOLD_KEYS, attach_household, household_representative
 from waveloom.operators.outer_join import (
     SIDE,
     SPREAD,
     has_crowded_key,
     join_stacked,
     key_sizes,
+    max_group_rows,
     pack,
     side_column,
     spread_null_keys,
@@ -35,7 +36,6 @@ from waveloom.study import CORE, MAIL
 
 logger = logging.getLogger(__name__)
 
-HOUSEHOLD_KEYS = ("wave", "hhid")
 _HOUSEHOLD = (*HOUSEHOLD_KEYS, SPREAD)
 _PERSON = (*_HOUSEHOLD, "pn")
 
@@ -86,6 +86,18 @@ class _Sides:
         return [F.expr(f"coalesce({', '.join(own)}) AS `{alias}`") for alias, own in candidates.items()]
 
 
+def _has_crowded_household(lines: DataFrame, sides: int) -> bool:
+    """Whether any household's people come to more joined rows than one group may hold."""
+    limit = max_group_rows(lines.sparkSession)
+    # Counting by household is cheap and brackets the answer. People are counted only if that leaves it open.
+    bounds = key_sizes(lines, _HOUSEHOLD, sides).agg(F.max(F.array_max("sizes")), F.max("joined_rows")).first()
+    at_least, at_most = (bound or 0 for bound in bounds)
+    if at_least <= limit < at_most:
+        households = key_sizes(lines, _PERSON, sides).groupBy(*_HOUSEHOLD)
+        return has_crowded_key(households.agg(F.sum("joined_rows").alias("joined_rows")))
+    return at_least > limit
+
+
 @dataclass(frozen=True)
 class PanelPlan:
     """The files that make up a panel and the columns to take from them.
@@ -104,10 +116,10 @@ class PanelPlan:
         return [*self.person_files, *self.household_files]
 
     def _decode(self, archive: Archive, files: Sequence[DataFile], households: DataFrame | None) -> DataFrame:
-        decoded = decode_columns(archive.lines(files), files, self.request, self.options)
-        if households is not None:
-            decoded = of_households(decoded, households)
-        return decoded
+        held = {variable for file in files for variable, _ in requested_fields(file, self.request)}
+        request = Request(tuple(variable for variable in self.request.variables if variable in held))
+        decoded = decode_columns(archive.lines(files), files, request, self.options)
+        return decoded if households is None else of_households(decoded, households)
 
     def _household_lines(self, archive: Archive, households: DataFrame | None) -> DataFrame:
         """One row per household with the kept line of each of its files."""
@@ -139,19 +151,15 @@ class PanelPlan:
         lines = sides.stack(decoded, _PERSON, carry)
 
         # One count of the ids settles both joins. If no household is crowded, both can use a single shuffle.
-        sizes = key_sizes(lines, _PERSON, len(sides)).groupBy(*_HOUSEHOLD)
-        crowded = has_crowded_key(sizes.agg(F.sum("joined_rows").alias("joined_rows")))
-        if not crowded:
+        crowded = (len(sides) > 1 or bool(self.household_files)) and _has_crowded_household(lines, len(sides))
+        if self.household_files and not crowded:
             lines = lines.repartition(*_HOUSEHOLD)
-        if distinct:
-            # Copies would otherwise multiply in the join, only to be dropped after it.
-            lines = lines.distinct()
 
         extras = []
         if list_sections:
             sections = (f"{side_column(side)}.section" for side in range(len(sides)))
             extras.append(F.array_compact(F.array(*sections)).alias("sections"))
-        rows = join_stacked(lines, _PERSON, len(sides), crowded).select(*_PERSON, *sides.values(), *extras)
+        rows = join_stacked(lines, _PERSON, len(sides), crowded, distinct).select(*_PERSON, *sides.values(), *extras)
         if self.household_files:
             rows = attach_household(rows, self._household_lines(archive, households), _HOUSEHOLD, crowded)
         rows = rows.drop(SPREAD)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from waveloom.errors import RequestError
 from waveloom.operators.changes import KEPT, REMOVED, UNCHANGED, compare_rows, upsert_rows
+from waveloom.operators.households import HOUSEHOLD_KEYS
 from waveloom.operators.joins import PANEL_KEYS
-from waveloom.plans.panel import HOUSEHOLD_KEYS, PanelPlan, of_households, plan_panel
+from waveloom.plans.panel import PanelPlan, of_households, plan_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sinks.wave_table import WaveTable, stored_types, waves_of

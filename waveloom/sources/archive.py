@@ -110,9 +110,7 @@ class FolderArchive(Archive):
         return [StoredFile(self._name(uri), uri, size) for uri, size in file_sizes(self._scan).items()]
 
     def listing(self) -> DataFrame:
-        # A scan has no rows for empty files, but its file index knows them.
-        uris = dict.fromkeys(self._name(uri) for uri in self._scan.inputFiles())
-        uris.update((file.name, file.uri) for file in self._stored)
+        uris = {file.name: file.uri for file in self._stored}
         paths = metadata_table(
             self.spark, [{"file_path": name, "uri": uri} for name, uri in uris.items()], "file_path string, uri string"
         )

@@ -5,6 +5,7 @@ serves any number of files and layouts, needs no shuffle, and works on streams a
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
-from waveloom.functions.cells import decode_number, decode_text, is_filled, plain_decimal
+from waveloom.functions.cells import decode_number, decode_text, is_filled, missing_reason, plain_decimal
 from waveloom.request import Request, Variable
 from waveloom.runtime.bounded import metadata_side
 from waveloom.sources.layouts import Field, with_fields
@@ -24,7 +25,11 @@ from waveloom.study import ID_FIELDS
 # What every decoded line says about where it comes from.
 ORIGIN_COLUMNS = ("record_id", "file_path", "received_at", "survey", "survey_year", "wave", "stem", "section")
 
-FIELDS_TYPE = "array<struct<name: string, is_text: boolean, start: int, width: int>>"
+# A field as a line sees it: one struct with these parts, or the names of columns that hold them.
+FieldColumns = Column | Mapping[str, str]
+_FIELD_PARTS = {"name": "string", "is_text": "boolean", "start": "int", "width": "int"}
+FIELDS_TYPE = f"array<struct<{', '.join(f'{part}: {spark_type}' for part, spark_type in _FIELD_PARTS.items())}>>"
+
 _FILE_SCHEMA = (
     "file_path string, survey string, survey_year int, wave int, stem string, section string, "
     "_hhid struct<start: int, width: int>, _pn struct<start: int, width: int>"
@@ -33,10 +38,15 @@ _FILE_SCHEMA = (
 
 @dataclass(frozen=True)
 class ReadOptions:
-    """``strict`` stops at a malformed number instead of reading null. ``null_texts`` read as null in any field."""
+    """How doubtful cells are read.
+
+    ``strict`` stops at a malformed number instead of reading null. ``null_texts`` read as null in any field.
+    ``drop_sentinels`` reads a number field's refused and unknown codes as null.
+    """
 
     strict: bool = False
     null_texts: tuple[str, ...] = ()
+    drop_sentinels: bool = False
 
 
 def field_record(field: Field | None) -> dict[str, Any] | None:
@@ -44,7 +54,7 @@ def field_record(field: Field | None) -> dict[str, Any] | None:
     return field and {"name": field.name, "is_text": field.is_text, "start": field.start, "width": field.width}
 
 
-def cut(field: Column) -> Column:
+def cut(field: FieldColumns) -> Column:
     """A field's range of ``line_text``, as far as the line reaches."""
     return F.substr("line_text", field["start"], field["width"])
 
@@ -130,58 +140,21 @@ def with_values(cells: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _ColumnGroup:
-    """The text or the number columns of a read.
-
-    A line decodes only the fields that its own file has, into one array. Every candidate of every alias has a
-    slot, and a per-file index says where in the array that slot's value lies, if the file has it.
-    """
-
-    name: str
-    is_text: bool
-    slots: tuple[tuple[str, int], ...] = ()
-
-    @property
-    def schema(self) -> str:
-        return f"{self.name}_fields {FIELDS_TYPE}, {self.name}_index array<int>"
-
-    def facts(self, candidates: Mapping[str, Sequence[Field]]) -> dict[str, Any]:
-        held = [(alias, rank) for alias, rank in self.slots if rank < len(candidates.get(alias, ()))]
-        places = {slot: place for place, slot in enumerate(held)}
-        return {
-            f"{self.name}_fields": [field_record(candidates[alias][rank]) for alias, rank in held],
-            f"{self.name}_index": [places.get(slot) for slot in self.slots],
-        }
-
-    def any_filled(self) -> Column:
-        return F.exists(f"{self.name}_fields", lambda field: is_filled(cut(field)))
-
-    def values(self, options: ReadOptions) -> Column:
-        decode = _text_value if self.is_text else _number_value
-        return F.transform(f"{self.name}_fields", lambda field: decode(field, options))
-
-    def column(self, alias: str) -> Column:
-        own = (number for number, (owner, _) in enumerate(self.slots) if owner == alias)
-        candidates = ", ".join(f"get({self.name}, {self.name}_index[{number}])" for number in own)
-        return F.expr(f"coalesce({candidates})").alias(alias)
-
-
 def _unless_null_text(raw: Column, options: ReadOptions) -> Column:
     return F.when(~decode_text(raw).isin(*options.null_texts), raw) if options.null_texts else raw
 
 
-def _number_value(field: Column, options: ReadOptions) -> Column:
+def _number_value(field: FieldColumns, options: ReadOptions) -> Column:
     raw = _unless_null_text(cut(field), options)
-    if not options.strict:
-        return decode_number(raw)
-    cause = F.format_string("malformed number '%s' in field %s of %s", decode_text(raw), field["name"], "file_path")
-    return F.coalesce(decode_number(raw), F.when(is_filled(raw), F.raise_error(cause)))
+    number = decode_number(raw)
+    if options.strict:
+        cause = F.format_string("malformed number '%s' in field %s of %s", decode_text(raw), field["name"], "file_path")
+        number = F.coalesce(number, F.when(is_filled(raw), F.raise_error(cause)))
+    return F.when(missing_reason(number, field["width"]).isNull(), number) if options.drop_sentinels else number
 
 
-def _text_value(field: Column, options: ReadOptions) -> Column:
-    text = decode_text(_unless_null_text(cut(field), options))
-    return F.when(field["is_text"], text).otherwise(plain_decimal(_number_value(field, options)))
+def _text_value(field: FieldColumns, options: ReadOptions) -> Column:
+    return decode_text(_unless_null_text(cut(field), options))
 
 
 def text_aliases(files: Iterable[DataFile], request: Request) -> set[str]:
@@ -201,36 +174,43 @@ def decode_columns(
     has none. One that is text in any file is text in all, with numbers in plain decimal form. Lines that are blank
     in every field read are dropped. ``_file_no`` is the place of the line's file in ``files``.
     """
-    candidates: dict[DataFile, dict[str, list[Field]]] = {file: {} for file in files}
-    for file, by_alias in candidates.items():
+    # The n-th field that a file has for an alias is described in the columns of the slot (alias, n).
+    slots: dict[tuple[str, int], dict[str, str]] = {}
+    facts: dict[DataFile, dict[str, Any]] = {}
+    held_as_number = set()
+    for file_no, file in enumerate(files):
+        facts[file], seen = {"_file_no": file_no}, Counter()
         for variable, field in requested_fields(file, request):
-            by_alias.setdefault(variable.alias, []).append(field)
+            new_slot = {part: f"_{part}_{len(slots)}" for part in _FIELD_PARTS}
+            slot = slots.setdefault((variable.alias, seen[variable.alias]), new_slot)
+            facts[file] |= {slot[part]: value for part, value in field_record(field).items()}
+            seen[variable.alias] += 1
+            if not field.is_text:
+                held_as_number.add(variable.alias)
+    as_text = text_aliases(files, request)
 
-    def slots(aliases: Iterable[str]) -> tuple[tuple[str, int], ...]:
-        depth = {alias: max([1, *(len(held.get(alias, ())) for held in candidates.values())]) for alias in aliases}
-        return tuple((alias, rank) for alias, ranks in depth.items() for rank in range(ranks))
+    def value(alias: str, slot: dict[str, str]) -> Column:
+        if alias not in as_text:
+            return _number_value(slot, options)
+        text = _text_value(slot, options)
+        if alias not in held_as_number:
+            return text
+        return F.when(F.col(slot["is_text"]), text).otherwise(plain_decimal(_number_value(slot, options)))
 
-    as_text = text_aliases(files, request)
-    texts = _ColumnGroup("_texts", True, slots(alias for alias in request.aliases if alias in as_text))
-    numbers = _ColumnGroup("_numbers", False, slots(alias for alias in request.aliases if alias not in as_text))
-    groups = [group for group in (texts, numbers) if group.slots]
+    def column(alias: str) -> Column:
+        values = [value(alias, slot) for (owner, _), slot in slots.items() if owner == alias]
+        return F.coalesce(*values or [F.lit(None).cast("string" if alias in as_text else "double")]).alias(alias)
 
-    facts = {
-        file: {"_file_no": number, **texts.facts(held), **numbers.facts(held)}
-        for number, (file, held) in enumerate(candidates.items())
-    }
-    filled = F.isnotnull("hhid") | F.isnotnull("pn")
-    for group in groups:
-        filled |= group.any_filled()
+    slot_schema = (f"{slot[part]} {spark_type}" for slot in slots.values() for part, spark_type in _FIELD_PARTS.items())
+    other_cells = F.concat_ws("", cut(F.col("_pn")), *map(cut, slots.values()))
     return (
-        with_layout(lines, facts, f"_file_no int, {texts.schema}, {numbers.schema}")
-        .where(filled)
-        .withColumns({group.name: group.values(options) for group in groups})
+        with_layout(lines, facts, ", ".join(["_file_no int", *slot_schema]))
+        .where(is_filled(cut(F.col("_hhid"))) | is_filled(other_cells))
         .select(
             *ORIGIN_COLUMNS,
             "_file_no",
             *(_unless_null_text(F.col(name), options).alias(name) for name in ID_FIELDS),
-            *((texts if alias in as_text else numbers).column(alias) for alias in request.aliases),
+            *map(column, request.aliases),
         )
     )
 
@@ -242,9 +222,11 @@ class FileDecoder:
     """
 
     def __init__(self, options: ReadOptions = ReadOptions()) -> None:
-        texts, numbers = _ColumnGroup("_texts", True), _ColumnGroup("_numbers", False)
-        self._filled = texts.any_filled() | numbers.any_filled()
-        self._values = [group.values(options).alias(group.name) for group in (texts, numbers)]
+        self._filled = F.exists(F.concat("_texts_fields", "_numbers_fields"), lambda field: is_filled(cut(field)))
+        self._values = [
+            F.transform("_texts_fields", lambda field: _text_value(field, options)).alias("_texts"),
+            F.transform("_numbers_fields", lambda field: _number_value(field, options)).alias("_numbers"),
+        ]
 
     def decode(self, lines: DataFrame, file: DataFile, names: Iterable[str] | None = None) -> DataFrame:
         """The ids and the fields in ``names`` (all by default), in layout order, without lines blank in all of them.

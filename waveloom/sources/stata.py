@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from waveloom.functions.values import as_text
-from waveloom.runtime.bounded import collect_metadata
+from waveloom.runtime.bounded import collect_metadata, metadata_table
 from waveloom.sources import dta
 from waveloom.sources.dta import FIXED_STRING, LONG_STRING, NUMBER_TYPES, DtaFile, StataFormatError
-from waveloom.sources.text_files import decode_bytes, scan_folder
+from waveloom.sources.text_files import decode_bytes, file_sizes, scan_folder
 
 # The task functions travel with their code, so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(dta)
@@ -167,17 +167,24 @@ class StataFiles:
     Variables are matched by name, so format, byte order and variable order may differ from file to file.
     """
 
-    def __init__(self, files: DataFrame, split_bytes: int | None = None) -> None:
+    def __init__(self, files: DataFrame, split_bytes: int | None = None, task_count: int | None = None) -> None:
         """``files`` has ``source_file``, ``length`` and ``content``; with null content, ``source_file`` is a URI."""
         self._files = files
         self._split_bytes = split_bytes
+        self._task_count = task_count
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Self:
         """One ``.dta`` file, or all of those below a folder. A task reads at most ``split_bytes`` of records."""
-        found = scan_folder(spark, path).where(F.lower("_metadata.file_name").endswith(".dta"))
-        source_file, content = F.col("_metadata.file_path"), F.lit(None).cast("binary")
-        return cls(found.select(source_file.alias("source_file"), "length", content.alias("content")), split_bytes)
+        sizes = {uri: size for uri, size in file_sizes(scan_folder(spark, path)).items() if uri.lower().endswith(".dta")}
+        files = metadata_table(
+            spark,
+            [{"source_file": uri, "length": size} for uri, size in sizes.items()],
+            "source_file string, length bigint, content binary",
+        )
+        task_count = max(sum(sizes.values()) // split_bytes + 1, spark.sparkContext.defaultParallelism)
+        # If everything fits into one split, there is nothing to divide.
+        return cls(files, split_bytes, task_count) if sum(sizes.values()) > split_bytes else cls(files)
 
     @classmethod
     def in_table(cls, table: DataFrame, name: Column, content: Column) -> Self:
@@ -193,11 +200,6 @@ class StataFiles:
         declared = StructType.fromDDL(f"source_file string, {schema}")
         return ranges.mapInArrow(partial(_run_task, task, to_arrow_schema(declared)), declared)
 
-    @cached_property
-    def _task_count(self) -> int:
-        total_bytes = self._files.agg(F.sum("length")).first()[0] or 0
-        return max(total_bytes // self._split_bytes + 1, self._files.sparkSession.sparkContext.defaultParallelism)
-
     @cached_property
     def variables(self) -> dict[str, StataVariable]:
         """The variables that the headers declare, in stored order. An unreadable file is rejected by name."""
@@ -206,14 +208,14 @@ class StataFiles:
         )
         # Older files write %d for %td, and a minus sign only aligns the display.
         date_format = F.left(F.regexp_replace("display_format", "^%-?t?(?=[a-z])", "%t"), F.lit(3))
-        merged = headers.groupBy("problem", "name").agg(
+        merged = headers.groupBy(F.concat("source_file", F.lit(": "), "problem").alias("problem"), "name").agg(
             F.min(F.struct("source_file", "place")).alias("first_seen"),
             F.collect_set("storage").alias("storage"),
             F.collect_set(F.when(date_format.isin(*_DATE_FORMATS), date_format)).alias("date_formats"),
             F.bool_or("is_labelled").alias("is_labelled"),
         )
         rows = sorted(collect_metadata(merged, "Stata variables"), key=lambda row: row.first_seen)
-        if problems := [f"{row.first_seen.source_file}: {row.problem}" for row in rows if row.problem]:
+        if problems := [row.problem for row in rows if row.problem]:
             raise StataFormatError("; ".join(problems))
         return {
             row.name: StataVariable(row.name, frozenset(row.storage), frozenset(row.date_formats), row.is_labelled)

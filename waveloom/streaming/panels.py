@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.functions.cells import trim_end
-from waveloom.operators.households import first_line
+from waveloom.operators.households import HOUSEHOLD_KEYS, first_line
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.validation import line_identity
 from waveloom.streaming.tables import MaintainedTable, appended, table_path, table_reader, upserted
@@ -37,14 +37,14 @@ def distinct_lines(lines: DataFrame, folder: str) -> MaintainedTable:
 
 def household_representatives(lines: DataFrame, priority: Sequence[str], folder: str) -> MaintainedTable:
     """Store the first line by ``priority`` and ``record_id`` of each wave and ``hhid``, with ``lines_seen``."""
-    keys = ["wave", "hhid"]
+    keys = list(HOUSEHOLD_KEYS)
     values = [name for name in lines.columns if name not in keys]
     kept = lines.groupBy(keys).agg(
         first_line(priority, list(dict.fromkeys(["record_id", *values]))).alias("line"),
         F.count("*").alias("lines_seen"),
     )
     return upserted(
-        kept.select(*keys, *(f"line.{name}" for name in values), "lines_seen"),
+        kept.select(*(name if name in keys else f"line.{name}" for name in lines.columns), "lines_seen"),
         folder,
         lambda stored, changed: stored.join(changed, keys, "anti").unionByName(changed),
     )
@@ -79,7 +79,7 @@ def section_pairs(lines: DataFrame, sections: tuple[str, str], max_days: int, fo
     lines seen so far are Parquet, and each batch is joined to those near it in time by an ordinary join, which
     Spark can split. A batch writes only to folders of its own, so a replay overwrites itself.
     """
-    keys, gap = ["wave", *ID_FIELDS], F.make_dt_interval(F.lit(max_days))
+    keys, gap = [*ID_FIELDS, "wave"], F.make_dt_interval(F.lit(max_days))
     values = [name for name in lines.columns if name not in keys]
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
