@@ -15,7 +15,7 @@ from waveloom.plans.assembly import Assembly
 from waveloom.sources.fixed_width import ReadOptions
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.imputation import impute, pool_means
-from waveloom.stats.regression import predict_probability, predict_value, with_features
+from waveloom.stats.regression import categories_of, fit_probability, fit_value, with_features
 from waveloom.stats.segments import with_segment
 
 _TRAITS = ("ragender", "raracem", "racohort", "raedyrs")
@@ -37,10 +37,6 @@ def _log_amount(amount: Column) -> Column:
     return F.when((amount > 0) & (amount < float("inf")), F.log1p(amount))
 
 
-def _categories(*names: str) -> dict[str, Column]:
-    return {name: F.col(name) for name in names}
-
-
 def attrition_model(spark: SparkSession, data_dir: str, *, last_training_wave: int = 10) -> DataFrame:
     """The chance that someone interviewed is not interviewed in the next wave, for the waves after those trained on.
 
@@ -50,22 +46,20 @@ def attrition_model(spark: SparkSession, data_dir: str, *, last_training_wave: i
     wide = shift_feature(shift_feature(wide, "riwstat", 1, "next"), "riwstat", -1, "before")
     patterns = ["r*iwstat", "n*ext", "b*efore", "r*agey_b", "r*shlt", "r*mood", "r*mstat", "h*itot"]
     interviews = wide_to_long(wide, ["hhidpn", *_TRAITS], patterns).where(F.col("riwstat") == INTERVIEWED)
-    age = F.col("ragey_b")
-    examples = with_features(
-        interviews.withColumn("lost", F.col("next") != INTERVIEWED).dropna(subset="lost"),
-        numeric={
-            "age": age - 65,
-            "age_over_75": F.greatest(age - 75, F.lit(0)),
-            "health": F.col("rshlt") - 3,
-            "mood": F.col("rmood"),
-            "schooling": F.col("raedyrs") - 12,
-            "income": _log_amount(F.col("hitot")) - 10,
-        },
-        categorical=_categories("ragender", "raracem", "rmstat", "before"),
-    )
-    is_training = F.col("wave") <= last_training_wave
-    scored = predict_probability(examples.where(is_training), F.col("lost"), examples.where(~is_training))
-    return scored.select(*PANEL_KEYS, "lost", "probability")
+    outcomes = interviews.withColumn("lost", F.col("next") != INTERVIEWED).dropna(subset="lost")
+    age, is_training = F.col("ragey_b"), F.col("wave") <= last_training_wave
+    numeric = [
+        age - 65,
+        F.greatest(age - 75, F.lit(0)),
+        F.col("rshlt") - 3,
+        F.col("rmood"),
+        F.col("raedyrs") - 12,
+        _log_amount(F.col("hitot")) - 10,
+    ]
+    categories = categories_of(outcomes.where(is_training), ["ragender", "raracem", "rmstat", "before"])
+    examples = with_features(outcomes, numeric, categories)
+    probability = fit_probability(examples.where(is_training), F.col("lost"))
+    return examples.where(~is_training).select(*PANEL_KEYS, "lost", probability.alias("probability"))
 
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,20 +89,12 @@ def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The fewer other waves there are, the less their mean says and the more schooling has to say.
     doubt, overall, schooling = 1 / (F.size("others") + 1), standing(lambda each: F.lit(1.0)), F.col("raedyrs") - 12
-    rows = with_features(
-        interviews.withColumn("others", others),
-        numeric={
-            "overall": overall,
-            "overall_doubt": overall * doubt,
-            "nearby": standing(lambda each: F.pow(0.5, F.abs(each["wave"] - F.col("wave")))),
-            "schooling": schooling,
-            "schooling_doubt": schooling * doubt,
-            "age": F.col("ragey_b") - 65,
-        },
-        categorical=_categories("wave", "ragender", "raracem", "racohort", "rmstat"),
-    )
-    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(700.0)))
-    return predict_value(rows, _log_amount(F.col("hitot"))).select(
+    nearby = standing(lambda each: F.pow(0.5, F.abs(each["wave"] - F.col("wave"))))
+    numeric = [overall, overall * doubt, nearby, schooling, schooling * doubt, F.col("ragey_b") - 65]
+    categories = categories_of(interviews, ["wave", "ragender", "raracem", "racohort", "rmstat"])
+    rows = with_features(interviews.withColumn("others", others), numeric, categories)
+    predicted = F.expm1(F.least(F.greatest(fit_value(rows, _log_amount(F.col("hitot"))), F.lit(0.0)), F.lit(700.0)))
+    return rows.select(
         *PANEL_KEYS,
         F.col("hitot").alias("observed"),
         predicted.alias("predicted"),

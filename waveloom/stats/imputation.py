@@ -27,11 +27,10 @@ from waveloom.runtime.bounded import collect_metadata
 from waveloom.runtime.storage import stage
 from waveloom.stats import chain as task_code
 from waveloom.stats.chain import QUANTILES, Chain, Scale
+from waveloom.stats.regression import categories_of
 
 cloudpickle.register_pickle_by_value(task_code)
 
-MAX_CATEGORIES = 500
-
 
 def _after_sweep(chain: Chain, rows: DataFrame) -> Chain:
     """The chain with one more set of models, fitted to the rows as it completes them now."""
@@ -47,13 +46,6 @@ def _after_sweep(chain: Chain, rows: DataFrame) -> Chain:
     return replace(chain, sweeps=(*chain.sweeps, models))
 
 
-def _categories(panel: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The values of each categorical variable as text."""
-    cells = panel.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in names))))
-    found = collect_metadata(cells.dropna().distinct(), "categories to impute", MAX_CATEGORIES)
-    return {name: sorted(value for place, value in found if names[place] == name) for name in names}
-
-
 def impute(
     panel: DataFrame,
     took_part: Mapping[str, Column],
@@ -84,7 +76,7 @@ def impute(
         "imputation",
     )
 
-    categories = _categories(stored, categorical)
+    categories = categories_of(stored, categorical)
     amounts = [name for name in names if name not in categories]
     quantiles = F.expr(f"array({', '.join(f'{quantile}d' for quantile in QUANTILES)})")
     observed = stored.agg(

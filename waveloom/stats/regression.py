@@ -1,40 +1,60 @@
-"""Regressions on panel columns that may be missing, fitted with Spark's machine-learning library."""
+"""Regressions on panel columns that may be missing.
 
-from collections.abc import Mapping
+Spark's machine-learning library fits the coefficients, and the fitted model is returned as a column expression.
+Scoring then runs in generated code, and no model object, which holds on to its session, is sent to the executors.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashing needs no pass to learn the categories, and this many slots keep a few dozen of them apart.
-_HASH_SLOTS = 512
+from waveloom.runtime.bounded import collect_metadata
+
+MAX_CATEGORIES = 500
+
+
+def categories_of(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted values of each categorical column as text, found in one pass."""
+    if not names:
+        return {}
+    cells = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in names))))
+    found = collect_metadata(cells.dropna().distinct(), "categories", MAX_CATEGORIES)
+    return {name: sorted(value for place, value in found if names[place] == name) for name in names}
+
+
+def with_features(rows: DataFrame, numeric: Sequence[Column], categories: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``features``, an array of the ``numeric`` inputs and an indicator for every category.
+
+    A missing number counts as zero and sets an indicator of its own, so missing inputs drop no row.
+    """
+    numbers = {f"_input_{place}": F.nanvl(value.cast("double"), F.lit(None)) for place, value in enumerate(numeric)}
+    terms = [term for name in numbers for term in (F.coalesce(name, F.lit(0.0)), F.isnull(name))]
+    terms += [F.col(name).cast("string").eqNullSafe(value) for name, values in categories.items() for value in values]
+    features = F.array(*(term.cast("double") for term in terms))
+    return rows.withColumns(numbers).select(*rows.columns, features.alias("features"))
 
 
-def with_features(rows: DataFrame, numeric: Mapping[str, Column], categorical: Mapping[str, Column]) -> DataFrame:
-    """Add a ``features`` vector. A missing input becomes a category of its own, so it drops no row."""
-    inputs = {f"_is_{name}": F.coalesce(value.cast("string"), F.lit("")) for name, value in categorical.items()}
-    for name, value in numeric.items():
-        number = F.nanvl(value.cast("double"), F.lit(None))
-        inputs |= {f"_{name}": number, f"_no_{name}": F.isnull(number).cast("double")}
-    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(inputs), outputCol="features")
-    return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
+    """The linear predictor over ``features``, fitted to the rows that have a label; zero if none has."""
+    labelled = rows.where(label.isNotNull())
+    if labelled.isEmpty():
+        return F.lit(0.0)
+    examples = labelled.select(array_to_vector("features").alias("features"), label.cast("double").alias("label"))
+    model = estimator.fit(examples)
+    terms = (f"{weight!r}d * features[{place}]" for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return F.expr(" + ".join(terms)) + model.intercept
 
 
-def predict_probability(training: DataFrame, label: Column, rows: DataFrame, penalty: float = 0.01) -> DataFrame:
-    """Add to ``rows`` the ``probability`` that ``label`` is true, by ridge logistic regression; 0.5 if untrained."""
-    if training.isEmpty():
-        return rows.withColumn("probability", F.lit(0.5))
-    examples = training.select("features", label.cast("double").alias("label"))
-    model = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4).fit(examples)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+def fit_probability(rows: DataFrame, label: Column, penalty: float = 0.01) -> Column:
+    """The chance that ``label`` is true given a row's ``features``, by ridge logistic regression."""
+    log_odds = _fit(LogisticRegression(family="binomial", regParam=penalty, tol=1e-4), rows, label)
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_value(rows: DataFrame, label: Column, penalty: float = 0.001) -> DataFrame:
-    """Add every row's ``prediction`` of ``label``, by ridge regression on the rows that have one; 0 if none has."""
-    examples = rows.select("features", label.alias("label")).dropna(subset="label")
-    if examples.isEmpty():
-        return rows.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=penalty).fit(examples).transform(rows)
+def fit_value(rows: DataFrame, label: Column, penalty: float = 0.001) -> Column:
+    """The expected ``label`` given a row's ``features``, by ridge regression."""
+    return _fit(LinearRegression(solver="normal", regParam=penalty), rows, label)
