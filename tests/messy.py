@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,7 +73,7 @@ def _archive(chance: random.Random) -> Files:
 
 
 def _damaged(wide: pa.Table, chance: random.Random) -> pa.Table:
-    """Scatter nulls, NaN, zeros and wrong spouse links over a wide table."""
+    """Scatter nulls, NaN, zeros, wrong dates and spouse links, and other people's answers over a wide table."""
     ids = wide["hhidpn"].to_pylist()
     for place, field in list(enumerate(wide.schema))[1:]:
         odd = [None]
@@ -80,6 +81,10 @@ def _damaged(wide: pa.Table, chance: random.Random) -> pa.Table:
             odd += [float("nan"), 0.0, -5.0]
         elif field.name.endswith("hhidpn"):
             odd += [ids[0], ids[-1], 7]
+        elif pa.types.is_date(field.type):
+            odd += [date(1999, 12, 31)]
+        else:
+            odd += chance.sample(wide[place].to_pylist(), 3)
         values = [chance.choice(odd) if chance.random() < 0.1 else value for value in wide[place].to_pylist()]
         wide = wide.set_column(place, field, pa.array(values, field.type))
     return wide

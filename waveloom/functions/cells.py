@@ -17,7 +17,13 @@ _PLAIN_DECIMAL = "0." + "#" * 340
 
 def is_filled(raw: Column) -> Column:
     """Whether the text holds anything but padding."""
-    return raw.rlike(r"[^ \t\r\n]")
+    # All padding sorts before "!", so the two comparisons settle nearly every cell without the pattern.
+    return (raw >= "!") | ((raw != "") & raw.rlike(r"[^ \t\r\n]"))
+
+
+def trim_padding(raw: Column) -> Column:
+    """The text without padding at either end."""
+    return F.btrim(raw, F.lit(PADDING))
 
 
 def trim_end(raw: Column) -> Column:
@@ -27,14 +33,18 @@ def trim_end(raw: Column) -> Column:
 
 def decode_text(raw: Column) -> Column:
     """The text without its padding, or null if nothing else is there. Leading zeros and ``NA`` stay."""
-    # Nearly all padding is spaces, and trimming only those is several times faster.
-    return F.nullif(F.btrim(F.trim(raw), F.lit(PADDING)), F.lit(""))
+    return F.nullif(trim_padding(raw), F.lit(""))
 
 
 def decode_number(raw: Column) -> Column:
-    """The finite decimal number that the text spells, or null if it is blank or malformed."""
-    number = raw.try_cast("double")
-    return F.when(raw.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    """The finite decimal number that the text spells, or null if it is blank or malformed.
+
+    Most answers are blank or a single digit, and those are settled without the pattern.
+    """
+    is_digit = (F.octet_length(raw) == 1) & raw.between("0", "9")
+    # The remainder by infinity is the number itself, or NaN if it overflowed.
+    finite = F.nanvl(raw.try_cast("double") % math.inf, F.lit(None))
+    return F.when(is_digit, raw.try_cast("int")).when((raw != "") & raw.rlike(_NUMBER), finite)
 
 
 def plain_decimal(number: Column) -> Column:

@@ -83,12 +83,14 @@ def resume_assembly(
     work_folder = f"{output}/sources"
     Assembly(spark, spec, work_folder).build_sources(first_sources)
     exported = assemble(spark, spec, output, work_folder).rows
-    filled = {"with_month": "rmonth_survey", "with_income": "hitot", "with_spending": "hctots", "with_car": "rauto_pur_f"}
     return exported.groupBy("wave").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("hhidpn").alias("people"),
         F.count_if(F.isnull("hhidpn")).alias("null_keys"),
-        *(F.count(column).alias(name) for name, column in filled.items()),
+        F.count("rmonth_survey").alias("with_month"),
+        F.count("hitot").alias("with_income"),
+        F.count("hctots").alias("with_spending"),
+        F.count("rauto_pur_f").alias("with_car"),
     )
 
 

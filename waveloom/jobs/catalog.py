@@ -27,7 +27,7 @@ def _usable(manifest: DataFrame) -> DataFrame:
 
 
 def _code_of_field(study: Study) -> Column:
-    """What a user would request to get a field: its name without the year's prefix and suffix; null if it has not both."""
+    """The code that requests a field: its name without the year's prefix and suffix; null if it lacks either."""
     affixes = {year.year: {"prefix": year.prefix, "suffix": year.suffix} for year in study.years}
     rules = look_up(F.col("survey_year"), affixes, "struct<prefix: string, suffix: string>")
     name, prefix, suffix = F.col("field_name"), rules["prefix"], rules["suffix"]
@@ -38,7 +38,9 @@ def _code_of_field(study: Study) -> Column:
 def survey_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a table: each layout paired with its data file, with the file's wave and number of lines."""
     archive = StudyData(spark, data_dir).archive
-    files = archive.manifest.select(*_FILE, "survey", "section", "level", "raw_wave", "wave", "layout_path", "data_path")
+    files = archive.manifest.select(
+        *_FILE, "survey", "section", "level", "raw_wave", "wave", "layout_path", "data_path"
+    )
     return with_line_counts(files, archive, "data_path")
 
 
@@ -154,11 +156,12 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables that appear, vanish, or change type or width between a core layout and that of the wave before."""
     archive = StudyData(spark, data_dir).archive
     layouts = archive.manifest.dropna(subset=["section", "fields"]).withColumn("series", F.substr("stem", F.lit(4)))
-    coded = field_catalog(layouts, *_FILE).select(
-        *_FILE,
-        _code_of_field(archive.study).alias("code"),
-        F.struct("field_type", (F.col("end_pos") - F.col("start_pos") + 1).alias("width")).alias("field"),
-    ).dropna(subset="code")
+    shape = F.struct("field_type", (F.col("end_pos") - F.col("start_pos") + 1).alias("width"))
+    coded = (
+        field_catalog(layouts, *_FILE)
+        .select(*_FILE, _code_of_field(archive.study).alias("code"), shape.alias("field"))
+        .dropna(subset="code")
+    )
 
     next_year = (F.col("survey_year") + YEARS_PER_WAVE).alias("survey_year")
     predecessors = layouts.groupBy(next_year, "series").agg(F.min("stem").alias("old_stem"))
@@ -175,7 +178,11 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("old.width") != F.col("new.width"), "width_changed")
     )
     widths = (F.col(f"{side}.width").alias(f"{side}_width") for side in ("old", "new"))
-    return new.join(old, [*_FILE, "code"], "full").select(*_FILE, "code", change.alias("change"), *widths).dropna(subset="change")
+    return (
+        new.join(old, [*_FILE, "code"], "full")
+        .select(*_FILE, "code", change.alias("change"), *widths)
+        .dropna(subset="change")
+    )
 
 
 def stata_codebook(spark: SparkSession, data_dir: str) -> DataFrame:

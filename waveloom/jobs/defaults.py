@@ -1,4 +1,4 @@
-"""The saved requests and column patterns that the jobs use unless told otherwise."""
+"""The saved requests, column patterns and codes that the jobs use unless told otherwise."""
 
 # Names of saved requests.
 BATCH, EXPLORE, HOUSING = "batch", "explore", "housing"
@@ -8,3 +8,7 @@ BATCH, EXPLORE, HOUSING = "batch", "explore", "housing"
 CORE_PATTERNS = ("r*mstat", "r*agey_b", "h*itot")
 RACE_PATTERNS = ("s*racem", "r*racem")
 SPENDING_PATTERNS = ("h*ctots", "h*cdurs", "h*cndur", "h*ctotc")
+
+# Interview status codes and marital codes of the wide release.
+INTERVIEWED, DEAD = 1, (5, 6)
+EVER_MARRIED, NEVER_MARRIED = (1, 2, 4, 5, 7), 8

@@ -76,7 +76,7 @@ def decode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     text_value = F.when(F.isnull("num_value"), F.col("cell")).alias("text_value")
     return (
         decode_cells(archive.lines(fields), fields)
-        .where(F.isnotnull("cell"))
+        .where("filled")
         .select("record_id", "field_name", "survey_year", "stem", *ID_FIELDS, "num_value", text_value, "malformed")
     )
 
@@ -112,7 +112,8 @@ def write_csv(
 ) -> DataFrame:
     """Export the free-text place of schooling with its ids as CSV, and return the rows as read back."""
     request = Request.of({"b047s": "school_place", "b028": "hispanic"}, text=["school_place"])
-    rows = extract_section(StudyData(spark, data_dir).archive, request, "b").select(*ID_FIELDS, "wave", *request.aliases)
+    lines = extract_section(StudyData(spark, data_dir).archive, request, "b")
+    rows = lines.select(*ID_FIELDS, "wave", *request.aliases)
     path = output or f"{scratch_folder(spark, 'export')}/schooling.csv"
     csv.write_csv(rows, path, single_file, sort_by)
     return csv.read_csv(spark, path, rows.schema)
@@ -133,7 +134,8 @@ def harmonize_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _harmonized(archive: Archive, files: Sequence[DataFile], request: Request) -> DataFrame:
-    return extract_columns(archive, files, request).select("record_id", "survey_year", "stem", *ID_FIELDS, *request.aliases)
+    lines = extract_columns(archive, files, request)
+    return lines.select("record_id", "survey_year", "stem", *ID_FIELDS, *request.aliases)
 
 
 def harmonize_legacy(spark: SparkSession, data_dir: str, *, request: Request | str = EXPLORE) -> DataFrame:
@@ -159,7 +161,8 @@ def distinct_rows(spark: SparkSession, data_dir: str, *, request: Request | str
 def union_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The background section of all years stacked. The marital code is text in some years, so it is text in all."""
     request = Request.of({"b028": "hispanic", "b089m1m": "race", "b063": "marital_code"}, text=["marital_code"])
-    return extract_section(StudyData(spark, data_dir).archive, request, "b").select(*ID_FIELDS, "wave", *request.aliases)
+    lines = extract_section(StudyData(spark, data_dir).archive, request, "b")
+    return lines.select(*ID_FIELDS, "wave", *request.aliases)
 
 
 def join_sections(spark: SparkSession, data_dir: str) -> DataFrame:

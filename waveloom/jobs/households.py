@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.keys import household_of_id
+from waveloom.functions.keys import household_of_id, person_key
 from waveloom.operators import households
 from waveloom.operators.components import connected_components
 from waveloom.operators.households import HOUSEHOLD_KEYS
+from waveloom.operators.participation import membership_changes
 from waveloom.operators.reshape import feature_columns
 from waveloom.operators.selection import is_section
-from waveloom.plans.extract import extract_section
-from waveloom.plans.panel import plan_files
+from waveloom.plans.extract import extract_columns, extract_section
+from waveloom.plans.panel import rankable_files
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
+from waveloom.sources.fixed_width import decode_ids
 from waveloom.sources.tables import WIDE_CORE, StudyData
-from waveloom.study import COVER_SHEET_FIRST, FINANCIAL_FIRST, HOUSEHOLD_LEVEL
+from waveloom.study import CORE, COVER_SHEET_FIRST, FINANCIAL_FIRST, HOUSEHOLD_LEVEL, ID_FIELDS
 
 _MEMBERS = {code: code for code in COVER_SHEET_FIRST}
 _TENURE = "own_or_rent_home"
@@ -78,9 +80,19 @@ def household_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_household(spark: SparkSession, data_dir: str, *, priority: Sequence[str] = COVER_SHEET_FIRST) -> DataFrame:
     """Every interviewed person's line with the household's housing answers. Households without members stay."""
     archive = StudyData(spark, data_dir).archive
-    request = Request.of({"a019": "age", "h004": _TENURE, "h020": "home_value", **_MEMBERS})
-    files = archive.files(is_section("a") | is_section("h", HOUSEHOLD_LEVEL))
-    return plan_files(files, request, priority).join(archive)
+    people = extract_section(archive, Request.of({"a019": "age"}), "a").select("hhid", "pn", "wave", "age")
+    housing = Request.of({"h004": _TENURE, "h020": "home_value", **_MEMBERS})
+    files = rankable_files(archive.files(is_section("h", HOUSEHOLD_LEVEL)), housing, priority)
+    lines = extract_columns(archive, files, housing).select(*HOUSEHOLD_KEYS, "record_id", *housing.aliases)
+    attached = households.attach_household(people, households.household_representative(lines, priority=priority))
+    return attached.select("hhid", "pn", person_key().alias("hhidpn"), "wave", "age", *housing.aliases)
+
+
+def household_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members each household has in each core wave, and how many came and went since it was last seen."""
+    archive = StudyData(spark, data_dir).archive
+    files = [file for file in archive.files(F.col("survey") == CORE) if file.has_people]
+    return membership_changes(decode_ids(archive.lines(files), files).dropna(subset=ID_FIELDS))
 
 
 def linked_households(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveloom.functions.keys import household_of_id
+from waveloom.jobs.defaults import BATCH, DEAD, EVER_MARRIED, INTERVIEWED, NEVER_MARRIED
 from waveloom.jobs.panels import core_panel
+from waveloom.operators import participation
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.labels import apply_value_labels
 from waveloom.operators.ranking import with_rank
 from waveloom.operators.reshape import feature_columns, shift_feature, wide_to_long
+from waveloom.plans.panel import plan_survey
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.fixed_effects import wave_effects
 from waveloom.study import CORE
 
-# Interview status codes of the wide release.
-INTERVIEWED, DEAD = 1, (5, 6)
+_DAYS_PER_YEAR = 365.25
 
 # The unknown and refused codes of the background answers that are asked only once.
 _BACKGROUND_NON_ANSWERS = {"hispanic": (8, 9), "race": (98, 99)}
@@ -22,38 +24,22 @@ _BACKGROUND_NON_ANSWERS = {"hispanic": (8, 9), "race": (98, 99)}
 
 def participation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each person took part in the core survey: first and last wave, spells, and a pattern of ones and zeros."""
-    last_wave = max(year.wave for year in StudyData(spark, data_dir).study.years if year.survey == CORE)
-    waves_seen = F.bit_or(F.expr(f"shiftleft(1L, {last_wave} - wave)"))
-    spells = F.regexp_extract_all("pattern", F.lit("1+"), 0)
-    return (
-        core_panel(spark, data_dir)
-        .where(F.isnotnull("hhidpn"))
-        .groupBy("hhidpn")
-        .agg(
-            F.min("wave").alias("first_wave"),
-            F.max("wave").alias("last_wave"),
-            F.bit_count(waves_seen).alias("wave_count"),
-            F.lpad(F.bin(waves_seen), last_wave, "0").alias("pattern"),
-        )
-        .select(
-            "hhidpn",
-            "first_wave",
-            "last_wave",
-            "wave_count",
-            F.size(spells).alias("spell_count"),
-            F.length(F.array_max(spells)).alias("longest_spell"),
-            "pattern",
-        )
-    )
+    data = StudyData(spark, data_dir)
+    last_wave = max(year.wave for year in data.study.years if year.survey == CORE)
+    people = plan_survey(data.archive, data.request(BATCH), CORE).person_waves(data.archive)
+    return participation.participation_history(people, last_wave)
 
 
 def carry_forward_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Background answers filled into a person's later waves, each with the wave in which it was given."""
+    data = StudyData(spark, data_dir)
+    answers = plan_survey(data.archive, data.request(BATCH), CORE).answers(data.archive, list(_BACKGROUND_NON_ANSWERS))
     own_answers = (
-        F.min(F.when(~F.col(name).isin(*codes), F.col(name))).alias(name) for name, codes in _BACKGROUND_NON_ANSWERS.items()
+        F.min(F.when(~F.col(name).isin(*codes), F.col(name))).alias(name)
+        for name, codes in _BACKGROUND_NON_ANSWERS.items()
     )
     # After the aggregation a person has one row per wave, so the window's groups are tiny.
-    by_wave = core_panel(spark, data_dir).where(F.isnotnull("hhidpn")).groupBy(*PANEL_KEYS).agg(*own_answers)
+    by_wave = answers.groupBy(*PANEL_KEYS).agg(*own_answers)
     so_far = Window.partitionBy("hhidpn").orderBy("wave").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = []
     for name in _BACKGROUND_NON_ANSWERS:
@@ -105,7 +91,7 @@ def marital_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = StudyData(spark, data_dir)
     states = wide_to_long(shift_feature(data.table(WIDE_CORE), "rmstat", 1, "next"), [], ["r*mstat", "n*ext"])
     moves = (
-        states.select("wave", F.col("rmstat").cast("int").alias("from_code"), F.col("next").cast("int").alias("to_code"))
+        states.selectExpr("wave", "int(rmstat) AS from_code", "int(next) AS to_code")
         .dropna()
         .groupBy("wave", "from_code", "to_code")
         .agg(F.count("*").alias("people"))
@@ -116,14 +102,35 @@ def marital_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("wave", "from_code", "to_code", "from_label", "to_label", "people", share.alias("share"))
 
 
+def longitudinal_conflicts(spark: SparkSession, data_dir: str, *, age_tolerance: float = 1.5) -> DataFrame:
+    """Answers that cannot be true given the same person's earlier waves, one row per person, wave and ``conflict``.
+
+    Such conflicts point to a miscoded answer or to two people sharing an id. Age may run ahead of or behind the
+    time since the last dated interview by ``age_tolerance`` years.
+    """
+    patterns = ["r*iwstat", "r*iwend", "r*agey_b", "r*mstat"]
+    long = wide_to_long(StudyData(spark, data_dir).table(WIDE_CORE), ["hhidpn"], patterns)
+    status, date, marital_code = F.col("riwstat"), F.col("riwend"), F.col("rmstat")
+    birth = F.unix_date(date) / _DAYS_PER_YEAR - F.col("ragey_b")
+    earlier = Window.partitionBy("hhidpn").orderBy("wave").rowsBetween(Window.unboundedPreceding, -1)
+    conflicts = {
+        "interview_after_death": (status == INTERVIEWED) & F.max(status.isin(*DEAD)).over(earlier),
+        "interview_out_of_order": date <= F.max(date).over(earlier),
+        "age_off_calendar": F.abs(birth - F.last(birth, ignorenulls=True).over(earlier)) > age_tolerance,
+        "marriage_undone": (marital_code == NEVER_MARRIED) & F.max(marital_code.isin(*EVER_MARRIED)).over(earlier),
+    }
+    found = long.withColumn("found", F.array(*(F.when(applies, name) for name, applies in conflicts.items())))
+    return found.select(*PANEL_KEYS, F.explode("found").alias("conflict")).dropna(subset="conflict")
+
+
 def spouse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A person's age and health beside the spouse's own answers in the same wave, and whether the link is mutual."""
     long = wide_to_long(StudyData(spark, data_dir).table(WIDE_CORE), ["hhidpn"], ["s*hhidpn", "r*agey_b", "r*shlt"])
     answers = long.select(*PANEL_KEYS, "shhidpn", F.col("ragey_b").cast("int"), F.col("rshlt").cast("int"))
     married = answers.toDF(*PANEL_KEYS, "spouse_hhidpn", "age", "health").where(F.isnotnull("spouse_hhidpn"))
-    spouses = answers.toDF("spouse_hhidpn", "wave", "names", "spouse_age", "spouse_health").withColumn("found", F.lit(True))
+    spouses = answers.toDF("spouse_hhidpn", "wave", "names", "spouse_age", "spouse_health")
     link = F.when(F.isnull("found"), "absent").when(F.col("names") == F.col("hhidpn"), "mutual").otherwise("one_sided")
-    return married.join(spouses, ["spouse_hhidpn", "wave"], "left").select(
+    return married.join(spouses.withColumn("found", F.lit(True)), ["spouse_hhidpn", "wave"], "left").select(
         *married.columns, "spouse_age", "spouse_health", link.alias("link")
     )
 

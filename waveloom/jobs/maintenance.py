@@ -10,7 +10,7 @@ from waveloom.jobs.panels import wide_core_panel
 from waveloom.operators.changes import latest_rows
 from waveloom.operators.selection import conform
 from waveloom.plans.conversion import Conversion
-from waveloom.plans.panel import plan_panel, survey_years
+from waveloom.plans.panel import plan_survey, survey_years
 from waveloom.plans.updates import merge_lines, store_release, store_years, upsert_release
 from waveloom.plans.wide import read_matching, wide_panel
 from waveloom.request import Request
@@ -53,7 +53,7 @@ def merge_late_lines(
     """
     data = StudyData(spark, data_dir)
     archive, request = data.archive, data.request(request)
-    plan = plan_panel(archive, request, survey_years(archive, request, CORE))
+    plan = plan_survey(archive, request, CORE)
     lines = archive.lines(plan.files)
     dated, is_late = decode_ids(lines, plan.files), F.expr("received_at >= make_date(survey_year + 1, 7, 1)")
     on_time, late = (dated.where(arrival).select(lines.columns) for arrival in (~is_late, is_late))

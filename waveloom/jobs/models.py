@@ -1,21 +1,23 @@
 """Learned models on the panels: who drops out, what the missing answers may be, and how spending is split."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waveloom.functions.names import wide_name
 from waveloom.jobs.assemblies import study_spec
-from waveloom.jobs.defaults import CORE_PATTERNS, EXPLORE, SPENDING_PATTERNS
-from waveloom.jobs.longitudinal import INTERVIEWED
+from waveloom.jobs.defaults import CORE_PATTERNS, EXPLORE, INTERVIEWED, SPENDING_PATTERNS
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.reshape import feature_columns, shift_feature, wide_to_long
 from waveloom.plans.assembly import Assembly
+from waveloom.runtime.evaluation import with_computed
+from waveloom.runtime.storage import stage
 from waveloom.sources.fixed_width import ReadOptions
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.imputation import impute, pool_means
-from waveloom.stats.regression import categories_of, fit_probability, fit_value, with_features
+from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms
 from waveloom.stats.segments import with_segment
 
 _TRAITS = ("ragender", "raracem", "racohort", "raedyrs")
@@ -31,6 +33,9 @@ _ANSWERS_BY_SURVEY = {
     "mail": ("hctots", "hcdurs", "hcndur", "hctotc", *_PURCHASES),
 }
 
+# The exponential of anything much larger is no longer a finite double.
+_MAX_LOG_AMOUNT = 700.0
+
 
 def _log_amount(amount: Column) -> Column:
     """``ln(1 + amount)``, on which incomes are roughly normal; null for anything but a finite positive amount."""
@@ -56,10 +61,30 @@ def attrition_model(spark: SparkSession, data_dir: str, *, last_training_wave: i
         F.col("raedyrs") - 12,
         _log_amount(F.col("hitot")) - 10,
     ]
-    categories = categories_of(outcomes.where(is_training), ["ragender", "raracem", "rmstat", "before"])
-    examples = with_features(outcomes, numeric, categories)
-    probability = fit_probability(examples.where(is_training), F.col("lost"))
-    return examples.where(~is_training).select(*PANEL_KEYS, "lost", probability.alias("probability"))
+    training = outcomes.where(is_training)
+    terms = model_terms(numeric, categories_of(training, ["ragender", "raracem", "rmstat", "before"]))
+    probability = fit_probability(training, F.col("lost"), terms)
+    return outcomes.where(~is_training).select(*PANEL_KEYS, "lost", probability.alias("probability"))
+
+
+def _with_standing(wide: DataFrame) -> DataFrame:
+    """Add the feature ``standing``: a person's log income in each wave, less that wave's mean; null if unknown."""
+    incomes = {wave: _log_amount(F.col(name)) for wave, name in feature_columns(wide, "hitot").items()}
+    means = wide.agg(*map(F.avg, incomes.values())).first()
+    return wide.withColumns({wide_name("standing", wave): incomes[wave] - mean for wave, mean in zip(incomes, means)})
+
+
+def _other_waves(waves: Sequence[int], decay: float) -> tuple[Column, Column]:
+    """The weighted mean of the array ``standings`` over all waves but the row's own, and the sum of its weights.
+
+    A wave that is n waves away has the weight ``decay ** n``.
+    """
+    by_distance = [0.0, *(decay**distance for distance in range(1, max(waves) + 1))]
+    weight_table = f"array({', '.join(f'{weight!r}d' for weight in by_distance)})"
+    terms = {f"standings[{place}]": f"{weight_table}[abs(wave - {wave})]" for place, wave in enumerate(waves)}
+    total = F.expr(" + ".join(f"coalesce({standing} * {weight}, 0)" for standing, weight in terms.items()))
+    weight_sum = F.expr(" + ".join(f"nvl2({standing}, {weight}, 0)" for standing, weight in terms.items()))
+    return F.try_divide(total, weight_sum), weight_sum
 
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,36 +94,26 @@ def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     counting more. It never sees an income of the same wave. Zero incomes are not learned from: they are rare, and on
     the log scale so far out that a few would pull the whole fit.
     """
-    wide = StudyData(spark, data_dir).table(WIDE_CORE)
-    positive = {wave: _log_amount(F.col(name)) for wave, name in feature_columns(wide, "hitot").items()}
-    levels = wide.agg(*map(F.avg, positive.values())).first()
-    standings = (
-        F.struct(F.lit(wave).alias("wave"), (income - level).alias("standing"))
-        for (wave, income), level in zip(positive.items(), levels)
-    )
-    interviews = wide_to_long(
-        wide.withColumn("history", F.array(*standings)),
-        ["hhidpn", *_TRAITS, "history"],
-        ["r*iwstat", "h*itot", "r*agey_b", "r*mstat"],
-    ).where(F.col("riwstat") == INTERVIEWED)
-    others = F.filter("history", lambda each: each["standing"].isNotNull() & (each["wave"] != F.col("wave")))
-
-    def standing(weight: Callable[[Column], Column]) -> Column:
-        total = F.aggregate("others", F.lit(0.0), lambda so_far, each: so_far + weight(each) * each["standing"])
-        return F.try_divide(total, F.aggregate("others", F.lit(0.0), lambda so_far, each: so_far + weight(each)))
-
+    wide = _with_standing(StudyData(spark, data_dir).table(WIDE_CORE))
+    standings = feature_columns(wide, "standing")
+    wide = with_computed(wide, {"standings": F.array(*standings.values())})
+    long = wide_to_long(wide, ["hhidpn", *_TRAITS, "standings"], ["r*iwstat", "h*itot", "r*agey_b", "r*mstat"])
+    overall, other_waves = _other_waves(list(standings), decay=1.0)
+    nearby, _ = _other_waves(list(standings), decay=0.5)
     # The fewer other waves there are, the less their mean says and the more schooling has to say.
-    doubt, overall, schooling = 1 / (F.size("others") + 1), standing(lambda each: F.lit(1.0)), F.col("raedyrs") - 12
-    nearby = standing(lambda each: F.pow(0.5, F.abs(each["wave"] - F.col("wave"))))
-    numeric = [overall, overall * doubt, nearby, schooling, schooling * doubt, F.col("ragey_b") - 65]
+    history = {"overall": overall, "nearby": nearby, "doubt": 1 / (other_waves + 1)}
+    interviews = stage(long.where(F.col("riwstat") == INTERVIEWED).withColumns(history).drop("standings"), "incomes")
+
+    overall, doubt, schooling = F.col("overall"), F.col("doubt"), F.col("raedyrs") - 12
+    numeric = [overall, overall * doubt, F.col("nearby"), schooling, schooling * doubt, F.col("ragey_b") - 65]
     categories = categories_of(interviews, ["wave", "ragender", "raracem", "racohort", "rmstat"])
-    rows = with_features(interviews.withColumn("others", others), numeric, categories)
-    predicted = F.expm1(F.least(F.greatest(fit_value(rows, _log_amount(F.col("hitot"))), F.lit(0.0)), F.lit(700.0)))
-    return rows.select(
+    log_income = fit_value(interviews, _log_amount(F.col("hitot")), model_terms(numeric, categories))
+    predicted = F.expm1(F.least(F.greatest(log_income, F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT)))
+    return interviews.withColumn("predicted", predicted).select(
         *PANEL_KEYS,
         F.col("hitot").alias("observed"),
-        predicted.alias("predicted"),
-        F.coalesce("hitot", predicted).alias("income"),
+        "predicted",
+        F.coalesce("hitot", "predicted").alias("income"),
         F.isnull("hitot").alias("imputed"),
     )
 

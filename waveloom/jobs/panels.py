@@ -10,6 +10,7 @@ from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE, SPENDING_PATTE
 from waveloom.operators import coverage, reshape
 from waveloom.operators.changes import all_equal
 from waveloom.operators.joins import PANEL_KEYS, join_panels
+from waveloom.operators.participation import people_in_every_wave
 from waveloom.plans import panel, wide
 from waveloom.request import Request
 from waveloom.sources.fixed_width import ReadOptions, decode_ids
@@ -51,6 +52,17 @@ def read_wave(
     return panel.read_wave(data.archive, data.request(request), year, ReadOptions(strict))
 
 
+def balanced_panel(
+    spark: SparkSession, data_dir: str, *, request: Request | str = EXPLORE, years: Iterable[int] | None = None
+) -> DataFrame:
+    """The core panel of those who are in every wave, for comparisons that turnover of the sample must not affect."""
+    data = StudyData(spark, data_dir)
+    plan = panel.plan_survey(data.archive, data.request(request), CORE, years)
+    stayers = people_in_every_wave(plan.person_waves(data.archive))
+    rows = plan.join(data.archive, distinct=True)
+    return rows.join(stayers, "hhidpn", "semi").select(rows.columns)
+
+
 def wide_core_panel(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = CORE_PATTERNS) -> DataFrame:
     """The current wide core release as a labelled panel, with a row for every person in every wave."""
     data = StudyData(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waveloom.functions.cells import plain_decimal
 from waveloom.functions.keys import person_key
 from waveloom.operators import profiling
-from waveloom.sources.fixed_width import decode_cells, decode_ids, with_values
+from waveloom.sources.fixed_width import decode_ids, with_values
 from waveloom.sources.tables import StudyData
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -20,12 +20,15 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number cells not written in plain form, such as ``07``, ``1e1`` or ``NA``: what each decodes to, and how often."""
+    """Number cells not in plain form, such as ``07``, ``1e1`` or ``NA``: what each decodes to, and how often."""
     archive = StudyData(spark, data_dir).archive
-    fields = profiling.number_fields(archive.files())
-    spellings = decode_cells(archive.lines(fields), fields).groupBy("cell", "is_text").agg(F.count("*").alias("cells"))
-    is_unusual = F.col("malformed") | (F.col("cell") != plain_decimal(F.col("num_value")))
-    return with_values(spellings).where(is_unusual).select("cell", "num_value", "malformed", "cells")
+    spellings = profiling.raw_cells(archive, profiling.number_fields(archive.files())).groupBy("raw", "is_text").count()
+    return (
+        with_values(spellings)
+        .where(F.col("malformed") | (F.col("cell") != plain_decimal(F.col("num_value"))))
+        .groupBy("cell", "num_value", "malformed")
+        .agg(F.sum("count").alias("cells"))
+    )
 
 
 def approx_field_quantiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
@@ -47,14 +50,18 @@ def approx_people_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different people and households per survey and year. Year 0 stands for all years."""
     archive = StudyData(spark, data_dir).archive
     files = archive.files()
-    counted = {"people": person_key(), "households": F.col("hhid")}
     yearly = (
         decode_ids(archive.lines(files), files)
         .groupBy("survey", "survey_year")
-        .agg(F.count("*").alias("lines"), *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()))
+        .agg(
+            F.count("*").alias("lines"),
+            F.hll_sketch_agg(person_key(), _SKETCH_BITS).alias("people"),
+            F.hll_sketch_agg("hhid", _SKETCH_BITS).alias("households"),
+        )
     )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("people", "households"))
     return (
         yearly.withColumn("survey_year", F.explode(F.array("survey_year", F.lit(0))))
         .groupBy("survey", "survey_year")
-        .agg(F.sum("lines").alias("line_count"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(F.sum("lines").alias("line_count"), *estimates)
     )

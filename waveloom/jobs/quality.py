@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waveloom.functions.cells import missing_reason
 from waveloom.functions.keys import household_of_key, pad_key, person_key
 from waveloom.functions.waves import align_wave, wave_of_year
-from waveloom.jobs.defaults import BATCH
+from waveloom.jobs.defaults import BATCH, EXPLORE
 from waveloom.jobs.panels import core_panel
 from waveloom.operators.coverage import panel_spine
 from waveloom.operators.joins import PANEL_KEYS
@@ -21,6 +21,7 @@ from waveloom.request import Request
 from waveloom.runtime.storage import read_stored, scratch_folder, stage
 from waveloom.sources.fixed_width import decode_ids
 from waveloom.sources.tables import WIDE_CORE, StudyData
+from waveloom.stats.distributions import distribution_shifts
 from waveloom.study import CORE, MAIL
 
 logger = logging.getLogger(__name__)
@@ -81,7 +82,10 @@ def mail_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         decode_ids(archive.lines(files), files)
         .groupBy(person_key().alias("hhidpn"), wave.alias("wave"))
-        .agg(F.min(F.when(survey == MAIL, F.col("survey_year"))).alias("survey_year"), F.bool_or(survey == CORE).alias("in_core"))
+        .agg(
+            F.min(F.when(survey == MAIL, F.col("survey_year"))).alias("survey_year"),
+            F.bool_or(survey == CORE).alias("in_core"),
+        )
         .dropna(subset=["hhidpn", "survey_year"])
         .groupBy("survey_year", "wave")
         .agg(F.count("*").alias("people"), F.count_if("in_core").alias("in_core"))
@@ -120,7 +124,7 @@ def source_overlap(spark: SparkSession, data_dir: str, *, request: Request | str
 
 
 def unmatched_core_keys(spark: SparkSession, data_dir: str, *, request: Request | str = BATCH) -> DataFrame:
-    """The core people and waves that an inner join with the wide release would lose, and whether it knows their household."""
+    """The core people and waves that an inner join with the wide release would lose, with the cause."""
     wide = StudyData(spark, data_dir).table(WIDE_CORE)
     known = wide.select(pad_key(F.col("hhidpn")).alias("hhidpn"))
     household = household_of_key(F.col("hhidpn")).alias("household")
@@ -157,3 +161,17 @@ def cross_source_age_check(spark: SparkSession, data_dir: str, *, tolerance: flo
         .where(F.abs(gap) > tolerance)
         .select(*core_ages.columns, "wide_age", gap.alias("gap"))
     )
+
+
+def answer_drift(spark: SparkSession, data_dir: str, *, request: Request | str = EXPLORE) -> DataFrame:
+    """How far the answers under each alias move from one survey year to the next, on a scale from 0 to 1.
+
+    A jump suggests that a code changed its meaning or unit, or that a crosswalk joins different questions. Refused
+    and unknown codes are left out.
+    """
+    data = StudyData(spark, data_dir)
+    value = F.col("num_value")
+    cells = extract_cells(data.archive, data.request(request))
+    answers = cells.where(value.isNotNull() & missing_reason(value, F.col("width")).isNull())
+    shifts = distribution_shifts(answers, "var_alias", "survey_year", "num_value")
+    return shifts.toDF("var_alias", "survey_year", "previous_year", "answers", "previous_answers", "distance")

@@ -45,8 +45,9 @@ def apply_value_labels(spark: SparkSession, data_dir: str, *, features: Sequence
     """The labelled frequency table of every coded column. Codes are counted first and labelled afterwards."""
     data = StudyData(spark, data_dir)
     wide = data.table(WIDE_CORE)
-    cells = reshape.unpivot_variables(wide, [], [name for name in wide.columns if parse_wide_name(name).feature in features])
-    counts = cells.dropna(subset="value").groupBy("variable", "feature", F.col("value").cast("int").alias("code")).count()
+    coded = [name for name in wide.columns if parse_wide_name(name).feature in features]
+    cells = reshape.unpivot_variables(wide, [], coded).dropna(subset="value")
+    counts = cells.groupBy("variable", "feature", F.col("value").cast("int").alias("code")).count()
     labelled = join_label(counts, data.table("value_labels"), F.col("feature"), "code", "label")
     return labelled.select("variable", "code", "label", F.col("count").alias("people"))
 

@@ -1,3 +1,4 @@
+-- Export the housing request, which spans several household files, from the core interviews alone.
 -- uses: joined_years
 SELECT DISTINCT hhid, pn, hhidpn, wave,
        numbers['own_or_rent_home'] AS own_or_rent_home,

@@ -1,3 +1,4 @@
+-- Export the batch request's core panel joined with the race variables of the wide core release.
 -- uses: core_panel, wide_cells
 SELECT * FROM core_panel FULL JOIN (
     SELECT printf('%09d', hhidpn) AS hhidpn, wave,

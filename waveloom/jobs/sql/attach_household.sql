@@ -1,3 +1,4 @@
+-- Every interviewed person's line with the household's housing answers. Households without members stay.
 -- uses: decoded_lines
 SELECT hhid, pn, hhid || pn AS hhidpn, wave, age, own_or_rent_home, home_value, pn_cs, pn_fin, pn_fam
 FROM (

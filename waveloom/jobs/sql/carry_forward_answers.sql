@@ -1,3 +1,4 @@
+-- Background answers filled into a person's later waves, each with the wave in which it was given.
 -- uses: core_panel
 SELECT hhidpn, wave, arg_max(own_origin, wave) OVER so_far AS hispanic,
        max(wave) FILTER (own_origin IS NOT NULL) OVER so_far AS hispanic_wave,

@@ -1,3 +1,4 @@
+-- The core interviews as a panel, with one name per variable and household answers copied to the members.
 -- uses: joined_years
 SELECT DISTINCT hhid, pn, hhidpn, wave,
        numbers['rmonth_survey'] AS rmonth_survey,

@@ -1,3 +1,4 @@
+-- Every field's blank, malformed, valid and distinct values, with the range and mean of number fields.
 -- uses: usable_fields, cells
 SELECT survey_year, stem, field_name, count(record_id) - count(cell) AS blank_count,
        count(*) FILTER (malformed) AS malformed_count, count(*) FILTER (answered) AS value_count,

@@ -1,3 +1,4 @@
+-- The unrelated codes of 1992 to 2000 under common names, through a request's many-to-one crosswalk.
 -- uses: harmonized_lines
 SELECT record_id, survey_year, stem, hhid, pn,
        numbers['rmonth_survey'] AS rmonth_survey,

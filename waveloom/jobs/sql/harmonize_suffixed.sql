@@ -1,3 +1,4 @@
+-- Mail variables under one name across years, whose field names end in the two-digit year.
 -- uses: harmonized_lines
 SELECT record_id, survey_year, stem, hhid, pn,
        numbers['rauto_pur_f'] AS rauto_pur_f,

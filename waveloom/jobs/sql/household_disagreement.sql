@@ -1,3 +1,4 @@
+-- Households whose members gave different answers on owning or renting, with the most frequent answer.
 -- uses: tenure_lines
 SELECT wave, hhid, sum(votes)::BIGINT AS answers, count(*) AS distinct_answers,
        first(answer ORDER BY votes DESC, answer) AS top_answer, max(votes) AS top_count

@@ -1,3 +1,4 @@
+-- Households whose kept line depends on whether the cover-sheet or the financial respondent has priority.
 -- uses: tenure_lines
 SELECT wave, hhid, usual.record_id AS default_record_id, financial.record_id AS financial_record_id,
        usual.own_or_rent_home AS default_answer, financial.own_or_rent_home AS financial_answer,

@@ -1,3 +1,4 @@
+-- The interview, health cost and expectation sections side by side, with flags for who is in which.
 -- uses: decoded_lines
 WITH sections AS (
     SELECT hhid, pn, wave, section, numbers FROM decoded_lines

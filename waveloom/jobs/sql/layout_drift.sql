@@ -1,3 +1,4 @@
+-- Variables that appear, vanish, or change type or width between a core layout and that of the wave before.
 -- uses: layout_fields
 WITH layouts AS (
     SELECT DISTINCT survey_year, stem FROM layout_fields WHERE survey_year >= 2002 AND survey_year % 2 = 0

@@ -1,3 +1,4 @@
+-- Clusters of people tied by a household or by spouse links in any wave: independent units for errors and splits.
 -- uses: long_core
 WITH RECURSIVE ties AS (
     SELECT DISTINCT household AS a, shhidpn // 1000 AS b FROM long_core WHERE shhidpn IN (SELECT hhidpn FROM wide_core)

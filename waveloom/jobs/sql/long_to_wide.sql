@@ -1,3 +1,4 @@
+-- The mail panel as one row per person, named like a wide release. The lowest of a wave's values is taken.
 -- uses: mail_panel
 SELECT hhidpn,
        min(rauto_pur_f) FILTER (wave = 5) AS r5auto_pur_f,

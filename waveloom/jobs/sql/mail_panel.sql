@@ -1,3 +1,4 @@
+-- The mail survey as a panel, each year under the core wave before it.
 -- uses: joined_years
 SELECT DISTINCT hhid, pn, hhidpn, wave,
        numbers['rauto_pur_f'] AS rauto_pur_f,

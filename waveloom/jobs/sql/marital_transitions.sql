@@ -1,3 +1,4 @@
+-- Moves between marital states from each wave to the next, with each move's share of those from its state.
 -- uses: long_core
 WITH states AS (
     SELECT hhidpn, wave, rmstat::INT AS code, coalesce(label_text, rmstat::VARCHAR) AS label

@@ -1,3 +1,4 @@
+-- The usable files and lines per year and level that any panel could draw on: those on people and households.
 -- uses: usable_files, line_counts
 SELECT survey_year, level, count(*) AS file_count, coalesce(sum(line_count), 0)::BIGINT AS line_count
 FROM usable_files LEFT JOIN line_counts USING (data_path)

@@ -1,3 +1,4 @@
+-- Every person and wave known to any of the four sources, with a flag for each source.
 -- uses: decoded_lines, wide_core_panel, wide_mail_panel
 SELECT hhidpn, wave, bool_or(source = 'core') AS in_core, bool_or(source = 'mail') AS in_mail,
        bool_or(source = 'wide_core') AS in_wide_core, bool_or(source = 'wide_mail') AS in_wide_mail

@@ -1,3 +1,4 @@
+-- When each person took part in the core survey: first and last wave, spells, and a pattern of ones and zeros.
 -- uses: core_panel
 WITH spells AS (
     SELECT hhidpn, list(wave) AS waves

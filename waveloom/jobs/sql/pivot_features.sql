@@ -1,3 +1,4 @@
+-- Answers from several sections as one row per person and wave. For each code the first line with a value wins.
 -- uses: cells
 SELECT hhid || pn AS hhidpn, wave,
        arg_min(number, record_id) FILTER (code = 'a019') AS a019,

@@ -1,3 +1,4 @@
+-- Check every line against its layout, set the bad ones aside, and return them with the reason.
 -- uses: cells, usable_fields
 WITH checked AS (
     SELECT record_id, count(cell) = 0 AS is_blank, bool_or(field_name IN ('hhid', 'pn') AND cell IS NULL) AS lacks_key,

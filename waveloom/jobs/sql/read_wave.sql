@@ -1,3 +1,4 @@
+-- One core or mail year as a single table of its sections, with nothing deduplicated.
 -- uses: joined_years
 SELECT hhid, pn, wave,
        numbers['rmonth_survey'] AS rmonth_survey,

@@ -1,3 +1,4 @@
+-- The usable files that each saved request chooses by name. Pass a study to extend the section rules.
 -- uses: usable_files, requested_fields, wanted_sections
 SELECT request_name, survey_year, stem, data_path
 FROM usable_files AS file

@@ -1,3 +1,4 @@
+-- The character ranges that a request slices from each file it chooses, ids included, and from how many lines.
 -- uses: select_files, layout_fields, requested_fields, line_counts
 SELECT survey_year, stem, field_name, if(is_text, 'string', 'double') AS field_type, start_pos, end_pos,
        coalesce(line_count, 0) AS line_count

@@ -1,3 +1,4 @@
+-- Per wave, how the rows of the core panel and of the wide release add up to their inner and outer joins.
 -- uses: core_panel, wide_core_panel
 SELECT wave, count(core.wave) AS core_rows, count(DISTINCT wide.hhidpn) AS wide_rows,
        count(*) FILTER (core.wave = wide.wave) AS matched_rows,

@@ -1,3 +1,4 @@
+-- Household spending from the mail survey against income from the core survey, by wave and income fifth.
 -- uses: long_core, wide_mail_panel
 WITH households AS (
     SELECT core.wave, core.hhidpn, hitot, hctots

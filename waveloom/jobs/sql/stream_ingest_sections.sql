@@ -1,3 +1,4 @@
+-- Decode interview lines as they arrive and append each exactly once to a table divided by wave.
 -- uses: decoded_lines
 SELECT record_id, hhid, pn, hhidpn, wave, numbers['a500'] AS rmonth_survey, numbers['a501'] AS ryear_survey,
        numbers['a019'] AS age

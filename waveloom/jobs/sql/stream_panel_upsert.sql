@@ -1,3 +1,4 @@
+-- A stored core panel with one row per person and wave, in which the latest answer to each variable wins.
 -- uses: requested_cells
 WITH latest AS (
     SELECT hhid || pn AS hhidpn, wave, var_alias, number FROM requested_cells

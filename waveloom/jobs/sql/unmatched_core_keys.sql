@@ -1,3 +1,4 @@
+-- The core people and waves that an inner join with the wide release would lose, with the cause.
 -- uses: core_panel
 WITH known AS (SELECT printf('%09d', hhidpn) AS hhidpn FROM wide_core)
 SELECT hhidpn, wave,

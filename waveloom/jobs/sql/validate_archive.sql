@@ -1,3 +1,4 @@
+-- Stray, unpaired, invalid, empty and unlisted files. A year without any usable file is named in a warning.
 -- uses: archive_paths, paired_files, layout_fields, line_counts
 SELECT data_path AS file_path, problem, coalesce(line_count, 0) AS line_count
 FROM (

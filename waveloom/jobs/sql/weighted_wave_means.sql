@@ -1,3 +1,4 @@
+-- The weighted mean household income of people per wave, with a standard error that respects households.
 -- uses: long_core
 WITH people AS (
     SELECT wave, household, rwtresp::DOUBLE AS weight, hitot, sum(weight) OVER (PARTITION BY wave) AS weight_sum,

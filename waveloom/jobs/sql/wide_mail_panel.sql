@@ -1,3 +1,4 @@
+-- The current wide mail release as a spending panel, with a row for every person in every wave.
 -- uses: wide_cells
 SELECT printf('%09d', hhidpn) AS hhidpn, wave,
        (min(value) FILTER (feature = 'hctots'))::DOUBLE AS hctots,

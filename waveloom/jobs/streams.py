@@ -51,7 +51,8 @@ def stream_wave_coverage(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running counts of cells, answers and malformed cells per survey year and requested variable."""
-    cells = extract_cells(_arriving_archive(spark, data_dir, files_per_batch), StudyData(spark, data_dir).request(request))
+    archive = _arriving_archive(spark, data_dir, files_per_batch)
+    cells = extract_cells(archive, StudyData(spark, data_dir).request(request))
     counts = cells.groupBy("survey_year", "var_alias").agg(
         F.count("*").alias("cells"), F.count_if("answered").alias("answers"), F.count_if("malformed").alias("malformed")
     )

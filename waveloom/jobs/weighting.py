@@ -1,4 +1,4 @@
-"""Survey weights of the wide core release: scaled, raked, and used for means and samples."""
+"""Survey weights of the wide core release: scaled, raked, adjusted, and used for estimates and samples."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.keys import household_of_id
+from waveloom.jobs.defaults import DEAD, INTERVIEWED
 from waveloom.operators.joins import PANEL_KEYS
-from waveloom.operators.reshape import wide_to_long
+from waveloom.operators.reshape import shift_feature, wide_to_long
 from waveloom.sources.tables import WIDE_CORE, StudyData
 from waveloom.stats import weights
+from waveloom.stats.distributions import weighted_distribution
 
 
-def weighted_people(data: StudyData, ids: Sequence[str] = (), patterns: Sequence[str] = ()) -> DataFrame:
+def _weighted_people(wide: DataFrame, ids: Sequence[str] = (), patterns: Sequence[str] = ()) -> DataFrame:
     """The people and waves with a person ``weight`` above zero, and any further columns."""
-    long = wide_to_long(data.table(WIDE_CORE), ["hhidpn", *ids], ["r*wtresp", *patterns])
+    long = wide_to_long(wide, ["hhidpn", *ids], ["r*wtresp", *patterns])
     return long.where(F.col("rwtresp") > 0).withColumn("weight", F.col("rwtresp").cast("double")).drop("rwtresp")
 
 
+def _weighted_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _weighted_people(StudyData(spark, data_dir).table(WIDE_CORE), patterns=["h*itot"]).dropna(subset="hitot")
+
+
 def scale_household_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household weights scaled to the population's households. Where members disagree, the first one's counts."""
     data = StudyData(spark, data_dir)
@@ -33,8 +39,7 @@ def scale_household_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_wave_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted mean household income of people per wave, with a standard error that respects households."""
-    people = weighted_people(StudyData(spark, data_dir), patterns=["h*itot"]).dropna(subset="hitot")
-    clustered = people.withColumn("household", household_of_id(F.col("hhidpn")))
+    clustered = _weighted_incomes(spark, data_dir).withColumn("household", household_of_id(F.col("hhidpn")))
     return (
         weights.weighted_means(clustered, "hitot", "weight", "household")
         .select("wave", "rows", "clusters", "weight_sum", "mean", "std_error")
@@ -42,17 +47,39 @@ def weighted_wave_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def income_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact weighted percentiles and the Gini coefficient of people's household income per wave."""
+    quantiles = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+    distribution = weighted_distribution(_weighted_incomes(spark, data_dir), "hitot", "weight", quantiles)
+    return distribution.withColumnRenamed("rows", "people")
+
+
 def weighted_sample(spark: SparkSession, data_dir: str, *, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Every weighted person and wave, with the chance of being drawn and whether this seed draws them."""
-    return weights.sample_by_weight(weighted_people(StudyData(spark, data_dir)), "weight", PANEL_KEYS, rate, seed)
+    people = _weighted_people(StudyData(spark, data_dir).table(WIDE_CORE))
+    return weights.sample_by_weight(people, "weight", PANEL_KEYS, rate, seed)
 
 
 def rake_person_weights(spark: SparkSession, data_dir: str, *, passes: int = 20) -> DataFrame:
     """Person weights adjusted so that each wave matches the population by gender, race and age band."""
     data = StudyData(spark, data_dir)
     totals = data.table("population_totals")
-    people = weighted_people(data, ["ragender", "raracem"], ["r*agey_b"])
+    people = _weighted_people(data.table(WIDE_CORE), ["ragender", "raracem"], ["r*agey_b"])
     categories = people.withColumns({"gender": F.col("ragender").cast("int"), "race": F.col("raracem").cast("int")})
     banded = weights.with_band(categories, "ragey_b", totals, "age")
     raked = weights.rake_weights(banded, "weight", ["gender", "race", "age"], totals, passes)
     return raked.select(*PANEL_KEYS, F.col("weight").alias("base_weight"), "raked_weight")
+
+
+def nonresponse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights for following people into the next wave, in which those interviewed again stand in for those lost.
+
+    Classes are gender, decade of age and health. The dead have left the population, so nobody stands in for them.
+    """
+    wide = shift_feature(StudyData(spark, data_dir).table(WIDE_CORE), "riwstat", 1, "next")
+    people = _weighted_people(wide, ["ragender"], ["n*ext", "r*agey_b", "r*shlt"])
+    next_status = F.col("next")
+    survivors = people.where(~next_status.isin(*DEAD)).withColumn("decade", F.floor(F.col("ragey_b") / 10))
+    classes = ["ragender", "decade", "rshlt"]
+    adjusted = weights.adjust_for_nonresponse(survivors, "weight", next_status == INTERVIEWED, classes)
+    return adjusted.select(*PANEL_KEYS, "weight", "response_rate", "adjusted_weight")

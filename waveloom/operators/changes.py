@@ -35,12 +35,13 @@ def upsert_rows(stored: DataFrame, release: DataFrame, keys: Sequence[str]) -> D
     A matching key takes all the new values, nulls included, and a key that the release lacks is kept.
     """
     values = [name for name in release.columns if name not in keys]
-    old, new = (rows.select(*keys, F.struct(*values).alias(side)) for rows, side in ((stored, "_old"), (release, "_new")))
+    old = stored.select(*keys, F.struct(*values).alias("_old"))
+    new = release.select(*keys, F.struct(*values).alias("_new"))
     action = (
         F.when(F.isnull("_old"), INSERTED)
         .when(F.isnull("_new"), KEPT)
         .when(all_equal((f"_old.{name}", f"_new.{name}") for name in values), UNCHANGED)
         .otherwise(UPDATED)
     )
-    merged = old.join(new, list(keys), "full").select(*keys, F.coalesce("_new", "_old").alias("_row"), action.alias("action"))
-    return merged.select(*keys, "_row.*", "action")
+    merged = old.join(new, list(keys), "full").withColumn("_row", F.coalesce("_new", "_old"))
+    return merged.select(*keys, "_row.*", action.alias("action"))

@@ -34,6 +34,8 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _settle(edges: DataFrame) -> DataFrame:
+    """The components of edges that were counted and found few enough for one task."""
+
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
@@ -47,7 +49,8 @@ def _settle(edges: DataFrame) -> DataFrame:
             for a, b in zip(*(column.to_pylist() for column in batch.columns)):
                 parent[root(a)] = root(b)
         nodes = list(parent)
-        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "component"])
+        roots = [root(node) for node in nodes]
+        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(roots, pa.int64())})
 
     return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
 

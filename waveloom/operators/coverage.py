@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waveloom.functions.sql import quote_name, quote_text, struct_of
 from waveloom.functions.values import nan_to_null
 from waveloom.operators.harmonize import union_waves
 from waveloom.operators.joins import PANEL_KEYS
@@ -31,52 +32,64 @@ def panel_spine(rows: DataFrame, sources: Sequence[str], keys: Sequence[str] = P
     return rows.groupBy(*keys).agg(*counts)
 
 
-def join_coverage(panels: Mapping[str, DataFrame], stages: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The coverage that full outer joins of panels would have, without carrying them out.
+def _count_name(source: str, column: str = "") -> str:
+    """Where :func:`_counts_per_key` keeps a source's number of rows, or of values in one of its columns."""
+    return f"{source}:{column}"
 
-    A stage names the panels that it joins on ``hhidpn`` and ``wave``. The result has ``stage``, ``wave``,
-    ``column_name`` and ``non_missing``, for ``hhidpn`` and every other column of those panels. A value appears in a
-    join once for each combination of the other panels' rows with its key, so counts per key are enough, and any
-    number of stages costs one pass.
-    """
-    counted = [(source, name) for source, panel in panels.items() for name in panel.columns if name not in PANEL_KEYS]
-    filled = {column: f"_filled_{number}" for number, column in enumerate(counted)}
-    rows = {source: f"_rows_{number}" for number, source in enumerate(panels)}
+
+def _counted_columns(panel: DataFrame) -> list[str]:
+    return [name for name in panel.columns if name not in PANEL_KEYS]
+
+
+def _counts_per_key(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """Each panel's numbers of rows and of non-null values per key. The null keys of different panels stay apart."""
     marks = [
         panel.where(F.isnotnull("wave")).select(
             *PANEL_KEYS,
             F.when(F.isnull("hhidpn"), source).alias("_alone"),
-            F.lit(True).alias(rows[source]),
-            *(F.isnotnull(name).alias(mark) for (owner, name), mark in filled.items() if owner == source),
+            F.lit(True).alias(_count_name(source)),
+            *(F.isnotnull(name).alias(_count_name(source, name)) for name in _counted_columns(panel)),
         )
         for source, panel in panels.items()
     ]
-    per_key = (
-        union_waves(marks)
-        .groupBy(*PANEL_KEYS, "_alone")
-        .agg(*(F.count_if(mark).alias(mark) for mark in (*rows.values(), *filled.values())))
-    )
+    stacked, keys = union_waves(marks), [*PANEL_KEYS, "_alone"]
+    return stacked.groupBy(keys).agg(*(F.count_if(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def _joined_counts(panels: Mapping[str, DataFrame]) -> tuple[str, dict[str, str]]:
+    """SQL for a key's number of rows in the panels' join, and for its number of values in each column."""
+    rows = {source: quote_name(_count_name(source)) for source in panels}
 
     def combinations(sources: Iterable[str]) -> str:
         return " * ".join(["1L", *(f"greatest({rows[source]}, 1)" for source in sources)])
 
+    joined_rows = f"if({' + '.join(rows.values())} > 0, {combinations(panels)}, 0)"
+    counts = {"hhidpn": f"if(hhidpn IS NULL, 0, {joined_rows})"}
+    for source, panel in panels.items():
+        repeats = combinations(other for other in panels if other != source)
+        counts |= {name: f"{quote_name(_count_name(source, name))} * {repeats}" for name in _counted_columns(panel)}
+    return joined_rows, counts
+
+
+def join_coverage(panels: Mapping[str, DataFrame], stages: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The coverage that full outer joins of panels would have, without carrying them out.
+
+    A stage names the panels that it joins on ``hhidpn`` and ``wave``. The result has ``stage``, ``wave``,
+    ``column_name`` and ``non_missing``, for ``hhidpn`` and every other column of those panels. A value appears in a
+    join once for each combination of the other panels' rows with its key, so counts per key are enough, and any
+    number of stages costs one pass.
+    """
     entries = []
     for stage, sources in stages.items():
-        present = f"{' + '.join(rows[source] for source in sources)} > 0"
-        totals = [("hhidpn", f"if(hhidpn IS NOT NULL AND {present}, {combinations(sources)}, 0)")]
-        totals += [
-            (name, f"{mark} * {combinations(other for other in sources if other != owner)}")
-            for (owner, name), mark in filled.items()
-            if owner in sources
-        ]
-        entries += [
-            f"struct({stage!r} AS stage, {name!r} AS column_name, sum({total}) AS non_missing, any({present}) AS held)"
-            for name, total in totals
-        ]
+        joined_rows, counts = _joined_counts({source: panels[source] for source in sources})
+        shared = {"stage": quote_text(stage), "stage_rows": f"sum({joined_rows})"}
+        for name, count in counts.items():
+            entries.append(struct_of({**shared, "column_name": quote_text(name), "non_missing": f"sum({count})"}))
     return (
-        per_key.groupBy("wave")
+        _counts_per_key(panels)
+        .groupBy("wave")
         .agg(F.expr(f"array({', '.join(entries)})").alias("entries"))
         .select("wave", F.inline("entries"))
-        .where("held")
+        .where(F.col("stage_rows") > 0)
         .select("stage", "wave", "column_name", "non_missing")
     )

@@ -56,7 +56,7 @@ def union_waves(tables: Sequence[DataFrame]) -> DataFrame:
     mixed = {name for name, seen in types.items() if needs_text(seen)}
 
     def aligned(table: DataFrame) -> DataFrame:
-        texts = {field.name: as_text(F.col(field.name), field.dataType) for field in table.schema if field.name in mixed}
+        texts = {name: as_text(F.col(name), table.schema[name].dataType) for name in table.columns if name in mixed}
         return table.withColumns(texts) if texts else table
 
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), map(aligned, tables))

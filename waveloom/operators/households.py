@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.operators.joins import join_sections
+from waveloom.operators.outer_join import has_crowded_key
 from waveloom.study import COVER_SHEET_FIRST
 
 # The most selective key leads, because Spark's sorts compare a prefix of the first key before anything else.
 HOUSEHOLD_KEYS = ("hhid", "wave")
 
 
-def first_line(priority: Sequence[str], columns: Sequence[str]) -> Column:
+def first_line(priority: Sequence[str], columns: Sequence[str], among: Column | None = None) -> Column:
     """An aggregate: the whole line that sorts first by ``priority``, nulls last, and then by ``columns``.
 
     A minimum is combined before the shuffle and holds one line per group, so a household of any size is cheap.
-    It also works on streams. The struct has the priority columns and ``columns`` as fields.
+    It also works on streams. The struct has the priority columns and ``columns`` as fields. With ``among``, only
+    the lines that meet that condition compete.
     """
     order = [part for name in priority for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    return F.min(F.struct(*order, *(name for name in columns if name not in priority)))
+    line = F.struct(*order, *(name for name in columns if name not in priority))
+    return F.min(line if among is None else F.when(among, line))
 
 
 def household_representative(
@@ -45,6 +48,9 @@ def attach_household(
     """Copy the one line of each household to all its members.
 
     People without a household line stay, and so do households without people. A column that both have takes the
-    person's value first. The members of a crowded household are divided between tasks.
+    person's value first. The members of a crowded household are divided between tasks; unless the caller knows
+    whether any is ``crowded``, they are counted first.
     """
+    if crowded is None:
+        crowded = has_crowded_key(people.groupBy(*keys).agg(F.count("*").alias("joined_rows")))
     return join_sections([people, households], keys, crowded)

@@ -103,21 +103,20 @@ def _assign_cells(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFr
     return rows
 
 
-def join_stacked(stacked: DataFrame, keys: Sequence[str], sides: int, crowded: bool, distinct: bool = False) -> DataFrame:
+def join_stacked(stacked: DataFrame, keys: Sequence[str], sides: int, crowded: bool) -> DataFrame:
     """Join sides that are already stacked: each row has the keys, its :data:`SIDE`, and that side's struct.
 
     Returns the keys and one struct per side. ``crowded`` is what :func:`has_crowded_key` says of the input.
-    ``distinct`` drops copies within a side before they can multiply.
     """
     structs = [side_column(side) for side in range(sides)]
     if sides == 1:
         return stacked.select(*keys, *structs)
     cells = [_cell(side) for side in range(sides)] if crowded else []
     if crowded:
-        stacked = _assign_cells(stacked.distinct() if distinct else stacked, keys, sides)
+        stacked = _assign_cells(stacked, keys, sides)
     rows, group_keys = _with_group_keys(stacked, keys)
-    gather = F.collect_set if distinct else F.collect_list
-    groups = rows.groupBy(*group_keys, *cells).agg(*(gather(name).alias(name) for name in structs))
+    # The lists are bounded: either no key is crowded, or the crowded ones are now cut into cells.
+    groups = rows.groupBy(*group_keys, *cells).agg(*(F.collect_list(name).alias(name) for name in structs))
     for cell, name in zip(cells, structs):
         # An empty slice of a cut axis is not an absent side: that side's rows are in other cells.
         groups = groups.where(F.isnull(cell) | (F.size(name) > 0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waveloom.functions.cells import missing_reason
 from waveloom.runtime.bounded import metadata_table
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import decode_cells, with_values
+from waveloom.sources.fixed_width import cut_cells, with_values
 from waveloom.sources.layouts import Field
 from waveloom.sources.manifest import DataFile
 
@@ -23,8 +23,13 @@ def number_fields(files: Iterable[DataFile]) -> Fields:
     return {file: [field for field in file.fields if not field.is_text] for file in files}
 
 
+def raw_cells(archive: Archive, fields: Fields) -> DataFrame:
+    """The cells of ``fields``, not yet decoded and without the ids of their lines."""
+    return cut_cells(archive.lines(file for file, chosen in fields.items() if chosen), fields, ids=False)
+
+
 def _cells(archive: Archive, fields: Fields) -> DataFrame:
-    return decode_cells(archive.lines(file for file, chosen in fields.items() if chosen), fields)
+    return with_values(raw_cells(archive, fields))
 
 
 def _named(summary: DataFrame, fields: Fields, how: str) -> DataFrame:
@@ -58,7 +63,7 @@ def profile_fields(archive: Archive, fields: Fields) -> DataFrame:
 
     Answers repeat a great deal, so equal cells are counted first and each spelling is decoded only once.
     """
-    spellings = _cells(archive, fields).groupBy("field_id", "is_text", "cell").agg(F.count("*").alias("cells"))
+    spellings = raw_cells(archive, fields).groupBy("field_id", "is_text", "raw").agg(F.count("*").alias("cells"))
     cells, number = F.col("cells"), F.col("num_value")
     values = (
         with_values(spellings)
@@ -92,7 +97,8 @@ def field_quantiles(archive: Archive, fields: Fields, quantiles: Mapping[str, fl
         F.percentile_approx("value", list(quantiles.values()), int(1 / rank_error)).alias("estimates"),
     )
     estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(quantiles))
-    return _named(sketched.where(F.col("value_count") > 0).select("field_id", "value_count", *estimates), fields, "inner")
+    summary = sketched.where(F.col("value_count") > 0).select("field_id", "value_count", *estimates)
+    return _named(summary, fields, "inner")
 
 
 def frequent_values(archive: Archive, fields: Fields, share: float, tolerance: float) -> DataFrame:

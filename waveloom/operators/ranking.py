@@ -1,36 +1,48 @@
-"""Exact ranks within groups that are too large for one task."""
+"""Exact running totals and ranks within groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.runtime.bounded import lookup_side
 from waveloom.runtime.storage import stage
 
 
-def with_rank(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` by ``order`` within its group, from 1, and the ``group_size``.
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add two sums of each non-null amount: ``running_NAME``, by ``order`` up to this row, and ``total_NAME``.
 
-    A window would pull a whole wave through one task. Instead the rows are sorted across the cluster, each slice
-    numbers its own, and only the slices' sizes are added up. The numbered rows are stored, because a second sort
-    could cut the slices differently.
+    A window over the group would pull a whole wave through one task. Instead the rows are cut into ordered slices,
+    each slice sums its own, and only the slices' sums are added up across the group. The sliced rows are stored,
+    because a second run could cut them differently.
     """
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    numbered = stage(rows.orderBy(group, *order).withColumns(places), "ranks")
-    whole_group = Window.partitionBy(group)
-    rows_before = F.sum("rows").over(whole_group.orderBy("_slice")) - F.col("rows")
+    ordered = rows.repartitionByRange(*group, *order)
+    sliced = stage(ordered.withColumn("_slice", F.spark_partition_id()), "slices")
+    slice_key = F.struct(*group, "_slice").alias("_key")
+
+    whole_group = Window.partitionBy(*group)
+    earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
-        numbered.groupBy(group, "_slice")
-        .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+        sliced.groupBy(*group, "_slice")
+        .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
         .select(
-            F.struct(group, "_slice").alias("_key"),
-            (rows_before - F.col("first_place") + 1).alias("_offset"),
-            F.sum("rows").over(whole_group).alias("group_size"),
+            slice_key,
+            *(F.sum(f"_{name}").over(earlier_slices).alias(f"_before_{name}") for name in amounts),
+            *(F.sum(f"_{name}").over(whole_group).alias(f"total_{name}") for name in amounts),
         )
     )
-    return (
-        numbered.withColumn("_key", F.struct(group, "_slice"))
-        .join(lookup_side(slices), "_key")
-        .select(*rows.columns, (F.col("_place") + F.col("_offset")).alias("rank"), "group_size")
-    )
+
+    so_far = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = []
+    for name, amount in amounts.items():
+        running = F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)
+        sums += [running.alias(f"running_{name}"), f"total_{name}"]
+    return sliced.select("*", slice_key).join(lookup_side(slices), "_key").select(*rows.columns, *sums)
+
+
+def with_rank(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` by ``order`` within its group, from 1, and the ``group_size``."""
+    counted = with_running_totals(rows, [group], order, {"rows": F.lit(1)})
+    return counted.withColumnsRenamed({"running_rows": "rank", "total_rows": "group_size"})

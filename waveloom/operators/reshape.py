@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from waveloom.errors import RequestError
 from waveloom.functions.names import parse_wide_name, wide_name
+from waveloom.functions.sql import quote_name, quote_text, struct_of
 from waveloom.functions.values import as_text
 from waveloom.operators.harmonize import needs_text
 from waveloom.operators.selection import select_glob
@@ -47,9 +48,8 @@ def shift_feature(wide: DataFrame, feature: str, waves_ahead: int, as_feature: s
     A wide row has all of a person's waves, so this does the work of a ``lead`` or ``lag`` window without its shuffle.
     """
     columns = feature_columns(wide, feature)
-    return wide.withColumns(
-        {wide_name(as_feature, wave): F.col(columns[wave + waves_ahead]) for wave in columns if wave + waves_ahead in columns}
-    )
+    sources = {wave: columns[wave + waves_ahead] for wave in columns if wave + waves_ahead in columns}
+    return wide.withColumns({wide_name(as_feature, wave): F.col(source) for wave, source in sources.items()})
 
 
 def wide_to_long(wide: DataFrame, ids: Sequence[str], patterns: Sequence[str]) -> DataFrame:
@@ -66,8 +66,8 @@ def wide_to_long(wide: DataFrame, ids: Sequence[str], patterns: Sequence[str]) -
     waves = sorted({wave for own in features.values() for wave in own}, key=lambda wave: (wave is None, wave))
 
     def row(wave: int | None) -> str:
-        values = (f"{f'`{own[wave]}`' if wave in own else 'null'} AS `{feature}`" for feature, own in features.items())
-        return f"struct({_sql_wave(wave)} AS wave, {', '.join(values)})"
+        values = {feature: quote_name(own[wave]) if wave in own else "null" for feature, own in features.items()}
+        return struct_of({"wave": _sql_wave(wave), **values})
 
     expansion = F.expr(f"inline(array({', '.join(map(row, waves))}))")
     return _as_texts(matched, (name for names in mixed for name in names)).select(*ids, expansion)
@@ -84,7 +84,8 @@ def unpivot_variables(wide: DataFrame, ids: Sequence[str], patterns: Sequence[st
 
     def row(name: str) -> str:
         wave, feature = parse_wide_name(name)
-        return f"struct({name!r} AS variable, {_sql_wave(wave)} AS wave, {feature!r} AS feature, `{name}` AS value)"
+        described = {"variable": quote_text(name), "wave": _sql_wave(wave), "feature": quote_text(feature)}
+        return struct_of({**described, "value": quote_name(name)})
 
     cells = _as_texts(matched, names) if needs_text([field.dataType for field in fields]) else matched
     return cells.select(*ids, F.expr(f"inline(array({', '.join(map(row, names))}))"))

@@ -35,7 +35,8 @@ def wanted_sections(request: Request, study: Study) -> set[str]:
 def has_wanted_section(request: Request, study: Study) -> Column:
     """Manifest rows of the sections that a request wants, and those of years whose file names tell no section."""
     wanted = wanted_sections(request, study)
-    return F.isnull("section") | is_section(wanted) | is_section(wanted & set(study.household_sections), HOUSEHOLD_LEVEL)
+    of_households = wanted & set(study.household_sections)
+    return F.isnull("section") | is_section(wanted) | is_section(of_households, HOUSEHOLD_LEVEL)
 
 
 def request_years(request: Request, study: Study) -> list[int]:
@@ -66,7 +67,8 @@ def select_variables(catalog: DataFrame, request: Request, study: Study = Study(
         for year in study.years
         for variable in request.only(year.scheme).variables
     ]
-    return catalog.where(F.col("field_name").isin(*ID_FIELDS) | F.concat_ws(" ", "survey_year", "field_name").isin(named))
+    is_named = F.concat_ws(" ", "survey_year", "field_name").isin(named)
+    return catalog.where(F.col("field_name").isin(*ID_FIELDS) | is_named)
 
 
 def match_names(names: Sequence[str], patterns: Sequence[str], ids: Sequence[str] = ()) -> list[str]:

@@ -5,9 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.cells import decode_number, decode_text, is_filled, trim_end
+from waveloom.functions.cells import decode_number, is_filled, trim_end, trim_padding
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import FIELDS_TYPE, cut, decode_ids, field_record, with_layout
+from waveloom.sources.fixed_width import (
+    FIELDS_TYPE,
+    cut,
+    decode_ids,
+    field_record,
+    is_blank_line,
+    with_ids,
+    with_layout,
+)
 from waveloom.sources.manifest import DataFile, classify_paths
 
 _DIGEST_LENGTH = 64
@@ -16,7 +24,7 @@ _DIGEST_LENGTH = 64
 def path_problems(archive: Archive) -> DataFrame:
     """One row per ``file_path`` and ``problem``, with the path's ``line_count``."""
     paths = classify_paths(archive.listing(), archive.study).select("file_path", "survey_year", "stem", "is_layout")
-    files = archive.manifest.select("survey_year", "stem", "layout_path", "data_path", F.isnull("fields").alias("invalid"))
+    files = archive.manifest.select("survey_year", "stem", "layout_path", "data_path", "fields")
     counts = archive.lines().groupBy("file_path").agg(F.count("*").alias("line_count"))
     is_listed, is_known = F.isnotnull("is_layout"), F.isnotnull("survey_year")
     is_layout, is_data = is_known & F.col("is_layout"), is_known & ~F.col("is_layout")
@@ -24,7 +32,7 @@ def path_problems(archive: Archive) -> DataFrame:
         "stray": is_listed & ~is_known,
         "missing_data": is_layout & F.isnull("data_path"),
         "missing_layout": is_data & F.isnull("layout_path"),
-        "invalid_layout": is_layout & F.col("invalid"),
+        "invalid_layout": is_layout & F.isnull("fields"),
         "empty_data": is_data & F.isnull("line_count"),
         "unlisted": ~is_listed,
     }
@@ -42,26 +50,30 @@ def check_lines(lines: DataFrame, files: Iterable[DataFile]) -> DataFrame:
     ``files`` are the usable files. A line that is merely short or repeated is not bad.
     """
     facts = {
-        file: {"_fields": [field_record(field) for field in file.fields], "_end": max(field.end for field in file.fields)}
+        file: {
+            "_fields": [field_record(field) for field in file.fields],
+            "_numbers": [field_record(field) for field in file.fields if not field.is_text],
+            "_end": max(field.end for field in file.fields),
+        }
         for file in files
     }
-    malformed_fields = F.filter(
-        "_fields", lambda field: ~field["is_text"] & F.isnull(decode_number(cut(field))) & is_filled(cut(field))
-    )
-    malformed = F.col("_malformed")
+    placed = with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _numbers {FIELDS_TYPE}, _end int", how="left")
+    is_malformed = F.transform(F.transform("_numbers", cut), lambda raw: is_filled(raw) & F.isnull(decode_number(raw)))
+    first_malformed = F.col("_first_malformed")
     reason = (
         F.when(F.isnull("_fields"), "unusable_file")
-        .when(F.isnull("hhid") & ~F.exists("_fields", lambda field: is_filled(cut(field))), "blank")
+        .when(is_blank_line("_fields"), "blank")
         .when(F.isnull("hhid") | (F.isnotnull("_pn") & F.isnull("pn")), "missing_key")
-        .when(malformed.isNotNull(), "malformed_number")
+        .when(first_malformed > 0, "malformed_number")
         .when(is_filled(F.substr("line_text", F.col("_end") + 1)), "overlong")
     )
-    blamed = F.when(F.col("reason") == "malformed_number", malformed)
+    blamed = F.when(F.col("reason") == "malformed_number", F.get("_numbers", first_malformed - 1))
     return (
-        with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _end int", how="left")
-        .withColumn("_malformed", F.get(malformed_fields, 0))
+        with_ids(placed)
+        .withColumn("_first_malformed", F.array_position(is_malformed, True).cast("int"))
         .withColumn("reason", reason)
-        .select(*lines.columns, "reason", blamed["name"].alias("field_name"), decode_text(cut(blamed)).alias("cell_text"))
+        .withColumns({"field_name": blamed["name"], "cell_text": trim_padding(cut(blamed))})
+        .select(*lines.columns, "reason", "field_name", "cell_text")
     )
 
 

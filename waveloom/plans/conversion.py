@@ -86,9 +86,5 @@ class Conversion:
         files = [file for file in self.files if requested_fields(file, request)]
         if not files:
             raise ArchiveError("no usable file holds a requested variable")
-        return union_waves(
-            [
-                harmonize(self.table(file.year.year, file.stem), file.year, request).withColumn("wave", F.lit(file.year.wave))
-                for file in files
-            ]
-        )
+        tables = [(harmonize(self.table(file.year.year, file.stem), file.year, request), file.year) for file in files]
+        return union_waves([table.withColumn("wave", F.lit(year.wave)) for table, year in tables])

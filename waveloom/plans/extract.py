@@ -24,7 +24,9 @@ def extract_columns(
     return decode_columns(archive.lines(files), files, request, options)
 
 
-def extract_section(archive: Archive, request: Request, sections: str | Iterable[str], level: str = PERSON_LEVEL) -> DataFrame:
+def extract_section(
+    archive: Archive, request: Request, sections: str | Iterable[str], level: str = PERSON_LEVEL
+) -> DataFrame:
     """:func:`extract_columns` for the usable files of some sections at one level, in all years that have sections."""
     return extract_columns(archive, archive.files(is_section(sections, level)), request)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError, RequestError
 from waveloom.functions.keys import person_key
-from waveloom.operators.households import HOUSEHOLD_KEYS, attach_household, household_representative
+from waveloom.operators.households import HOUSEHOLD_KEYS, attach_household, first_line
 from waveloom.operators.outer_join import (
     SIDE,
     SPREAD,
@@ -30,7 +30,7 @@ from waveloom.operators.selection import is_chosen, request_years
 from waveloom.request import Request
 from waveloom.runtime.bounded import collect_metadata
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import ReadOptions, decode_columns, requested_fields, text_aliases
+from waveloom.sources.fixed_width import ReadOptions, decode_columns, decode_ids, requested_fields, text_aliases
 from waveloom.sources.manifest import DataFile
 from waveloom.study import CORE, MAIL
 
@@ -68,9 +68,13 @@ class _Sides:
     def __len__(self) -> int:
         return len(self.aliases)
 
+    def of_line(self) -> Column:
+        """The side of a decoded line."""
+        return F.expr(f"array({', '.join(map(str, self.of_file or [0]))})[_file_no]")
+
     def stack(self, decoded: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
         """Decoded lines in the form that :func:`join_stacked` takes."""
-        side = F.expr(f"array({', '.join(map(str, self.of_file or [0]))})[_file_no]")
+        side = self.of_line()
         structs = (
             F.when(side == number, pack([*aliases, *carry])).alias(side_column(number))
             for number, aliases in enumerate(self.aliases)
@@ -124,12 +128,30 @@ class PanelPlan:
     def _household_lines(self, archive: Archive, households: DataFrame | None) -> DataFrame:
         """One row per household with the kept line of each of its files."""
         sides = _Sides.assign(self.household_files, self.request)
-        keys = [*HOUSEHOLD_KEYS, "_file_no"]
-        supplied = dict.fromkeys(alias for aliases in sides.aliases for alias in aliases)
-        lines = self._decode(archive, self.household_files, households).select(*keys, "record_id", *supplied)
-        kept = household_representative(lines, keys, self.priority).withColumn(SPREAD, F.lit(0).cast("long"))
-        joined = join_stacked(sides.stack(kept, _HOUSEHOLD), _HOUSEHOLD, len(sides), crowded=False)
-        return joined.select(*_HOUSEHOLD, *sides.values())
+        lines = self._decode(archive, self.household_files, households).withColumn(SIDE, sides.of_line())
+        kept = (
+            first_line(self.priority, ["record_id", *aliases], F.col(SIDE) == side).alias(side_column(side))
+            for side, aliases in enumerate(sides.aliases)
+        )
+        # The lines without a household number are one group in each file, and match nothing.
+        apart = F.when(F.isnull("hhid"), F.col(SIDE)).otherwise(0).cast("long").alias(SPREAD)
+        return lines.groupBy(*HOUSEHOLD_KEYS, apart).agg(*kept).select(*_HOUSEHOLD, *sides.values())
+
+    def _people(self, lines: DataFrame, sides: _Sides, crowded: bool, list_sections: bool) -> DataFrame:
+        """The stacked lines of the person files, joined on their ids."""
+        columns = sides.values()
+        if list_sections:
+            sections = (f"{side_column(side)}.section" for side in range(len(sides)))
+            columns.append(F.array_compact(F.array(*sections)).alias("sections"))
+        return join_stacked(lines, _PERSON, len(sides), crowded).select(*_PERSON, *columns)
+
+    def _alias_columns(self, rows: DataFrame) -> list[Column | str]:
+        """Every alias in the request's order; one that no file holds is a null column."""
+        present, texts = set(rows.columns), text_aliases([], self.request)
+        return [
+            alias if alias in present else F.lit(None).cast("string" if alias in texts else "double").alias(alias)
+            for alias in self.request.aliases
+        ]
 
     def join(
         self,
@@ -145,33 +167,39 @@ class PanelPlan:
         kind by stem. ``distinct`` keeps identical rows once. ``households`` limits the result to some waves and
         households. ``list_sections`` adds ``sections``, those of the person lines in the row.
         """
-        carry = ["section"] if list_sections else []
-        sides = _Sides.assign(self.person_files, self.request, pool_bare_files=distinct and not carry)
+        sides = _Sides.assign(self.person_files, self.request, pool_bare_files=distinct and not list_sections)
         decoded = spread_null_keys(self._decode(archive, self.person_files, households), ["hhid"], by=["record_id"])
-        lines = sides.stack(decoded, _PERSON, carry)
-
-        # One count of the ids settles both joins. If no household is crowded, both can use a single shuffle.
-        crowded = (len(sides) > 1 or bool(self.household_files)) and _has_crowded_household(lines, len(sides))
-        if self.household_files and not crowded:
+        lines = sides.stack(decoded, _PERSON, carry=["section"] if list_sections else [])
+
+        # One count of the ids settles both joins.
+        has_joins = len(sides) > 1 or bool(self.household_files)
+        crowded = has_joins and _has_crowded_household(lines, len(sides))
+        if crowded and distinct:
+            # Copies are dropped before they can multiply.
+            lines = lines.distinct()
+        elif not crowded and self.household_files:
+            # Both joins then use this one shuffle.
             lines = lines.repartition(*_HOUSEHOLD)
 
-        extras = []
-        if list_sections:
-            sections = (f"{side_column(side)}.section" for side in range(len(sides)))
-            extras.append(F.array_compact(F.array(*sections)).alias("sections"))
-        rows = join_stacked(lines, _PERSON, len(sides), crowded, distinct).select(*_PERSON, *sides.values(), *extras)
+        rows = self._people(lines, sides, crowded, list_sections)
         if self.household_files:
             rows = attach_household(rows, self._household_lines(archive, households), _HOUSEHOLD, crowded)
-        rows = rows.drop(SPREAD)
-        if distinct:
-            rows = rows.distinct()
+        rows = rows.drop(SPREAD).distinct() if distinct else rows
+        extras = ["sections"] if list_sections else []
+        return rows.select("hhid", "pn", person_key().alias("hhidpn"), "wave", *self._alias_columns(rows), *extras)
 
-        present, texts = set(rows.columns), text_aliases([], self.request)
-        values = (
-            alias if alias in present else F.lit(None).cast("string" if alias in texts else "double").alias(alias)
-            for alias in self.request.aliases
-        )
-        return rows.select("hhid", "pn", person_key().alias("hhidpn"), "wave", *values, *(["sections"] * list_sections))
+    def person_waves(self, archive: Archive) -> DataFrame:
+        """The non-null ``hhidpn`` and ``wave`` that :meth:`join` gives, with repeats, from the ids alone."""
+        lines = decode_ids(archive.lines(self.person_files), self.person_files)
+        return lines.select(person_key().alias("hhidpn"), "wave").dropna(subset="hhidpn")
+
+    def answers(self, archive: Archive, aliases: Sequence[str]) -> DataFrame:
+        """The distinct ``hhidpn``, ``wave`` and ``aliases`` of the people in :meth:`join`, decoding nothing else."""
+        wanted = self.request.with_aliases(aliases)
+        household_files = [file for file in self.household_files if requested_fields(file, wanted)]
+        request = self.request.with_aliases([*aliases, *self.priority])
+        rows = replace(self, request=request, household_files=household_files).join(archive, distinct=True)
+        return rows.select("hhidpn", "wave", *aliases).dropna(subset="hhidpn").distinct()
 
 
 def of_households(rows: DataFrame, households: DataFrame, how: str = "semi") -> DataFrame:
@@ -188,18 +216,24 @@ def _priority_aliases(request: Request, priority: Sequence[str]) -> list[str | N
     ]
 
 
+def rankable_files(files: Iterable[DataFile], request: Request, priority: Sequence[str]) -> list[DataFile]:
+    """The household files from which all ``priority`` fields are read. Each other one is named in a warning."""
+    needed, rankable = set(_priority_aliases(request, priority)), []
+    for file in files:
+        if needed <= {variable.alias for variable, _ in requested_fields(file, request)}:
+            rankable.append(file)
+        else:
+            logger.warning("%s is skipped: it has no PN, and not all of %s are read from it", file.path, priority)
+    return rankable
+
+
 def plan_files(
     files: Sequence[DataFile], request: Request, priority: Sequence[str], options: ReadOptions = ReadOptions()
 ) -> PanelPlan:
     """Plan a panel of given files. A household file that lacks a priority field is skipped, with a warning."""
     priority_aliases = _priority_aliases(request, priority)
     person_files = [file for file in files if file.has_people]
-    household_files = []
-    for file in (file for file in files if not file.has_people):
-        if set(priority_aliases) <= {variable.alias for variable, _ in requested_fields(file, request)}:
-            household_files.append(file)
-        else:
-            logger.warning("%s is skipped: it has no PN, and not all of %s are read from it", file.path, priority)
+    household_files = rankable_files((file for file in files if not file.has_people), request, priority)
 
     # A column must have one type whichever file it comes from.
     texts = text_aliases([*person_files, *household_files], request)
@@ -225,8 +259,9 @@ def plan_panel(
 
     filled = plan.files
     if options.strict:
-        with_lines = collect_metadata(archive.lines(filled).select("file_path").distinct(), "files in the archive")
-        filled = [file for file in filled if (file.path,) in set(with_lines)]
+        paths = collect_metadata(archive.lines(filled).select("file_path").distinct(), "files in the archive")
+        with_lines = {row.file_path for row in paths}
+        filled = [file for file in filled if file.path in with_lines]
     if empty := sorted(set(years) - {file.year.year for file in filled}):
         if options.strict:
             raise ArchiveError(f"the archive has nothing to read for this request in the years {empty}")
@@ -239,6 +274,17 @@ def survey_years(archive: Archive, request: Request, survey: str) -> list[int]:
     return [year for year in request_years(request, archive.study) if archive.study.year(year).survey == survey]
 
 
+def plan_survey(
+    archive: Archive,
+    request: Request,
+    survey: str,
+    years: Iterable[int] | None = None,
+    options: ReadOptions = ReadOptions(),
+) -> PanelPlan:
+    """:func:`plan_panel` for one survey; by default for all its years that the request has codes for."""
+    return plan_panel(archive, request, survey_years(archive, request, survey) if years is None else years, options)
+
+
 def read_wave(archive: Archive, request: Request, year: int, options: ReadOptions = ReadOptions()) -> DataFrame:
     """One core or mail year as a table, with nothing deduplicated."""
     return plan_panel(archive, request, [year], options).join(archive).drop("hhidpn")
@@ -248,13 +294,11 @@ def core_panel(
     archive: Archive, request: Request, years: Iterable[int] | None = None, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
     """The core interviews as a panel of distinct rows; by default for all years that the request has codes for."""
-    years = survey_years(archive, request, CORE) if years is None else years
-    return plan_panel(archive, request, years, options).join(archive, distinct=True)
+    return plan_survey(archive, request, CORE, years, options).join(archive, distinct=True)
 
 
 def mail_panel(
     archive: Archive, request: Request, years: Iterable[int] | None = None, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
     """The mail survey as a panel of distinct rows, each year under the core wave before it."""
-    years = survey_years(archive, request, MAIL) if years is None else years
-    return plan_panel(archive, request, years, options).join(archive, distinct=True)
+    return plan_survey(archive, request, MAIL, years, options).join(archive, distinct=True)

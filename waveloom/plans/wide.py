@@ -34,7 +34,8 @@ def release_waves(wide: DataFrame) -> list[int]:
 
 def wide_keys(wide: DataFrame) -> DataFrame:
     """The keys of a wide release's panel, every person in every wave, read from the id column alone."""
-    return wide.select(pad_key(F.col("hhidpn")).alias("hhidpn")).withColumn("wave", F.explode(F.lit(release_waves(wide))))
+    people = wide.select(pad_key(F.col("hhidpn")).alias("hhidpn"))
+    return people.withColumn("wave", F.explode(F.lit(release_waves(wide))))
 
 
 def read_matching(files: StataFiles, patterns: Sequence[str]) -> DataFrame:

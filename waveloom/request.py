@@ -1,6 +1,6 @@
 """What a user asks for: variable codes from the codebook and the names they should have in results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -70,6 +70,10 @@ class Request:
         """Each alias once, in order of first mention."""
         return list(dict.fromkeys(variable.alias for variable in self.variables))
 
+    def with_aliases(self, aliases: Collection[str]) -> Self:
+        """The part of the request that supplies the given aliases."""
+        return type(self)(tuple(variable for variable in self.variables if variable.alias in aliases))
+
     def only(self, *schemes: str) -> Self:
         """The part of the request that belongs to the given naming schemes."""
         return type(self)(tuple(variable for variable in self.variables if variable.scheme in schemes))

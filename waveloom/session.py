@@ -12,6 +12,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.session.timeZone": "UTC",
             # Recording a Python call site for every column expression triples the time to build wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Survey rows compress to a few bytes each, so even one megabyte is worth dividing between cores.
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # Jobs share most of their stages, and code that stays cached also stays compiled by the JVM.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

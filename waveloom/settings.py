@@ -13,11 +13,20 @@ from waveloom.study import Study, core_years, mail_years
 Built = TypeVar("Built")
 
 
-def _study(core_folder: str = "core", mail_folder: str = "mail", mail_name: str = "mail", **rules: tuple[str, ...]) -> Study:
+def _study(
+    core_folder: str = "core", mail_folder: str = "mail", mail_name: str = "mail", **rules: tuple[str, ...]
+) -> Study:
     return Study(core_years(core_folder) + mail_years(mail_folder, mail_name), **rules)
 
 
-_TABLES = {"request": Request.of, "wide_core": WideSource, "wide_mail": WideSource, "options": ReadOptions, "study": _study}
+# What each TOML table becomes; its keys are the arguments.
+_TABLES = {
+    "request": Request.of,
+    "wide_core": WideSource,
+    "wide_mail": WideSource,
+    "options": ReadOptions,
+    "study": _study,
+}
 
 
 def _build(make: Callable[..., Built], values: Mapping[str, Any], where: str) -> Built:

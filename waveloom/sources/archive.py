@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
+from waveloom.functions.sql import is_among
 from waveloom.runtime.bounded import metadata_side, metadata_table
 from waveloom.runtime.storage import Storage, read_stored, scratch_folder
 from waveloom.sources.manifest import DATA_EXTENSION, LAYOUT_EXTENSION, DataFile, build_manifest, usable_files
@@ -71,15 +72,15 @@ class TableArchive(Archive):
     def lines(self, files: Iterable[DataFile] | None = None) -> DataFrame:
         if files is None:
             return self._lines
-        return self._lines.where(F.col("file_path").isin([file.path for file in files]))
+        return self._lines.where(is_among("file_path", (file.path for file in files)))
 
     def line_reader(self, files: Sequence[DataFile]) -> Callable[[DataFile], DataFrame]:
         # The table need not be clustered by file, so it is divided once instead of being scanned for every file.
         folder = f"{scratch_folder(self.spark, 'lines')}/by_file"
         numbers = {file.path: number for number, file in enumerate(files)}
         numbered = [{"file_path": path, "file_no": number} for path, number in numbers.items()]
-        lines = self.lines(files).join(metadata_side(self.spark, numbered, "file_path string, file_no int"), "file_path")
-        lines.write.parquet(folder, partitionBy="file_no")
+        file_numbers = metadata_side(self.spark, numbered, "file_path string, file_no int")
+        self.lines(files).join(file_numbers, "file_path").write.parquet(folder, partitionBy="file_no")
         written = set(Storage(self.spark).names(folder))
 
         def read(file: DataFile) -> DataFrame:

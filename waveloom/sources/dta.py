@@ -87,7 +87,8 @@ class DtaFile:
 
     def _texts(self, count: int, width: int) -> list[str]:
         raw, encoding = self._take(count * width), "utf-8" if self.is_utf8 else "latin-1"
-        return [raw[at : at + width].partition(b"\0")[0].decode(encoding, "replace") for at in range(0, len(raw), width)]
+        texts = (raw[at : at + width].partition(b"\0")[0] for at in range(0, len(raw), width))
+        return [text.decode(encoding, "replace") for text in texts]
 
     def _expect(self, tags: bytes, at: int | None = None) -> None:
         if self._take(len(tags), at) != tags:
@@ -171,9 +172,10 @@ class DtaFile:
         self, names: Sequence[str], types: Sequence[tuple[str, int]], formats: Sequence[str], labels: Sequence[dict]
     ) -> None:
         *offsets, self._record_width = accumulate((width for _, width in types), initial=0)
+        declared = zip(names, types, formats, labels, offsets)
         self.variables = {
             name: DtaVariable(name, storage, display_format, own_labels, offset, width)
-            for name, (storage, width), display_format, own_labels, offset in zip(names, types, formats, labels, offsets)
+            for name, (storage, width), display_format, own_labels, offset in declared
         }
 
     def records(self, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:

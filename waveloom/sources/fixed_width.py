@@ -5,7 +5,7 @@ serves any number of files and layouts, needs no shuffle, and works on streams a
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
-from waveloom.functions.cells import decode_number, decode_text, is_filled, missing_reason, plain_decimal
+from waveloom.functions.cells import decode_number, decode_text, is_filled, missing_reason, plain_decimal, trim_padding
 from waveloom.request import Request, Variable
 from waveloom.runtime.bounded import metadata_side
+from waveloom.runtime.evaluation import with_computed
 from waveloom.sources.layouts import Field, with_fields
 from waveloom.sources.manifest import DataFile
 from waveloom.sources.text_files import StoredFile, decode_bytes, file_sizes, read_lines, scan_folder
@@ -25,10 +26,8 @@ from waveloom.study import ID_FIELDS
 # What every decoded line says about where it comes from.
 ORIGIN_COLUMNS = ("record_id", "file_path", "received_at", "survey", "survey_year", "wave", "stem", "section")
 
-# A field as a line sees it: one struct with these parts, or the names of columns that hold them.
-FieldColumns = Column | Mapping[str, str]
-_FIELD_PARTS = {"name": "string", "is_text": "boolean", "start": "int", "width": "int"}
-FIELDS_TYPE = f"array<struct<{', '.join(f'{part}: {spark_type}' for part, spark_type in _FIELD_PARTS.items())}>>"
+# Fields as a line sees them.
+FIELDS_TYPE = "array<struct<name: string, is_text: boolean, start: int, width: int>>"
 
 _FILE_SCHEMA = (
     "file_path string, survey string, survey_year int, wave int, stem string, section string, "
@@ -54,15 +53,20 @@ def field_record(field: Field | None) -> dict[str, Any] | None:
     return field and {"name": field.name, "is_text": field.is_text, "start": field.start, "width": field.width}
 
 
-def cut(field: FieldColumns) -> Column:
-    """A field's range of ``line_text``, as far as the line reaches."""
-    return F.substr("line_text", field["start"], field["width"])
+def cut(field: Column) -> Column:
+    """A field's range of ``line_text``, as far as the line reaches, without outer spaces."""
+    return F.trim(F.substr("line_text", field["start"], field["width"]))
+
+
+def is_blank_line(fields: Column | str) -> Column:
+    """Whether a line has no ids and is blank in all of an array of ``fields``."""
+    return F.isnull("hhid") & F.isnull("pn") & ~F.exists(fields, lambda field: is_filled(cut(field)))
 
 
 def with_layout(
     lines: DataFrame, facts: Mapping[DataFile, Mapping[str, Any]], facts_schema: str = "", how: str = "inner"
 ) -> DataFrame:
-    """Join lines to the files in ``facts``, adding their origin, ``hhid``, ``pn`` and their file's facts."""
+    """Join lines to the files in ``facts``, adding their origin and their file's facts."""
     records = [
         {
             "file_path": file.path,
@@ -77,14 +81,17 @@ def with_layout(
         for file, own_facts in facts.items()
     ]
     layouts = metadata_side(lines.sparkSession, records, ", ".join(filter(None, (_FILE_SCHEMA, facts_schema))))
-    return lines.join(layouts, "file_path", how).withColumns(
-        {name: decode_text(cut(F.col(f"_{name}"))) for name in ID_FIELDS}
-    )
+    return lines.join(layouts, "file_path", how)
+
+
+def with_ids(lines: DataFrame) -> DataFrame:
+    """Add ``hhid`` and ``pn`` to the result of :func:`with_layout`."""
+    return with_computed(lines, {name: decode_text(cut(F.col(f"_{name}"))) for name in ID_FIELDS})
 
 
 def decode_ids(lines: DataFrame, files: Iterable[DataFile]) -> DataFrame:
     """Every line of ``files``, blank ones too, with its origin, ``hhid``, ``pn`` and ``line_text``."""
-    return with_layout(lines, {file: {} for file in files}).select(*ORIGIN_COLUMNS, *ID_FIELDS, "line_text")
+    return with_ids(with_layout(lines, {file: {} for file in files})).select(*ORIGIN_COLUMNS, *ID_FIELDS, "line_text")
 
 
 def requested_fields(file: DataFile, request: Request) -> list[tuple[Variable, Field]]:
@@ -93,68 +100,99 @@ def requested_fields(file: DataFile, request: Request) -> list[tuple[Variable, F
     return [(variable, field) for variable in variables if (field := file.field_of_code(variable.code))]
 
 
-def decode_cells(lines: DataFrame, fields: Mapping[DataFile, Sequence[Field]]) -> DataFrame:
-    """One row per line and chosen field, blank cells included.
+def cut_cells(lines: DataFrame, fields: Mapping[DataFile, Sequence[Field]], ids: bool = True) -> DataFrame:
+    """One row per line and chosen field, blank cells included, not yet decoded.
 
-    Beside the line's origin and ids a row has ``field_name``, ``is_text``, ``width``, the trimmed ``cell`` (null
-    if blank), ``num_value``, and the flags ``answered`` and ``malformed``. ``field_id`` numbers the chosen fields
-    in the order given, which makes a cheaper grouping key than file and name.
+    Beside the line's origin and, with ``ids``, its ``hhid`` and ``pn``, a row has ``field_name``, ``is_text``,
+    ``width`` and the ``raw`` cell. ``field_id`` numbers the chosen fields in the order given, which makes a cheaper
+    grouping key than file and name.
     """
     facts, first_id = {}, 0
     for file, chosen in fields.items():
         facts[file] = {"_fields": [field_record(field) for field in chosen], "_first_id": first_id}
         first_id += len(chosen)
-    field = F.col("_field")
-    cells = (
-        with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _first_id int")
-        .select("*", F.posexplode("_fields").alias("_place", "_field"))
-        .select(
-            *ORIGIN_COLUMNS,
-            *ID_FIELDS,
-            (F.col("_first_id") + F.col("_place")).alias("field_id"),
-            field["name"].alias("field_name"),
-            "_field.is_text",
-            "_field.width",
-            decode_text(cut(field)).alias("cell"),
-        )
+    placed = with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _first_id int")
+    cells = (with_ids(placed) if ids else placed).select("*", F.posexplode("_fields").alias("_place", "_field"))
+    return with_computed(cells, {"raw": cut(F.col("_field"))}).selectExpr(
+        *ORIGIN_COLUMNS,
+        *(ID_FIELDS if ids else ()),
+        "_first_id + _place AS field_id",
+        "_field.name AS field_name",
+        "_field.is_text",
+        "_field.width",
+        "raw",
     )
-    return with_values(cells)
-
-
-def decode_requested_cells(lines: DataFrame, files: Iterable[DataFile], request: Request) -> DataFrame:
-    """:func:`decode_cells` for the fields that a request names, with each field's ``var_alias``."""
-    found = {file: requested_fields(file, request) for file in files}
-    aliases = F.lit([variable.alias for own in found.values() for variable, _ in own]).cast("array<string>")
-    cells = decode_cells(lines, {file: [field for _, field in own] for file, own in found.items()})
-    return cells.withColumn("var_alias", F.get(aliases, F.col("field_id")))
 
 
 def with_values(cells: DataFrame) -> DataFrame:
-    """Add ``num_value``, ``answered`` and ``malformed`` to rows that have a trimmed ``cell`` and ``is_text``."""
-    is_text, filled = F.col("is_text"), F.isnotnull("cell")
-    return cells.withColumn("num_value", F.when(~is_text, decode_number(F.col("cell")))).withColumns(
+    """Decode rows that have a ``raw`` cell and ``is_text``.
+
+    Adds the trimmed ``cell`` (null if blank), ``num_value``, and the flags ``filled``, ``answered`` and ``malformed``.
+    """
+    raw, is_text, filled = F.col("raw"), F.col("is_text"), F.col("filled")
+    decoded = with_computed(cells, {"filled": is_filled(raw), "num_value": F.when(~is_text, decode_number(raw))})
+    return decoded.withColumns(
         {
+            "cell": F.when(filled, trim_padding(raw)),
             "answered": filled & (is_text | F.isnotnull("num_value")),
             "malformed": filled & ~is_text & F.isnull("num_value"),
         }
     )
 
 
+def decode_cells(lines: DataFrame, fields: Mapping[DataFile, Sequence[Field]]) -> DataFrame:
+    """One decoded row per line and chosen field; see :func:`cut_cells` and :func:`with_values` for the columns."""
+    return with_values(cut_cells(lines, fields))
+
+
+def decode_requested_cells(lines: DataFrame, files: Iterable[DataFile], request: Request) -> DataFrame:
+    """:func:`decode_cells` for the fields that a request names, with each field's ``var_alias``."""
+    found = {file: requested_fields(file, request) for file in files}
+    aliases = json.dumps([variable.alias for own in found.values() for variable, _ in own])
+    cells = decode_cells(lines, {file: [field for _, field in own] for file, own in found.items()})
+    return cells.withColumn("var_alias", F.get(F.from_json(F.lit(aliases), "array<string>"), F.col("field_id")))
+
+
 def _unless_null_text(raw: Column, options: ReadOptions) -> Column:
-    return F.when(~decode_text(raw).isin(*options.null_texts), raw) if options.null_texts else raw
+    return F.when(~trim_padding(raw).isin(*options.null_texts), raw) if options.null_texts else raw
 
 
-def _number_value(field: FieldColumns, options: ReadOptions) -> Column:
-    raw = _unless_null_text(cut(field), options)
+def _number_value(raw: Column, field: Column, options: ReadOptions) -> Column:
     number = decode_number(raw)
     if options.strict:
-        cause = F.format_string("malformed number '%s' in field %s of %s", decode_text(raw), field["name"], "file_path")
+        cause = F.format_string("malformed number '%s' in field %s of %s", raw, field["name"], "file_path")
         number = F.coalesce(number, F.when(is_filled(raw), F.raise_error(cause)))
     return F.when(missing_reason(number, field["width"]).isNull(), number) if options.drop_sentinels else number
 
 
-def _text_value(field: FieldColumns, options: ReadOptions) -> Column:
-    return decode_text(_unless_null_text(cut(field), options))
+class _ValueArrays:
+    """Decodes the fields that a line's ``_texts_fields`` and ``_numbers_fields`` list into two arrays.
+
+    An expression per field would outgrow what the JVM compiles at about a dozen fields, and run several times
+    slower from there on. This plan is the same for any number, and a line costs only the fields that its file has.
+    """
+
+    KINDS = TEXTS, NUMBERS = "_texts", "_numbers"
+
+    def __init__(self, options: ReadOptions, numbers_as_text: bool = False) -> None:
+        def cells(kind: str) -> Column:
+            return F.transform(f"{kind}_fields", lambda field: _unless_null_text(cut(field), options))
+
+        def number(raw: Column, place: Column) -> Column:
+            return _number_value(raw, F.get(f"{self.NUMBERS}_fields", place), options)
+
+        def text(raw: Column, place: Column) -> Column:
+            value = F.when(is_filled(raw), trim_padding(raw))
+            if not numbers_as_text:
+                return value
+            field = F.get(f"{self.TEXTS}_fields", place)
+            return F.when(field["is_text"], value).otherwise(plain_decimal(_number_value(raw, field, options)))
+
+        self.fields = F.concat(*(f"{kind}_fields" for kind in self.KINDS))
+        self.columns = {
+            self.TEXTS: F.transform(cells(self.TEXTS), text),
+            self.NUMBERS: F.transform(cells(self.NUMBERS), number),
+        }
 
 
 def text_aliases(files: Iterable[DataFile], request: Request) -> set[str]:
@@ -174,44 +212,34 @@ def decode_columns(
     has none. One that is text in any file is text in all, with numbers in plain decimal form. Lines that are blank
     in every field read are dropped. ``_file_no`` is the place of the line's file in ``files``.
     """
-    # The n-th field that a file has for an alias is described in the columns of the slot (alias, n).
-    slots: dict[tuple[str, int], dict[str, str]] = {}
+    texts = text_aliases(files, request)
+    kind_of = {alias: _ValueArrays.TEXTS if alias in texts else _ValueArrays.NUMBERS for alias in request.aliases}
+
+    # The slot (alias, n) is a column that tells where a file's n-th field for that alias stands in its array.
+    slots: dict[tuple[str, int], str] = {}
     facts: dict[DataFile, dict[str, Any]] = {}
-    held_as_number = set()
+    numbers_as_text = False
     for file_no, file in enumerate(files):
-        facts[file], seen = {"_file_no": file_no}, Counter()
+        facts[file], seen = {"_file_no": file_no, **{f"{kind}_fields": [] for kind in _ValueArrays.KINDS}}, Counter()
         for variable, field in requested_fields(file, request):
-            new_slot = {part: f"_{part}_{len(slots)}" for part in _FIELD_PARTS}
-            slot = slots.setdefault((variable.alias, seen[variable.alias]), new_slot)
-            facts[file] |= {slot[part]: value for part, value in field_record(field).items()}
+            listed = facts[file][f"{kind_of[variable.alias]}_fields"]
+            facts[file][slots.setdefault((variable.alias, seen[variable.alias]), f"_slot_{len(slots)}")] = len(listed)
+            listed.append(field_record(field))
             seen[variable.alias] += 1
-            if not field.is_text:
-                held_as_number.add(variable.alias)
-    as_text = text_aliases(files, request)
-
-    def value(alias: str, slot: dict[str, str]) -> Column:
-        if alias not in as_text:
-            return _number_value(slot, options)
-        text = _text_value(slot, options)
-        if alias not in held_as_number:
-            return text
-        return F.when(F.col(slot["is_text"]), text).otherwise(plain_decimal(_number_value(slot, options)))
+            numbers_as_text |= variable.alias in texts and not field.is_text
+    schema = [f"{kind}_fields {FIELDS_TYPE}" for kind in _ValueArrays.KINDS]
+    schema += [f"{name} int" for name in ("_file_no", *slots.values())]
 
     def column(alias: str) -> Column:
-        values = [value(alias, slot) for (owner, _), slot in slots.items() if owner == alias]
-        return F.coalesce(*values or [F.lit(None).cast("string" if alias in as_text else "double")]).alias(alias)
+        places = [slot for (owner, _), slot in slots.items() if owner == alias] or ["null"]
+        return F.expr(f"coalesce({', '.join(f'get({kind_of[alias]}, {place})' for place in places)}) AS `{alias}`")
 
-    slot_schema = (f"{slot[part]} {spark_type}" for slot in slots.values() for part, spark_type in _FIELD_PARTS.items())
-    other_cells = F.concat_ws("", cut(F.col("_pn")), *map(cut, slots.values()))
+    arrays = _ValueArrays(options, numbers_as_text)
     return (
-        with_layout(lines, facts, ", ".join(["_file_no int", *slot_schema]))
-        .where(is_filled(cut(F.col("_hhid"))) | is_filled(other_cells))
-        .select(
-            *ORIGIN_COLUMNS,
-            "_file_no",
-            *(_unless_null_text(F.col(name), options).alias(name) for name in ID_FIELDS),
-            *map(column, request.aliases),
-        )
+        with_ids(with_layout(lines, facts, ", ".join(schema)))
+        .where(~is_blank_line(arrays.fields))
+        .withColumns(arrays.columns | {name: _unless_null_text(F.col(name), options) for name in ID_FIELDS})
+        .select(*ORIGIN_COLUMNS, "_file_no", *ID_FIELDS, *map(column, request.aliases))
     )
 
 
@@ -222,11 +250,9 @@ class FileDecoder:
     """
 
     def __init__(self, options: ReadOptions = ReadOptions()) -> None:
-        self._filled = F.exists(F.concat("_texts_fields", "_numbers_fields"), lambda field: is_filled(cut(field)))
-        self._values = [
-            F.transform("_texts_fields", lambda field: _text_value(field, options)).alias("_texts"),
-            F.transform("_numbers_fields", lambda field: _number_value(field, options)).alias("_numbers"),
-        ]
+        arrays = _ValueArrays(options)
+        self._is_filled = F.exists(arrays.fields, lambda field: is_filled(cut(field)))
+        self._values = [value.alias(kind) for kind, value in arrays.columns.items()]
 
     def decode(self, lines: DataFrame, file: DataFile, names: Iterable[str] | None = None) -> DataFrame:
         """The ids and the fields in ``names`` (all by default), in layout order, without lines blank in all of them.
@@ -234,16 +260,16 @@ class FileDecoder:
         Case is ignored, and so are names that the layout lacks.
         """
         wanted = None if names is None else {*ID_FIELDS, *(name.lower() for name in names)}
-        held: dict[str, list[dict[str, Any]]] = {"_texts": [], "_numbers": []}
-        columns = []
+        listed, columns = defaultdict(list), []
         for field in file.fields:
             if wanted is None or field.name in wanted:
-                is_text = field.is_text or field.name in ID_FIELDS
-                group = "_texts" if is_text else "_numbers"
-                columns.append(f"{group}[{len(held[group])}] AS `{field.name}`")
-                held[group].append({**field_record(field), "is_text": is_text})
-        positions = (f"from_json('{json.dumps(own)}', '{FIELDS_TYPE}') AS {group}_fields" for group, own in held.items())
-        return lines.selectExpr("*", *positions).where(self._filled).select(self._values).selectExpr(columns)
+                kind = _ValueArrays.TEXTS if field.is_text or field.name in ID_FIELDS else _ValueArrays.NUMBERS
+                columns.append(f"{kind}[{len(listed[kind])}] AS `{field.name}`")
+                listed[kind].append(field_record(field))
+        positions = (
+            f"from_json('{json.dumps(listed[kind])}', '{FIELDS_TYPE}') AS {kind}_fields" for kind in _ValueArrays.KINDS
+        )
+        return lines.selectExpr("*", *positions).where(self._is_filled).select(self._values).selectExpr(columns)
 
 
 def read_fixed_width(

@@ -31,7 +31,9 @@ from waveloom.sources.text_files import decode_bytes, file_sizes, scan_folder
 cloudpickle.register_pickle_by_value(dta)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPLIT_BYTES = 128 << 20
+MAX_SPLIT_BYTES = 128 << 20
+_MIN_SPLIT_BYTES = 1 << 20
+_SPLITS_PER_CORE = 4
 RECORD_COLUMNS = ("source_file", "row_no")
 
 _SPARK_TYPES = {"byte": "tinyint", "int": "smallint", "long": "int", "float": "float", "double": "double"}
@@ -174,17 +176,23 @@ class StataFiles:
         self._task_count = task_count
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Self:
-        """One ``.dta`` file, or all of those below a folder. A task reads at most ``split_bytes`` of records."""
-        sizes = {uri: size for uri, size in file_sizes(scan_folder(spark, path)).items() if uri.lower().endswith(".dta")}
+    def at(cls, spark: SparkSession, path: str, split_bytes: int = MAX_SPLIT_BYTES) -> Self:
+        """One ``.dta`` file, or all of those below a folder.
+
+        Files are divided into ranges of at most ``split_bytes``, and into smaller ones if cores would be left idle.
+        """
+        listed = file_sizes(scan_folder(spark, path))
+        sizes = {uri: size for uri, size in listed.items() if uri.lower().endswith(".dta")}
         files = metadata_table(
             spark,
             [{"source_file": uri, "length": size} for uri, size in sizes.items()],
             "source_file string, length bigint, content binary",
         )
-        task_count = max(sum(sizes.values()) // split_bytes + 1, spark.sparkContext.defaultParallelism)
-        # If everything fits into one split, there is nothing to divide.
-        return cls(files, split_bytes, task_count) if sum(sizes.values()) > split_bytes else cls(files)
+        total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
+        split_bytes = min(split_bytes, max(total // (_SPLITS_PER_CORE * cores), _MIN_SPLIT_BYTES))
+        if total <= split_bytes:
+            return cls(files)
+        return cls(files, split_bytes, task_count=max(total // MAX_SPLIT_BYTES + 1, cores))
 
     @classmethod
     def in_table(cls, table: DataFrame, name: Column, content: Column) -> Self:
@@ -196,7 +204,7 @@ class StataFiles:
         if split and self._split_bytes:
             start = F.explode(F.sequence(F.lit(0), F.col("end") - 1, F.lit(self._split_bytes)))
             ranges = ranges.withColumn("start", start).withColumn("end", F.col("start") + self._split_bytes)
-            ranges = ranges.repartition(self._task_count, "source_file", "start")
+            ranges = ranges.repartition(self._task_count)
         declared = StructType.fromDDL(f"source_file string, {schema}")
         return ranges.mapInArrow(partial(_run_task, task, to_arrow_schema(declared)), declared)
 
@@ -204,7 +212,8 @@ class StataFiles:
     def variables(self) -> dict[str, StataVariable]:
         """The variables that the headers declare, in stored order. An unreadable file is rejected by name."""
         headers = self._map(
-            _declare, "problem string, name string, place int, storage string, display_format string, is_labelled boolean"
+            _declare,
+            "problem string, name string, place int, storage string, display_format string, is_labelled boolean",
         )
         # Older files write %d for %td, and a minus sign only aligns the display.
         date_format = F.left(F.regexp_replace("display_format", "^%-?t?(?=[a-z])", "%t"), F.lit(3))

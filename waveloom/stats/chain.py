@@ -11,6 +11,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
+CARRIED_COLUMNS = ["hhidpn", "wave", "imputed"]
 QUANTILES = (np.arange(1000) + 0.5) / 1000
 _SCORES = np.array([NormalDist().inv_cdf(quantile) for quantile in QUANTILES])
 _RIDGE = 1.0
@@ -62,7 +63,8 @@ class Scale:
 class Chain:
     """The models of the sweeps so far, by imputation and variable.
 
-    Rows have ``row_hash``, ``household_hash``, ``wave`` and, for variable n, ``value_n``, ``nearby_n`` and ``asked_n``.
+    Rows have the :data:`CARRIED_COLUMNS`, ``row_hash``, ``household_hash`` and, for variable n, ``value_n``,
+    ``nearby_n`` and ``asked_n``.
     """
 
     scales: Sequence[Scale]
@@ -70,48 +72,56 @@ class Chain:
     imputations: int
     sweeps: tuple[Mapping[tuple[int, int], tuple[np.ndarray, float]], ...] = ()
 
-    def _complete(self, rows: pd.DataFrame, imputation: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Replay the chain: the filled values, the design matrix, and the columns of each variable's model."""
-        count, hashes = len(self.scales), rows["row_hash"].to_numpy()
-        values, nearby, asked = (
-            rows[[f"{part}_{number}" for number in range(count)]].to_numpy(float, copy=True)
-            for part in ("value", "nearby", "asked")
-        )
+    def _matrix(self, rows: pd.DataFrame, part: str) -> np.ndarray:
+        return rows[[f"{part}_{number}" for number in range(len(self.scales))]].to_numpy(float)
+
+    def _design(self, rows: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """The design matrix, the columns that each variable's model takes, and those left free for its own values."""
+        nearby, asked = self._matrix(rows, "nearby"), self._matrix(rows, "asked")
         blocks = [np.column_stack([np.ones(len(rows)), rows[["wave"]].to_numpy() == self.waves, asked])]
         for number, scale in enumerate(self.scales):
             hint = scale.encode(nearby[:, number], np.full(len(rows), 0.5))
-            blocks.append(scale.encode(values[:, number], _uniform(hashes, imputation, number)))
-            blocks.append(np.column_stack([hint, np.isnan(nearby[:, number])]))
+            blocks += [np.zeros_like(hint), np.column_stack([hint, np.isnan(nearby[:, number])])]
         bounds = accumulate((block.shape[1] for block in blocks), initial=0)
         shared, *spans = (np.arange(start, end) for start, end in pairwise(bounds))
-        own, hints, design = spans[0::2], spans[1::2], np.hstack(blocks)
-        inputs = [np.concatenate([shared, hints[number], *own[:number], *own[number + 1 :]]) for number in range(count)]
-
-        gaps = [np.flatnonzero(np.isnan(values[:, number]) & (asked[:, number] == 1)) for number in range(count)]
-        for sweep, models in enumerate(self.sweeps):
-            for number, (scale, gap) in enumerate(zip(self.scales, gaps)):
-                coefficients, spread = models[imputation, number]
-                expected = design[np.ix_(gap, inputs[number])] @ coefficients
-                noise = _uniform(hashes[gap], imputation, number, sweep)
-                values[gap, number], design[np.ix_(gap, own[number])] = scale.draw(expected, spread, noise)
-        return values, design, [np.concatenate(pair) for pair in zip(inputs, own)]
+        own, hints = spans[0::2], spans[1::2]
+        inputs = [np.concatenate([shared, hint, *own[:place], *own[place + 1 :]]) for place, hint in enumerate(hints)]
+        return np.ascontiguousarray(np.hstack(blocks)), inputs, own
+
+    def _replay(self, rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For each imputation in turn: the filled values, the design matrix, and the columns of each model."""
+        observed, hashes = self._matrix(rows, "value"), rows["row_hash"].to_numpy()
+        gaps = [np.flatnonzero(is_gap) for is_gap in (np.isnan(observed) & (self._matrix(rows, "asked") == 1)).T]
+        design, inputs, own = self._design(rows)
+        for imputation in range(self.imputations):
+            values = observed.copy()
+            for number, scale in enumerate(self.scales):
+                design[:, own[number]] = scale.encode(observed[:, number], _uniform(hashes, imputation, number))
+            for sweep, models in enumerate(self.sweeps):
+                for number, (scale, gap) in enumerate(zip(self.scales, gaps)):
+                    coefficients, spread = models[imputation, number]
+                    expected = design[gap].take(inputs[number], axis=1) @ coefficients
+                    noise = _uniform(hashes[gap], imputation, number, sweep)
+                    values[gap, number], design[np.ix_(gap, own[number])] = scale.draw(expected, spread, noise)
+            yield values, design, [np.concatenate(pair) for pair in zip(inputs, own)]
 
     def cross_products(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A partition's sums for every model, over the rows in which its variable was observed."""
         sums: dict[tuple[int, int], np.ndarray] = {}
         for rows in batches:
-            for imputation in range(self.imputations):
-                _, design, columns = self._complete(rows, imputation)
-                design *= np.sqrt(-np.log(_uniform(rows["household_hash"].to_numpy(), imputation)))[:, None]
+            is_observed, households = ~np.isnan(self._matrix(rows, "value")), rows["household_hash"].to_numpy()
+            for imputation, (_, design, columns) in enumerate(self._replay(rows)):
+                bootstrap_weights = -np.log(_uniform(households, imputation))
+                weighted = design * np.sqrt(bootstrap_weights)[:, None]
                 for number, chosen in enumerate(columns):
-                    observed = design[rows[f"value_{number}"].notna().to_numpy()][:, chosen]
-                    sums[imputation, number] = sums.get((imputation, number), 0) + observed.T @ observed
+                    examples = weighted[is_observed[:, number]].take(chosen, axis=1)
+                    sums[imputation, number] = sums.get((imputation, number), 0) + examples.T @ examples
         if sums:
             yield pd.DataFrame([(*model, total.ravel()) for model, total in sums.items()])
 
     def completed_rows(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every row once per ``imputation``, with ``drawn_n``, the observed or filled value of variable n."""
         for rows in batches:
-            for imputation in range(self.imputations):
-                values, _, _ = self._complete(rows, imputation)
+            for imputation, (values, _, _) in enumerate(self._replay(rows), start=1):
                 drawn = {f"drawn_{number}": column for number, column in enumerate(values.T)}
-                yield rows.assign(imputation=imputation + 1, **drawn)
+                yield rows[CARRIED_COLUMNS].assign(imputation=imputation, **drawn)

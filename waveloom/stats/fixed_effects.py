@@ -1,6 +1,6 @@
 """Least squares with a fixed effect for every person and every wave."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,34 +17,52 @@ def _linked_to(first: int, shared: np.ndarray) -> np.ndarray:
     return linked
 
 
+def _pair_sums(wide: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
+    """Sums over the people seen in both of two waves, ``first`` and ``second``, which are places in ``outcomes``.
+
+    ``people`` and ``total`` count them and add up their outcome in the second wave. ``overlap`` and ``mean_part``
+    do the same with each person divided by their number of waves. People are summed by their set of waves first.
+    """
+    names = [f"outcome_{place}" for place in range(len(outcomes))]
+    patterns = (
+        wide.select(*(outcome.alias(name) for outcome, name in zip(outcomes, names)))
+        .groupBy(F.array(*(F.when(F.isnotnull(name), place) for place, name in enumerate(names))).alias("seen"))
+        .agg(F.count("*").alias("people"), F.array(*map(F.sum, names)).alias("totals"))
+        .withColumn("seen", F.array_compact("seen"))
+    )
+    total, wave_count = F.get("totals", "second"), F.size("seen")
+    return (
+        patterns.withColumn("first", F.explode("seen"))
+        .withColumn("second", F.explode("seen"))
+        .groupBy("first", "second")
+        .agg(
+            F.sum("people").alias("people"),
+            F.sum(total).alias("total"),
+            F.sum(F.col("people") / wave_count).alias("overlap"),
+            F.sum(total / wave_count).alias("mean_part"),
+        )
+    )
+
+
 def wave_effects(wide: DataFrame, outcomes: Mapping[int, Column]) -> DataFrame:
     """Fit ``outcome = person effect + wave effect`` to one row per person, given each wave's outcome or null.
 
     Returns ``wave``, ``observations`` and ``effect`` for the waves that have observations. The effect is 0 in the
     first of them, and null in a wave that no chain of shared people connects to it.
 
-    Subtracting each person's mean removes the person effects exactly, and what is left depends on people only
-    through the set of waves they were seen in. So one aggregation by that set gives the normal equations, with one
-    unknown per wave; there is no iteration and people are never shuffled.
+    Subtracting each person's mean removes the person effects exactly. One aggregation then gives the normal
+    equations, with one unknown per wave; there is no iteration and people are never shuffled.
     """
     waves = sorted(outcomes)
-    names = [f"outcome_{wave}" for wave in waves]
-    people = wide.select(*(outcomes[wave].alias(name) for wave, name in zip(waves, names)))
-    patterns = people.groupBy(F.array(*map(F.isnotnull, names)).alias("seen")).agg(
-        F.count("*").alias("people"), F.array(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in names)).alias("sums")
-    )
-    rows = [row for row in collect_metadata(patterns, "patterns of participation") if any(row.seen)]
-    seen = np.array([row.seen for row in rows], dtype=float).reshape(-1, len(waves))
-    sums = np.array([row.sums for row in rows], dtype=float).reshape(-1, len(waves))
-    counts = np.array([row.people for row in rows], dtype=float)
-
-    observations = counts @ seen
-    averaging = seen / seen.sum(axis=1, keepdims=True)
-    overlap = (seen.T * counts) @ averaging
-    centred = (sums - averaging * sums.sum(axis=1, keepdims=True)).sum(axis=0)
+    people, total, overlap, mean_part = sums = np.zeros((4, len(waves), len(waves)))
+    pairs = _pair_sums(wide, [outcomes[wave] for wave in waves])
+    for first, second, *values in collect_metadata(pairs, "pairs of waves"):
+        sums[:, first, second] = values
+    observations = people.diagonal()
+    centred = total.diagonal() - mean_part.sum(axis=1)
 
     effects: dict[int, float] = {}
-    if rows:
+    if observations.any():
         first, *others = np.flatnonzero(_linked_to(np.flatnonzero(observations)[0], overlap > 0))
         equations = (np.diag(observations) - overlap)[np.ix_(others, others)]
         effects = {first: 0.0, **dict(zip(others, np.linalg.solve(equations, centred[others])))}

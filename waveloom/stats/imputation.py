@@ -12,7 +12,7 @@ bootstrap, so the imputations also differ by the uncertainty of the models.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import cloudpickle
@@ -24,14 +24,91 @@ from pyspark.sql import functions as F
 from waveloom.functions.keys import household_of_key
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.runtime.bounded import collect_metadata
+from waveloom.runtime.evaluation import task_count
 from waveloom.runtime.storage import stage
 from waveloom.stats import chain as task_code
-from waveloom.stats.chain import QUANTILES, Chain, Scale
+from waveloom.stats.chain import CARRIED_COLUMNS, QUANTILES, Chain, Scale
 from waveloom.stats.regression import categories_of
 
 cloudpickle.register_pickle_by_value(task_code)
 
 
+@dataclass(frozen=True)
+class _Variable:
+    """A variable that can be modelled. ``waves`` are those in which somebody answered; an amount has no categories."""
+
+    name: str
+    waves: Sequence[int]
+    categories: Sequence[str]
+    scale: Scale
+
+    def coded(self, value: Column) -> Column:
+        """A value as the number that tasks work with."""
+        number = F.array_position(F.lit(self.categories), value.cast("string")) if self.categories else value
+        return number.cast("double")
+
+    def decoded(self, number: Column) -> Column:
+        return F.try_element_at(F.lit(self.categories), number.cast("int")) if self.categories else number
+
+    @property
+    def is_gap(self) -> Column:
+        """Whether a row lacks an answer that the person was asked for."""
+        return F.isnull(self.name) & F.col(f"_took_part_{self.name}") & F.col("wave").isin(self.waves)
+
+
+def _with_context(panel: DataFrame, took_part: Mapping[str, Column]) -> DataFrame:
+    """The keys and variables, each with the person's answer in a nearby wave and whether they took part."""
+    earlier, later = (
+        Window.partitionBy("hhidpn").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("wave"), F.desc("wave"))
+    )
+    context = []
+    for name, is_participant in took_part.items():
+        answer = F.last(name, ignorenulls=True)
+        context.append(F.coalesce(answer.over(earlier), answer.over(later)).alias(f"_nearby_{name}"))
+        context.append(F.coalesce(is_participant, F.lit(False)).alias(f"_took_part_{name}"))
+    # The sweeps cost far more than the rows' bytes suggest, so these partitions must not be merged by size.
+    by_person = panel.repartition(task_count(panel.sparkSession), "hhidpn")
+    return by_person.select(*PANEL_KEYS, *took_part, *context)
+
+
+def _describe(panel: DataFrame, names: Sequence[str], categorical: Sequence[str]) -> list[_Variable]:
+    """The waves and scale of each variable. One that nobody ever answered has nothing to learn from and is left out."""
+    categories = categories_of(panel, categorical)
+    quantiles = F.expr(f"array({', '.join(f'{quantile}d' for quantile in QUANTILES)})")
+    observed = panel.agg(
+        *(F.collect_set(F.when(F.isnotnull(name), F.col("wave"))).alias(f"waves_{name}") for name in names),
+        *(F.percentile_approx(name, quantiles).alias(f"levels_{name}") for name in names if name not in categories),
+    ).first()
+
+    def described(name: str) -> _Variable:
+        own = categories.get(name, [])
+        levels = np.arange(len(own)) + 1.0 if own else np.array(observed[f"levels_{name}"], float)
+        return _Variable(name, observed[f"waves_{name}"], own, Scale(levels, is_categorical=bool(own)))
+
+    return [described(name) for name in names if observed[f"waves_{name}"]]
+
+
+def _task_rows(panel: DataFrame, variables: Sequence[_Variable], seed: int) -> DataFrame:
+    """The rows in the form that a :class:`Chain` takes."""
+    columns, gaps = [], []
+    for number, variable in enumerate(variables):
+        is_gap = variable.is_gap
+        columns += [
+            variable.coded(F.col(variable.name)).alias(f"value_{number}"),
+            variable.coded(F.col(f"_nearby_{variable.name}")).alias(f"nearby_{number}"),
+            (F.isnotnull(variable.name) | is_gap).alias(f"asked_{number}"),
+        ]
+        gaps.append(F.when(is_gap, variable.name))
+    return panel.select(
+        *PANEL_KEYS,
+        F.concat_ws(",", *gaps).alias("imputed"),
+        F.xxhash64(F.lit(seed), *PANEL_KEYS).alias("row_hash"),
+        F.xxhash64(F.lit(seed), household_of_key(F.col("hhidpn"))).alias("household_hash"),
+        *columns,
+    )
+
+
 def _after_sweep(chain: Chain, rows: DataFrame) -> Chain:
     """The chain with one more set of models, fitted to the rows as it completes them now."""
     sums = (
@@ -61,59 +138,25 @@ def impute(
     are never changed. Returns ``imputation`` (from 1), the keys, the variables, and ``imputed``, the names of those
     filled in the row, separated by commas.
     """
-    names = list(took_part)
-    by_person = Window.partitionBy("hhidpn")
-    earlier, later = (
-        by_person.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("wave"), F.desc("wave"))
-    )
-    stored = stage(
-        panel.select(
-            *PANEL_KEYS,
-            *names,
-            *(F.coalesce(*(F.last(name, True).over(side) for side in (earlier, later))).alias(f"_nearby_{name}") for name in names),
-            *(F.coalesce(rows, F.lit(False)).alias(f"_took_part_{name}") for name, rows in took_part.items()),
-        ),
-        "imputation",
-    )
+    stored = stage(_with_context(panel, took_part), "imputation")
+    variables = _describe(stored, list(took_part), categorical)
+    rows = _task_rows(stored, variables, seed)
 
-    categories = categories_of(stored, categorical)
-    amounts = [name for name in names if name not in categories]
-    quantiles = F.expr(f"array({', '.join(f'{quantile}d' for quantile in QUANTILES)})")
-    observed = stored.agg(
-        *(F.collect_set(F.when(F.isnotnull(name), F.col("wave"))).alias(f"waves_{name}") for name in names),
-        *(F.percentile_approx(name, quantiles).alias(f"levels_{name}") for name in amounts),
-    ).first()
-    # A variable that nobody ever answered has nothing to learn from and stays null.
-    modelled = [name for name in names if observed[f"waves_{name}"]]
-
-    scales, inputs, outputs, filled = [], {}, {}, []
-    for number, name in enumerate(modelled):
-        value, nearby, drawn = F.col(name), F.col(f"_nearby_{name}"), F.col(f"drawn_{number}")
-        if name in categories:
-            listed = F.lit(categories[name])
-            value, nearby = (F.array_position(listed, column.cast("string")) for column in (value, nearby))
-            drawn = F.try_element_at(listed, drawn.cast("int"))
-            scales.append(Scale(np.arange(len(categories[name])) + 1.0, True))
-        else:
-            scales.append(Scale(np.array(observed[f"levels_{name}"], float), False))
-        asked = F.isnotnull(name) | (F.col(f"_took_part_{name}") & F.col("wave").isin(observed[f"waves_{name}"]))
-        inputs |= {f"value_{number}": value.cast("double"), f"nearby_{number}": nearby.cast("double"), f"asked_{number}": asked}
-        outputs[name] = drawn.cast(stored.schema[name].dataType)
-        filled.append(F.when(F.isnull(f"value_{number}") & F.col(f"asked_{number}"), name))
-
-    hashed = {"row_hash": PANEL_KEYS, "household_hash": [household_of_key(F.col("hhidpn"))]}
-    inputs |= {name: F.xxhash64(F.lit(seed), *columns) for name, columns in hashed.items()}
-    rows = stored.select(*PANEL_KEYS, *(column.alias(name) for name, column in inputs.items()))
-    chain = Chain(scales, sorted({wave for name in modelled for wave in observed[f"waves_{name}"]}), imputations)
+    waves = sorted({wave for variable in variables for wave in variable.waves})
+    chain = Chain([variable.scale for variable in variables], waves, imputations)
     for _ in range(sweeps):
         chain = _after_sweep(chain, rows)
 
-    schema = ", ".join([rows.schema.toDDL(), "imputation int", *(f"drawn_{number} double" for number in range(len(scales)))])
-    return rows.mapInPandas(chain.completed_rows, schema).select(
+    schema = [rows.select(*CARRIED_COLUMNS).schema.toDDL(), "imputation int"]
+    completed = dict.fromkeys(took_part, F.lit(None))
+    for number, variable in enumerate(variables):
+        schema.append(f"drawn_{number} double")
+        completed[variable.name] = variable.decoded(F.col(f"drawn_{number}"))
+    return rows.mapInPandas(chain.completed_rows, ", ".join(schema)).select(
         "imputation",
         *PANEL_KEYS,
-        *(outputs.get(name, F.lit(None).cast(stored.schema[name].dataType)).alias(name) for name in names),
-        F.concat_ws(",", *filled).alias("imputed"),
+        *(value.cast(stored.schema[name].dataType).alias(name) for name, value in completed.items()),
+        "imputed",
     )
 
 

@@ -26,35 +26,36 @@ def categories_of(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]
     return {name: sorted(value for place, value in found if names[place] == name) for name in names}
 
 
-def with_features(rows: DataFrame, numeric: Sequence[Column], categories: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``features``, an array of the ``numeric`` inputs and an indicator for every category.
+def model_terms(numeric: Sequence[Column], categories: Mapping[str, Sequence[str]]) -> list[Column]:
+    """The inputs of a model: the ``numeric`` ones, and an indicator for every category of the named columns.
 
-    A missing number counts as zero and sets an indicator of its own, so missing inputs drop no row.
+    A null number counts as zero and sets an indicator of its own, so missing inputs drop no row.
     """
-    numbers = {f"_input_{place}": F.nanvl(value.cast("double"), F.lit(None)) for place, value in enumerate(numeric)}
-    terms = [term for name in numbers for term in (F.coalesce(name, F.lit(0.0)), F.isnull(name))]
-    terms += [F.col(name).cast("string").eqNullSafe(value) for name, values in categories.items() for value in values]
-    features = F.array(*(term.cast("double") for term in terms))
-    return rows.withColumns(numbers).select(*rows.columns, features.alias("features"))
+    terms = [term for value in numeric for term in (F.coalesce(value, F.lit(0)), F.isnull(value))]
+    for name, values in categories.items():
+        terms += map(F.col(name).cast("string").eqNullSafe, values)
+    return [term.cast("double") for term in terms]
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
-    """The linear predictor over ``features``, fitted to the rows that have a label; zero if none has."""
+def _fit(
+    estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column, terms: Sequence[Column]
+) -> Column:
+    """The linear predictor over ``terms``, fitted to the rows that have a label; zero if none has."""
     labelled = rows.where(label.isNotNull())
     if labelled.isEmpty():
         return F.lit(0.0)
-    examples = labelled.select(array_to_vector("features").alias("features"), label.cast("double").alias("label"))
-    model = estimator.fit(examples)
-    terms = (f"{weight!r}d * features[{place}]" for place, weight in enumerate(model.coefficients.toArray().tolist()))
-    return F.expr(" + ".join(terms)) + model.intercept
+    features = array_to_vector(F.array(*terms))
+    model = estimator.fit(labelled.select(features.alias("features"), label.cast("double").alias("label")))
+    weights = model.coefficients.toArray().tolist()
+    return sum((term * weight for term, weight in zip(terms, weights) if weight), F.lit(model.intercept))
 
 
-def fit_probability(rows: DataFrame, label: Column, penalty: float = 0.01) -> Column:
-    """The chance that ``label`` is true given a row's ``features``, by ridge logistic regression."""
-    log_odds = _fit(LogisticRegression(family="binomial", regParam=penalty, tol=1e-4), rows, label)
+def fit_probability(rows: DataFrame, label: Column, terms: Sequence[Column], penalty: float = 0.01) -> Column:
+    """The chance that ``label`` is true given ``terms``, by ridge logistic regression on ``rows``."""
+    log_odds = _fit(LogisticRegression(family="binomial", regParam=penalty, tol=1e-4), rows, label, terms)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_value(rows: DataFrame, label: Column, penalty: float = 0.001) -> Column:
-    """The expected ``label`` given a row's ``features``, by ridge regression."""
-    return _fit(LinearRegression(solver="normal", regParam=penalty), rows, label)
+def fit_value(rows: DataFrame, label: Column, terms: Sequence[Column], penalty: float = 0.001) -> Column:
+    """The expected ``label`` given ``terms``, by ridge regression on ``rows``."""
+    return _fit(LinearRegression(solver="normal", regParam=penalty), rows, label, terms)

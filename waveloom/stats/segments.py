@@ -13,7 +13,9 @@ _RESTARTS = 8
 _MAX_ITERATIONS = 100
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted run from a k-means++ start: its cost and its centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -50,8 +52,7 @@ def with_segment(rows: DataFrame, shares: Sequence[str], count: int, seed: int =
     random = np.random.default_rng(seed)
     runs = (_k_means(points, weights, min(count, len(cells)), random) for _ in range(_RESTARTS))
     _, centres = min(runs, key=lambda run: run[0])
-    candidates = (
-        F.struct(sum((F.col(share) - value) ** 2 for share, value in zip(shares, centre)), F.lit(segment).alias("segment"))
-        for segment, centre in enumerate(sorted(centres.tolist()))
+    distances = F.array(
+        *(sum((F.col(share) - at) ** 2 for share, at in zip(shares, centre)) for centre in sorted(centres.tolist()))
     )
-    return rows.withColumn("segment", F.array_min(F.array(*candidates))["segment"])
+    return rows.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -13,7 +13,8 @@ from waveloom.runtime.bounded import collect_metadata, lookup_side, metadata_sid
 
 def with_wave_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates of each row's wave. They are joined back, because a window would put a wave in one task."""
-    return rows.join(lookup_side(rows.groupBy("wave").agg(*(total.alias(name) for name, total in totals.items()))), "wave")
+    by_wave = rows.groupBy("wave").agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(lookup_side(by_wave), "wave")
 
 
 def scale_weights(rows: DataFrame, weight: str, populations: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def rake_weights(rows: DataFrame, weight: str, margins: Sequence[str], totals: D
     cell = ["wave", *margins]
     sums = rows.groupBy(cell).agg(F.sum(weight).alias("_weight"))
     for margin in margins:
-        listed = totals.where(F.col("margin") == margin)
-        sums = sums.join(listed.select("wave", "category", "population").toDF("wave", margin, f"_{margin}"), ["wave", margin])
+        listed = totals.where(F.col("margin") == margin).select("wave", "category", "population")
+        sums = sums.join(listed.toDF("wave", margin, f"_{margin}"), ["wave", margin])
     cells = pd.DataFrame(collect_metadata(sums, "combinations of categories"), columns=sums.columns)
 
     factors = pd.Series(np.ones(len(cells)))
@@ -85,3 +86,20 @@ def rake_weights(rows: DataFrame, weight: str, margins: Sequence[str], totals: D
     schema = ", ".join([*(f"{name} int" for name in cell), "_factor double"])
     fitted = metadata_side(rows.sparkSession, cells[cell].assign(_factor=factors).to_dict("records"), schema)
     return rows.join(fitted, cell).select(*rows.columns, (F.col(weight) * F.col("_factor")).alias("raked_weight"))
+
+
+def adjust_for_nonresponse(rows: DataFrame, weight: str, responded: Column, classes: Sequence[str]) -> DataFrame:
+    """The rows that ``responded``, with their class's weighted ``response_rate`` and their ``adjusted_weight``.
+
+    Respondents take over the weight of the others in their wave and class, so each class that has any keeps its
+    total. Null is a class of its own.
+    """
+    classed = rows.withColumn("_class", F.struct("wave", *classes))
+    rates = classed.groupBy("_class").agg(
+        (F.sum(F.when(responded, F.col(weight))) / F.sum(weight)).alias("response_rate")
+    )
+    return (
+        classed.where(responded)
+        .join(lookup_side(rates), "_class")
+        .select(*rows.columns, "response_rate", (F.col(weight) / F.col("response_rate")).alias("adjusted_weight"))
+    )
