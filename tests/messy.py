@@ -22,7 +22,13 @@ _CELLS = {
 _WIDTHS = {"hhid": 7, "pn": 3, "member": 3, "text": 6, "number": 4}
 _PERSON, _HOUSEHOLD = "hhid pn", "hhid pn_cs pn_fin pn_fam"
 _FILES = {
-    1992: {"HEALTH": f"{_PERSON} v128 w120 v127", "JOBS": f"{_PERSON} v128 v3205", "X": _PERSON, "Y": _PERSON, "Z": "hhid"},
+    1992: {
+        "HEALTH": f"{_PERSON} v128 w120 v127",
+        "JOBS": f"{_PERSON} v128 v3205",
+        "X": _PERSON,
+        "Y": _PERSON,
+        "Z": "hhid",
+    },
     1998: {"H98A_R": f"{_PERSON} f704", "H98F_H": "hhid f703", "H98D_MC": f"{_PERSON} f4583"},
     2016: {"H16A_R": f"{_PERSON} a500 a019", "H16B_R": f"{_PERSON} b028 b063$ b089m1m", "H16H_H": "hhid pn_cs h004"},
     2018: {
@@ -34,7 +40,12 @@ _FILES = {
         "H18H_H": f"{_HOUSEHOLD} h004 h020",
         "H18Q_H": f"{_HOUSEHOLD} q015 h004",
     },
-    2009: {"MAIL09_R": f"{_PERSON} b1 b5 b11", "MAIL09X_R": f"{_PERSON} b1 b2", "MAIL09_H": "hhid b3", "MAIL09_D": "hhid b4"},
+    2009: {
+        "MAIL09_R": f"{_PERSON} b1 b5 b11",
+        "MAIL09X_R": f"{_PERSON} b1 b2",
+        "MAIL09_H": "hhid b3",
+        "MAIL09_D": "hhid b4",
+    },
 }
 
 

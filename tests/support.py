@@ -8,6 +8,7 @@ from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waveloom.jobs.specifications import specification
 
@@ -65,6 +66,11 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    """The number of rows in each non-empty partition."""
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Change session settings for a block."""

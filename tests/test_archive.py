@@ -40,12 +40,13 @@ def test_a_layout_may_have_thousands_of_fields(spark):
 
 
 def test_folder_and_tables_give_the_same_archive(spark, tmp_path):
-    files = {**SAMPLE, **core_file(2016, "H16A_R", IDS), "core/h14sas/H14A_R.sas": "", "core/h14da/H14A_R.da": ["a\rb", ""]}
+    unusable = {"core/h14sas/H14A_R.sas": "", "core/h14da/H14A_R.da": ["a\rb", ""]}
+    files = {**SAMPLE, **core_file(2016, "H16A_R", IDS), **unusable}
     folder, tables = write_folder(tmp_path / "folder", files), write_tables(tmp_path / "tables", files)
     for job in (catalog.survey_manifest, quality.validate_archive):
         assert_same_rows(job(spark, folder), job(spark, tables))
     in_order = [
-        open_archive(spark, location).lines().orderBy("file_path", "record_id").select("file_path", "line_text").collect()
+        open_archive(spark, location).lines().sort("file_path", "record_id").select("file_path", "line_text").collect()
         for location in (folder, tables)
     ]
     assert in_order[0] == in_order[1]
@@ -93,7 +94,8 @@ def test_invalid_layouts_and_empty_years_are_reported(spark, messy_data, caplog)
 
 def test_every_line_is_either_accepted_or_quarantined(spark, messy_data, tmp_path):
     bad = quality.quarantine_lines(spark, messy_data, output=str(tmp_path))
-    accepted, quarantined = (spark.read.parquet(f"{tmp_path}/lines/status={name}") for name in ("accepted", "quarantined"))
+    accepted = spark.read.parquet(f"{tmp_path}/lines/status=accepted")
+    quarantined = spark.read.parquet(f"{tmp_path}/lines/status=quarantined")
     lines = open_archive(spark, messy_data).lines()
     assert_same_rows(accepted.union(quarantined).select(lines.columns), lines)
     assert quarantined.dropna(subset="reason").count() == quarantined.count() == bad.count()

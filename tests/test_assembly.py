@@ -16,7 +16,8 @@ from waveloom.cli import main
 from waveloom.settings import parse_spec
 
 # Made-up texts that CSV tends to damage.
-AWKWARD = ["007", "NA", "null", "", None, " a ", 'say "hi", \\"', "\\", "é 😀", "a\rb", "a\r\nb", "x\ny", "#1", '"', "\t"]
+AWKWARD = ["007", "NA", "null", "", None, " a ", 'say "hi", \\"', "\\", "é 😀"]
+AWKWARD += ["a\rb", "a\r\nb", "x\ny", "#1", '"', "\t"]
 
 
 @pytest.fixture(scope="module")
@@ -61,14 +62,15 @@ def test_a_restart_builds_only_what_is_unfinished(spark, spec, tmp_path, caplog)
     assert (tmp_path / "all_data.csv").read_text().splitlines()[:3] == [
         "hhid,pn,hhidpn,wave,month,lose_job,tenure,pn_fin,pn_fam,pn_cs,ragey_b,hctots,car",
         "000003,010,000003010,5,,,,,,,,,1.0",
-        "000003,010,000003010,9,,,,,,,,1.23456785E7,1.0",
+        "000003,010,000003010,9,,,,,,,,12345678.5,1.0",
     ]
 
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path, single_file):
     path = str(tmp_path / "out.csv")
-    rows = spark.createDataFrame([(text, 0.1 * place) for place, text in enumerate(AWKWARD)] + [(None, None)], "t string, n double")
+    values = [(text, 0.1 * place) for place, text in enumerate(AWKWARD)]
+    rows = spark.createDataFrame([*values, (None, None)], "t string, n double")
     write_csv(rows.union(rows), path, single_file)
     write_csv(rows, path, single_file)
     assert_same_rows(read_csv(spark, path, rows.schema), rows)
@@ -95,7 +97,9 @@ def test_the_example_settings_name_all_four_sources():
     assert spec.sources == ["core", "wide_core", "wide_mail", "mail"]
 
 
-@pytest.mark.parametrize("text", ["archive = ", "archive = 'a'", "archive = 'a'\ncolour = 1\n[request]", "[request]\ncore = 1"])
+@pytest.mark.parametrize(
+    "text", ["archive = ", "archive = 'a'", "archive = 'a'\ncolour = 1\n[request]", "[request]\ncore = 1"]
+)
 def test_wrong_settings_are_rejected(text):
     with pytest.raises(RequestError):
         parse_spec(text)

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from waveloom.functions.cells import decode_number, decode_text, missing_reason, plain_decimal
 from waveloom.functions.keys import household_of_id, household_of_key, pad_key, person_key
 from waveloom.functions.names import parse_wide_name, split_variable_name, wide_name
+from waveloom.functions.sql import is_among, quote_text
 from waveloom.functions.values import as_text, labelled_value, uniform
 from waveloom.functions.waves import align_wave, wave_of_year
 
@@ -66,3 +67,11 @@ def test_uniform_draws_fill_the_unit_interval(spark):
     tenths = spark.range(20_000).groupBy(F.floor(uniform(1, "id") * 10)).count().collect()
     assert sorted(tenth for tenth, _ in tenths) == list(range(10))
     assert all(1800 < count < 2200 for _, count in tenths)
+
+
+def test_quoted_names_and_texts_survive_the_parser(spark):
+    texts = ["it's", "a\\b\\", "`", "${spark.app.name}", "100%_", "é\n", ""]
+    assert list(spark.range(1).selectExpr(*map(quote_text, texts)).first()) == texts
+    rows = spark.createDataFrame([(text,) for text in [*texts, "other"]], ["odd `name`"])
+    assert [text for (text,) in rows.where(is_among("odd `name`", texts)).collect()] == texts
+    assert rows.where(is_among("odd `name`", [])).isEmpty()

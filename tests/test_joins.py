@@ -6,8 +6,15 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, settings
-from waveloom import attach_household, distinct_rows, household_representative, join_panels, join_sections, wave_coverage
+from tests.support import assert_same_rows, plan_of, rows_per_task, settings
+from waveloom import (
+    attach_household,
+    distinct_rows,
+    household_representative,
+    join_panels,
+    join_sections,
+    wave_coverage,
+)
 from waveloom.operators.coverage import join_coverage
 from waveloom.operators.outer_join import MAX_GROUP_ROWS_SETTING
 
@@ -62,7 +69,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     many = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_key}, string(id)) AS hhidpn", "1 AS wave", "0 AS copy")
     one = spark.createDataFrame([("hot", 1, 5)], "hhidpn string, wave int, value int")
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}):
-        tasks = [row["count"] for row in join_panels({"a": many, "b": one}).groupBy(F.spark_partition_id()).count().collect()]
+        tasks = rows_per_task(join_panels({"a": many, "b": one}))
     assert sum(tasks) == 30_000 + (hot_key == "null")
     assert max(tasks) < 1.5 * sum(tasks) / len(tasks)
 
@@ -94,10 +101,16 @@ def test_sections_share_columns_and_a_section_of_ids_adds_its_people(spark):
 
 def test_one_whole_household_line_is_copied_to_the_members(spark):
     lines = spark.createDataFrame(
-        [("1", None, "010", 1), ("1", "020", None, None), ("1", "030", "010", 3), ("2", "010", "010", 5), ("2", "010", "010", 4)],
+        [
+            ("1", None, "010", 1),
+            ("1", "020", None, None),
+            ("1", "030", "010", 3),
+            ("2", "010", "010", 5),
+            ("2", "010", "010", 4),
+        ],
         "hhid string, first string, second string, answer int",
     )
-    kept = household_representative(lines, ["hhid"], ["first", "second"], ordinal=None).select("hhid", "first", "answer")
+    kept = household_representative(lines, ["hhid"], ["first", "second"], ordinal=None).drop("second")
     people = spark.createDataFrame([("1", "010"), ("1", "020"), ("3", "010")], "hhid string, pn string")
     expected = [("1", "010", "020", None), ("1", "020", "020", None), ("2", None, "010", 4), ("3", "010", None, None)]
     assert_same_rows(attach_household(people, kept, ["hhid"]), expected)
@@ -117,6 +130,7 @@ def test_coverage_of_joins_equals_that_of_the_joined_rows(spark):
 
 
 def test_nan_is_missing_and_null_equals_null(spark):
-    rows = spark.createDataFrame([(1, float("nan")), (1, None), (1, None), (1, 2.0), (None, 2.0)], "wave int, value double")
+    values = [(1, float("nan")), (1, None), (1, None), (1, 2.0), (None, 2.0)]
+    rows = spark.createDataFrame(values, "wave int, value double")
     assert wave_coverage(rows).collect() == [(1, 1)]
     assert (1, None, 2) in distinct_rows(rows, count_as="copies").collect()

@@ -5,11 +5,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings, specified
 from waveloom.jobs import models
 from waveloom.stats.imputation import impute, pool_means
+from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms
 from waveloom.stats.segments import with_segment
 
 KEYS = ["hhidpn", "wave"]
@@ -18,8 +20,9 @@ KEYS = ["hhidpn", "wave"]
 def test_attrition_is_predicted_in_held_out_waves(spark, medium_data):
     scored = models.attrition_model(spark, medium_data).toPandas()
     status = {(row["hhidpn"], row["wave"]): row["riwstat"] for row in specified("long_core", medium_data)}
-    examples = [(key, wave, status[key, wave + 1]) for (key, wave), now in status.items() if now == 1 and wave in (11, 12)]
-    assert_same_rows(scored[[*KEYS, "lost"]].values, [(key, wave, then != 1) for key, wave, then in examples if then is not None])
+    examples = [(key, wave) for (key, wave), now in status.items() if now == 1 and wave in (11, 12)]
+    expected = [(key, wave, status[key, wave + 1] != 1) for key, wave in examples if status[key, wave + 1] is not None]
+    assert_same_rows(scored[[*KEYS, "lost"]].values, expected)
     lost, kept = scored.probability[scored.lost].values, scored.probability[~scored.lost].values
     assert (lost[:, None] > kept).mean() >= 0.62
     assert scored.probability.between(0, 1).all()
@@ -43,7 +46,8 @@ def test_income_predictions_do_not_depend_on_the_income_itself(spark, medium_dat
     income = pa.array(wide["h8itot"].to_numpy(), mask=hidden)
     pq.write_table(wide.drop("h8itot").append_column("h8itot", income), tmp_path / "wide_core.parquet")
     seen, unseen = (
-        models.impute_income(spark, str(folder)).where("wave = 8").orderBy("hhidpn").toPandas() for folder in (medium_data, tmp_path)
+        models.impute_income(spark, str(folder)).where("wave = 8").orderBy("hhidpn").toPandas()
+        for folder in (medium_data, tmp_path)
     )
     assert unseen.imputed.sum() > seen.imputed.sum() + 100
     assert np.allclose(seen.predicted, unseen.predicted, rtol=0.1)
@@ -53,7 +57,11 @@ def test_income_predictions_do_not_depend_on_the_income_itself(spark, medium_dat
 def test_models_cope_with_next_to_no_data(spark, messy_data, tmp_path, people):
     for table in ("wide_core", "wide_mail"):
         pq.write_table(pq.read_table(f"{messy_data}/{table}.parquet").slice(0, people), tmp_path / f"{table}.parquet")
-    for job, column in ((models.attrition_model, "probability"), (models.impute_income, "predicted"), (models.spending_segments, "segment")):
+    for job, column in (
+        (models.attrition_model, "probability"),
+        (models.impute_income, "predicted"),
+        (models.spending_segments, "segment"),
+    ):
         assert np.isfinite(job(spark, str(tmp_path)).toPandas()[column].astype(float)).all()
 
 
@@ -86,7 +94,8 @@ def truth():
         }
     )
     return table.assign(
-        hide_income=random.random(count) < np.where(table.spending > 1000, 0.5, 0.05), hide_home=random.random(count) < 0.2
+        hide_income=random.random(count) < np.where(table.spending > 1000, 0.5, 0.05),
+        hide_home=random.random(count) < 0.2,
     )
 
 
@@ -134,7 +143,8 @@ def test_imputations_depend_on_the_seed_and_not_on_the_partitions(spark, truth):
 
 def test_pooling_follows_rubins_rules(spark):
     values = {1: [1.0, 3.0, 8.0], 2: [1.0, 3.0, 14.0]}
-    rows = [(number, key, 1, value) for number, own in values.items() for key, value in zip(["1010", "1020", "2010"], own)]
+    keys = ["1010", "1020", "2010"]
+    rows = [(number, key, 1, value) for number, own in values.items() for key, value in zip(keys, own)]
     pooled = pool_means(spark.createDataFrame(rows, "imputation int, hhidpn string, wave int, x double"), ["x"])
     within, between = (4 * (4 / 3) ** 2 + 4 * (8 / 3) ** 2) / 2, 1.5 * 2
     assert_same_rows(pooled, [(1, "x", 3, 5.0, (within + between) ** 0.5, between / (within + between))])
@@ -150,3 +160,15 @@ def test_the_assembled_panel_is_completed_where_people_were_asked(spark, small_d
     assert interviewed.hitot_source.isna().any() and interviewed.hitot.notna().all()
     assert interviewed.hitot_source.fillna(interviewed.hitot).equals(interviewed.hitot)
     assert rows.hctots[rows.wave < 5].isna().all()
+
+
+def test_regressions_score_in_a_session_that_has_observed_metrics(spark):
+    # Observing makes a session unserializable, and with it every fitted model that refers to the session.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = spark.range(200).selectExpr("id", "if(id % 10 = 0, null, id) AS x", "id % 2 AS kind")
+    terms = model_terms([F.col("x")], categories_of(rows, ["kind"]))
+    amount = F.coalesce(2 * F.col("x"), F.lit(77)) + 30 * F.col("kind")
+    scored = rows.select(amount, fit_value(rows, amount, terms), "x", fit_probability(rows, F.col("x") > 100, terms))
+    for true_amount, predicted, x, probability in scored.collect():
+        assert predicted == pytest.approx(true_amount, abs=0.1)
+        assert x is None or (probability > 0.5) == (x > 100)

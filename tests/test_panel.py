@@ -5,10 +5,22 @@ from pathlib import Path
 import pytest
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_folder, write_tables
-from tests.support import assert_as_specified, assert_same_rows, settings
-from waveloom import ArchiveError, ReadOptions, Request, RequestError, Study, core_panel, mail_panel, open_archive, read_wave
+from tests.support import assert_as_specified, assert_same_rows, settings, specified
+from waveloom import (
+    ArchiveError,
+    ReadOptions,
+    Request,
+    RequestError,
+    Study,
+    core_panel,
+    mail_panel,
+    open_archive,
+    read_wave,
+)
 from waveloom.jobs.registry import all_jobs
 from waveloom.operators.outer_join import MAX_GROUP_ROWS_SETTING
+from waveloom.plans.panel import plan_survey
+from waveloom.sources.tables import StudyData
 from waveloom.study import FINANCIAL_FIRST
 
 STRICT = ReadOptions(strict=True)
@@ -117,3 +129,13 @@ def test_a_flood_of_copies_does_not_multiply(spark, tmp_path):
     request = Request.of({"a1": "a", "n1": "n", "p1": "p"})
     panel = core_panel(open_archive(spark, write_tables(tmp_path, files)), request, [2018])
     assert panel.collect() == [("000000", "010", "000000010", 14, 1.0, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize("aliases", [["race"], ["own_or_rent_home", "rmonth_survey"]])
+def test_shortcuts_give_the_people_and_answers_of_the_whole_panel(spark, messy_data, aliases):
+    data = StudyData(spark, messy_data)
+    plan = plan_survey(data.archive, data.request("batch"), "core")
+    people = [row for row in specified("core_panel", messy_data) if row["hhidpn"]]
+    expected = {tuple(row[name] for name in ("hhidpn", "wave", *aliases)) for row in people}
+    assert_same_rows(plan.answers(data.archive, aliases), expected)
+    assert_same_rows(plan.person_waves(data.archive).distinct(), {row[:2] for row in expected})

@@ -67,7 +67,8 @@ def test_mixed_kinds_become_text_and_mixed_numbers_are_widened(spark):
 
 
 def test_globs_keep_pattern_order_and_must_match_something(wide):
-    assert select_glob(wide, ["hhidpn"], ["h*", "r?mstat", "r[12]*"]).columns == ["hhidpn", "h2itot", "r1mstat", "r2mstat", "r10mstat"]
+    selected = select_glob(wide, ["hhidpn"], ["h*", "r?mstat", "r[12]*"])
+    assert selected.columns == ["hhidpn", "h2itot", "r1mstat", "r2mstat", "r10mstat"]
     for reshape in (select_glob, wide_to_long):
         with pytest.raises(RequestError, match="match no column"):
             reshape(wide, ["hhidpn"], ["x*", "mstat"])
@@ -96,4 +97,5 @@ def test_all_naming_schemes_lead_to_the_same_columns(spark):
 
 
 def test_renaming_ignores_case_and_unknown_names(wide):
-    assert rename_variables(wide.select("hhidpn", "h2itot"), {"H2ITOT": "income", "x": "y"}).columns == ["hhidpn", "income"]
+    renamed = rename_variables(wide.select("hhidpn", "h2itot"), {"H2ITOT": "income", "x": "y"})
+    assert renamed.columns == ["hhidpn", "income"]

@@ -47,8 +47,9 @@ def test_every_format_and_byte_order(spark, tmp_path, version, byteorder):
     records = StataFiles.at(spark, str(tmp_path)).read().drop("source_file")
     types = ["bigint", "int", "string", "smallint", "float", "double", "date", "timestamp_ntz", "string", "string"]
     assert records.dtypes == list(zip(["row_no", *PEOPLE], types))
+    before_epoch = datetime(1959, 12, 31, 23, 59, 59, 250_000)
     assert sorted(records.collect()) == [
-        (1, 3010, "fiancé", 50, 1.5, 1e300, date(1931, 2, 3), datetime(1959, 12, 31, 23, 59, 59, 250_000), "Åé", "x" * 240),
+        (1, 3010, "fiancé", 50, 1.5, 1e300, date(1931, 2, 3), before_epoch, "Åé", "x" * 240),
         (2, 3020, "9", 32740, None, 0.25, None, datetime(2014, 3, 30, 2, 30), "", ""),
         (3, 10001010, "other", -32767, -2.0, None, date(1960, 1, 1), None, "b c ", "x" * 240),
     ]
@@ -57,13 +58,15 @@ def test_every_format_and_byte_order(spark, tmp_path, version, byteorder):
 @pytest.mark.parametrize(("version", "variable_bytes"), [(117, 4), (118, 2), (119, 3)])
 def test_long_strings_in_big_endian_files(spark, tmp_path, version, variable_bytes):
     path = tmp_path / "notes.dta"
-    pd.DataFrame({"note": ["one", "two"]}).to_stata(path, write_index=False, version=version, byteorder="big", convert_strl=["note"])
+    notes = pd.DataFrame({"note": ["one", "two"]})
+    notes.to_stata(path, write_index=False, version=version, byteorder="big", convert_strl=["note"])
     texts = {1: "oné" if version == 117 else "né", 2: "two"}
     encoding, row_bytes = ("latin-1", 4) if version == 117 else ("utf-8", 8)
+    variable, kind_and_length = (1).to_bytes(4), b"\x82" + (4).to_bytes(4)
     sections = {
         b"<data>": [(1).to_bytes(variable_bytes) + row.to_bytes(8 - variable_bytes) for row in texts],
         b"<strls>": [
-            b"GSO" + (1).to_bytes(4) + row.to_bytes(row_bytes) + b"\x82" + (4).to_bytes(4) + f"{text}\0".encode(encoding)
+            b"GSO" + variable + row.to_bytes(row_bytes) + kind_and_length + f"{text}\0".encode(encoding)
             for row, text in texts.items()
         ],
     }
@@ -125,7 +128,8 @@ def test_files_are_merged_by_variable_name(spark, tmp_path):
 
 def test_cut_off_and_unsupported_files_are_rejected_by_name(spark, tmp_path):
     for version in (114, 118):
-        PEOPLE[["hhidpn", "state"]].to_stata(tmp_path / "sound.dta", version=version, value_labels={"state": {1: "one"}})
+        people = PEOPLE[["hhidpn", "state"]]
+        people.to_stata(tmp_path / "sound.dta", version=version, value_labels={"state": {1: "one"}})
         whole = (tmp_path / "sound.dta").read_bytes()
         for length in (40, len(whole) - 70, len(whole) - 1):
             (tmp_path / f"cut-{version}-{length}.dta").write_bytes(whole[:length])
@@ -154,7 +158,8 @@ def test_codebook_counts_equal_those_of_pandas(spark, medium_data):
                 files.add((source, name, record["file_id"]))
                 expected[source, name, "record_count"] += 1
                 expected[source, name, "missing_count"] += value in (None, "")
-                expected[source, name, "labelled_count"] += name != "ranote" and isinstance(value, str) and not value.isdigit()
+                is_label = name != "ranote" and isinstance(value, str) and not value.isdigit()
+                expected[source, name, "labelled_count"] += is_label
     expected.update((source, name, "file_count") for source, name, _ in files)
     rows, actual = catalog.stata_codebook(spark, medium_data).collect(), Counter()
     for row in rows:
@@ -165,7 +170,8 @@ def test_codebook_counts_equal_those_of_pandas(spark, medium_data):
 
 def test_releases_are_compared_and_merged_key_by_key(spark, medium_data):
     earlier = {row[:2]: row[2:] for row in core_rows(pandas_records(medium_data, "wide_core"))}
-    current = {(row.pop("hhidpn"), row.pop("wave")): tuple(row.values()) for row in specified("wide_core_panel", medium_data)}
+    current_rows = (tuple(row.values()) for row in specified("wide_core_panel", medium_data))
+    current = {row[:2]: row[2:] for row in current_rows}
     compared, merged = [], []
     for key in earlier | current:
         old, new = earlier.get(key), current.get(key)
@@ -179,18 +185,22 @@ def test_releases_are_compared_and_merged_key_by_key(spark, medium_data):
 
 def test_stage_coverage_equals_counting_the_real_joins(spark, messy_data):
     spending = ["hctots", "hcdurs", "hcndur", "hctotc"]
-    mail_rows = long_rows(pandas_records(messy_data, "wide_mail"), range(5, 13), [f"h{{}}{name[1:]}" for name in spending])
+    templates = [f"h{{}}{name[1:]}" for name in spending]
+    mail_rows = long_rows(pandas_records(messy_data, "wide_mail"), range(5, 13), templates)
     panel_rows = core_rows(pandas_records(messy_data, "wide_core"))
     sources, expected = ["core", "stata_core", "stata_mail", "mail"], []
     with open_tables(messy_data) as sql:
-        sql.execute(f"CREATE TABLE core AS SELECT * EXCLUDE (hhid, pn) FROM ({specification('explore_panel')}) WHERE wave < 14")
+        core = f"FROM ({specification('explore_panel')}) WHERE wave < 14"
+        sql.execute(f"CREATE TABLE core AS SELECT * EXCLUDE (hhid, pn) {core}")
         sql.execute(f"CREATE TABLE mail AS SELECT * EXCLUDE (hhid, pn) FROM ({specification('mail_panel')})")
         sql.register("stata_core", pd.DataFrame(panel_rows, columns=["hhidpn", "wave", "rmstat", "ragey_b", "hitot"]))
         sql.register("stata_mail", pd.DataFrame(mail_rows, columns=["hhidpn", "wave", *spending]))
         stages = {source: source for source in sources}
         for count in (2, 3, 4):
-            stages[f"join{count}"] = "core" + "".join(f" FULL JOIN {name} USING (hhidpn, wave)" for name in sources[1:count])
+            joins = (f" FULL JOIN {name} USING (hhidpn, wave)" for name in sources[1:count])
+            stages[f"join{count}"] = "core" + "".join(joins)
         for stage, tables in stages.items():
             counts = f"SELECT wave, count(COLUMNS(* EXCLUDE (wave))) FROM (FROM {tables}) GROUP BY wave"
-            expected += [(stage, *row) for row in sql.sql(f"UNPIVOT ({counts}) ON COLUMNS(* EXCLUDE (wave))").fetchall()]
+            stacked = sql.sql(f"UNPIVOT ({counts}) ON COLUMNS(* EXCLUDE (wave))")
+            expected += [(stage, *row) for row in stacked.fetchall()]
     assert_same_rows(assemblies.assemble_stage_coverage(spark, messy_data), expected)

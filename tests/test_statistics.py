@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, settings, specified
 from waveloom.jobs import longitudinal, weighting
 from waveloom.operators.components import connected_components
 from waveloom.operators.ranking import with_rank
+from waveloom.stats.distributions import distribution_shifts, weighted_distribution
 from waveloom.stats.fixed_effects import wave_effects
 from waveloom.stats.weights import rake_weights, sample_by_weight, scale_weights, weighted_means
 
@@ -20,7 +21,8 @@ TOTALS_SCHEMA = "wave int, margin string, category int, population bigint"
 
 def test_raking_equals_adjusting_person_by_person(spark, messy_data):
     traits = pd.read_parquet(f"{messy_data}/wide_core.parquet").set_index("hhidpn")
-    totals = {(wave, margin, category): people for wave, margin, category, people in pd.read_parquet(f"{messy_data}/population_totals.parquet").values}
+    listed = pd.read_parquet(f"{messy_data}/population_totals.parquet").values
+    totals = {(wave, margin, category): people for wave, margin, category, people in listed}
     people = []
     for row in specified("long_core", messy_data):
         wave, own = row["wave"], traits.loc[row["hhidpn"]]
@@ -34,14 +36,17 @@ def test_raking_equals_adjusting_person_by_person(spark, messy_data):
             factor = totals[cell] / sum(person["weight"] for person in members)
             for person in members:
                 person["weight"] *= factor
-    assert_same_rows(weighting.rake_person_weights(spark, messy_data), [(*each["key"], each["weight"]) for each in people])
+    expected = [(*person["key"], person["weight"]) for person in people]
+    assert_same_rows(weighting.rake_person_weights(spark, messy_data), expected)
 
 
 def test_waves_without_totals_or_with_one_household(spark):
-    rows = spark.createDataFrame([(1, 1, 2.0, 10.0), (1, 1, 6.0, 20.0)], "wave int, kind int, weight double, value double")
+    schema = "wave int, kind int, weight double, value double"
+    rows = spark.createDataFrame([(1, 1, 2.0, 10.0), (1, 1, 6.0, 20.0)], schema)
     totals = spark.createDataFrame([(2, "kind", 1, 100)], TOTALS_SCHEMA)
     assert rake_weights(rows, "weight", ["kind"], totals, passes=2).count() == 0
-    assert {row.scaled_weight for row in scale_weights(rows, "weight", totals.select("wave", "population")).collect()} == {None}
+    scaled = scale_weights(rows, "weight", totals.select("wave", "population"))
+    assert {row.scaled_weight for row in scaled.collect()} == {None}
     assert weighted_means(rows, "value", "weight", "kind").select("mean", "std_error").collect() == [(17.5, None)]
 
 
@@ -68,13 +73,19 @@ def test_wave_effects_equal_least_squares_with_a_column_per_person(spark, messy_
     seen = pd.DataFrame(row for row in specified("long_core", messy_data) if (row["hitot"] or 0) > 0)
     design = np.hstack([pd.get_dummies(seen.wave, drop_first=True), pd.get_dummies(seen.hhidpn)]).astype(float)
     effects = [0.0, *np.linalg.lstsq(design, np.log(seen.hitot))[0]]
-    expected = [(wave, count, math.exp(effect)) for (wave, count), effect in zip(seen.groupby("wave").size().items(), effects)]
+    counts = seen.groupby("wave").size()
+    expected = [(wave, count, math.exp(effect)) for (wave, count), effect in zip(counts.items(), effects)]
     assert_same_rows(longitudinal.person_wave_effects(spark, messy_data), expected)
 
 
 def test_waves_that_share_nobody_with_the_first_have_no_effect(spark):
-    people = [(None, 1.0, 3.0, None, None, None), (None, None, 5.0, 4.0, None, None), (None, None, None, None, 1.0, 2.0)]
-    wide = spark.createDataFrame([*people, (None, 9.0, *[None] * 4)], ", ".join(f"w{wave} double" for wave in range(1, 7)))
+    people = [
+        (None, 1.0, 3.0, None, None, None),
+        (None, None, 5.0, 4.0, None, None),
+        (None, None, None, None, 1.0, 2.0),
+        (None, 9.0, None, None, None, None),
+    ]
+    wide = spark.createDataFrame(people, ", ".join(f"w{wave} double" for wave in range(1, 7)))
     outcomes = {wave: F.col(f"w{wave}") for wave in range(1, 7)}
     assert_same_rows(wave_effects(wide, outcomes), [(2, 2, 0.0), (3, 2, 2.0), (4, 1, 1.0), (5, 1, None), (6, 1, None)])
     assert wave_effects(wide.where("w2 = 9"), outcomes).collect() == [(2, 1, 0.0)]
@@ -96,3 +107,23 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, max_task_edges):
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), max_task_edges).toPandas()
     groups = sorted(sorted(group) for _, group in found.groupby("component").node)
     assert groups == [list(range(120)), list(range(500, 560)), [900, 901]]
+
+
+def test_quantiles_and_gini_across_slices_equal_their_definitions(spark):
+    chance = random.Random(4)
+    people = [(float(chance.choice([0, 50, chance.randrange(999)])), float(chance.randrange(1, 9))) for _ in range(300)]
+    rows = spark.createDataFrame([*((1, *each) for each in people), (2, 0.0, 1.0)], "wave int, x double, w double")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        actual = weighted_distribution(rows, "x", "w", {"median": 0.5, "top": 0.9}).collect()
+    values, weights = np.array(people).T
+    quantiles = np.quantile(values, [0.5, 0.9], weights=weights, method="inverted_cdf")
+    mean_gap = weights @ np.abs(values[:, None] - values) @ weights / weights.sum() ** 2
+    gini = mean_gap / (2 * np.average(values, weights=weights))
+    assert_same_rows(actual, [(1, 300, *quantiles, gini), (2, 1, 0.0, 0.0, None)])
+
+
+def test_shifts_are_zero_for_equal_and_one_for_disjoint_answers(spark):
+    answers = {2002: [1, 2], 2004: [1, 1, 2, 2], 2010: [2, 3], 2012: [300]}
+    rows = [("a", year, value) for year, values in answers.items() for value in values] + [("asked once", 2004, 1)]
+    shifts = distribution_shifts(spark.createDataFrame(rows, "name string, year int, x int"), "name", "year", "x")
+    assert_same_rows(shifts, [("a", 2004, 2002, 4, 2, 0.0), ("a", 2010, 2004, 2, 4, 0.5), ("a", 2012, 2010, 1, 2, 1.0)])

@@ -26,7 +26,8 @@ def data_files(folder):
 
 def test_a_wave_is_replaced_and_the_others_are_untouched(spark, tmp_path):
     def release(name, entries, *lines):
-        return open_archive(spark, write_tables(tmp_path / name, {**SAMPLE, **core_file(2016, "H16A_R", entries, *lines)}))
+        files = {**SAMPLE, **core_file(2016, "H16A_R", entries, *lines)}
+        return open_archive(spark, write_tables(tmp_path / name, files))
 
     request, path, as_number = Request.of({"a500": "month"}), str(tmp_path / "panel"), f"{IDS} PA500 10"
     store_years(release("first", as_number, "0000030101"), request, [2004, 2016], path)
@@ -43,14 +44,16 @@ def test_a_wave_is_replaced_and_the_others_are_untouched(spark, tmp_path):
 def test_late_lines_give_the_difference_between_two_full_builds(spark, messy_data, tmp_path):
     on_time = shutil.copytree(messy_data, tmp_path / "on_time")
     with open_tables(messy_data) as sql:
-        late = f"SELECT record_id FROM ({specification('decoded_lines')}) WHERE received_at >= make_date(survey_year + 1, 7, 1)"
+        is_late = "received_at >= make_date(survey_year + 1, 7, 1)"
+        late = f"SELECT record_id FROM ({specification('decoded_lines')}) WHERE {is_late}"
         sql.execute(f"COPY (FROM survey_lines WHERE record_id NOT IN ({late})) TO '{on_time}/survey_lines.parquet'")
     old, new = ({tuple(row.values()) for row in specified("core_panel", folder)} for folder in (on_time, messy_data))
     assert old - new and new - old
 
     changes = maintenance.merge_late_lines(spark, messy_data, output=str(tmp_path / "panel"))
     assert_same_rows(changes, [("added", *row) for row in new - old] + [("removed", *row) for row in old - new])
-    assert_as_specified(spark.read.parquet(str(tmp_path / "panel")).select(changes.columns[1:]), "core_panel", messy_data)
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    assert_as_specified(stored.select(changes.columns[1:]), "core_panel", messy_data)
 
 
 def test_a_late_household_line_changes_all_members_and_only_once(spark, tmp_path):
@@ -109,13 +112,15 @@ def test_conversion_stores_every_decoded_cell(spark, messy_data, tmp_path):
                 rows.setdefault(cell["record_id"], []).append(cell["cell"] if cell["is_text"] else cell["number"])
         with open_tables(messy_data) as sql:
             assert_same_rows(sql.sql(f"FROM '{tmp_path}/{year}/{stem}/*.parquet'").fetchall(), rows.values())
-        expected.append((year, stem, field_count, len(rows), sum(value is not None for row in rows.values() for value in row)))
+        value_count = sum(value is not None for row in rows.values() for value in row)
+        expected.append((year, stem, field_count, len(rows), value_count))
     assert_same_rows(summary, expected)
 
 
 def test_a_restarted_conversion_redoes_only_unfinished_files(spark, sample_folder, tmp_path):
     archive = open_archive(spark, sample_folder)
-    assert [file.stem for file in Conversion(archive, str(tmp_path)).run([1992, 1998])] == ["health", "h98a_r", "h98f_h"]
+    converted = Conversion(archive, str(tmp_path)).run([1992, 1998])
+    assert [file.stem for file in converted] == ["health", "h98a_r", "h98f_h"]
     (tmp_path / "1992" / "health" / "_FINISHED").write_text('{"survey_year": 19')
     (tmp_path / "1992" / "health" / "._FINISHED.crc").unlink()
     finished = data_files(tmp_path / "1998")

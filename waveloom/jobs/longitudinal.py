@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waveloom.functions.keys import household_of_id
-from waveloom.jobs.defaults import BATCH, DEAD, EVER_MARRIED, INTERVIEWED, NEVER_MARRIED
+from waveloom.functions.keys import household_of_id, person_key
+from waveloom.jobs.defaults import BATCH, DEAD, INTERVIEWED
 from waveloom.jobs.panels import core_panel
 from waveloom.operators import participation
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.labels import apply_value_labels
 from waveloom.operators.ranking import with_rank
 from waveloom.operators.reshape import feature_columns, shift_feature, wide_to_long
+from waveloom.plans.extract import extract_answers
 from waveloom.plans.panel import plan_survey
+from waveloom.request import Request
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.fixed_effects import wave_effects
 from waveloom.study import CORE
 
-_DAYS_PER_YEAR = 365.25
-
 # The unknown and refused codes of the background answers that are asked only once.
 _BACKGROUND_NON_ANSWERS = {"hispanic": (8, 9), "race": (98, 99)}
 
@@ -102,25 +102,24 @@ def marital_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("wave", "from_code", "to_code", "from_label", "to_label", "people", share.alias("share"))
 
 
-def longitudinal_conflicts(spark: SparkSession, data_dir: str, *, age_tolerance: float = 1.5) -> DataFrame:
-    """Answers that cannot be true given the same person's earlier waves, one row per person, wave and ``conflict``.
+def longitudinal_conflicts(spark: SparkSession, data_dir: str, *, year_tolerance: float = 2) -> DataFrame:
+    """Traits that cannot change but differ from the person's previous answer: a miscoding, or an id used twice.
 
-    Such conflicts point to a miscoded answer or to two people sharing an id. Age may run ahead of or behind the
-    time since the last dated interview by ``age_tolerance`` years.
+    The traits are the two background answers and the year of birth that the stated age implies, which may move by
+    ``year_tolerance`` because fieldwork takes time. Of several answers in a wave, the lowest counts.
     """
-    patterns = ["r*iwstat", "r*iwend", "r*agey_b", "r*mstat"]
-    long = wide_to_long(StudyData(spark, data_dir).table(WIDE_CORE), ["hhidpn"], patterns)
-    status, date, marital_code = F.col("riwstat"), F.col("riwend"), F.col("rmstat")
-    birth = F.unix_date(date) / _DAYS_PER_YEAR - F.col("ragey_b")
-    earlier = Window.partitionBy("hhidpn").orderBy("wave").rowsBetween(Window.unboundedPreceding, -1)
-    conflicts = {
-        "interview_after_death": (status == INTERVIEWED) & F.max(status.isin(*DEAD)).over(earlier),
-        "interview_out_of_order": date <= F.max(date).over(earlier),
-        "age_off_calendar": F.abs(birth - F.last(birth, ignorenulls=True).over(earlier)) > age_tolerance,
-        "marriage_undone": (marital_code == NEVER_MARRIED) & F.max(marital_code.isin(*EVER_MARRIED)).over(earlier),
-    }
-    found = long.withColumn("found", F.array(*(F.when(applies, name) for name, applies in conflicts.items())))
-    return found.select(*PANEL_KEYS, F.explode("found").alias("conflict")).dropna(subset="conflict")
+    request = Request.of({"a019": "birth_year", "b028": "hispanic", "b089m1m": "race"})
+    answers = extract_answers(StudyData(spark, data_dir).archive, request).withColumn("hhidpn", person_key())
+    is_age, answer = F.col("trait") == "birth_year", F.col("num_value")
+    in_order = Window.partitionBy("hhidpn", "trait").orderBy("wave")
+    return (
+        answers.dropna(subset="hhidpn")
+        .withColumnRenamed("var_alias", "trait")
+        .groupBy(*PANEL_KEYS, "trait")
+        .agg(F.min(F.when(is_age, F.col("survey_year") - answer).otherwise(answer)).alias("value"))
+        .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("wave", "value")})
+        .where(F.abs(F.col("value") - F.col("previous_value")) > F.when(is_age, year_tolerance).otherwise(0))
+    )
 
 
 def spouse_answers(spark: SparkSession, data_dir: str) -> DataFrame:

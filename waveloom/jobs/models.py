@@ -47,11 +47,11 @@ def attrition_model(spark: SparkSession, data_dir: str, *, last_training_wave: i
 
     The model sees fixed traits, the answers of the current wave and the status in the wave before, and nothing later.
     """
-    wide = StudyData(spark, data_dir).table(WIDE_CORE)
+    wide = StudyData(spark, data_dir).spread_table(WIDE_CORE, "hhidpn")
     wide = shift_feature(shift_feature(wide, "riwstat", 1, "next"), "riwstat", -1, "before")
     patterns = ["r*iwstat", "n*ext", "b*efore", "r*agey_b", "r*shlt", "r*mood", "r*mstat", "h*itot"]
     interviews = wide_to_long(wide, ["hhidpn", *_TRAITS], patterns).where(F.col("riwstat") == INTERVIEWED)
-    outcomes = interviews.withColumn("lost", F.col("next") != INTERVIEWED).dropna(subset="lost")
+    outcomes = stage(interviews.withColumn("lost", F.col("next") != INTERVIEWED).dropna(subset="lost"), "outcomes")
     age, is_training = F.col("ragey_b"), F.col("wave") <= last_training_wave
     numeric = [
         age - 65,
@@ -74,38 +74,36 @@ def _with_standing(wide: DataFrame) -> DataFrame:
     return wide.withColumns({wide_name("standing", wave): incomes[wave] - mean for wave, mean in zip(incomes, means)})
 
 
-def _other_waves(waves: Sequence[int], decay: float) -> tuple[Column, Column]:
-    """The weighted mean of the array ``standings`` over all waves but the row's own, and the sum of its weights.
-
-    A wave that is n waves away has the weight ``decay ** n``.
-    """
-    by_distance = [0.0, *(decay**distance for distance in range(1, max(waves) + 1))]
-    weight_table = f"array({', '.join(f'{weight!r}d' for weight in by_distance)})"
-    terms = {f"standings[{place}]": f"{weight_table}[abs(wave - {wave})]" for place, wave in enumerate(waves)}
-    total = F.expr(" + ".join(f"coalesce({standing} * {weight}, 0)" for standing, weight in terms.items()))
-    weight_sum = F.expr(" + ".join(f"nvl2({standing}, {weight}, 0)" for standing, weight in terms.items()))
-    return F.try_divide(total, weight_sum), weight_sum
+def _with_income_history(wide: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The long form with what *other* waves say about income: the standing ``before``, ``after`` and ``overall``."""
+    wide = _with_standing(wide)
+    known = F.array_compact(F.array(*feature_columns(wide, "standing").values()))
+    sums = {
+        "standing_sum": F.aggregate(known, F.lit(0.0), lambda total, standing: total + standing),
+        "standing_count": F.size(known),
+    }
+    wide = shift_feature(shift_feature(with_computed(wide, sums), "standing", -1, "before"), "standing", 1, "after")
+    long = wide_to_long(wide, ["hhidpn", *_TRAITS, *sums], [*patterns, "s*tanding", "b*efore", "a*fter"])
+    other_waves = F.col("standing_count") - F.isnotnull("standing").cast("int")
+    overall = F.try_divide(F.col("standing_sum") - F.coalesce("standing", F.lit(0.0)), other_waves)
+    return long.withColumns({"other_waves": other_waves, "overall": overall}).drop("standing", *sums)
 
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household income of everyone interviewed, with a prediction for every row that fills it where it is missing.
 
-    The prediction draws on traits, age, marital state and the person's standing in *other* waves, nearer ones
-    counting more. It never sees an income of the same wave. Zero incomes are not learned from: they are rare, and on
-    the log scale so far out that a few would pull the whole fit.
+    The prediction draws on traits, age, marital state and the person's standing in *other* waves. It never sees an
+    income of the same wave. Zero incomes are not learned from: they are rare, and on the log scale so far out that a
+    few would pull the whole fit.
     """
-    wide = _with_standing(StudyData(spark, data_dir).table(WIDE_CORE))
-    standings = feature_columns(wide, "standing")
-    wide = with_computed(wide, {"standings": F.array(*standings.values())})
-    long = wide_to_long(wide, ["hhidpn", *_TRAITS, "standings"], ["r*iwstat", "h*itot", "r*agey_b", "r*mstat"])
-    overall, other_waves = _other_waves(list(standings), decay=1.0)
-    nearby, _ = _other_waves(list(standings), decay=0.5)
-    # The fewer other waves there are, the less their mean says and the more schooling has to say.
-    history = {"overall": overall, "nearby": nearby, "doubt": 1 / (other_waves + 1)}
-    interviews = stage(long.where(F.col("riwstat") == INTERVIEWED).withColumns(history).drop("standings"), "incomes")
+    wide = StudyData(spark, data_dir).spread_table(WIDE_CORE, "hhidpn")
+    long = _with_income_history(wide, ["r*iwstat", "h*itot", "r*agey_b", "r*mstat"])
+    interviews = stage(long.where(F.col("riwstat") == INTERVIEWED), "incomes")
 
-    overall, doubt, schooling = F.col("overall"), F.col("doubt"), F.col("raedyrs") - 12
-    numeric = [overall, overall * doubt, F.col("nearby"), schooling, schooling * doubt, F.col("ragey_b") - 65]
+    # The fewer other waves there are, the less their mean says and the more schooling has to say.
+    doubt, overall, schooling = 1 / (F.col("other_waves") + 1), F.col("overall"), F.col("raedyrs") - 12
+    history = [F.col("before"), F.col("after"), overall, overall * doubt]
+    numeric = [*history, schooling, schooling * doubt, F.col("ragey_b") - 65]
     categories = categories_of(interviews, ["wave", "ragender", "raracem", "racohort", "rmstat"])
     log_income = fit_value(interviews, _log_amount(F.col("hitot")), model_terms(numeric, categories))
     predicted = F.expm1(F.least(F.greatest(log_income, F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT)))

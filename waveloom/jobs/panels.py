@@ -10,6 +10,7 @@ from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE, SPENDING_PATTE
 from waveloom.operators import coverage, reshape
 from waveloom.operators.changes import all_equal
 from waveloom.operators.joins import PANEL_KEYS, join_panels
+from waveloom.operators.outer_join import has_crowded_group
 from waveloom.operators.participation import people_in_every_wave
 from waveloom.plans import panel, wide
 from waveloom.request import Request
@@ -89,12 +90,15 @@ def wave_coverage(spark: SparkSession, data_dir: str, *, request: Request | str
 def join_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two wide releases side by side, with flags that say which of them has each person and wave."""
     panels = {WIDE_CORE: wide_core_panel(spark, data_dir), WIDE_MAIL: wide_mail_panel(spark, data_dir)}
-    return join_panels(panels, flags=True)
+    # A wide table has one row per person, so no key repeats.
+    return join_panels(panels, flags=True, crowded=False)
 
 
 def join_release_panels(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = CORE_PATTERNS) -> DataFrame:
     """The earlier (Stata) and the current wide core release side by side, with a status that shows revisions."""
-    earlier, current = (build(spark, data_dir, patterns=patterns) for build in (stata_panel, wide_core_panel))
+    files = StudyData(spark, data_dir).stata(WIDE_CORE)
+    earlier, current = wide.stata_panel(files, patterns), wide_core_panel(spark, data_dir, patterns=patterns)
+    crowded = has_crowded_group(files.read(["hhidpn"]), ["hhidpn"])
     in_both = [name for name in earlier.columns if name in current.columns and name not in PANEL_KEYS]
     status = (
         F.when(~F.col("in_current"), "earlier_only")
@@ -102,7 +106,7 @@ def join_release_panels(spark: SparkSession, data_dir: str, *, patterns: Sequenc
         .when(all_equal((f"{name}_earlier", f"{name}_current") for name in in_both), "same")
         .otherwise("revised")
     )
-    joined = join_panels({"earlier": earlier, "current": current}, flags=True)
+    joined = join_panels({"earlier": earlier, "current": current}, flags=True, crowded=crowded)
     return joined.withColumn("status", status).drop("in_earlier", "in_current")
 
 

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.cells import missing_reason
 from waveloom.functions.keys import household_of_key, pad_key, person_key
 from waveloom.functions.waves import align_wave, wave_of_year
 from waveloom.jobs.defaults import BATCH, EXPLORE
@@ -15,7 +14,7 @@ from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.reshape import wide_to_long
 from waveloom.operators.selection import is_section
 from waveloom.operators.validation import check_lines, path_problems, repeated_keys
-from waveloom.plans.extract import extract_cells
+from waveloom.plans.extract import extract_answers
 from waveloom.plans.wide import release_waves, wide_keys, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import read_stored, scratch_folder, stage
@@ -147,12 +146,8 @@ def unmatched_core_keys(spark: SparkSession, data_dir: str, *, request: Request
 def cross_source_age_check(spark: SparkSession, data_dir: str, *, tolerance: float = 1) -> DataFrame:
     """Interview lines whose age differs from the wide release by more than ``tolerance``: a test of keys and waves."""
     data = StudyData(spark, data_dir)
-    age = F.col("num_value")
-    core_ages = extract_cells(data.archive, Request.of({"a019": "age"}), is_section("a")).select(
-        "record_id",
-        person_key().alias("hhidpn"),
-        "wave",
-        F.when(missing_reason(age, F.col("width")).isNull(), age).alias("core_age"),
+    core_ages = extract_answers(data.archive, Request.of({"a019": "age"}), is_section("a")).select(
+        "record_id", person_key().alias("hhidpn"), "wave", F.col("num_value").alias("core_age")
     )
     wide_ages = wide_panel(data.table(WIDE_CORE), ["r*agey_b"]).withColumnRenamed("ragey_b", "wide_age")
     gap = F.col("core_age") - F.col("wide_age")
@@ -170,8 +165,6 @@ def answer_drift(spark: SparkSession, data_dir: str, *, request: Request | str =
     and unknown codes are left out.
     """
     data = StudyData(spark, data_dir)
-    value = F.col("num_value")
-    cells = extract_cells(data.archive, data.request(request))
-    answers = cells.where(value.isNotNull() & missing_reason(value, F.col("width")).isNull())
+    answers = extract_answers(data.archive, data.request(request))
     shifts = distribution_shifts(answers, "var_alias", "survey_year", "num_value")
     return shifts.toDF("var_alias", "survey_year", "previous_year", "answers", "previous_answers", "distance")

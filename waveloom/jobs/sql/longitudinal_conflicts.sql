@@ -1,15 +1,13 @@
--- Answers that cannot be true given the same person's earlier waves, one row per person, wave and conflict.
--- uses: long_core
-WITH pairs AS (
-    SELECT hhidpn, later.wave, later, earlier
-    FROM long_core later JOIN long_core earlier USING (hhidpn) WHERE earlier.wave < later.wave
+-- Traits that cannot change but differ from the person's previous answer.
+-- uses: cells
+WITH answers AS (
+    SELECT hhid || pn AS hhidpn, wave, trait, min(if(code = 'a019', survey_year - number, number)) AS value
+    FROM cells
+    JOIN (VALUES ('a019', 'birth_year'), ('b028', 'hispanic'), ('b089m1m', 'race')) traits (code, trait) USING (code)
+    WHERE section IS NOT NULL AND hhid || pn IS NOT NULL AND number IS NOT NULL AND missing_reason IS NULL
+    GROUP BY ALL
 )
-SELECT hhidpn, wave, 'interview_after_death' AS conflict
-FROM pairs WHERE later.riwstat = 1 AND earlier.riwstat IN (5, 6)
-UNION
-SELECT hhidpn, wave, 'interview_out_of_order' FROM pairs WHERE later.riwend <= earlier.riwend
-UNION
-SELECT hhidpn, wave, 'marriage_undone' FROM pairs WHERE later.rmstat = 8 AND earlier.rmstat IN (1, 2, 4, 5, 7)
-UNION
-SELECT hhidpn, wave, 'age_off_calendar' FROM pairs GROUP BY hhidpn, wave
-HAVING abs(arg_max((later.riwend - earlier.riwend) / 365.25 - (later.ragey_b - earlier.ragey_b), earlier.wave)) > 1.5
+SELECT later.*, earlier.wave AS previous_wave, earlier.value AS previous_value
+FROM answers later
+ASOF JOIN answers earlier ON later.hhidpn = earlier.hhidpn AND later.trait = earlier.trait AND later.wave > earlier.wave
+WHERE abs(later.value - earlier.value) > if(later.trait = 'birth_year', 2, 0)

@@ -1,4 +1,4 @@
--- Pairs of a person's interview and expectation lines that arrived at most max_days apart.
+-- Pairs of a person's interview and expectation lines that arrived at most 90 days apart.
 -- uses: decoded_lines
 SELECT a.record_id AS a_record_id, p.record_id AS p_record_id, a.hhidpn, wave, a.numbers['a500'] AS rmonth_survey,
        p.numbers['p014'] AS rpr_lose_job

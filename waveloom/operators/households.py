@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.operators.joins import join_sections
-from waveloom.operators.outer_join import has_crowded_key
+from waveloom.operators.outer_join import has_crowded_group
 from waveloom.study import COVER_SHEET_FIRST
 
 # The most selective key leads, because Spark's sorts compare a prefix of the first key before anything else.
@@ -52,5 +52,5 @@ def attach_household(
     whether any is ``crowded``, they are counted first.
     """
     if crowded is None:
-        crowded = has_crowded_key(people.groupBy(*keys).agg(F.count("*").alias("joined_rows")))
+        crowded = has_crowded_group(people, keys)
     return join_sections([people, households], keys, crowded)

@@ -41,20 +41,21 @@ def join_panels(
     shared: Sequence[str] = ID_FIELDS,
     flags: bool = False,
     null_safe: bool = False,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Full-outer-join the panels of different sources, given by name.
 
     A ``shared`` column takes the first non-null value. Any other name that several panels have is kept for each,
     with ``_NAME`` appended. ``flags`` adds ``in_NAME`` columns that say which panels have the row. Null keys never
-    match unless ``null_safe`` is set.
+    match unless ``null_safe`` is set. A caller who knows whether any key is ``crowded`` saves a pass to count them.
     """
     sources, tables = list(panels), list(panels.values())
     if null_safe:
         # A struct is never null itself, and structs compare their null fields as equal.
         boxed = [table.withColumn("_keys", F.struct(*keys)).drop(*keys) for table in tables]
-        joined = full_outer_join(boxed, ["_keys"]).select("_keys.*", *map(side_column, range(len(tables))))
+        joined = full_outer_join(boxed, ["_keys"], crowded).select("_keys.*", *map(side_column, range(len(tables))))
     else:
-        joined = full_outer_join(tables, keys)
+        joined = full_outer_join(tables, keys, crowded)
 
     columns: list[Column | str] = []
     for name, candidates in _columns_by_name(tables).items():

@@ -74,6 +74,11 @@ def has_crowded_key(sizes: DataFrame) -> bool:
     return (sizes.agg(F.max("joined_rows")).first()[0] or 0) > max_group_rows(sizes.sparkSession)
 
 
+def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """:func:`has_crowded_key` for joining ``rows`` with tables that have no key twice."""
+    return has_crowded_key(rows.groupBy(*keys).agg(F.count("*").alias("joined_rows")))
+
+
 def _cell(side: int) -> str:
     return f"_cell_{side}"
 

@@ -20,6 +20,9 @@ from waveloom.sources.manifest import DataFile, classify_paths
 
 _DIGEST_LENGTH = 64
 
+# Cells that together hold nothing but digits, and too few to overflow a double, need no check one by one.
+_PLAIN_DIGITS = r"^[0-9]{0,308}+\z"
+
 
 def path_problems(archive: Archive) -> DataFrame:
     """One row per ``file_path`` and ``problem``, with the path's ``line_count``."""
@@ -58,7 +61,8 @@ def check_lines(lines: DataFrame, files: Iterable[DataFile]) -> DataFrame:
         for file in files
     }
     placed = with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _numbers {FIELDS_TYPE}, _end int", how="left")
-    is_malformed = F.transform(F.transform("_numbers", cut), lambda raw: is_filled(raw) & F.isnull(decode_number(raw)))
+    is_malformed = F.transform("_cells", lambda raw: is_filled(raw) & F.isnull(decode_number(raw)))
+    is_doubtful = ~F.concat_ws("", "_cells").rlike(_PLAIN_DIGITS)
     first_malformed = F.col("_first_malformed")
     reason = (
         F.when(F.isnull("_fields"), "unusable_file")
@@ -70,7 +74,8 @@ def check_lines(lines: DataFrame, files: Iterable[DataFile]) -> DataFrame:
     blamed = F.when(F.col("reason") == "malformed_number", F.get("_numbers", first_malformed - 1))
     return (
         with_ids(placed)
-        .withColumn("_first_malformed", F.array_position(is_malformed, True).cast("int"))
+        .withColumn("_cells", F.transform("_numbers", cut))
+        .withColumn("_first_malformed", F.when(is_doubtful, F.array_position(is_malformed, True).cast("int")))
         .withColumn("reason", reason)
         .withColumns({"field_name": blamed["name"], "cell_text": trim_padding(cut(blamed))})
         .select(*lines.columns, "reason", "field_name", "cell_text")

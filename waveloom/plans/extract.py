@@ -3,7 +3,9 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from waveloom.functions.cells import missing_reason
 from waveloom.operators.selection import is_section
 from waveloom.request import Request
 from waveloom.sources.archive import Archive
@@ -35,3 +37,9 @@ def extract_cells(archive: Archive, request: Request, chosen: Column | None = No
     """One row per line and requested field of the ``chosen`` files; see :func:`decode_requested_cells`."""
     files = files_holding(archive, request, chosen)
     return decode_requested_cells(archive.lines(files), files, request)
+
+
+def extract_answers(archive: Archive, request: Request, chosen: Column | None = None) -> DataFrame:
+    """The rows of :func:`extract_cells` that hold a number other than the field's refused and unknown codes."""
+    value = F.col("num_value")
+    return extract_cells(archive, request, chosen).where(value.isNotNull() & missing_reason(value, "width").isNull())

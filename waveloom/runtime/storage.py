@@ -38,6 +38,11 @@ class Storage:
         system, resolved = self._resolve(path)
         return system.isDirectory(resolved)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         system, resolved = self._resolve(folder)

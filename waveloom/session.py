@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the one given to ``spark-submit`` applies."""
@@ -17,6 +19,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             # Jobs share most of their stages, and code that stays cached also stays compiled by the JVM.
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # The state of a stream grows with the lines, so it is kept on disk.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
             **(settings or {}),
         }
     )

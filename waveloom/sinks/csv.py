@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waveloom.errors import RequestError
+from waveloom.functions.cells import plain_decimal
+from waveloom.functions.sql import quote_name
 from waveloom.runtime.storage import Storage, scratch_folder
 from waveloom.sources.text_files import literal_glob
 
@@ -36,6 +38,15 @@ def _check_replaceable(storage: Storage, path: str, single_file: bool) -> None:
         raise RequestError(f"{path} holds {foreign[0]}, which is not part of an earlier export")
 
 
+def _without_exponents(rows: DataFrame) -> DataFrame:
+    """Spell out the doubles from ten million up, such as large incomes, which Spark would write as ``1.5E7``."""
+
+    def spelled(number: Column) -> Column:
+        return F.when(F.abs(number).between(1e7, 1e16), plain_decimal(number)).otherwise(number.cast("string"))
+
+    return rows.withColumns({name: spelled(F.col(quote_name(name))) for name, kind in rows.dtypes if kind == "double"})
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, sort_by: Sequence[str] = ()) -> None:
     """Export rows with a header, replacing an earlier export.
 
@@ -46,6 +57,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False, sort_by: Se
     storage = Storage(rows.sparkSession)
     _check_replaceable(storage, path, single_file)
     ordered = rows.orderBy(*map(F.asc_nulls_last, sort_by)) if sort_by else rows
+    ordered = _without_exponents(ordered)
     if not single_file:
         ordered.write.options(header=True, **_DIALECT).csv(path, mode="overwrite")
         return

@@ -34,6 +34,9 @@ _FILE_SCHEMA = (
     "_hhid struct<start: int, width: int>, _pn struct<start: int, width: int>"
 )
 
+# Finding a position in text means walking up to it. An ASCII line is cut as bytes instead, whatever its length.
+_ASCII_BYTES = "if(octet_length(line_text) = length(line_text), binary(line_text), null)"
+
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -55,7 +58,8 @@ def field_record(field: Field | None) -> dict[str, Any] | None:
 
 def cut(field: Column) -> Column:
     """A field's range of ``line_text``, as far as the line reaches, without outer spaces."""
-    return F.trim(F.substr("line_text", field["start"], field["width"]))
+    start, width = field["start"], field["width"]
+    return F.trim(F.coalesce(F.substr("_line_bytes", start, width).cast("string"), F.substr("line_text", start, width)))
 
 
 def is_blank_line(fields: Column | str) -> Column:
@@ -81,7 +85,7 @@ def with_layout(
         for file, own_facts in facts.items()
     ]
     layouts = metadata_side(lines.sparkSession, records, ", ".join(filter(None, (_FILE_SCHEMA, facts_schema))))
-    return lines.join(layouts, "file_path", how)
+    return with_computed(lines.join(layouts, "file_path", how), {"_line_bytes": F.expr(_ASCII_BYTES)})
 
 
 def with_ids(lines: DataFrame) -> DataFrame:
@@ -269,7 +273,8 @@ class FileDecoder:
         positions = (
             f"from_json('{json.dumps(listed[kind])}', '{FIELDS_TYPE}') AS {kind}_fields" for kind in _ValueArrays.KINDS
         )
-        return lines.selectExpr("*", *positions).where(self._is_filled).select(self._values).selectExpr(columns)
+        placed = lines.selectExpr("*", f"{_ASCII_BYTES} AS _line_bytes", *positions)
+        return placed.where(self._is_filled).select(self._values).selectExpr(columns)
 
 
 def read_fixed_width(

@@ -196,7 +196,7 @@ class StataFiles:
 
     @classmethod
     def in_table(cls, table: DataFrame, name: Column, content: Column) -> Self:
-        """Files held as binary values of a table. Each is decoded where it is read, so its bytes are not shuffled."""
+        """Files held as binary values of a table. Each is decoded in the partition that holds its row."""
         return cls(table.select(name.alias("source_file"), F.length(content).alias("length"), content.alias("content")))
 
     def _map(self, task: Task, schema: str, split: bool = False) -> DataFrame:

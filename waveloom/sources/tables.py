@@ -17,6 +17,9 @@ from waveloom.study import Study
 WIDE_CORE, WIDE_MAIL = "wide_core", "wide_mail"
 STATA_FOLDER = "stata"
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 # Tables with fixed columns. Declaring them spares a job per read; the wide releases bring their own.
 _SCHEMAS = {
     "variable_requests": "request_name string, scheme string, var_code string, var_alias string, seq_no int",
@@ -44,6 +47,12 @@ class StudyData:
         reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
+    def spread_table(self, name: str, key: str) -> DataFrame:
+        """:meth:`table` for costly work per row. One too small to occupy all cores is divided by its unique ``key``."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = Storage(self.spark).size(self.path(name)) < cores * _ROW_GROUP_BYTES
+        return self.table(name).repartition(cores, key) if is_small else self.table(name)
+
     @cached_property
     def archive(self) -> Archive:
         return open_archive(self.spark, self.folder, self.study)
@@ -72,7 +81,7 @@ class StudyData:
         """The Stata release of one wide source, or of all: ``stata/SOURCE/ID.dta``, or the same files in a table."""
         if not Storage(self.spark).exists(self.path("stata_files")):
             return StataFiles.at(self.spark, f"{self.folder}/{STATA_FOLDER}/{source or ''}")
-        files = self.table("stata_files")
+        files = self.spread_table("stata_files", "file_id")
         if source:
             files = files.where(F.col("source_name") == source)
         return StataFiles.in_table(files, F.format_string("%s/%d.dta", "source_name", "file_id"), F.col("file_bytes"))
