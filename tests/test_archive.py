@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, layout, write_folder, write_tables
 from tests.support import assert_same_rows, rows_of, settings
-from waveloom import ArchiveError, Request, Study, core_years, filter_levels, mail_years, open_archive, select_sections
-from waveloom.jobs import catalog, quality
+from waveloom import (
+    ArchiveError,
+    Request,
+    RequestError,
+    Study,
+    core_years,
+    filter_levels,
+    mail_years,
+    open_archive,
+    select_sections,
+)
+from waveloom.jobs import catalog, panels, quality
 from waveloom.sources.layouts import field_catalog, with_fields
 
 
@@ -104,3 +114,13 @@ def test_every_line_is_either_accepted_or_quarantined(spark, messy_data, tmp_pat
 def test_a_missing_archive_is_named(spark, tmp_path):
     with pytest.raises(ArchiveError, match="nowhere"):
         open_archive(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_data_folder_may_describe_its_own_study(spark, tmp_path):
+    files = core_file(2020, "H20A_R", f"{IDS} RA500 10", "0000030106")
+    files = {path.replace("core/", "main/"): content for path, content in files.items()}
+    folder = write_folder(tmp_path, {**files, "study.toml": "core_folder = 'main'\nlast_core_year = 2020"})
+    wave = panels.read_wave(spark, folder, year=2020, request=Request.of({"a500": "month"}))
+    assert wave.collect() == [("000003", "010", 15, 6.0)]
+    with pytest.raises(RequestError, match="study.toml"):
+        catalog.survey_manifest(spark, write_folder(tmp_path, {"study.toml": "colour = 1"}))

@@ -85,11 +85,12 @@ def test_a_single_file_is_sorted_and_any_csv_reader_can_read_it(spark, tmp_path)
         assert list(csv.reader(file)) == [["place", "text"], *([str(n), text or ""] for n, text in enumerate(AWKWARD))]
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "thesis.txt").write_text("keep")
-    with pytest.raises(RequestError, match="thesis.txt"):
+@pytest.mark.parametrize("name", ["thesis.txt", "part-00000.parquet", ".git", "_notes"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(RequestError, match=name):
         write_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "thesis.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_the_example_settings_name_all_four_sources():

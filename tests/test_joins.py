@@ -4,7 +4,6 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_per_task, settings
 from waveloom import (
@@ -134,3 +133,12 @@ def test_nan_is_missing_and_null_equals_null(spark):
     rows = spark.createDataFrame(values, "wave int, value double")
     assert wave_coverage(rows).collect() == [(1, 1)]
     assert (1, None, 2) in distinct_rows(rows, count_as="copies").collect()
+
+
+def test_a_key_that_repeats_on_both_sides_is_spread_over_tasks(spark):
+    first, second = (spark.range(300).selectExpr("'hot' AS hhidpn", "1 AS wave", f"id AS {name}") for name in "ab")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 400, "spark.sql.adaptive.enabled": False}):
+        joined = join_panels({"a": first, "b": second})
+        tasks = rows_per_task(joined)
+        assert sum(tasks) == joined.distinct().count() == 300 * 300
+    assert max(tasks) < 1.5 * sum(tasks) / len(tasks)

@@ -63,3 +63,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RequestError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize("name", ["spouse_answers", "cross_source_age_check"])
+def test_reshaped_tables_are_not_broadcast_however_small_they_look(spark, small_data, name):
+    assert "SortMergeJoin" in plan_of(all_jobs()[name](spark, small_data))
+
+
+def test_a_cell_is_cut_and_decoded_once_even_under_a_filter(spark, small_data):
+    plan = plan_of(all_jobs()["decode_answers"](spark, small_data).where("num_value > 3 AND hhid IS NOT NULL"))
+    assert plan.count("substr(line_text") == len(["hhid", "pn", "cell"])
+    assert plan.count("as double) % Infinity") == 1

@@ -133,3 +133,19 @@ def test_a_restarted_conversion_redoes_only_unfinished_files(spark, sample_folde
     assert restarted.table(1992, "HEALTH").columns == ["hhid", "pn", "v999", "v128"]
     stacked = restarted.variables(REQUEST.only("legacy")).select("wave", "month")
     assert_same_rows(stacked, [(1, 7.0), (1, 7.0), (1, 5.0), (4, 2.0)])
+
+
+def test_jobs_go_on_from_what_is_stored(spark, messy_data, tmp_path):
+    panel, merged, release = (str(tmp_path / name) for name in ("panel", "merged", "release"))
+    maintenance.append_new_wave(spark, messy_data, releases=[2016], output=panel)
+    earlier = data_files(panel)
+    appended = maintenance.append_new_wave(spark, messy_data, releases=[2018], output=panel)
+    assert_as_specified(appended, "append_new_wave", messy_data)
+    assert earlier.items() < data_files(panel).items()
+
+    changes = [maintenance.merge_late_lines(spark, messy_data, output=merged).count() for _ in range(2)]
+    assert changes[0] > 0 == changes[1]
+
+    maintenance.upsert_wide_release(spark, messy_data, output=release)
+    again = maintenance.upsert_wide_release(spark, messy_data, output=release)
+    assert {row.action for row in again.collect()} <= {"unchanged", "kept"}

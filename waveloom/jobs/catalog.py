@@ -52,10 +52,10 @@ def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_catalog(layouts, "layout_path").withColumnRenamed("layout_path", "file_path")
 
 
-def select_files(spark: SparkSession, data_dir: str, *, study: Study = Study()) -> DataFrame:
+def select_files(spark: SparkSession, data_dir: str, *, study: Study | None = None) -> DataFrame:
     """The usable files that each saved request chooses by name. Pass a ``study`` to extend the section rules."""
     data = StudyData(spark, data_dir, study)
-    choosers = (F.when(selection.is_chosen(request, study), name) for name, request in data.requests.items())
+    choosers = (F.when(selection.is_chosen(request, data.study), name) for name, request in data.requests.items())
     request_name = F.explode(F.array_compact(F.array(*choosers).cast("array<string>")))
     return _usable(data.archive.manifest).select(request_name.alias("request_name"), *_FILE, "data_path")
 

@@ -33,27 +33,24 @@ PERSON_RECORD_SCHEMA = (
 )
 
 
-def _one_file(archive: Archive, year: int, stem: str, strict: bool = False) -> DataFile | None:
-    return next(iter(archive.files((F.col("survey_year") == year) & (F.col("stem") == stem.lower()), strict)), None)
-
-
 def read_fixed_width(spark: SparkSession, data_dir: str, *, options: ReadOptions = ReadOptions()) -> DataFrame:
     """Background variables of 2018 from their one file, under their own names; no rows if the file is unusable."""
     archive = StudyData(spark, data_dir).archive
-    file = _one_file(archive, 2018, "h18b_r", options.strict)
-    if file is None:
+    files = archive.files((F.col("survey_year") == 2018) & (F.col("stem") == "h18b_r"), options.strict)
+    if not files:
         return metadata_table(spark, [], BACKGROUND_SCHEMA)
-    return conform(FileDecoder(options).decode(archive.lines([file]), file, BACKGROUND_FIELDS), BACKGROUND_SCHEMA)
+    return conform(FileDecoder(options).decode(archive.lines(files), files[0], BACKGROUND_FIELDS), BACKGROUND_SCHEMA)
 
 
 def renamed_file(
-    spark: SparkSession, data_dir: str, *, year: int = 2018, stem: str = "h18a_r", request: Request | str = EXPLORE
+    spark: SparkSession, data_dir: str, *, section: str = "a", request: Request | str = EXPLORE
 ) -> DataFrame:
-    """All fields of one file, the requested ones under their aliases and the others under their own names."""
+    """All fields of a section's latest person file: the requested ones under their aliases, the others as they are."""
     data = StudyData(spark, data_dir)
-    file = _one_file(data.archive, year, stem)
-    if file is None:
-        raise ArchiveError(f"the archive has no usable file {stem} in {year}")
+    files = data.archive.files(is_section(section))
+    if not files:
+        raise ArchiveError(f"the archive has no usable person file of section {section}")
+    file = files[-1]
     aliases = {field.name: variable.alias for variable, field in requested_fields(file, data.request(request))}
     return rename_variables(FileDecoder().decode(data.archive.lines([file]), file), aliases)
 

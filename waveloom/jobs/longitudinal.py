@@ -7,7 +7,7 @@ from waveloom.functions.keys import household_of_id, person_key
 from waveloom.jobs.defaults import BATCH, DEAD, INTERVIEWED
 from waveloom.jobs.panels import core_panel
 from waveloom.operators import participation
-from waveloom.operators.joins import PANEL_KEYS
+from waveloom.operators.joins import PANEL_KEYS, never_broadcast
 from waveloom.operators.labels import apply_value_labels
 from waveloom.operators.ranking import with_rank
 from waveloom.operators.reshape import feature_columns, shift_feature, wide_to_long
@@ -128,8 +128,9 @@ def spouse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = long.select(*PANEL_KEYS, "shhidpn", F.col("ragey_b").cast("int"), F.col("rshlt").cast("int"))
     married = answers.toDF(*PANEL_KEYS, "spouse_hhidpn", "age", "health").where(F.isnotnull("spouse_hhidpn"))
     spouses = answers.toDF("spouse_hhidpn", "wave", "names", "spouse_age", "spouse_health")
+    spouses = never_broadcast(spouses.withColumn("found", F.lit(True)))
     link = F.when(F.isnull("found"), "absent").when(F.col("names") == F.col("hhidpn"), "mutual").otherwise("one_sided")
-    return married.join(spouses.withColumn("found", F.lit(True)), ["spouse_hhidpn", "wave"], "left").select(
+    return married.join(spouses, ["spouse_hhidpn", "wave"], "left").select(
         *married.columns, "spouse_age", "spouse_health", link.alias("link")
     )
 

@@ -1,4 +1,7 @@
-"""Jobs that store a table and then bring it up to date. Each goes through the whole life cycle of its table."""
+"""Jobs that bring a stored table up to date.
+
+If ``output`` does not hold the table yet, a job first stores its starting state. Otherwise it goes on from there.
+"""
 
 from collections.abc import Sequence
 
@@ -15,7 +18,7 @@ from waveloom.plans.updates import merge_lines, store_release, store_years, upse
 from waveloom.plans.wide import read_matching, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import scratch_folder
-from waveloom.sinks.wave_table import WaveTable
+from waveloom.sinks.wave_table import WaveTable, is_started, stored_waves
 from waveloom.sources.archive import TableArchive
 from waveloom.sources.fixed_width import decode_ids
 from waveloom.sources.stata import RECORD_COLUMNS
@@ -31,14 +34,17 @@ def append_new_wave(
     releases: Sequence[int] = (2018, 2018),
     output: str | None = None,
 ) -> DataFrame:
-    """Store the core panel of the earlier years, add each released year from its own files, and return the table.
+    """Add each released year to a stored core panel, from that year's files alone, and return the table.
 
-    A year that is released again replaces its wave, so no row appears twice.
+    A year that is released again replaces its wave, so no row appears twice. Earlier years are built only if the
+    table lacks them.
     """
     data = StudyData(spark, data_dir)
     request, path = data.request(request), output or scratch_folder(spark, "panel")
     earlier = [year for year in survey_years(data.archive, request, CORE) if year < min(releases)]
-    table = store_years(data.archive, request, earlier, path)
+    stored = stored_waves(spark, path) if is_started(spark, path) else []
+    if lacking := [year for year in earlier if data.study.year(year).wave not in stored]:
+        store_years(data.archive, request, lacking, path)
     for year in releases:
         table = store_years(data.archive, request, [year], path)
     return table.read()
@@ -47,7 +53,7 @@ def append_new_wave(
 def merge_late_lines(
     spark: SparkSession, data_dir: str, *, request: Request | str = BATCH, output: str | None = None
 ) -> DataFrame:
-    """Store the core panel of the lines that came on time, merge in the late ones, and return the rows that changed.
+    """Merge late lines into the stored core panel of those that came on time, and return the rows that changed.
 
     A line is late from 1 July of the year after its survey year.
     """
@@ -60,14 +66,15 @@ def merge_late_lines(
 
     old_panel = plan.join(TableArchive(archive.listing(), on_time, archive.study), distinct=True)
     table = WaveTable(spark, output or scratch_folder(spark, "panel"), old_panel.schema)
-    table.replace(old_panel, table.waves())
+    if not is_started(spark, table.path):
+        table.replace(old_panel, table.waves())
     return merge_lines(table, plan, archive, late)
 
 
 def upsert_wide_release(
     spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = CORE_PATTERNS, output: str | None = None
 ) -> DataFrame:
-    """Store the earlier (Stata) release, merge the current one into it, and return the table with each row's action.
+    """Merge the current release into the table stored from the earlier (Stata) one, and return it with the actions.
 
     Of a person's several Stata records, the last one of the highest-numbered file counts.
     """

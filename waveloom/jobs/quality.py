@@ -10,7 +10,7 @@ from waveloom.functions.waves import align_wave, wave_of_year
 from waveloom.jobs.defaults import BATCH, EXPLORE
 from waveloom.jobs.panels import core_panel
 from waveloom.operators.coverage import panel_spine
-from waveloom.operators.joins import PANEL_KEYS
+from waveloom.operators.joins import PANEL_KEYS, never_broadcast
 from waveloom.operators.reshape import wide_to_long
 from waveloom.operators.selection import is_section
 from waveloom.operators.validation import check_lines, path_problems, repeated_keys
@@ -39,13 +39,14 @@ def validate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check every line against its layout, set the bad ones aside, and return them with the reason.
 
-    One write fills the tables ``status=accepted`` and ``status=quarantined``, so every line is in exactly one.
+    One write fills the tables ``status=accepted`` and ``status=quarantined``, so every line is in exactly one. They
+    lie in ``output/lines``, which must not exist yet.
     """
     archive, folder = StudyData(spark, data_dir).archive, f"{output or scratch_folder(spark, 'checked')}/lines"
     checked = check_lines(archive.lines(), archive.files())
     status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     marked = checked.withColumn("status", status)
-    marked.write.parquet(folder, mode="overwrite", partitionBy="status")
+    marked.write.parquet(folder, partitionBy="status")
     quarantined = read_stored(marked, folder).where(F.col("status") == "quarantined")
     return quarantined.select("record_id", "file_path", "reason", "field_name", "cell_text")
 
@@ -152,7 +153,7 @@ def cross_source_age_check(spark: SparkSession, data_dir: str, *, tolerance: flo
     wide_ages = wide_panel(data.table(WIDE_CORE), ["r*agey_b"]).withColumnRenamed("ragey_b", "wide_age")
     gap = F.col("core_age") - F.col("wide_age")
     return (
-        core_ages.join(wide_ages, list(PANEL_KEYS))
+        core_ages.join(never_broadcast(wide_ages), list(PANEL_KEYS))
         .where(F.abs(gap) > tolerance)
         .select(*core_ages.columns, "wide_age", gap.alias("gap"))
     )

@@ -24,8 +24,9 @@ from waveloom.study import CORE, COVER_SHEET_FIRST, ID_FIELDS, LEGACY
 
 
 def _arriving_archive(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> Archive:
-    listing = StudyData(spark, data_dir).archive.listing()
-    return TableArchive(listing, arriving_lines(spark, f"{data_dir}/{LINES_TABLE}", files_per_batch))
+    archive = StudyData(spark, data_dir).archive
+    lines = arriving_lines(spark, f"{data_dir}/{LINES_TABLE}", files_per_batch)
+    return TableArchive(archive.listing(), lines, archive.study)
 
 
 def _folder(spark: SparkSession, output: str | None) -> str:

@@ -23,6 +23,14 @@ def _columns_by_name(tables: Sequence[DataFrame]) -> dict[str, dict[int, tuple[C
     return found
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the people.
+
+    Spark estimates a reshaped table's size as if each input row gave one row, so it would broadcast a large one.
+    """
+    return rows.hint("merge")
+
+
 def join_sections(
     sections: Sequence[DataFrame], keys: Sequence[str] = ID_FIELDS, crowded: bool | None = None
 ) -> DataFrame:

@@ -10,7 +10,6 @@ is copied along the others, so every combination of rows meets in exactly one ce
 joins in a map-reduce environment", 2010). No row is dropped, and the result is that of the plain joins.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -83,20 +82,32 @@ def _cell(side: int) -> str:
     return f"_cell_{side}"
 
 
+def _slice_rows(sizes: Column, sides: int, limit: int) -> Column:
+    """The most rows of one side that a cell may hold, if it is to yield about ``limit`` combinations.
+
+    Cutting an axis copies all other sides, so short axes stay whole and the long ones share what is left evenly.
+    """
+    ascending = F.array_sort(sizes)
+
+    def after_axis(budget: Column, place: Column) -> Column:
+        return budget / F.least(F.greatest(F.get(ascending, place), F.lit(1)), F.pow(budget, 1 / (sides - place)))
+
+    return F.aggregate(F.lit(list(range(sides - 1))), F.lit(float(limit)), after_axis)
+
+
 def _assign_cells(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFrame:
     """Place the rows of crowded keys in their grid cells. A cell's coordinate is null on an axis that is not cut."""
     # Identical rows can be told apart only by a generated id, and only a stored id is the same after a retry.
     numbered = stage(stacked.withColumn("_row_id", F.monotonically_increasing_id()), "join")
     limit = max_group_rows(stacked.sparkSession)
-    # Cutting every axis of n rows into n ** share slices leaves about `limit` combinations per cell.
-    share = 1 - math.log(limit) / F.log("joined_rows")
+    slice_rows = _slice_rows(F.col("sizes"), sides, limit)
     rows, group_keys = _with_group_keys(numbered, keys)
     grids = (
         key_sizes(numbered, keys, sides)
         .where(F.col("joined_rows") > limit)
         .select(
             F.struct(*group_keys).alias("_key"),
-            F.transform("sizes", lambda size: F.ceil(F.pow(size, share))).alias("_slices"),
+            F.transform("sizes", lambda size: F.ceil(size / slice_rows)).alias("_slices"),
         )
     )
     rows = rows.withColumn("_key", F.struct(*group_keys)).join(lookup_side(grids), "_key", "left")

@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -112,10 +112,16 @@ class Assembly:
         self._storage = Storage(spark)
         self.spec = spec
         self.work_folder = work_folder or scratch_folder(spark, "assembly")
+        self._opened: Archive | None = None
+        self._opening = Lock()
 
-    @cached_property
+    @property
     def _archive(self) -> Archive:
-        return open_archive(self._spark, self.spec.archive, self.spec.study, self.spec.encoding)
+        """The archive, listed only once although the core and mail panels are built side by side."""
+        with self._opening:
+            if self._opened is None:
+                self._opened = open_archive(self._spark, self.spec.archive, self.spec.study, self.spec.encoding)
+        return self._opened
 
     def _folder(self, source: str) -> str:
         return f"{self.work_folder}/{source}-{self.spec.fingerprint(source)}"

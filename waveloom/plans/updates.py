@@ -13,7 +13,7 @@ from waveloom.operators.joins import PANEL_KEYS
 from waveloom.plans.panel import PanelPlan, of_households, plan_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
-from waveloom.sinks.wave_table import WaveTable, stored_types, waves_of
+from waveloom.sinks.wave_table import WaveTable, is_started, stored_types, waves_of
 from waveloom.sources.archive import Archive
 from waveloom.sources.fixed_width import ReadOptions, decode_ids
 
@@ -56,10 +56,11 @@ def merge_lines(table: WaveTable, plan: PanelPlan, archive: Archive, new_lines:
 
 
 def store_release(release: DataFrame, path: str) -> WaveTable:
-    """Start a table of releases from a panel that is unique by person and wave."""
+    """Start a table of releases from a panel that is unique by person and wave, unless ``path`` holds one."""
     rows = release.withColumn("action", F.lit(KEPT))
     table = WaveTable(release.sparkSession, path, rows.schema)
-    table.replace(rows, table.waves())
+    if not is_started(release.sparkSession, path):
+        table.replace(rows, table.waves())
     return table
 
 

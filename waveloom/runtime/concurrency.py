@@ -12,7 +12,7 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 16
 ) -> list[Result]:
     """Apply ``action`` to every item, under the caller's job group and tags, and return the results in order.
 

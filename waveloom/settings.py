@@ -8,24 +8,17 @@ from waveloom.errors import RequestError
 from waveloom.plans.assembly import AssemblySpec, WideSource
 from waveloom.request import Request
 from waveloom.sources.fixed_width import ReadOptions
-from waveloom.study import Study, core_years, mail_years
+from waveloom.study import Study
 
 Built = TypeVar("Built")
 
-
-def _study(
-    core_folder: str = "core", mail_folder: str = "mail", mail_name: str = "mail", **rules: tuple[str, ...]
-) -> Study:
-    return Study(core_years(core_folder) + mail_years(mail_folder, mail_name), **rules)
-
-
 # What each TOML table becomes; its keys are the arguments.
 _TABLES = {
     "request": Request.of,
     "wide_core": WideSource,
     "wide_mail": WideSource,
     "options": ReadOptions,
-    "study": _study,
+    "study": Study.of,
 }
 
 

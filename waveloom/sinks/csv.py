@@ -1,5 +1,6 @@
 """CSV that other tools can read and that reads back unchanged."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What Spark leaves in the folder of a finished or interrupted export.
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+
 
 def _parts(storage: Storage, folder: str) -> list[str]:
     names = [name for name in storage.names(folder) if name.startswith("part-")]
@@ -34,7 +38,7 @@ def _check_replaceable(storage: Storage, path: str, single_file: bool) -> None:
         return
     if single_file:
         raise RequestError(f"{path} is a folder and cannot be replaced by a single file")
-    if foreign := [name for name in storage.names(path) if not name.startswith(("part-", "_", "."))]:
+    if foreign := [name for name in storage.names(path) if not _EXPORT_FILE.fullmatch(name)]:
         raise RequestError(f"{path} holds {foreign[0]}, which is not part of an earlier export")
 
 

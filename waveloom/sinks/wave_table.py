@@ -11,7 +11,7 @@ from waveloom.runtime.bounded import collect_metadata, metadata_table
 from waveloom.runtime.storage import Storage
 
 _WAVE_FOLDER = "wave="
-_PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
+_STARTED, _PENDING, _READY, _APPLIED = "_STARTED", "_pending", "_READY", "_APPLIED"
 
 
 def waves_of(rows: DataFrame) -> list[int]:
@@ -22,11 +22,20 @@ def waves_of(rows: DataFrame) -> list[int]:
     return sorted(waves)
 
 
+def is_started(spark: SparkSession, path: str) -> bool:
+    """Whether the first write of a table ran to its end. One that stopped halfway may have left parts of waves."""
+    return Storage(spark).exists(f"{path}/{_STARTED}")
+
+
+def stored_waves(spark: SparkSession, path: str) -> list[int]:
+    """The waves of the table at ``path``; none if there is no table."""
+    names = Storage(spark).names(path)
+    return sorted(int(name.removeprefix(_WAVE_FOLDER)) for name in names if name.startswith(_WAVE_FOLDER))
+
+
 def stored_types(spark: SparkSession, path: str) -> dict[str, str]:
     """The column types of the table at ``path``; none if no wave is stored there."""
-    if not any(name.startswith(_WAVE_FOLDER) for name in Storage(spark).names(path)):
-        return {}
-    return dict(spark.read.parquet(path).dtypes)
+    return dict(spark.read.parquet(path).dtypes) if stored_waves(spark, path) else {}
 
 
 class WaveTable:
@@ -43,8 +52,7 @@ class WaveTable:
 
     def waves(self) -> list[int]:
         """The waves stored now."""
-        names = self._storage.names(self.path)
-        return sorted(int(name.removeprefix(_WAVE_FOLDER)) for name in names if name.startswith(_WAVE_FOLDER))
+        return stored_waves(self._spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet."""
@@ -65,6 +73,7 @@ class WaveTable:
         """Make ``rows`` the whole content of ``waves``. Other waves are neither read nor written."""
         self.finish_interrupted_update()
         self._overwrite(rows, waves)
+        self._storage.write_text(f"{self.path}/{_STARTED}", "")
 
     def update(self, waves: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``waves`` by what ``change`` makes of their stored rows, which may add waves not stored yet.

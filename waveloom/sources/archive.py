@@ -102,14 +102,11 @@ class FolderArchive(Archive):
         self._root = uri_path(Storage(spark).uri(folder)).rstrip("/") + "/"
         self._scan = scan_folder(spark, folder)
         self._encoding = encoding
+        self._stored = [StoredFile(self._name(uri), uri, size) for uri, size in file_sizes(self._scan).items()]
 
     def _name(self, uri: str) -> str:
         return _PART_OF_DATA_FILE.sub("", uri_path(uri).removeprefix(self._root))
 
-    @cached_property
-    def _stored(self) -> list[StoredFile]:
-        return [StoredFile(self._name(uri), uri, size) for uri, size in file_sizes(self._scan).items()]
-
     def listing(self) -> DataFrame:
         uris = {file.name: file.uri for file in self._stored}
         paths = metadata_table(

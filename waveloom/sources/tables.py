@@ -1,5 +1,6 @@
 """A study's data folder: the archive, the wide releases and the small tables that describe them."""
 
+import tomllib
 from collections import defaultdict
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from waveloom.sources.stata import StataFiles
 from waveloom.study import Study
 
 WIDE_CORE, WIDE_MAIL = "wide_core", "wide_mail"
-STATA_FOLDER = "stata"
+STATA_FOLDER, STUDY_FILE = "stata", "study.toml"
 
 # The usual size of a Parquet row group, which is the least that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -35,10 +36,21 @@ class StudyData:
     The archive and the Stata release may be tables or plain files; see :func:`open_archive` and :meth:`stata`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, study: Study = Study()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, study: Study | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.study = study
+        self._given_study = study
+
+    @cached_property
+    def study(self) -> Study:
+        """The conventions that were given, or else those of ``study.toml``, whose keys go to :meth:`Study.of`."""
+        if self._given_study:
+            return self._given_study
+        path = f"{self.folder}/{STUDY_FILE}"
+        try:
+            return Study.of(**tomllib.loads(Storage(self.spark).read_text(path) or ""))
+        except (tomllib.TOMLDecodeError, TypeError) as error:
+            raise RequestError(f"wrong settings in {path}: {error}") from error
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -80,12 +80,16 @@ def upserted(rows: DataFrame, folder: str, merge: Callable[[DataFrame, DataFrame
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        table = WaveTable(batch.sparkSession, table_path(folder), rows.schema)
+        table.finish_interrupted_update()
+        if not table.waves():
+            table.replace(merge(table.read(), batch), waves=[])
+            return
         # The batch is needed twice, and computing it twice would also load any state twice.
         with Storage(batch.sparkSession).work_folder(folder, "batch") as spool:
             batch.write.parquet(f"{spool}/rows")
             changes = read_stored(batch, f"{spool}/rows")
             if waves := waves_of(changes):
-                table = WaveTable(batch.sparkSession, table_path(folder), rows.schema)
                 table.update(waves, lambda stored: merge(stored, changes))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write)

@@ -3,7 +3,9 @@
 Operators take these as data, so an archive laid out differently needs another :class:`Study` and no other change.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from waveloom.errors import RequestError
 
@@ -16,8 +18,11 @@ ID_FIELDS = ("hhid", "pn")
 # Waves are two years apart and count from 1992 as the first.
 BASE_YEAR, YEARS_PER_WAVE = 1990, 2
 
-# The letter that each core year puts before its variable codes. There is no i.
-WAVE_LETTERS = {2002: "h", 2004: "j", 2006: "k", 2008: "l", 2010: "m", 2012: "n", 2014: "o", 2016: "p", 2018: "q"}
+# The latest years that are read unless a study names later ones.
+LAST_CORE_YEAR, LAST_MAIL_YEAR = 2018, 2017
+
+# The letter that each core year from 2002 puts before its variable codes. There is no i.
+WAVE_LETTERS = dict(zip(range(2002, 2037, YEARS_PER_WAVE), "hjklmnopqrstuvwxyz"))
 
 # Whose line speaks for a household: the member who answered the cover sheet, the money or the family questions.
 COVER_SHEET_FIRST = ("pn_cs", "pn_fin", "pn_fam")
@@ -52,8 +57,8 @@ class SurveyYear:
         return f"{self.prefix}{code}{self.suffix}"
 
 
-def core_years(folder: str = "core") -> tuple[SurveyYear, ...]:
-    """The core interviews of 1992 to 2018, kept under ``folder``."""
+def core_years(folder: str = "core", last_year: int = LAST_CORE_YEAR) -> tuple[SurveyYear, ...]:
+    """The core interviews of 1992 to ``last_year``, kept under ``folder``."""
     return tuple(
         SurveyYear(
             survey=CORE,
@@ -65,12 +70,12 @@ def core_years(folder: str = "core") -> tuple[SurveyYear, ...]:
             has_levels=year >= 1996,
             has_sections=year in WAVE_LETTERS,
         )
-        for year in range(1992, 2019, 2)
+        for year in range(1992, last_year + 1, YEARS_PER_WAVE)
     )
 
 
-def mail_years(folder: str = "mail", name: str = "mail") -> tuple[SurveyYear, ...]:
-    """The mail surveys of 2001 to 2017, kept under ``folder`` in subfolders whose names start with ``name``."""
+def mail_years(folder: str = "mail", name: str = "mail", last_year: int = LAST_MAIL_YEAR) -> tuple[SurveyYear, ...]:
+    """The mail surveys of 2001 to ``last_year``, in the subfolders of ``folder`` whose names start with ``name``."""
     # Endings of the layout and data folders in the years that do not simply use the four-digit year.
     irregular = {2001: ("01", "01"), 2009: ("2009/sas", "2009/data")}
 
@@ -78,7 +83,7 @@ def mail_years(folder: str = "mail", name: str = "mail") -> tuple[SurveyYear, ..
         layouts, data = (f"{folder}/{name}{ending}" for ending in irregular.get(year, (year, year)))
         return SurveyYear(MAIL, year, MAIL, layouts, data, suffix=f"_{year % 100:02}")
 
-    return tuple(described(year) for year in range(2001, 2018, 2))
+    return tuple(described(year) for year in range(2001, last_year + 1, YEARS_PER_WAVE))
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,20 @@ class Study:
     two_letter_sections: tuple[str, ...] = ("lb",)
     household_priority: tuple[str, ...] = COVER_SHEET_FIRST
 
+    @classmethod
+    def of(
+        cls,
+        core_folder: str = "core",
+        mail_folder: str = "mail",
+        mail_name: str = "mail",
+        last_core_year: int = LAST_CORE_YEAR,
+        last_mail_year: int = LAST_MAIL_YEAR,
+        **rules: Sequence[str],
+    ) -> Self:
+        """The usual conventions with other folder names, last years or ``rules``, which are this class's fields."""
+        years = core_years(core_folder, last_core_year) + mail_years(mail_folder, mail_name, last_mail_year)
+        return cls(years, **{name: tuple(values) for name, values in rules.items()})
+
     def year(self, year: int) -> SurveyYear:
         """The conventions of ``year``; a year without a survey is rejected."""
         for known in self.years:
