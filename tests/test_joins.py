@@ -142,3 +142,11 @@ def test_a_key_that_repeats_on_both_sides_is_spread_over_tasks(spark):
         tasks = rows_per_task(joined)
         assert sum(tasks) == joined.distinct().count() == 300 * 300
     assert max(tasks) < 1.5 * sum(tasks) / len(tasks)
+
+
+def test_only_the_rows_of_crowded_keys_are_stored_on_the_way(spark):
+    many = spark.range(1000).selectExpr("if(id < 50, 'hot', string(id)) AS hhidpn", "1 AS wave", "id")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 10}):
+        joined = join_panels({"a": many, "b": many.where("id >= 49")})
+    assert joined.count() == 1000
+    assert spark.read.parquet(*joined.inputFiles()).count() == 51

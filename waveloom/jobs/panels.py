@@ -5,12 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.keys import person_key
+from waveloom.functions.keys import pad_key, person_key
 from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE, SPENDING_PATTERNS
 from waveloom.operators import coverage, reshape
 from waveloom.operators.changes import all_equal
 from waveloom.operators.joins import PANEL_KEYS, join_panels
-from waveloom.operators.outer_join import has_crowded_group
+from waveloom.operators.outer_join import frequent_keys
 from waveloom.operators.participation import people_in_every_wave
 from waveloom.plans import panel, wide
 from waveloom.request import Request
@@ -98,7 +98,7 @@ def join_release_panels(spark: SparkSession, data_dir: str, *, patterns: Sequenc
     """The earlier (Stata) and the current wide core release side by side, with a status that shows revisions."""
     files = StudyData(spark, data_dir).stata(WIDE_CORE)
     earlier, current = wide.stata_panel(files, patterns), wide_core_panel(spark, data_dir, patterns=patterns)
-    crowded = has_crowded_group(files.read(["hhidpn"]), ["hhidpn"])
+    crowded = frequent_keys(files.read(["hhidpn"]).withColumn("hhidpn", pad_key(F.col("hhidpn"))), ["hhidpn"])
     in_both = [name for name in earlier.columns if name in current.columns and name not in PANEL_KEYS]
     status = (
         F.when(~F.col("in_current"), "earlier_only")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.operators.joins import join_sections
-from waveloom.operators.outer_join import has_crowded_group
+from waveloom.operators.outer_join import Crowded, frequent_keys
 from waveloom.study import COVER_SHEET_FIRST
 
 # The most selective key leads, because Spark's sorts compare a prefix of the first key before anything else.
@@ -43,14 +43,11 @@ def household_representative(
 
 
 def attach_household(
-    people: DataFrame, households: DataFrame, keys: Sequence[str] = HOUSEHOLD_KEYS, crowded: bool | None = None
+    people: DataFrame, households: DataFrame, keys: Sequence[str] = HOUSEHOLD_KEYS, crowded: Crowded = None
 ) -> DataFrame:
     """Copy the one line of each household to all its members.
 
     People without a household line stay, and so do households without people. A column that both have takes the
-    person's value first. The members of a crowded household are divided between tasks; unless the caller knows
-    whether any is ``crowded``, they are counted first.
+    person's value first. The members of a ``crowded`` household are divided between tasks.
     """
-    if crowded is None:
-        crowded = has_crowded_group(people, keys)
-    return join_sections([people, households], keys, crowded)
+    return join_sections([people, households], keys, frequent_keys(people, keys) if crowded is None else crowded)

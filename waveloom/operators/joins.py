@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from waveloom.operators.harmonize import first_value
-from waveloom.operators.outer_join import full_outer_join, side_column
+from waveloom.operators.outer_join import Crowded, full_outer_join, side_column
 from waveloom.study import ID_FIELDS
 
 PANEL_KEYS = ("hhidpn", "wave")
@@ -31,9 +31,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_sections(
-    sections: Sequence[DataFrame], keys: Sequence[str] = ID_FIELDS, crowded: bool | None = None
-) -> DataFrame:
+def join_sections(sections: Sequence[DataFrame], keys: Sequence[str] = ID_FIELDS, crowded: Crowded = None) -> DataFrame:
     """Full-outer-join tables of one survey. A column that several have takes the first non-null value."""
     return full_outer_join(sections, keys, crowded).select(
         *(
@@ -49,13 +47,13 @@ def join_panels(
     shared: Sequence[str] = ID_FIELDS,
     flags: bool = False,
     null_safe: bool = False,
-    crowded: bool | None = None,
+    crowded: Crowded = None,
 ) -> DataFrame:
     """Full-outer-join the panels of different sources, given by name.
 
     A ``shared`` column takes the first non-null value. Any other name that several panels have is kept for each,
     with ``_NAME`` appended. ``flags`` adds ``in_NAME`` columns that say which panels have the row. Null keys never
-    match unless ``null_safe`` is set. A caller who knows whether any key is ``crowded`` saves a pass to count them.
+    match unless ``null_safe`` is set. A caller who knows which keys are ``crowded`` saves a pass to count them.
     """
     sources, tables = list(panels), list(panels.values())
     if null_safe:

@@ -7,11 +7,12 @@ once, and multiplied out per group.
 Groups stay small because keys are counted first. A *crowded* key, one whose result would exceed
 ``spark.waveloom.maxGroupRows``, is cut into a grid with one axis per side. A row takes one slice of its own axis and
 is copied along the others, so every combination of rows meets in exactly one cell (Afrati and Ullman, "Optimizing
-joins in a map-reduce environment", 2010). No row is dropped, and the result is that of the plain joins.
+joins in a map-reduce environment", 2010). No row is dropped, and the result is that of the plain joins. Only the
+rows of crowded keys take this longer way.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,16 @@ from waveloom.runtime.bounded import lookup_side
 from waveloom.runtime.storage import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.waveloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+# A task holds up to 128 groups in memory before it starts to sort instead.
+DEFAULT_MAX_GROUP_ROWS = 20_000
 
 SIDE = "_side"
 SPREAD = "_spread"
 
+# What a caller knows about crowded keys: a table of them (on some or all of the key columns), False if there are
+# none, or True if most rows have one. With None, they are found by a first pass over all sides.
+Crowded = DataFrame | bool | None
+
 
 def side_column(side: int) -> str:
     """The struct column that holds a side's values; after a join it is null where the side has no row."""
@@ -58,7 +64,7 @@ def _with_group_keys(stacked: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return stacked.withColumn("_alone", F.when(_any_null(keys), F.col(SIDE))), [*keys, "_alone"]
 
 
-def key_sizes(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFrame:
+def _key_sizes(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFrame:
     """Per key: ``sizes``, its number of rows on each side, and ``joined_rows``, the size of its result."""
     stacked, group_keys = _with_group_keys(stacked, keys)
     counts = [f"count_if({SIDE} = {side})" for side in range(sides)]
@@ -68,14 +74,36 @@ def key_sizes(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFrame:
     )
 
 
-def has_crowded_key(sizes: DataFrame) -> bool:
-    """Whether any ``joined_rows`` is too many for one group. This runs a job."""
-    return (sizes.agg(F.max("joined_rows")).first()[0] or 0) > max_group_rows(sizes.sparkSession)
+def _too_large(sizes: DataFrame) -> DataFrame:
+    return sizes.where(F.col("joined_rows") > max_group_rows(sizes.sparkSession))
+
+
+def crowded_groups(stacked: DataFrame, keys: Sequence[str], sides: int, group: Sequence[str]) -> DataFrame:
+    """The values of ``group``, some of the key columns, whose keys together have too many joined rows."""
+    sizes = _key_sizes(stacked, keys, sides).groupBy(*group).agg(F.sum("joined_rows").alias("joined_rows"))
+    return _too_large(sizes).select(*group)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are crowded when ``rows`` is joined with tables that have no key twice."""
+    return _too_large(rows.groupBy(*keys).agg(F.count("*").alias("joined_rows"))).select(*keys)
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """:func:`has_crowded_key` for joining ``rows`` with tables that have no key twice."""
-    return has_crowded_key(rows.groupBy(*keys).agg(F.count("*").alias("joined_rows")))
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that match (``semi``) or do not match (``anti``) a row of ``keys`` on its columns; null equals null."""
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)
+
+
+def join_crowded_apart(
+    tables: Sequence[DataFrame], crowded: DataFrame, join: Callable[[Sequence[DataFrame], bool], DataFrame]
+) -> DataFrame:
+    """Run ``join(tables, is_crowded)`` separately on the rows of the ``crowded`` keys, if any, and on all others."""
+    found = lookup_side(crowded)
+    if found.isEmpty():
+        return join(tables, False)
+    ordinary_rows = join([filter_by_keys(table, found, "anti") for table in tables], False)
+    return ordinary_rows.unionByName(join([filter_by_keys(table, found) for table in tables], True))
 
 
 def _cell(side: int) -> str:
@@ -102,13 +130,9 @@ def _assign_cells(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFr
     limit = max_group_rows(stacked.sparkSession)
     slice_rows = _slice_rows(F.col("sizes"), sides, limit)
     rows, group_keys = _with_group_keys(numbered, keys)
-    grids = (
-        key_sizes(numbered, keys, sides)
-        .where(F.col("joined_rows") > limit)
-        .select(
-            F.struct(*group_keys).alias("_key"),
-            F.transform("sizes", lambda size: F.ceil(size / slice_rows)).alias("_slices"),
-        )
+    grids = _too_large(_key_sizes(numbered, keys, sides)).select(
+        F.struct(*group_keys).alias("_key"),
+        F.transform("sizes", lambda size: F.ceil(size / slice_rows)).alias("_slices"),
     )
     rows = rows.withColumn("_key", F.struct(*group_keys)).join(lookup_side(grids), "_key", "left")
     for side in range(sides):
@@ -122,7 +146,7 @@ def _assign_cells(stacked: DataFrame, keys: Sequence[str], sides: int) -> DataFr
 def join_stacked(stacked: DataFrame, keys: Sequence[str], sides: int, crowded: bool) -> DataFrame:
     """Join sides that are already stacked: each row has the keys, its :data:`SIDE`, and that side's struct.
 
-    Returns the keys and one struct per side. ``crowded`` is what :func:`has_crowded_key` says of the input.
+    Returns the keys and one struct per side. Unless ``crowded`` is set, the input must hold no crowded key.
     """
     structs = [side_column(side) for side in range(sides)]
     if sides == 1:
@@ -141,11 +165,13 @@ def join_stacked(stacked: DataFrame, keys: Sequence[str], sides: int, crowded: b
     return groups.select(*keys, *structs)
 
 
-def full_outer_join(tables: Sequence[DataFrame], keys: Sequence[str], crowded: bool | None = None) -> DataFrame:
-    """The keys and one struct per table, named by :func:`side_column`. Repeated keys multiply; null never matches.
+def _stack(sides: Sequence[DataFrame]) -> DataFrame:
+    tagged = (side.withColumn(SIDE, F.lit(number)) for number, side in enumerate(sides))
+    return reduce(lambda stack, side: stack.unionByName(side, allowMissingColumns=True), tagged)
 
-    Unless the caller knows whether any key is ``crowded``, the keys are counted in a first pass over the tables.
-    """
+
+def full_outer_join(tables: Sequence[DataFrame], keys: Sequence[str], crowded: Crowded = None) -> DataFrame:
+    """The keys and one struct per table, named by :func:`side_column`. Repeated keys multiply; null never matches."""
     structs = [side_column(side) for side in range(len(tables))]
     sides = [
         table.select(*keys, pack([name for name in table.columns if name not in keys]).alias(struct))
@@ -158,13 +184,14 @@ def full_outer_join(tables: Sequence[DataFrame], keys: Sequence[str], crowded: b
         sides = [spread_null_keys(side, keys, [struct]) for side, struct in zip(sides, structs)]
         join_keys.append(SPREAD)
 
-    def stacked() -> DataFrame:
-        tagged = (side.withColumn(SIDE, F.lit(number)) for number, side in enumerate(sides))
-        return reduce(lambda stack, side: stack.unionByName(side, allowMissingColumns=True), tagged)
+    def join(parts: Sequence[DataFrame], is_crowded: bool) -> DataFrame:
+        if len(parts) == 2 and not is_crowded:
+            # One plain join is one shuffle too, and it can use a partitioning that a side already has.
+            return parts[0].join(parts[1], join_keys, "full").select(*keys, *structs)
+        return join_stacked(_stack(parts), join_keys, len(parts), is_crowded).select(*keys, *structs)
 
+    if isinstance(crowded, bool):
+        return join(sides, crowded)
     if crowded is None:
-        crowded = has_crowded_key(key_sizes(stacked(), join_keys, len(sides)))
-    if len(sides) == 2 and not crowded:
-        # One plain join is one shuffle too, and it can use a partitioning that a side already has.
-        return sides[0].join(sides[1], join_keys, "full").select(*keys, *structs)
-    return join_stacked(stacked(), join_keys, len(sides), crowded).select(*keys, *structs)
+        crowded = _too_large(_key_sizes(_stack(sides), join_keys, len(sides))).select(*join_keys)
+    return join_crowded_apart(sides, crowded, join)

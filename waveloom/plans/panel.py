@@ -8,6 +8,8 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from waveloom.operators.households import HOUSEHOLD_KEYS, attach_household, firs
 from waveloom.operators.outer_join import (
     SIDE,
     SPREAD,
-    has_crowded_key,
+    crowded_groups,
+    filter_by_keys,
+    join_crowded_apart,
     join_stacked,
-    key_sizes,
-    max_group_rows,
     pack,
     side_column,
     spread_null_keys,
@@ -46,14 +48,17 @@ class _Sides:
 
     of_file: list[int]
     aliases: list[list[str]]
+    list_sections: bool
 
     @classmethod
-    def assign(cls, files: Sequence[DataFile], request: Request, pool_bare_files: bool = False) -> "_Sides":
-        """With ``pool_bare_files``, files that supply only ids share a side, which is sound if repeats are dropped."""
+    def assign(
+        cls, files: Sequence[DataFile], request: Request, distinct: bool = False, list_sections: bool = False
+    ) -> Self:
+        """Give each file a side. Where only ``distinct`` values matter, a year's files without any share one."""
         held = [{variable.alias for variable, _ in requested_fields(file, request)} for file in files]
         taken: Counter = Counter()
         of_file = [0] * len(files)
-        pooled = [number for number in range(len(files)) if pool_bare_files and not held[number]]
+        pooled = {number for number in range(len(files)) if distinct and not list_sections and not held[number]}
         for number, file in enumerate(files):
             if number not in pooled:
                 of_file[number] = taken[file.year]
@@ -63,7 +68,7 @@ class _Sides:
         supplied = [set() for _ in range(max(of_file, default=0) + 1)]
         for side, aliases in zip(of_file, held):
             supplied[side] |= aliases
-        return cls(of_file, [[alias for alias in request.aliases if alias in own] for own in supplied])
+        return cls(of_file, [[alias for alias in request.aliases if alias in own] for own in supplied], list_sections)
 
     def __len__(self) -> int:
         return len(self.aliases)
@@ -72,34 +77,39 @@ class _Sides:
         """The side of a decoded line."""
         return F.expr(f"array({', '.join(map(str, self.of_file or [0]))})[_file_no]")
 
-    def stack(self, decoded: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-        """Decoded lines in the form that :func:`join_stacked` takes."""
-        side = self.of_line()
+    def stack(self, decoded: DataFrame) -> DataFrame:
+        """Decoded person lines in the form that :func:`join_stacked` takes."""
+        side, carry = self.of_line(), ["section"] if self.list_sections else []
         structs = (
             F.when(side == number, pack([*aliases, *carry])).alias(side_column(number))
             for number, aliases in enumerate(self.aliases)
         )
-        return decoded.select(*keys, side.alias(SIDE), *structs)
+        return decoded.select(*_PERSON, side.alias(SIDE), *structs)
 
     def values(self) -> list[Column]:
-        """Each supplied alias after the join: its first non-null value by side."""
+        """Each supplied alias after the join: its first non-null value by side. Then ``sections``, if listed."""
         candidates = defaultdict(list)
         for side, aliases in enumerate(self.aliases):
             for alias in aliases:
                 candidates[alias].append(f"{side_column(side)}.`{alias}`")
-        return [F.expr(f"coalesce({', '.join(own)}) AS `{alias}`") for alias, own in candidates.items()]
-
-
-def _has_crowded_household(lines: DataFrame, sides: int) -> bool:
-    """Whether any household's people come to more joined rows than one group may hold."""
-    limit = max_group_rows(lines.sparkSession)
-    # Counting by household is cheap and brackets the answer. People are counted only if that leaves it open.
-    bounds = key_sizes(lines, _HOUSEHOLD, sides).agg(F.max(F.array_max("sizes")), F.max("joined_rows")).first()
-    at_least, at_most = (bound or 0 for bound in bounds)
-    if at_least <= limit < at_most:
-        households = key_sizes(lines, _PERSON, sides).groupBy(*_HOUSEHOLD)
-        return has_crowded_key(households.agg(F.sum("joined_rows").alias("joined_rows")))
-    return at_least > limit
+        values = [F.expr(f"coalesce({', '.join(own)}) AS `{alias}`") for alias, own in candidates.items()]
+        if self.list_sections:
+            sections = (f"{side_column(side)}.section" for side in range(len(self)))
+            values.append(F.array_compact(F.array(*sections)).alias("sections"))
+        return values
+
+
+def _join_lines(sides: _Sides, distinct: bool, tables: Sequence[DataFrame], crowded: bool) -> DataFrame:
+    """Join stacked person lines with each other and, if ``tables`` holds those too, with the households' lines."""
+    lines, *household_lines = tables
+    if crowded and distinct:
+        # Copies are dropped before they can multiply.
+        lines = lines.distinct()
+    elif household_lines and not crowded:
+        # Both joins then use this one shuffle.
+        lines = lines.repartition(*_HOUSEHOLD)
+    people = join_stacked(lines, _PERSON, len(sides), crowded).select(*_PERSON, *sides.values())
+    return attach_household(people, *household_lines, _HOUSEHOLD, crowded) if household_lines else people
 
 
 @dataclass(frozen=True)
@@ -123,7 +133,7 @@ class PanelPlan:
         held = {variable for file in files for variable, _ in requested_fields(file, self.request)}
         request = Request(tuple(variable for variable in self.request.variables if variable in held))
         decoded = decode_columns(archive.lines(files), files, request, self.options)
-        return decoded if households is None else of_households(decoded, households)
+        return decoded if households is None else filter_by_keys(decoded, households)
 
     def _household_lines(self, archive: Archive, households: DataFrame | None) -> DataFrame:
         """One row per household with the kept line of each of its files."""
@@ -137,14 +147,6 @@ class PanelPlan:
         apart = F.when(F.isnull("hhid"), F.col(SIDE)).otherwise(0).cast("long").alias(SPREAD)
         return lines.groupBy(*HOUSEHOLD_KEYS, apart).agg(*kept).select(*_HOUSEHOLD, *sides.values())
 
-    def _people(self, lines: DataFrame, sides: _Sides, crowded: bool, list_sections: bool) -> DataFrame:
-        """The stacked lines of the person files, joined on their ids."""
-        columns = sides.values()
-        if list_sections:
-            sections = (f"{side_column(side)}.section" for side in range(len(sides)))
-            columns.append(F.array_compact(F.array(*sections)).alias("sections"))
-        return join_stacked(lines, _PERSON, len(sides), crowded).select(*_PERSON, *columns)
-
     def _alias_columns(self, rows: DataFrame) -> list[Column | str]:
         """Every alias in the request's order; one that no file holds is a null column."""
         present, texts = set(rows.columns), text_aliases([], self.request)
@@ -167,23 +169,17 @@ class PanelPlan:
         kind by stem. ``distinct`` keeps identical rows once. ``households`` limits the result to some waves and
         households. ``list_sections`` adds ``sections``, those of the person lines in the row.
         """
-        sides = _Sides.assign(self.person_files, self.request, pool_bare_files=distinct and not list_sections)
-        decoded = spread_null_keys(self._decode(archive, self.person_files, households), ["hhid"], by=["record_id"])
-        lines = sides.stack(decoded, _PERSON, carry=["section"] if list_sections else [])
-
-        # One count of the ids settles both joins.
-        has_joins = len(sides) > 1 or bool(self.household_files)
-        crowded = has_joins and _has_crowded_household(lines, len(sides))
-        if crowded and distinct:
-            # Copies are dropped before they can multiply.
-            lines = lines.distinct()
-        elif not crowded and self.household_files:
-            # Both joins then use this one shuffle.
-            lines = lines.repartition(*_HOUSEHOLD)
-
-        rows = self._people(lines, sides, crowded, list_sections)
-        if self.household_files:
-            rows = attach_household(rows, self._household_lines(archive, households), _HOUSEHOLD, crowded)
+        sides = _Sides.assign(self.person_files, self.request, distinct, list_sections)
+        decoded = self._decode(archive, self.person_files, households)
+        lines = sides.stack(spread_null_keys(decoded, ["hhid"], by=["record_id"]))
+        tables = [lines, self._household_lines(archive, households)] if self.household_files else [lines]
+        join = partial(_join_lines, sides, distinct)
+        if len(sides) == len(tables) == 1:
+            rows = join(tables, False)
+        else:
+            # No person has more rows than their household, so one count by household settles both joins.
+            crowded = crowded_groups(lines.where(F.isnotnull("hhid")), _PERSON, len(sides), HOUSEHOLD_KEYS)
+            rows = join_crowded_apart(tables, crowded, join)
         rows = rows.drop(SPREAD).distinct() if distinct else rows
         extras = ["sections"] if list_sections else []
         return rows.select("hhid", "pn", person_key().alias("hhidpn"), "wave", *self._alias_columns(rows), *extras)
@@ -202,12 +198,6 @@ class PanelPlan:
         return rows.select("hhidpn", "wave", *aliases).dropna(subset="hhidpn").distinct()
 
 
-def of_households(rows: DataFrame, households: DataFrame, how: str = "semi") -> DataFrame:
-    """The rows whose wave and ``hhid`` are (``semi``) or are not (``anti``) in ``households``; null equals null."""
-    chosen = households.select(F.col("wave").alias("_wave"), F.col("hhid").alias("_hhid"))
-    return rows.join(chosen, (F.col("wave") == F.col("_wave")) & F.col("hhid").eqNullSafe(F.col("_hhid")), how)
-
-
 def _priority_aliases(request: Request, priority: Sequence[str]) -> list[str | None]:
     """The alias of each priority field, which a request may name by code or, in legacy years, by alias."""
     return [

@@ -10,7 +10,8 @@ from waveloom.errors import RequestError
 from waveloom.operators.changes import KEPT, REMOVED, UNCHANGED, compare_rows, upsert_rows
 from waveloom.operators.households import HOUSEHOLD_KEYS
 from waveloom.operators.joins import PANEL_KEYS
-from waveloom.plans.panel import PanelPlan, of_households, plan_panel
+from waveloom.operators.outer_join import filter_by_keys
+from waveloom.plans.panel import PanelPlan, plan_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_types, waves_of
@@ -46,12 +47,12 @@ def merge_lines(table: WaveTable, plan: PanelPlan, archive: Archive, new_lines:
     table.finish_interrupted_update()
     touched = stage(decode_ids(new_lines, plan.files).select(*HOUSEHOLD_KEYS).distinct(), "households")
     rebuilt = plan.join(archive, distinct=True, households=touched)
-    compared = stage(compare_rows(of_households(table.read(), touched), rebuilt), "changes")
+    compared = stage(compare_rows(filter_by_keys(table.read(), touched), rebuilt), "changes")
     changes = compared.where(F.col("change") != UNCHANGED)
     current = compared.where(F.col("change") != REMOVED).drop("change")
     if waves := waves_of(changes):
         current = current.where(F.col("wave").isin(waves))
-        table.update(waves, lambda stored: of_households(stored, touched, "anti").unionByName(current))
+        table.update(waves, lambda stored: filter_by_keys(stored, touched, "anti").unionByName(current))
     return changes
 
 
