@@ -9,7 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.archives import REQUEST
+from tests.archives import IDS, REQUEST, core_file, write_folder
 from tests.support import assert_same_rows
 from waveloom import Assembly, AssemblySpec, RequestError, WideSource, assemble, read_csv, write_csv
 from waveloom.cli import main
@@ -118,3 +118,16 @@ def test_command_line(spark, sample_folder, tmp_path, capsys):
     assert "no setting 'yaer'" in capsys.readouterr().err
     assert main(["jobs"]) == 0
     assert "assemble_four_sources" in capsys.readouterr().out
+
+
+def test_command_line_names_a_malformed_number_and_takes_one_value_for_a_list(spark, tmp_path, capsys):
+    files = core_file(2004, "H04A_R", f'{IDS} JA500 10-11; LABEL JA500 = "Interview month"', "0000030101O")
+    folder = write_folder(tmp_path / "archive", files)
+    assert main(["run", "codebook_search", folder, "--set", "terms=month"]) == 0
+    assert "Interview month" in capsys.readouterr().out
+
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f"archive = '{folder}'\ncore_years = [2004]\noptions.strict = true\nrequest.core.a500 = 'm'")
+    assert main(["assemble", str(settings), str(tmp_path)]) == 1
+    assert "malformed number '1O' in field ja500" in capsys.readouterr().err
+    assert not (tmp_path / "all_data.csv").exists()

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import SparkRuntimeException
+
 from waveloom.errors import RequestError, WaveloomError
 from waveloom.jobs.registry import all_jobs
 from waveloom.plans.assembly import assemble
@@ -37,9 +39,13 @@ def _run(arguments: argparse.Namespace) -> None:
     job, settings = all_jobs().get(arguments.job), dict(arguments.set)
     if job is None:
         raise RequestError(f"there is no job {arguments.job!r}; 'waveloom jobs' lists them")
-    known = list(inspect.signature(job).parameters)[2:]
+    parameters = inspect.signature(job).parameters
+    known = list(parameters)[2:]
     if unknown := sorted(set(settings) - set(known)):
         raise RequestError(f"{arguments.job} has no setting {unknown[0]!r}; it has {known}")
+    for name, value in settings.items():
+        if isinstance(parameters[name].default, tuple) and not isinstance(value, list):
+            settings[name] = [value]
     result = job(build_session(arguments.master), arguments.data_dir, **settings)
     if arguments.save is None:
         result.show(truncate=40)
@@ -84,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("waveloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (WaveloomError, StataFormatError, FileNotFoundError) as error:
+    except (WaveloomError, StataFormatError, FileNotFoundError, SparkRuntimeException) as error:
         print(f"waveloom: {error}", file=sys.stderr)
         return 1
     return 0

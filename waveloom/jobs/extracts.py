@@ -14,14 +14,16 @@ from waveloom.operators import coverage, reshape
 from waveloom.operators.harmonize import rename_variables
 from waveloom.operators.selection import conform, has_panel_level, is_section
 from waveloom.plans.extract import extract_cells, extract_columns, extract_section, files_holding
-from waveloom.plans.panel import PanelPlan
+from waveloom.plans.panel_join import PanelPlan
 from waveloom.request import Request
 from waveloom.runtime.bounded import metadata_table
 from waveloom.runtime.storage import scratch_folder
 from waveloom.sinks import csv
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import FileDecoder, ReadOptions, decode_cells, requested_fields
+from waveloom.sources.cell_rows import decode_cells
+from waveloom.sources.fixed_width import FileDecoder, ReadOptions
 from waveloom.sources.manifest import DataFile
+from waveloom.sources.positions import requested_fields
 from waveloom.sources.tables import WIDE_CORE, StudyData, stata_file_id
 from waveloom.study import ID_FIELDS, LEGACY, MAIL, PERSON_LEVEL
 

@@ -17,7 +17,7 @@ from waveloom.plans.panel import rankable_files
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import decode_ids
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import WIDE_CORE, StudyData
 from waveloom.study import CORE, COVER_SHEET_FIRST, FINANCIAL_FIRST, HOUSEHOLD_LEVEL, ID_FIELDS
 

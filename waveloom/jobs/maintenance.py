@@ -20,7 +20,7 @@ from waveloom.request import Request
 from waveloom.runtime.storage import scratch_folder
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_waves
 from waveloom.sources.archive import TableArchive
-from waveloom.sources.fixed_width import decode_ids
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.stata import RECORD_COLUMNS
 from waveloom.sources.tables import WIDE_CORE, StudyData, stata_file_id
 from waveloom.study import CORE

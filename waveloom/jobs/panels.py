@@ -14,7 +14,8 @@ from waveloom.operators.outer_join import frequent_keys
 from waveloom.operators.participation import people_in_every_wave
 from waveloom.plans import panel, wide
 from waveloom.request import Request
-from waveloom.sources.fixed_width import ReadOptions, decode_ids
+from waveloom.sources.fixed_width import ReadOptions
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.study import CORE, MAIL
 

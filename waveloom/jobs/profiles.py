@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from waveloom.functions.cells import plain_decimal
 from waveloom.functions.keys import person_key
 from waveloom.operators import profiling
-from waveloom.sources.fixed_width import decode_ids, with_values
+from waveloom.sources.cell_rows import with_values
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import StudyData
 
 # 2 ** 14 registers give a standard error of 0.8%.

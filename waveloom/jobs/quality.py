@@ -18,7 +18,7 @@ from waveloom.plans.extract import extract_answers
 from waveloom.plans.wide import release_waves, wide_keys, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import read_stored, scratch_folder, stage
-from waveloom.sources.fixed_width import decode_ids
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import WIDE_CORE, StudyData
 from waveloom.stats.distributions import distribution_shifts
 from waveloom.study import CORE, MAIL

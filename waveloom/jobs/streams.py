@@ -16,7 +16,7 @@ from waveloom.plans.extract import extract_cells, extract_columns, extract_secti
 from waveloom.request import Request
 from waveloom.runtime.storage import scratch_folder
 from waveloom.sources.archive import LINES_TABLE, Archive, TableArchive
-from waveloom.sources.fixed_width import decode_ids
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import StudyData
 from waveloom.streaming import panels
 from waveloom.streaming.tables import appended, arriving_lines, rewritten

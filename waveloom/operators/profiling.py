@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waveloom.functions.cells import missing_reason
 from waveloom.runtime.bounded import metadata_table
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import cut_cells, with_values
+from waveloom.sources.cell_rows import cut_cells, with_values
 from waveloom.sources.layouts import Field
 from waveloom.sources.manifest import DataFile
 

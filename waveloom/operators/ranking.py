@@ -16,7 +16,7 @@ def with_running_totals(
 
     A window over the group would pull a whole wave through one task. Instead the rows are cut into ordered slices,
     each slice sums its own, and only the slices' sums are added up across the group. The sliced rows are stored,
-    because a second run could cut them differently.
+    because a second run could cut them differently. Ties stay in one slice, so merge frequent ones first.
     """
     ordered = rows.repartitionByRange(*group, *order)
     sliced = stage(ordered.withColumn("_slice", F.spark_partition_id()), "slices")

@@ -7,16 +7,8 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.cells import decode_number, is_filled, trim_end, trim_padding
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import (
-    FIELDS_TYPE,
-    cut,
-    decode_ids,
-    field_record,
-    is_blank_line,
-    with_ids,
-    with_layout,
-)
 from waveloom.sources.manifest import DataFile, classify_paths
+from waveloom.sources.positions import FIELDS_TYPE, cut, decode_ids, field_record, is_blank_line, with_ids, with_layout
 
 _DIGEST_LENGTH = 64
 

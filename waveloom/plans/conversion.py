@@ -14,8 +14,9 @@ from waveloom.runtime.bounded import metadata_table
 from waveloom.runtime.concurrency import map_concurrently
 from waveloom.runtime.storage import Storage
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import FileDecoder, ReadOptions, requested_fields
+from waveloom.sources.fixed_width import FileDecoder, ReadOptions
 from waveloom.sources.manifest import DataFile
+from waveloom.sources.positions import requested_fields
 
 SUMMARY_SCHEMA = "survey_year int, stem string, field_count int, row_count bigint, value_count bigint"
 

@@ -9,8 +9,10 @@ from waveloom.functions.cells import missing_reason
 from waveloom.operators.selection import is_section
 from waveloom.request import Request
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import ReadOptions, decode_columns, decode_requested_cells, requested_fields
+from waveloom.sources.cell_rows import decode_requested_cells
+from waveloom.sources.fixed_width import ReadOptions, decode_columns
 from waveloom.sources.manifest import DataFile
+from waveloom.sources.positions import requested_fields
 from waveloom.study import PERSON_LEVEL
 
 

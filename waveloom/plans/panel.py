@@ -1,202 +1,27 @@
 """Build a person-by-wave panel from the fixed-width files of an archive.
 
-All years are read in one scan and joined in one shuffle, with the wave as part of the key. Planning looks only at
-file names and layouts.
+This module chooses the files, by their names and layouts alone. :class:`PanelPlan` then reads and joins them.
 """
 
 import logging
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Self
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from waveloom.errors import ArchiveError, RequestError
-from waveloom.functions.keys import person_key
-from waveloom.operators.households import HOUSEHOLD_KEYS, attach_household, first_line
-from waveloom.operators.outer_join import (
-    SIDE,
-    SPREAD,
-    crowded_groups,
-    filter_by_keys,
-    join_crowded_apart,
-    join_stacked,
-    pack,
-    side_column,
-    spread_null_keys,
-)
 from waveloom.operators.selection import is_chosen, request_years
+from waveloom.plans.panel_join import PanelPlan
 from waveloom.request import Request
 from waveloom.runtime.bounded import collect_metadata
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import ReadOptions, decode_columns, decode_ids, requested_fields, text_aliases
+from waveloom.sources.fixed_width import ReadOptions, text_aliases
 from waveloom.sources.manifest import DataFile
+from waveloom.sources.positions import requested_fields
 from waveloom.study import CORE, MAIL
 
 logger = logging.getLogger(__name__)
 
-_HOUSEHOLD = (*HOUSEHOLD_KEYS, SPREAD)
-_PERSON = (*_HOUSEHOLD, "pn")
-
-
-@dataclass(frozen=True)
-class _Sides:
-    """How files take part in a join: the n-th file of every year is on side n, so all years share one join."""
-
-    of_file: list[int]
-    aliases: list[list[str]]
-    list_sections: bool
-
-    @classmethod
-    def assign(
-        cls, files: Sequence[DataFile], request: Request, distinct: bool = False, list_sections: bool = False
-    ) -> Self:
-        """Give each file a side. Where only ``distinct`` values matter, a year's files without any share one."""
-        held = [{variable.alias for variable, _ in requested_fields(file, request)} for file in files]
-        taken: Counter = Counter()
-        of_file = [0] * len(files)
-        pooled = {number for number in range(len(files)) if distinct and not list_sections and not held[number]}
-        for number, file in enumerate(files):
-            if number not in pooled:
-                of_file[number] = taken[file.year]
-                taken[file.year] += 1
-        for number in pooled:
-            of_file[number] = taken[files[number].year]
-        supplied = [set() for _ in range(max(of_file, default=0) + 1)]
-        for side, aliases in zip(of_file, held):
-            supplied[side] |= aliases
-        return cls(of_file, [[alias for alias in request.aliases if alias in own] for own in supplied], list_sections)
-
-    def __len__(self) -> int:
-        return len(self.aliases)
-
-    def of_line(self) -> Column:
-        """The side of a decoded line."""
-        return F.expr(f"array({', '.join(map(str, self.of_file or [0]))})[_file_no]")
-
-    def stack(self, decoded: DataFrame) -> DataFrame:
-        """Decoded person lines in the form that :func:`join_stacked` takes."""
-        side, carry = self.of_line(), ["section"] if self.list_sections else []
-        structs = (
-            F.when(side == number, pack([*aliases, *carry])).alias(side_column(number))
-            for number, aliases in enumerate(self.aliases)
-        )
-        return decoded.select(*_PERSON, side.alias(SIDE), *structs)
-
-    def values(self) -> list[Column]:
-        """Each supplied alias after the join: its first non-null value by side. Then ``sections``, if listed."""
-        candidates = defaultdict(list)
-        for side, aliases in enumerate(self.aliases):
-            for alias in aliases:
-                candidates[alias].append(f"{side_column(side)}.`{alias}`")
-        values = [F.expr(f"coalesce({', '.join(own)}) AS `{alias}`") for alias, own in candidates.items()]
-        if self.list_sections:
-            sections = (f"{side_column(side)}.section" for side in range(len(self)))
-            values.append(F.array_compact(F.array(*sections)).alias("sections"))
-        return values
-
-
-def _join_lines(sides: _Sides, distinct: bool, tables: Sequence[DataFrame], crowded: bool) -> DataFrame:
-    """Join stacked person lines with each other and, if ``tables`` holds those too, with the households' lines."""
-    lines, *household_lines = tables
-    if crowded and distinct:
-        # Copies are dropped before they can multiply.
-        lines = lines.distinct()
-    elif household_lines and not crowded:
-        # Both joins then use this one shuffle.
-        lines = lines.repartition(*_HOUSEHOLD)
-    people = join_stacked(lines, _PERSON, len(sides), crowded).select(*_PERSON, *sides.values())
-    return attach_household(people, *household_lines, _HOUSEHOLD, crowded) if household_lines else people
-
-
-@dataclass(frozen=True)
-class PanelPlan:
-    """The files that make up a panel and the columns to take from them.
-
-    ``priority`` holds the aliases that order the lines of a household.
-    """
-
-    request: Request
-    person_files: Sequence[DataFile]
-    household_files: Sequence[DataFile] = ()
-    priority: Sequence[str] = ()
-    options: ReadOptions = ReadOptions()
-
-    @property
-    def files(self) -> list[DataFile]:
-        return [*self.person_files, *self.household_files]
-
-    def _decode(self, archive: Archive, files: Sequence[DataFile], households: DataFrame | None) -> DataFrame:
-        held = {variable for file in files for variable, _ in requested_fields(file, self.request)}
-        request = Request(tuple(variable for variable in self.request.variables if variable in held))
-        decoded = decode_columns(archive.lines(files), files, request, self.options)
-        return decoded if households is None else filter_by_keys(decoded, households)
-
-    def _household_lines(self, archive: Archive, households: DataFrame | None) -> DataFrame:
-        """One row per household with the kept line of each of its files."""
-        sides = _Sides.assign(self.household_files, self.request)
-        lines = self._decode(archive, self.household_files, households).withColumn(SIDE, sides.of_line())
-        kept = (
-            first_line(self.priority, ["record_id", *aliases], F.col(SIDE) == side).alias(side_column(side))
-            for side, aliases in enumerate(sides.aliases)
-        )
-        # The lines without a household number are one group in each file, and match nothing.
-        apart = F.when(F.isnull("hhid"), F.col(SIDE)).otherwise(0).cast("long").alias(SPREAD)
-        return lines.groupBy(*HOUSEHOLD_KEYS, apart).agg(*kept).select(*_HOUSEHOLD, *sides.values())
-
-    def _alias_columns(self, rows: DataFrame) -> list[Column | str]:
-        """Every alias in the request's order; one that no file holds is a null column."""
-        present, texts = set(rows.columns), text_aliases([], self.request)
-        return [
-            alias if alias in present else F.lit(None).cast("string" if alias in texts else "double").alias(alias)
-            for alias in self.request.aliases
-        ]
-
-    def join(
-        self,
-        archive: Archive,
-        distinct: bool = False,
-        households: DataFrame | None = None,
-        list_sections: bool = False,
-    ) -> DataFrame:
-        """Join the files of each year: ``hhid``, ``pn``, ``hhidpn``, ``wave`` and a column for every alias.
-
-        Person files are full-outer-joined on their ids, and then the households' kept lines on ``hhid``. Repeated
-        keys multiply and null keys never match. An alias takes its first non-null value: person files first, each
-        kind by stem. ``distinct`` keeps identical rows once. ``households`` limits the result to some waves and
-        households. ``list_sections`` adds ``sections``, those of the person lines in the row.
-        """
-        sides = _Sides.assign(self.person_files, self.request, distinct, list_sections)
-        decoded = self._decode(archive, self.person_files, households)
-        lines = sides.stack(spread_null_keys(decoded, ["hhid"], by=["record_id"]))
-        tables = [lines, self._household_lines(archive, households)] if self.household_files else [lines]
-        join = partial(_join_lines, sides, distinct)
-        if len(sides) == len(tables) == 1:
-            rows = join(tables, False)
-        else:
-            # No person has more rows than their household, so one count by household settles both joins.
-            crowded = crowded_groups(lines.where(F.isnotnull("hhid")), _PERSON, len(sides), HOUSEHOLD_KEYS)
-            rows = join_crowded_apart(tables, crowded, join)
-        rows = rows.drop(SPREAD).distinct() if distinct else rows
-        extras = ["sections"] if list_sections else []
-        return rows.select("hhid", "pn", person_key().alias("hhidpn"), "wave", *self._alias_columns(rows), *extras)
-
-    def person_waves(self, archive: Archive) -> DataFrame:
-        """The non-null ``hhidpn`` and ``wave`` that :meth:`join` gives, with repeats, from the ids alone."""
-        lines = decode_ids(archive.lines(self.person_files), self.person_files)
-        return lines.select(person_key().alias("hhidpn"), "wave").dropna(subset="hhidpn")
-
-    def answers(self, archive: Archive, aliases: Sequence[str]) -> DataFrame:
-        """The distinct ``hhidpn``, ``wave`` and ``aliases`` of the people in :meth:`join`, decoding nothing else."""
-        wanted = self.request.with_aliases(aliases)
-        household_files = [file for file in self.household_files if requested_fields(file, wanted)]
-        request = self.request.with_aliases([*aliases, *self.priority])
-        rows = replace(self, request=request, household_files=household_files).join(archive, distinct=True)
-        return rows.select("hhidpn", "wave", *aliases).dropna(subset="hhidpn").distinct()
-
 
 def _priority_aliases(request: Request, priority: Sequence[str]) -> list[str | None]:
     """The alias of each priority field, which a request may name by code or, in legacy years, by alias."""
@@ -213,7 +38,7 @@ def rankable_files(files: Iterable[DataFile], request: Request, priority: Sequen
         if needed <= {variable.alias for variable, _ in requested_fields(file, request)}:
             rankable.append(file)
         else:
-            logger.warning("%s is skipped: it has no PN, and not all of %s are read from it", file.path, priority)
+            logger.warning("%s is skipped: a file without PN needs requested fields %s", file.path, ", ".join(priority))
     return rankable
 
 

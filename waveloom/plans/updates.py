@@ -11,12 +11,14 @@ from waveloom.operators.changes import KEPT, REMOVED, UNCHANGED, compare_rows, u
 from waveloom.operators.households import HOUSEHOLD_KEYS
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.outer_join import filter_by_keys
-from waveloom.plans.panel import PanelPlan, plan_panel
+from waveloom.plans.panel import plan_panel
+from waveloom.plans.panel_join import PanelPlan
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_types, waves_of
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import ReadOptions, decode_ids
+from waveloom.sources.fixed_width import ReadOptions
+from waveloom.sources.positions import decode_ids
 
 
 def store_years(

@@ -1,12 +1,8 @@
-"""Decode fixed-width lines into typed columns or into one row per cell.
-
-Field positions travel as data: each line is joined to a small table with its file's positions. One scan thus
-serves any number of files and layouts, needs no shuffle, and works on streams as it does on tables.
-"""
+"""Decode fixed-width lines into typed columns, under requested aliases or under the names in their layout."""
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,29 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
-from waveloom.functions.cells import decode_number, decode_text, is_filled, missing_reason, plain_decimal, trim_padding
-from waveloom.request import Request, Variable
-from waveloom.runtime.bounded import metadata_side
-from waveloom.runtime.evaluation import with_computed
+from waveloom.functions.cells import decode_number, is_filled, missing_reason, plain_decimal, trim_padding
+from waveloom.functions.sql import quote_name
+from waveloom.request import Request
 from waveloom.sources.layouts import Field, with_fields
 from waveloom.sources.manifest import DataFile
+from waveloom.sources.positions import (
+    ASCII_BYTES,
+    FIELDS_TYPE,
+    ORIGIN_COLUMNS,
+    cut,
+    field_record,
+    is_blank_line,
+    requested_fields,
+    with_ids,
+    with_layout,
+)
 from waveloom.sources.text_files import StoredFile, decode_bytes, file_sizes, read_lines, scan_folder
 from waveloom.study import ID_FIELDS
 
-# What every decoded line says about where it comes from.
-ORIGIN_COLUMNS = ("record_id", "file_path", "received_at", "survey", "survey_year", "wave", "stem", "section")
-
-# Fields as a line sees them.
-FIELDS_TYPE = "array<struct<name: string, is_text: boolean, start: int, width: int>>"
-
-_FILE_SCHEMA = (
-    "file_path string, survey string, survey_year int, wave int, stem string, section string, "
-    "_hhid struct<start: int, width: int>, _pn struct<start: int, width: int>"
-)
-
-# Finding a position in text means walking up to it. An ASCII line is cut as bytes instead, whatever its length.
-_ASCII_BYTES = "if(octet_length(line_text) = length(line_text), binary(line_text), null)"
-
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -51,112 +43,6 @@ class ReadOptions:
     drop_sentinels: bool = False
 
 
-def field_record(field: Field | None) -> dict[str, Any] | None:
-    """A field as an element of a :data:`FIELDS_TYPE` column."""
-    return field and {"name": field.name, "is_text": field.is_text, "start": field.start, "width": field.width}
-
-
-def cut(field: Column) -> Column:
-    """A field's range of ``line_text``, as far as the line reaches, without outer spaces."""
-    start, width = field["start"], field["width"]
-    return F.trim(F.coalesce(F.substr("_line_bytes", start, width).cast("string"), F.substr("line_text", start, width)))
-
-
-def is_blank_line(fields: Column | str) -> Column:
-    """Whether a line has no ids and is blank in all of an array of ``fields``."""
-    return F.isnull("hhid") & F.isnull("pn") & ~F.exists(fields, lambda field: is_filled(cut(field)))
-
-
-def with_layout(
-    lines: DataFrame, facts: Mapping[DataFile, Mapping[str, Any]], facts_schema: str = "", how: str = "inner"
-) -> DataFrame:
-    """Join lines to the files in ``facts``, adding their origin and their file's facts."""
-    records = [
-        {
-            "file_path": file.path,
-            "survey": file.year and file.year.survey,
-            "survey_year": file.year and file.year.year,
-            "wave": file.year and file.year.wave,
-            "stem": file.stem,
-            "section": file.section,
-            **{f"_{name}": field_record(file.field(name)) for name in ID_FIELDS},
-            **own_facts,
-        }
-        for file, own_facts in facts.items()
-    ]
-    layouts = metadata_side(lines.sparkSession, records, ", ".join(filter(None, (_FILE_SCHEMA, facts_schema))))
-    return with_computed(lines.join(layouts, "file_path", how), {"_line_bytes": F.expr(_ASCII_BYTES)})
-
-
-def with_ids(lines: DataFrame) -> DataFrame:
-    """Add ``hhid`` and ``pn`` to the result of :func:`with_layout`."""
-    return with_computed(lines, {name: decode_text(cut(F.col(f"_{name}"))) for name in ID_FIELDS})
-
-
-def decode_ids(lines: DataFrame, files: Iterable[DataFile]) -> DataFrame:
-    """Every line of ``files``, blank ones too, with its origin, ``hhid``, ``pn`` and ``line_text``."""
-    return with_ids(with_layout(lines, {file: {} for file in files})).select(*ORIGIN_COLUMNS, *ID_FIELDS, "line_text")
-
-
-def requested_fields(file: DataFile, request: Request) -> list[tuple[Variable, Field]]:
-    """The variables of a request that a file holds, in the request's order, each with its field."""
-    variables = request.only(file.year.scheme).variables if file.year else request.variables
-    return [(variable, field) for variable in variables if (field := file.field_of_code(variable.code))]
-
-
-def cut_cells(lines: DataFrame, fields: Mapping[DataFile, Sequence[Field]], ids: bool = True) -> DataFrame:
-    """One row per line and chosen field, blank cells included, not yet decoded.
-
-    Beside the line's origin and, with ``ids``, its ``hhid`` and ``pn``, a row has ``field_name``, ``is_text``,
-    ``width`` and the ``raw`` cell. ``field_id`` numbers the chosen fields in the order given, which makes a cheaper
-    grouping key than file and name.
-    """
-    facts, first_id = {}, 0
-    for file, chosen in fields.items():
-        facts[file] = {"_fields": [field_record(field) for field in chosen], "_first_id": first_id}
-        first_id += len(chosen)
-    placed = with_layout(lines, facts, f"_fields {FIELDS_TYPE}, _first_id int")
-    cells = (with_ids(placed) if ids else placed).select("*", F.posexplode("_fields").alias("_place", "_field"))
-    return with_computed(cells, {"raw": cut(F.col("_field"))}).selectExpr(
-        *ORIGIN_COLUMNS,
-        *(ID_FIELDS if ids else ()),
-        "_first_id + _place AS field_id",
-        "_field.name AS field_name",
-        "_field.is_text",
-        "_field.width",
-        "raw",
-    )
-
-
-def with_values(cells: DataFrame) -> DataFrame:
-    """Decode rows that have a ``raw`` cell and ``is_text``.
-
-    Adds the trimmed ``cell`` (null if blank), ``num_value``, and the flags ``filled``, ``answered`` and ``malformed``.
-    """
-    raw, is_text, filled = F.col("raw"), F.col("is_text"), F.col("filled")
-    decoded = with_computed(cells, {"filled": is_filled(raw), "num_value": F.when(~is_text, decode_number(raw))})
-    return decoded.withColumns(
-        {
-            "cell": F.when(filled, trim_padding(raw)),
-            "answered": filled & (is_text | F.isnotnull("num_value")),
-            "malformed": filled & ~is_text & F.isnull("num_value"),
-        }
-    )
-
-
-def decode_cells(lines: DataFrame, fields: Mapping[DataFile, Sequence[Field]]) -> DataFrame:
-    """One decoded row per line and chosen field; see :func:`cut_cells` and :func:`with_values` for the columns."""
-    return with_values(cut_cells(lines, fields))
-
-
-def decode_requested_cells(lines: DataFrame, files: Iterable[DataFile], request: Request) -> DataFrame:
-    """:func:`decode_cells` for the fields that a request names, with each field's ``var_alias``."""
-    found = {file: requested_fields(file, request) for file in files}
-    aliases = json.dumps([variable.alias for own in found.values() for variable, _ in own])
-    cells = decode_cells(lines, {file: [field for _, field in own] for file, own in found.items()})
-    return cells.withColumn("var_alias", F.get(F.from_json(F.lit(aliases), "array<string>"), F.col("field_id")))
-
-
 def _unless_null_text(raw: Column, options: ReadOptions) -> Column:
     return F.when(~trim_padding(raw).isin(*options.null_texts), raw) if options.null_texts else raw
 
@@ -199,6 +85,46 @@ class _ValueArrays:
         }
 
 
+class _Slots:
+    """Where each file keeps each alias in the :class:`_ValueArrays`.
+
+    An alias has a slot for each field that one file may hold for it. A slot is a column with an array index.
+    """
+
+    def __init__(self, text_aliases: set[str]) -> None:
+        self._text_aliases = text_aliases
+        self._names: dict[tuple[str, int], str] = {}
+        self.has_numbers_as_text = False
+
+    def _kind(self, alias: str) -> str:
+        return _ValueArrays.TEXTS if alias in self._text_aliases else _ValueArrays.NUMBERS
+
+    def place(self, file: DataFile, request: Request) -> dict[str, Any]:
+        """A file's two lists of requested fields and the index in each slot that it fills."""
+        facts: dict[str, Any] = {f"{kind}_fields": [] for kind in _ValueArrays.KINDS}
+        seen: Counter[str] = Counter()
+        for variable, field in requested_fields(file, request):
+            slot = self._names.setdefault((variable.alias, seen[variable.alias]), f"_slot_{len(self._names)}")
+            listed = facts[f"{self._kind(variable.alias)}_fields"]
+            facts[slot] = len(listed)
+            listed.append(field_record(field))
+            seen[variable.alias] += 1
+            self.has_numbers_as_text |= variable.alias in self._text_aliases and not field.is_text
+        return facts
+
+    @property
+    def schema(self) -> str:
+        """The columns of all that :meth:`place` has returned."""
+        lists = (f"{kind}_fields {FIELDS_TYPE}" for kind in _ValueArrays.KINDS)
+        return ", ".join([*lists, *(f"{slot} int" for slot in self._names.values())])
+
+    def value(self, alias: str) -> Column:
+        """The first non-null value in the slots of an alias."""
+        indexes = [slot for (owner, _), slot in self._names.items() if owner == alias] or ["null"]
+        values = ", ".join(f"get({self._kind(alias)}, {index})" for index in indexes)
+        return F.expr(f"coalesce({values}) AS {quote_name(alias)}")
+
+
 def text_aliases(files: Iterable[DataFile], request: Request) -> set[str]:
     """The aliases that are text: declared so, or held as text by any of the files."""
     declared = {variable.alias for variable in request.variables if variable.is_text}
@@ -216,34 +142,14 @@ def decode_columns(
     has none. One that is text in any file is text in all, with numbers in plain decimal form. Lines that are blank
     in every field read are dropped. ``_file_no`` is the place of the line's file in ``files``.
     """
-    texts = text_aliases(files, request)
-    kind_of = {alias: _ValueArrays.TEXTS if alias in texts else _ValueArrays.NUMBERS for alias in request.aliases}
-
-    # The slot (alias, n) is a column that tells where a file's n-th field for that alias stands in its array.
-    slots: dict[tuple[str, int], str] = {}
-    facts: dict[DataFile, dict[str, Any]] = {}
-    numbers_as_text = False
-    for file_no, file in enumerate(files):
-        facts[file], seen = {"_file_no": file_no, **{f"{kind}_fields": [] for kind in _ValueArrays.KINDS}}, Counter()
-        for variable, field in requested_fields(file, request):
-            listed = facts[file][f"{kind_of[variable.alias]}_fields"]
-            facts[file][slots.setdefault((variable.alias, seen[variable.alias]), f"_slot_{len(slots)}")] = len(listed)
-            listed.append(field_record(field))
-            seen[variable.alias] += 1
-            numbers_as_text |= variable.alias in texts and not field.is_text
-    schema = [f"{kind}_fields {FIELDS_TYPE}" for kind in _ValueArrays.KINDS]
-    schema += [f"{name} int" for name in ("_file_no", *slots.values())]
-
-    def column(alias: str) -> Column:
-        places = [slot for (owner, _), slot in slots.items() if owner == alias] or ["null"]
-        return F.expr(f"coalesce({', '.join(f'get({kind_of[alias]}, {place})' for place in places)}) AS `{alias}`")
-
-    arrays = _ValueArrays(options, numbers_as_text)
+    slots = _Slots(text_aliases(files, request))
+    facts = {file: {"_file_no": number, **slots.place(file, request)} for number, file in enumerate(files)}
+    arrays = _ValueArrays(options, slots.has_numbers_as_text)
     return (
-        with_ids(with_layout(lines, facts, ", ".join(schema)))
+        with_ids(with_layout(lines, facts, f"_file_no int, {slots.schema}"))
         .where(~is_blank_line(arrays.fields))
         .withColumns(arrays.columns | {name: _unless_null_text(F.col(name), options) for name in ID_FIELDS})
-        .select(*ORIGIN_COLUMNS, "_file_no", *ID_FIELDS, *map(column, request.aliases))
+        .select(*ORIGIN_COLUMNS, "_file_no", *ID_FIELDS, *map(slots.value, request.aliases))
     )
 
 
@@ -273,7 +179,7 @@ class FileDecoder:
         positions = (
             f"from_json('{json.dumps(listed[kind])}', '{FIELDS_TYPE}') AS {kind}_fields" for kind in _ValueArrays.KINDS
         )
-        placed = lines.selectExpr("*", f"{_ASCII_BYTES} AS _line_bytes", *positions)
+        placed = lines.selectExpr("*", f"{ASCII_BYTES} AS _line_bytes", *positions)
         return placed.where(self._is_filled).select(self._values).selectExpr(columns)
 
 
