@@ -1,9 +1,12 @@
 """Cell decoding, keys, waves, names and labels."""
 
+import re
+from itertools import product
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from waveloom.functions.cells import decode_number, decode_text, missing_reason, plain_decimal
+from waveloom.functions.cells import PADDING, decode_number, decode_text, is_filled, missing_reason, plain_decimal
 from waveloom.functions.keys import household_of_id, household_of_key, pad_key, person_key
 from waveloom.functions.names import parse_wide_name, split_variable_name, wide_name
 from waveloom.functions.sql import is_among, quote_text
@@ -22,6 +25,15 @@ def test_numbers_are_finite_plain_decimals(spark):
     assert_maps(spark, decode_number, "string", valid | dict.fromkeys(invalid))
 
 
+def test_shortcuts_agree_with_the_number_grammar_on_every_short_text(spark):
+    grammar = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    texts = ["".join(letters) for length in range(5) for letters in product("09.-e/: \t\x01é", repeat=length)]
+    cells = {text: text.strip(PADDING) for text in texts}
+    numbers = {text: float(cell) if grammar.fullmatch(cell) else None for text, cell in cells.items()}
+    assert_maps(spark, decode_number, "string", numbers)
+    assert_maps(spark, is_filled, "string", {text: bool(cell) for text, cell in cells.items()})
+
+
 def test_text_loses_only_its_padding(spark):
     cases = {" 010\r": "010", "NA": "NA", "\t a  b \t ": "a  b", " x ": " x ", " \t\r\n": None}
     assert_maps(spark, decode_text, "string", cases)

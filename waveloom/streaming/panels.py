@@ -10,6 +10,7 @@ from waveloom.functions.cells import trim_end
 from waveloom.operators.households import HOUSEHOLD_KEYS, first_line
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.validation import line_identity
+from waveloom.runtime.storage import read_stored
 from waveloom.streaming.tables import MaintainedTable, appended, table_path, table_reader, upserted
 from waveloom.study import ID_FIELDS
 
@@ -92,15 +93,15 @@ def section_pairs(lines: DataFrame, sections: tuple[str, str], max_days: int, fo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         own_lines = f"{folder}/lines/batch={batch_id}"
-        batch.write.parquet(own_lines, mode="overwrite")
-        reader = batch.sparkSession.read.schema(lines.schema)
-        new = reader.parquet(own_lines)
+        # Parquet can skip row groups by a date, but not by a timestamp without zone.
+        dated = batch.withColumn("day", F.col("received_at").cast("date"))
+        dated.write.parquet(own_lines, mode="overwrite")
+        new = read_stored(dated, own_lines)
         found = pairs(new, new)
         if batch_id > 0:
-            bounds = (F.min("received_at") - gap, F.max("received_at") + gap)
-            span = new.agg(*(bound.cast("string") for bound in bounds)).first()
-            is_near = F.col("received_at").between(*(F.lit(bound).cast("timestamp_ntz") for bound in span))
-            earlier = reader.parquet(f"{folder}/lines").where((F.col("batch") < batch_id) & is_near)
+            span = new.agg(F.date_sub(F.min("day"), max_days), F.date_add(F.max("day"), max_days)).first()
+            seen = read_stored(dated, f"{folder}/lines")
+            earlier = seen.where((F.col("batch") < batch_id) & F.col("day").between(*span))
             found = found.union(pairs(new, earlier)).union(pairs(earlier, new))
         found.write.parquet(f"{table_path(folder)}/batch={batch_id}", mode="overwrite")
 
