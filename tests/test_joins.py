@@ -55,7 +55,7 @@ def test_join_equals_nested_loops_however_keys_are_split(spark, count, limit):
 
 
 def test_crowded_keys_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr("waveloom.runtime.bounded.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("waveloom.runtime.bounded.MAX_LOOKUP_BYTES", 1)
     sides = random_sides(2)
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
         joined = join_panels(as_panels(spark, sides))

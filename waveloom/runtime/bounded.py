@@ -10,11 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waveloom.errors import MetadataLimitError
-from waveloom.runtime.storage import stage
+from waveloom.runtime.storage import Storage, read_stored, write_scratch
 
 MAX_METADATA_ROWS = 1_000_000
-MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_LOOKUP_BYTES = 8 << 20
+
+# Parquet written this way is as large as its values, so its size on disk tells what a broadcast would hold.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
@@ -32,26 +35,22 @@ def metadata_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sc
 
 def metadata_side(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """Planning metadata as the small side of a join: broadcast if its size allows, and shuffled if not."""
-    return _hinted(spark, *_to_arrow(records, schema))
+    table, declared = _to_arrow(records, schema)
+    rows = spark.createDataFrame(table, declared)
+    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare narrow derived rows to be looked up by a larger table whose keys may be skewed.
 
-    A few rows are broadcast. More are stored, because adaptive execution splits the hot partitions of a shuffle
-    join only when neither side comes straight out of an aggregation.
+    They are computed once, stored, and broadcast only if what was stored is small. Otherwise they are shuffled, and
+    being stored lets adaptive execution split the join's hot partitions, which it cannot do next to an aggregation.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return stage(rows, "lookup")
-    return _hinted(rows.sparkSession, head, rows.schema)
+    path = write_scratch(rows, "lookup", _PLAIN_PARQUET)
+    stored = read_stored(rows, path)
+    return F.broadcast(stored) if Storage(rows.sparkSession).size(path) <= MAX_LOOKUP_BYTES else stored
 
 
 def _to_arrow(records: Sequence[Mapping[str, Any]], schema: str) -> tuple[pa.Table, StructType]:
     declared = StructType.fromDDL(schema)
     return pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared
-
-
-def _hinted(spark: SparkSession, table: pa.Table, schema: StructType) -> DataFrame:
-    rows = spark.createDataFrame(table, schema)
-    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -126,11 +126,16 @@ def read_stored(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def write_scratch(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> str:
+    """Write ``rows`` as Parquet, with the writer's ``options``, to a new path in shared scratch space."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.options(**(options or {})).parquet(path)
+    return path
+
+
+def stage(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     This cuts the lineage in a way that outlives any executor, and later passes read only the columns they need.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return read_stored(rows, path)
+    return read_stored(rows, write_scratch(rows, label, options))
