@@ -100,11 +100,10 @@ def test_ranks_are_exact_across_slices_and_ties(spark):
     assert_same_rows(ranked, [(*row, rank, len(wave)) for wave in waves for rank, row in enumerate(wave, start=1)])
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, max_task_edges):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(5).sample(range(120), 120)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(501, 560)), (900, 901), (901, 900), (7000, 7000)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), max_task_edges).toPandas()
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).toPandas()
     groups = sorted(sorted(group) for _, group in found.groupby("component").node)
     assert groups == [list(range(120)), list(range(500, 560)), [900, 901]]
 

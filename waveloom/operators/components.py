@@ -5,64 +5,41 @@ a constant factor, so a chain of a million links takes a few dozen steps where p
 million. Neighbourhoods are only ever reduced to a minimum and never gathered, so hubs cost nothing extra.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.runtime.storage import stage
 
-# Below this size a step is all overhead, and one task settles what is left.
-MAX_TASK_EDGES = 100_000
-
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return stage(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
+def _precedence(end: str, step: int) -> Column:
+    """The first step goes by the ids themselves, which settles any group whose members all link to its lowest."""
+    draw = F.xxhash64(F.lit(step), end) if step else F.col(end)
+    return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """The ``parent`` that each ``node`` merges into, and the edges that remain between parents."""
-    node, neighbour = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    chosen = both_ways.groupBy("a").agg(F.least(F.min(neighbour), node)["id"])
+    chosen = both_ways.groupBy("a").agg(F.least(F.min(_precedence("b", step)), _precedence("a", step))["id"])
     parents = stage(chosen.toDF("node", "parent"), "parents")
     for end in "ab":
         edges = edges.join(parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
     return parents, _distinct_edges(edges)
 
 
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of edges that were counted and found few enough for one task."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        roots = [root(node) for node in nodes]
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(roots, pa.int64())})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
-
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """From ``bigint`` edges ``a``-``b``, each linked ``node`` and its ``component``, which is one of its members."""
     edges = _distinct_edges(edges)
     steps = []
-    while edges.count() > max_task_edges:
+    while not edges.isEmpty():
         parents, edges = _contract(edges, len(steps))
         steps.append(parents)
-    components = _settle(edges)
+    components = (steps.pop() if steps else edges).toDF("node", "component")
     for parents in reversed(steps):
         resolved = parents.join(components.toDF("parent", "component"), "parent", "left")
         components = resolved.select("node", F.coalesce("component", "parent").alias("component"))
