@@ -1,7 +1,8 @@
 """Ways to compare results and to look at plans."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -85,3 +86,30 @@ def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """The number of Spark jobs that ``action`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def plans_run_by(spark: SparkSession, action: Callable[[], Any]) -> list[str]:
+    """The physical plans of all queries that ``action`` runs, also of those that run while a result is planned."""
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(latest.apply, range(latest.size()))}
+
+    before = max(plans(), default=-1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 10_000}):
+        action()
+    return [plan.partition("== Initial Plan ==")[0] for number, plan in plans().items() if number > before]

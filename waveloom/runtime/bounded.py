@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from waveloom.errors import MetadataLimitError
 from waveloom.runtime.storage import Storage, read_stored, write_scratch
 
-MAX_METADATA_ROWS = 1_000_000
+MAX_METADATA_ROWS_SETTING = "spark.waveloom.maxMetadataRows"
+DEFAULT_MAX_METADATA_ROWS = 5_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_LOOKUP_BYTES = 8 << 20
 
@@ -20,11 +21,12 @@ MAX_LOOKUP_BYTES = 8 << 20
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
-def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
+def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Collect rows that describe data (files, requests, model summaries) and do not grow with the respondents."""
+    limit = int(rows.sparkSession.conf.get(MAX_METADATA_ROWS_SETTING, str(DEFAULT_MAX_METADATA_ROWS)))
     collected = rows.take(limit + 1)
     if len(collected) > limit:
-        raise MetadataLimitError(f"more than {limit:,} {what}")
+        raise MetadataLimitError(f"more than {limit:,} {what}; raise {MAX_METADATA_ROWS_SETTING} if memory allows")
     return collected
 
 

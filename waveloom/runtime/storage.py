@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from waveloom.errors import RequestError
@@ -13,6 +14,11 @@ from waveloom.errors import RequestError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as pyarrow spells it."""
+    return uri.replace("s3a://", "s3://", 1)
+
+
 class Storage:
     """Small file operations through Hadoop, so that any location Spark can read or write works."""
 
@@ -30,6 +36,10 @@ class Storage:
         system, resolved = self._resolve(path)
         return system.makeQualified(resolved).toUri().toString()
 
+    def for_arrow(self, path: str) -> tuple[FileSystem, str]:
+        """The file system on which Python code, also in tasks, reaches ``path``, and the path on it."""
+        return FileSystem.from_uri(arrow_uri(self.uri(path)))
+
     def exists(self, path: str) -> bool:
         system, resolved = self._resolve(path)
         return system.exists(resolved)

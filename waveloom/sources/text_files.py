@@ -9,8 +9,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.errors import MetadataLimitError
-from waveloom.runtime.bounded import MAX_METADATA_ROWS, metadata_side, metadata_table
+from waveloom.runtime.bounded import collect_metadata, metadata_side, metadata_table
 
 LINES_SCHEMA = "record_id bigint, file_path string, line_text string, received_at timestamp_ntz"
 
@@ -52,13 +51,10 @@ def scan_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def file_sizes(scan: DataFrame) -> dict[str, int]:
     """The size of each file below a :func:`scan_folder`, by URI. Empty files have no row, but its index knows them."""
-    uris = list(scan.inputFiles())
-    if len(uris) > MAX_METADATA_ROWS:
-        raise MetadataLimitError(f"more than {MAX_METADATA_ROWS:,} files in the folder")
-    sizes = dict(scan.select("_metadata.file_path", "length").collect())
+    sizes = dict(collect_metadata(scan.select("_metadata.file_path", "length"), "files in the folder"))
     # The index and the scan spell the same URI differently, as file:///a and file:/a.
     scanned = set(map(uri_path, sizes))
-    return sizes | {uri: 0 for uri in uris if uri_path(uri) not in scanned}
+    return sizes | {uri: 0 for uri in scan.inputFiles() if uri_path(uri) not in scanned}
 
 
 def read_lines(spark: SparkSession, files: Sequence[StoredFile], encoding: str = "UTF-8") -> DataFrame:
