@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, settings, specified
 from waveloom.jobs import models
 from waveloom.stats.imputation import impute, pool_means
-from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms
+from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms, with_category_effect
 from waveloom.stats.segments import with_segment
 
 KEYS = ["hhidpn", "wave"]
@@ -53,6 +53,21 @@ def test_income_predictions_do_not_depend_on_the_income_itself(spark, medium_dat
     assert np.allclose(seen.predicted, unseen.predicted, rtol=0.1)
 
 
+def test_every_income_is_predicted_among_hundreds_of_cohorts(spark, medium_data, tmp_path):
+    wide = pq.read_table(f"{medium_data}/wide_core.parquet")
+    cohorts = pa.array([f"cohort {number % 600}" if number % 50 else None for number in range(len(wide))])
+    pq.write_table(wide.drop("racohort").append_column("racohort", cohorts), tmp_path / "wide_core.parquet")
+    predicted = models.impute_income(spark, str(tmp_path)).toPandas().predicted
+    assert np.isfinite(predicted).sum() == sum(row["riwstat"] == 1 for row in specified("long_core", medium_data))
+
+
+def test_a_category_effect_comes_from_the_other_waves(spark):
+    rows = [("a", 1, 3.0), ("a", 1, 5.0), ("a", 2, 6.0), ("a", 3, None), (None, 1, 9.0), (None, 2, None)]
+    table = spark.createDataFrame(rows, "kind string, wave int, residual double")
+    effects = with_category_effect(table, "kind", F.col("residual"), prior_rows=2)
+    assert_same_rows(effects, [(*row, effect) for row, effect in zip(rows, [2.0, 2.0, 2.0, 2.8, 0.0, 3.0])])
+
+
 @pytest.mark.parametrize("people", [0, 2])
 def test_models_cope_with_next_to_no_data(spark, messy_data, tmp_path, people):
     for table in ("wide_core", "wide_mail"):
@@ -74,6 +89,13 @@ def test_segments_explain_most_of_the_spread(spark, medium_data):
     assert within <= 0.4 * ((shares - shares.mean()) ** 2).values.sum()
 
 
+def test_segments_are_found_however_close_they_lie(spark):
+    group, blur = F.col("id") % 4, F.col("id") * 1e-7
+    rows = spark.range(2000).select(group.alias("group"), (0.501 + 0.005 * group + blur).alias("x"), blur.alias("y"))
+    found = with_segment(rows, ["x", "y"], 4).select("group", "segment").distinct()
+    assert_same_rows(found, [(number, number) for number in range(4)])
+
+
 def test_fewer_distinct_points_than_segments(spark):
     rows = spark.createDataFrame([(0.0, 1.0), (0.0, 1.0), (1.0, 0.0)], "x double, y double")
     assert_same_rows(with_segment(rows, ["x", "y"], 4), [(0.0, 1.0, 0), (0.0, 1.0, 0), (1.0, 0.0, 1)])
@@ -141,6 +163,26 @@ def test_imputations_depend_on_the_seed_and_not_on_the_partitions(spark, truth):
     assert set(imputed(spark, few, imputations=2, sweeps=2, seed=1).collect()) != set(first)
 
 
+def test_imputed_amounts_reach_the_end_of_a_heavy_tail(spark):
+    count = 30_000
+    income = np.random.default_rng(3).pareto(1.2, count) * 1000
+    income[::2] = np.nan
+    panel = pd.DataFrame({"hhidpn": [f"{number:06}010" for number in range(count)], "wave": 1, "income": income})
+    completed = impute(spark.createDataFrame(pa.table(panel)), {"income": F.lit(True)}, imputations=8, sweeps=1)
+    drawn = completed.where("imputed != ''").select("income").toPandas().income
+    assert (drawn.min(), drawn.max()) == (np.nanmin(income), np.nanmax(income))
+    assert (drawn > np.nanquantile(income, 0.9995)).mean() == pytest.approx(0.0005, rel=0.5)
+
+
+def test_pooled_means_summarize_the_imputed_panel(spark, small_data, monkeypatch):
+    completed = models.multiple_imputation(spark, small_data, imputations=3, sweeps=1)
+    monkeypatch.setattr(models, "multiple_imputation", lambda *arguments, seed: completed)
+    pooled = models.pooled_wave_means(spark, small_data).where("variable = 'hitot'").toPandas().set_index("wave")
+    means = completed.toPandas().groupby(["wave", "imputation"]).hitot.mean().dropna().groupby("wave")
+    assert np.allclose(pooled["mean"].sort_index(), means.mean())
+    assert np.allclose((pooled.missing_share * pooled.std_error**2).sort_index(), means.var() * 4 / 3)
+
+
 def test_pooling_follows_rubins_rules(spark):
     values = {1: [1.0, 3.0, 8.0], 2: [1.0, 3.0, 14.0]}
     keys = ["1010", "1020", "2010"]

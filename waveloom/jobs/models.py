@@ -17,7 +17,7 @@ from waveloom.runtime.storage import stage
 from waveloom.sources.fixed_width import ReadOptions
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.imputation import impute, pool_means
-from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms
+from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms, with_category_effect
 from waveloom.stats.segments import with_segment
 
 _TRAITS = ("ragender", "raracem", "racohort", "raedyrs")
@@ -104,10 +104,12 @@ def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     doubt, overall, schooling = 1 / (F.col("other_waves") + 1), F.col("overall"), F.col("raedyrs") - 12
     history = [F.col("before"), F.col("after"), overall, overall * doubt]
     numeric = [*history, schooling, schooling * doubt, F.col("ragey_b") - 65]
-    categories = categories_of(interviews, ["wave", "ragender", "raracem", "racohort", "rmstat"])
-    log_income = fit_value(interviews, _log_amount(F.col("hitot")), model_terms(numeric, categories))
-    predicted = F.expm1(F.least(F.greatest(log_income, F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT)))
-    return interviews.withColumn("predicted", predicted).select(
+    categories = categories_of(interviews, ["wave", "ragender", "raracem", "rmstat"])
+    log_income = _log_amount(F.col("hitot"))
+    expected = fit_value(interviews, log_income, model_terms(numeric, categories))
+    with_cohort = with_category_effect(interviews, "racohort", log_income - expected)
+    predicted = F.expm1(F.least(F.greatest(expected + F.col("effect"), F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT)))
+    return with_cohort.withColumn("predicted", predicted).select(
         *PANEL_KEYS,
         F.col("hitot").alias("observed"),
         "predicted",
@@ -122,7 +124,7 @@ def spending_segments(spark: SparkSession, data_dir: str, *, segments: int = 4,
     total = sum(F.col(feature) for feature in _SPENDING_SHARES)
     replies = (
         wide_to_long(StudyData(spark, data_dir).table(WIDE_MAIL), ["hhidpn"], patterns)
-        .where((total > 0) & (F.least(*_SPENDING_SHARES) >= 0))
+        .where((total > 0) & (total < float("inf")) & (F.least(*_SPENDING_SHARES) >= 0))
         .select(*PANEL_KEYS, *((F.col(feature) / total).alias(share) for feature, share in _SPENDING_SHARES.items()))
     )
     return with_segment(replies, list(_SPENDING_SHARES.values()), segments, seed)

@@ -12,8 +12,8 @@ import numpy as np
 import pandas as pd
 
 CARRIED_COLUMNS = ["hhidpn", "wave", "imputed"]
-QUANTILES = (np.arange(1000) + 0.5) / 1000
-_SCORES = np.array([NormalDist().inv_cdf(quantile) for quantile in QUANTILES])
+_SCORES = np.linspace(-7.5, 7.5, 1501)
+_PROBABILITIES = np.array([NormalDist().cdf(score) for score in _SCORES])
 _RIDGE = 1.0
 
 
@@ -25,20 +25,32 @@ def _uniform(hashes: np.ndarray, *purpose: int) -> np.ndarray:
     return ((mixed >> np.uint64(12)) + 0.5) / 2.0**52
 
 
+def _normal_scores(probabilities: np.ndarray) -> np.ndarray:
+    return np.interp(probabilities, _PROBABILITIES, _SCORES)
+
+
 @dataclass(frozen=True)
 class Scale:
-    """How a variable enters the models. ``levels`` are an amount's quantiles, or the numbers of the categories."""
+    """How a variable enters the models.
+
+    ``levels`` are the numbers of its categories, or observed amounts from the lowest to the highest. For amounts,
+    ``below`` holds the share of the answers below each level, and then 1.
+    """
 
     levels: np.ndarray
-    is_categorical: bool
+    below: np.ndarray | None = None
+
+    @property
+    def is_categorical(self) -> bool:
+        return self.below is None
 
     def encode(self, values: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Indicator columns or a normal score, zero where missing. Tied amounts are spread over their ranks."""
         if self.is_categorical:
             return (values[:, None] == self.levels).astype(float)
-        low, high = (np.searchsorted(self.levels, values, side) for side in ("left", "right"))
-        ranks = (low + noise * (high - low)).astype(int).clip(max=len(_SCORES) - 1)
-        return np.where(np.isnan(values), 0.0, _SCORES[ranks])[:, None]
+        level = np.searchsorted((self.levels[1:] + self.levels[:-1]) / 2, values)
+        scores = _normal_scores(self.below[level] + noise * np.diff(self.below)[level])
+        return np.where(np.isnan(values), 0.0, scores)[:, None]
 
     def draw(self, expected: np.ndarray, spread: float, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values drawn around what a model expects, and their encoding."""
@@ -46,8 +58,9 @@ class Scale:
             odds = expected.clip(min=1e-6).cumsum(axis=1)
             chosen = (odds < noise[:, None] * odds[:, -1:]).sum(axis=1)
             return self.levels[chosen], np.eye(len(self.levels))[chosen]
-        scores = expected[:, 0] + spread * _SCORES[(noise * len(_SCORES)).astype(int)]
-        return self.levels[np.searchsorted((_SCORES[1:] + _SCORES[:-1]) / 2, scores)], scores[:, None]
+        scores = expected[:, 0] + spread * _normal_scores(noise)
+        level = np.searchsorted(self.below[1:-1], np.interp(scores, _SCORES, _PROBABILITIES))
+        return self.levels[level], scores[:, None]
 
     def fit(self, products: np.ndarray) -> tuple[np.ndarray, float]:
         """Ridge coefficients and residual spread from cross-products, the constant first and this variable last."""

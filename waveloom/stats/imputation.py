@@ -5,12 +5,13 @@ wave. A sweep is one pass over the panel for all variables and imputations toget
 of their rows and sum the cross-products from which the next models are solved. No rows are kept between sweeps.
 Draws are hashes of the row's keys, so a task replays the chain for its rows, and a retried task gives the same values.
 
-Amounts are modelled as normal scores and drawn back through their quantiles, which keeps their skew, heaps and
-bounds. Categories are drawn from linear probability models. Each imputation weights households by its own Bayesian
-bootstrap, so the imputations also differ by the uncertainty of the models.
+Amounts are modelled as normal scores and drawn back through their observed distribution, which keeps their skew,
+heaps and tails. Categories are drawn from linear probability models. Each imputation weights households by its own
+Bayesian bootstrap, so the imputations also differ by the uncertainty of the models.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,11 +28,14 @@ from waveloom.runtime.bounded import collect_metadata
 from waveloom.runtime.evaluation import task_count
 from waveloom.runtime.storage import stage
 from waveloom.stats import chain as task_code
-from waveloom.stats.chain import CARRIED_COLUMNS, QUANTILES, Chain, Scale
+from waveloom.stats.chain import CARRIED_COLUMNS, Chain, Scale
 from waveloom.stats.regression import categories_of
 
 cloudpickle.register_pickle_by_value(task_code)
 
+# Amounts that differ by less than this part of their size count as one level.
+_RESOLUTION = 0.002
+
 
 @dataclass(frozen=True)
 class _Variable:
@@ -72,21 +76,36 @@ def _with_context(panel: DataFrame, took_part: Mapping[str, Column]) -> DataFram
     return by_person.select(*PANEL_KEYS, *took_part, *context)
 
 
+def _amount_scales(panel: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
+    """The distribution of each amount, counted over all rows.
+
+    Amounts are put into bands of constant relative width, so the tails are as sharp as the middle at any number of
+    rows. A band's lowest and highest amount count once each, and its most frequent one stands for the rest.
+    """
+    cells = panel.select(F.posexplode(F.array(*(F.col(name).cast("double") for name in names)))).toDF("place", "amount")
+    band = F.signum("amount"), F.floor(F.log(F.abs("amount")) / _RESOLUTION)
+    most_frequent = F.max_by("amount", F.struct("count", F.xxhash64("amount")))
+    counted = cells.dropna().groupBy("place", "amount").count()
+    bands = counted.groupBy("place", *band).agg(F.min("amount"), most_frequent, F.max("amount"), F.sum("count"))
+    answers: dict[str, Counter[float]] = defaultdict(Counter)
+    for place, _, _, lowest, usual, highest, count in collect_metadata(bands, "bands of amounts"):
+        for amount, times in ((lowest, 1), (highest, 1), (usual, count - 2)):
+            answers[names[place]][amount] += times
+
+    def scale(counts: Counter[float]) -> Scale:
+        levels, times = np.array(sorted(counts.items())).T
+        return Scale(levels, np.append(0, times.cumsum()) / times.sum())
+
+    return {name: scale(counts) for name, counts in answers.items()}
+
+
 def _describe(panel: DataFrame, names: Sequence[str], categorical: Sequence[str]) -> list[_Variable]:
     """The waves and scale of each variable. One that nobody ever answered has nothing to learn from and is left out."""
-    categories = categories_of(panel, categorical)
-    quantiles = F.expr(f"array({', '.join(f'{quantile}d' for quantile in QUANTILES)})")
-    observed = panel.agg(
-        *(F.collect_set(F.when(F.isnotnull(name), F.col("wave"))).alias(f"waves_{name}") for name in names),
-        *(F.percentile_approx(name, quantiles).alias(f"levels_{name}") for name in names if name not in categories),
-    ).first()
-
-    def described(name: str) -> _Variable:
-        own = categories.get(name, [])
-        levels = np.arange(len(own)) + 1.0 if own else np.array(observed[f"levels_{name}"], float)
-        return _Variable(name, observed[f"waves_{name}"], own, Scale(levels, is_categorical=bool(own)))
-
-    return [described(name) for name in names if observed[f"waves_{name}"]]
+    categories, amounts = categories_of(panel, categorical), [name for name in names if name not in categorical]
+    scales = {name: Scale(np.arange(len(own)) + 1.0) for name, own in categories.items() if own}
+    scales |= _amount_scales(panel, amounts) if amounts else {}
+    waves = panel.agg(*(F.collect_set(F.when(F.isnotnull(name), F.col("wave"))).alias(name) for name in names)).first()
+    return [_Variable(name, waves[name], categories.get(name, []), scales[name]) for name in names if name in scales]
 
 
 def _task_rows(panel: DataFrame, variables: Sequence[_Variable], seed: int) -> DataFrame:

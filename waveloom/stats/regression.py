@@ -9,20 +9,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.runtime.bounded import collect_metadata
-
-MAX_CATEGORIES = 500
+from waveloom.runtime.bounded import collect_metadata, lookup_side
 
 
 def categories_of(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted values of each categorical column as text, found in one pass."""
+    """The sorted codes of each column as text. A column of free values takes :func:`with_category_effect` instead."""
     if not names:
         return {}
     cells = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in names))))
-    found = collect_metadata(cells.dropna().distinct(), "categories", MAX_CATEGORIES)
+    found = collect_metadata(cells.dropna().distinct(), "categories")
     return {name: sorted(value for place, value in found if names[place] == name) for name in names}
 
 
@@ -59,3 +57,16 @@ def fit_probability(rows: DataFrame, label: Column, terms: Sequence[Column], pen
 def fit_value(rows: DataFrame, label: Column, terms: Sequence[Column], penalty: float = 0.001) -> Column:
     """The expected ``label`` given ``terms``, by ridge regression on ``rows``."""
     return _fit(LinearRegression(solver="normal", regParam=penalty), rows, label, terms)
+
+
+def with_category_effect(rows: DataFrame, category: str, residual: Column, prior_rows: float = 20.0) -> DataFrame:
+    """Add ``effect``: the mean ``residual`` of the row's category in *other* waves, for any number of categories.
+
+    The mean is taken as if ``prior_rows`` more rows had a residual of zero, which draws rare categories towards none.
+    """
+    celled = rows.withColumn("_cell", F.struct(category, "wave"))
+    cells = celled.groupBy("_cell").agg(F.zeroifnull(F.sum(residual)).alias("total"), F.count(residual).alias("rows"))
+    all_waves = Window.partitionBy(f"_cell.{category}")
+    total, count = (F.sum(name).over(all_waves) - F.col(name) for name in ("total", "rows"))
+    effects = cells.select("_cell", (total / (count + prior_rows)).alias("effect"))
+    return celled.join(lookup_side(effects), "_cell").drop("_cell")

@@ -1,58 +1,39 @@
 """Group rows by how a whole is split into shares."""
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.runtime.bounded import collect_metadata
+from waveloom.runtime.concurrency import map_concurrently
+from waveloom.runtime.storage import stage
 
-_GRID_STEPS = 40
-_RESTARTS = 8
-_MAX_ITERATIONS = 100
+_RESTARTS = 4
+_MAX_ITERATIONS = 30
 
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted run from a k-means++ start: its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres = points[:0]
-    for _ in range(count):
-        odds = weights * distances(centres).min(axis=1) if len(centres) else weights
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-    for _ in range(_MAX_ITERATIONS):
-        members = (distances(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.allclose(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances(centres).min(axis=1)), centres
+# A run ends when no centre moves by more than this part of the spread of the rows.
+_TOLERANCE = 0.005
 
 
 def with_segment(rows: DataFrame, shares: Sequence[str], count: int, seed: int = 0) -> DataFrame:
-    """Add ``segment``, from 0, by k-means on a few ``shares`` between 0 and 1.
+    """Add ``segment``, from 0, by the best of several k-means runs over the ``shares`` of all rows.
 
-    One pass condenses the rows into a fine grid of weighted points, whose size does not depend on their number. The
-    best of several runs on that grid gives the centres, and a second pass puts each row with its nearest. This reads
-    the data twice where iterating over it would read it hundreds of times.
+    There are fewer than ``count`` segments only if there are fewer distinct rows.
     """
-    grid = rows.groupBy(F.array(*(F.floor(F.col(share) * _GRID_STEPS) for share in shares)).alias("cell")).agg(
-        F.count("*").alias("weight"), F.array(*map(F.avg, shares)).alias("point")
-    )
-    cells = sorted(collect_metadata(grid, "grid cells"))
-    if not cells:
+    rows = stage(rows, "shares")
+    variance = rows.agg(sum(map(F.var_pop, shares))).first()[0]
+    if not variance or count < 2:
         return rows.withColumn("segment", F.lit(0))
-    points, weights = np.array([cell.point for cell in cells]), np.array([cell.weight for cell in cells], dtype=float)
-    random = np.random.default_rng(seed)
-    runs = (_k_means(points, weights, min(count, len(cells)), random) for _ in range(_RESTARTS))
-    _, centres = min(runs, key=lambda run: run[0])
-    distances = F.array(
-        *(sum((F.col(share) - at) ** 2 for share, at in zip(shares, centre)) for centre in sorted(centres.tolist()))
-    )
+    points = rows.select(array_to_vector(F.array(*shares)).alias("features"))
+
+    def fit(restart: int) -> tuple[float, list[list[float]]]:
+        tolerance = _TOLERANCE * math.sqrt(variance)
+        model = KMeans(k=count, seed=seed * _RESTARTS + restart, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(points)
+        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
+    _, centres = min(map_concurrently(rows.sparkSession, fit, range(_RESTARTS)))
+    distances = F.array(*(sum((F.col(share) - at) ** 2 for share, at in zip(shares, centre)) for centre in centres))
     return rows.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
