@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.functions.values import uniform
@@ -91,13 +91,21 @@ def rake_weights(rows: DataFrame, weight: str, margins: Sequence[str], totals: D
 def adjust_for_nonresponse(rows: DataFrame, weight: str, responded: Column, classes: Sequence[str]) -> DataFrame:
     """The rows that ``responded``, with their class's weighted ``response_rate`` and their ``adjusted_weight``.
 
-    Respondents take over the weight of the others in their wave and class, so each class that has any keeps its
-    total. Null is a class of its own.
+    Respondents take over the weight of the others in their wave and class. A class without any passes its weight on
+    to the respondents of the nearest coarser class, found by leaving out ``classes`` from the last one on, and that
+    counts against their rate. So every wave that has a respondent keeps its total. Null is a class of its own.
     """
     classed = rows.withColumn("_class", F.struct("wave", *classes))
-    rates = classed.groupBy("_class").agg(
-        (F.sum(F.when(responded, F.col(weight))) / F.sum(weight)).alias("response_rate")
+    sums = classed.groupBy("_class").agg(
+        F.sum(weight).alias("eligible"), F.sum(F.when(responded, F.col(weight))).alias("responding")
     )
+    sums = sums.repartition("_class.wave").withColumns({"factor": F.lit(0.0), "unclaimed": F.col("eligible")})
+    for kept in range(len(classes), -1, -1):
+        coarser = Window.partitionBy(*(f"_class.{name}" for name in ("wave", *classes[:kept])))
+        share = F.try_divide(F.sum("unclaimed").over(coarser), F.sum("responding").over(coarser))
+        unclaimed = F.when(share.isNull(), F.col("unclaimed")).otherwise(0.0)
+        sums = sums.withColumns({"factor": F.col("factor") + F.zeroifnull(share), "unclaimed": unclaimed})
+    rates = sums.select("_class", F.try_divide(F.lit(1), "factor").alias("response_rate"))
     return (
         classed.where(responded)
         .join(lookup_side(rates), "_class")
