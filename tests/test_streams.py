@@ -2,13 +2,20 @@
 
 import random
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_as_specified, settings
+from tests.support import assert_as_specified, assert_same_rows, rows_per_task, settings
 from waveloom.jobs.registry import all_jobs
+from waveloom.operators.interval_join import join_near_in_time
+from waveloom.operators.outer_join import MAX_GROUP_ROWS_SETTING
+from waveloom.runtime.storage import stage
+from waveloom.streaming.tables import upserted
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -36,3 +43,49 @@ def test_shuffled_deliveries_with_a_restart_and_a_replay(spark, messy_data, tmp_
         (tmp_path / "out" / "checkpoint" / "commits" / record).unlink()
     deliver(2)
     assert_as_specified(catch_up(), name, messy_data)
+
+
+def test_an_upsert_writes_its_batch_and_only_now_and_then_the_parts_before_it(spark, tmp_path):
+    inbox, parts, expected = tmp_path / "inbox", tmp_path / "out" / "table", {}
+    inbox.mkdir()
+    arriving = spark.readStream.schema("key bigint, value bigint").parquet(str(inbox))
+    table = upserted(
+        arriving, str(tmp_path / "out"), lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")), fan_in=3
+    )
+    for batch, keys in enumerate([range(500), [1], [2], [1], [600]]):
+        pq.write_table(pa.table({"key": keys, "value": [batch] * len(keys)}), inbox / f"{batch}.parquet")
+        expected |= dict.fromkeys(keys, batch)
+        assert_same_rows(table.catch_up(), expected.items())
+    written = {part.name.removeprefix("batches-"): len(pq.read_table(part)) for part in parts.glob("batches-*")}
+    assert written == {"0-0": 500, "1-1": 1, "0-2": 500, "3-3": 1, "4-4": 1}
+
+
+def pairs_within_90_days(left, right):
+    return join_near_in_time(left, right, ["key"], ("left_time", "right_time"), timedelta(days=90))
+
+
+@pytest.mark.parametrize("group_rows", [20_000, 9], ids=["ordinary keys", "crowded keys"])
+def test_pairs_at_the_limit_survive_and_those_just_beyond_do_not(spark, group_rows):
+    chance, start = random.Random(1), datetime(1969, 9, 1)
+    times = [start + timedelta(days=45 * chance.randrange(9), microseconds=chance.randrange(2)) for _ in range(60)]
+    rows = [(chance.choice(["busy", "busy", "busy", "calm", None]), time) for time in [*times, None]]
+    left, right = (spark.createDataFrame(rows, f"key string, {side}_time timestamp_ntz") for side in ("left", "right"))
+    expected = [
+        (key, one, other)
+        for key, one in rows
+        for other_key, other in rows
+        if key and one and other and key == other_key and abs(one - other) <= timedelta(days=90)
+    ]
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: group_rows}):
+        assert_same_rows(pairs_within_90_days(left, right), expected)
+
+
+def test_a_crowded_key_is_pruned_by_time_and_spread_over_tasks(spark):
+    def lines(side, count, day):
+        time = f"timestamp_ntz '2020-01-01' + make_dt_interval({day}, 0, 0, id / 10)"
+        return stage(spark.range(count).selectExpr("1 AS key", f"{time} AS {side}_time"), side)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert pairs_within_90_days(lines("left", 200_000, 0), lines("right", 200_000, 91)).count() == 0
+        tasks = rows_per_task(pairs_within_90_days(lines("left", 1000, 0), lines("right", 1000, 89)))
+    assert sum(tasks) == 1000**2 and max(tasks) < 0.3 * sum(tasks)

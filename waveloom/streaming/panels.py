@@ -1,6 +1,7 @@
 """Streaming counterparts of the panel steps: distinct lines, household lines, section pairs and latest answers."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.cells import trim_end
 from waveloom.operators.households import HOUSEHOLD_KEYS, first_line
+from waveloom.operators.interval_join import join_near_in_time
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.validation import line_identity
 from waveloom.runtime.storage import read_stored
@@ -44,11 +46,15 @@ def household_representatives(lines: DataFrame, priority: Sequence[str], folder:
         first_line(priority, list(dict.fromkeys(["record_id", *values]))).alias("line"),
         F.count("*").alias("lines_seen"),
     )
-    return upserted(
-        kept.select(*(name if name in keys else f"line.{name}" for name in lines.columns), "lines_seen"),
-        folder,
-        lambda stored, changed: stored.join(changed, keys, "anti").unionByName(changed),
-    )
+
+    def unpacked(households: DataFrame) -> DataFrame:
+        return households.select(*(name if name in keys else f"line.{name}" for name in lines.columns), "lines_seen")
+
+    def newest(versions: DataFrame) -> DataFrame:
+        line = F.max_by(F.struct(*values), "lines_seen").alias("line")
+        return unpacked(versions.groupBy(keys).agg(line, F.max("lines_seen").alias("lines_seen")))
+
+    return upserted(unpacked(kept), folder, newest)
 
 
 def latest_answers(lines: DataFrame, aliases: Sequence[str], folder: str) -> MaintainedTable:
@@ -64,9 +70,7 @@ def latest_answers(lines: DataFrame, aliases: Sequence[str], folder: str) -> Mai
     table = upserted(
         lines.select(*PANEL_KEYS, *stamped),
         folder,
-        lambda stored, batch: (
-            stored.unionByName(batch).groupBy(*PANEL_KEYS).agg(*(F.max(alias).alias(alias) for alias in aliases))
-        ),
+        lambda rows: rows.groupBy(*PANEL_KEYS).agg(*(F.max(alias).alias(alias) for alias in aliases)),
     )
     values = [F.col(alias)["value"].alias(alias) for alias in aliases]
     return MaintainedTable(table.writer, folder, lambda: table.read().select(*PANEL_KEYS, *values))
@@ -77,19 +81,20 @@ def section_pairs(lines: DataFrame, sections: tuple[str, str], max_days: int, fo
 
     The table has the keys and each whole line as a struct named after its section. A stream-to-stream join would
     either lose late pairs to a watermark or keep every line in its state, all of one key in one task. Here the
-    lines seen so far are Parquet, and each batch is joined to those near it in time by an ordinary join, which
-    Spark can split. A batch writes only to folders of its own, so a replay overwrites itself.
+    lines seen so far are Parquet, and each batch is joined to those near it in time by a join that splits
+    crowded keys. A batch writes only to folders of its own, so a replay overwrites itself.
     """
-    keys, gap = [*ID_FIELDS, "wave"], F.make_dt_interval(F.lit(max_days))
+    keys = [*ID_FIELDS, "wave"]
     values = [name for name in lines.columns if name not in keys]
+    whole_lines = [F.struct(*values).alias(section) for section in sections]
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        first, second = (
-            rows.where(F.col("section") == section).select(*keys, F.struct(*values).alias(section))
-            for rows, section in zip((left, right), sections)
+        sides = (
+            rows.where(F.col("section") == section).select(*keys, line)
+            for rows, section, line in zip((left, right), sections, whole_lines)
         )
-        first_time, second_time = (F.col(f"{section}.received_at") for section in sections)
-        return first.join(second, keys).where(second_time.between(first_time - gap, first_time + gap))
+        times = tuple(f"{section}.received_at" for section in sections)
+        return join_near_in_time(*sides, keys, times, timedelta(days=max_days))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         own_lines = f"{folder}/lines/batch={batch_id}"
@@ -97,13 +102,14 @@ def section_pairs(lines: DataFrame, sections: tuple[str, str], max_days: int, fo
         dated = batch.withColumn("day", F.col("received_at").cast("date"))
         dated.write.parquet(own_lines, mode="overwrite")
         new = read_stored(dated, own_lines)
-        found = pairs(new, new)
-        if batch_id > 0:
+        if batch_id == 0:
+            found = pairs(new, new)
+        else:
             span = new.agg(F.date_sub(F.min("day"), max_days), F.date_add(F.max("day"), max_days)).first()
-            seen = read_stored(dated, f"{folder}/lines")
-            earlier = seen.where((F.col("batch") < batch_id) & F.col("day").between(*span))
-            found = found.union(pairs(new, earlier)).union(pairs(earlier, new))
+            seen = read_stored(dated, f"{folder}/lines").where(F.col("day").between(*span))
+            found = pairs(new, seen).union(pairs(seen.where(F.col("batch") < batch_id), new))
         found.write.parquet(f"{table_path(folder)}/batch={batch_id}", mode="overwrite")
 
     writer = lines.dropna(subset=keys).writeStream.foreachBatch(write)
-    return MaintainedTable(writer, folder, table_reader(lines.sparkSession, folder, pairs(lines, lines).schema))
+    schema = lines.select(*keys, *whole_lines).schema
+    return MaintainedTable(writer, folder, table_reader(lines.sparkSession, folder, schema))

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from waveloom.runtime.bounded import metadata_table
-from waveloom.runtime.storage import Storage, read_stored
-from waveloom.sinks.wave_table import WaveTable, waves_of
+from waveloom.runtime.storage import Storage
 from waveloom.sources.text_files import LINES_SCHEMA, literal_glob
 
+BATCHES_PER_MERGE = 16
+
 
 def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of a Parquet folder, or of a single file, as a stream with a declared schema."""
@@ -73,24 +74,45 @@ def rewritten(totals: DataFrame, folder: str) -> MaintainedTable:
     return MaintainedTable(writer, folder, table_reader(totals.sparkSession, folder, totals.schema))
 
 
-def upserted(rows: DataFrame, folder: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> MaintainedTable:
-    """Rewrite the waves that a batch touches as ``merge(stored, batch)``.
+def _spans(batch_count: int, fan_in: int) -> list[range]:
+    """The first ``batch_count`` batches as consecutive spans, each the longest power of ``fan_in`` that fits."""
+    spans, length = [], 1
+    while batch_count:
+        while batch_count % (length * fan_in) == 0:
+            length *= fan_in
+        spans.append(range(batch_count - length, batch_count))
+        batch_count -= length
+    return spans[::-1]
+
+
+def upserted(
+    rows: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = BATCHES_PER_MERGE
+) -> MaintainedTable:
+    """Store ``merge`` of all rows so far, at a cost per batch that follows the batch and not the table.
 
-    Merging a batch twice must give the same as merging it once, which makes a replay harmless.
+    ``merge`` reduces rows to one per key with the same columns, and must give the same in one step as in several.
+    Each batch writes one new part. Every ``fan_in``-th takes the parts before it in, and so on in powers, so that few
+    parts are current and a row is rewritten only a few times. Reading merges the current parts. No batch touches the
+    part of another, which makes a replay harmless and lets readers go on while the stream writes.
     """
+    spark, path = rows.sparkSession, table_path(folder)
+
+    def part(span: range) -> str:
+        return f"{path}/batches-{span.start}-{span[-1]}"
+
+    def stored(session: SparkSession, spans: list[range]) -> DataFrame:
+        if not spans:
+            return metadata_table(session, [], rows.schema.toDDL())
+        return session.read.schema(rows.schema).parquet(*(literal_glob(part(span)) for span in spans))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = WaveTable(batch.sparkSession, table_path(folder), rows.schema)
-        table.finish_interrupted_update()
-        if not table.waves():
-            table.replace(merge(table.read(), batch), waves=[])
-            return
-        # The batch is needed twice, and computing it twice would also load any state twice.
-        with Storage(batch.sparkSession).work_folder(folder, "batch") as spool:
-            batch.write.parquet(f"{spool}/rows")
-            changes = read_stored(batch, f"{spool}/rows")
-            if waves := waves_of(changes):
-                table.update(waves, lambda stored: merge(stored, changes))
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    return MaintainedTable(writer, folder, table_reader(rows.sparkSession, folder, rows.schema))
+        own = _spans(batch_id + 1, fan_in)[-1]
+        taken_in = stored(batch.sparkSession, [span for span in _spans(batch_id, fan_in) if span.start in own])
+        merge(batch.unionByName(taken_in)).write.parquet(part(own), mode="overwrite")
+        Storage(spark).write_text(f"{path}/_BATCHES", str(batch_id + 1))
+
+    def read() -> DataFrame:
+        spans = _spans(int(Storage(spark).read_text(f"{path}/_BATCHES") or 0), fan_in)
+        return merge(stored(spark, spans)) if len(spans) > 1 else stored(spark, spans)
+
+    return MaintainedTable(rows.writeStream.outputMode("update").foreachBatch(write), folder, read)
