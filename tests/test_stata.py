@@ -3,9 +3,11 @@
 import struct
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tests.support import assert_same_rows, open_tables, specified
 from waveloom import RequestError, StataFiles, StataFormatError, stata_panel
 from waveloom.jobs import assemblies, catalog, extracts, maintenance, panels
 from waveloom.jobs.specifications import specification
+from waveloom.sources.dta import DtaFile
+from waveloom.sources.tables import StudyData
 
 PEOPLE = pd.DataFrame(
     {
@@ -111,6 +115,39 @@ def test_one_file_is_split_between_tasks(spark, tmp_path):
     assert_same_rows(files.read().drop("source_file"), [(number + 1, number, note) for number, note in table.values])
 
 
+def test_a_file_held_in_a_table_is_split_between_tasks(spark, medium_data):
+    records = StudyData(spark, medium_data).stata("wide_core").read(["hhidpn"])
+    tasks = records.select("source_file", F.spark_partition_id()).distinct().groupBy("source_file").count()
+    assert max(count for _, count in tasks.collect()) > 1
+
+
+def test_long_strings_are_read_in_blocks(tmp_path):
+    notes = [f"note {number}" for number in range(20_000)]
+    pd.DataFrame({"note": notes}).to_stata(tmp_path / "notes.dta", version=118, convert_strl=["note"])
+    source = Mock(wraps=pa.BufferReader((tmp_path / "notes.dta").read_bytes()))
+    file, size = DtaFile(source), source.size()
+    source.reset_mock()
+    ranges = [file.long_strings(start, start + 200_000) for start in range(0, size, 200_000)]
+    assert [text.decode() for own in ranges for batch in own for _, text, _, _ in batch if text] == notes
+    assert source.read_at.call_count <= 2 * len(ranges)
+
+
+def test_several_long_string_variables_and_texts_that_look_like_entries(spark, tmp_path):
+    # Made up to mislead: the bytes of an entry for the first row, within the text of another.
+    decoy = "GSO" + struct.pack("<IQBI", 2, 1, 130, 5).decode("latin-1") + "fake!"
+    table = pd.DataFrame({"id": [1, 2, 3], "first": ["real", "x" * 3000 + decoy, ""], "second": ["", "real", "last"]})
+    table.to_stata(tmp_path / "notes.dta", write_index=False, version=118, convert_strl=["first", "second"])
+    stored = (tmp_path / "notes.dta").read_bytes().replace(b"x" + decoy.encode(), b"xx" + decoy.encode("latin-1"))
+    (tmp_path / "notes.dta").write_bytes(stored)
+    records = StataFiles.at(spark, str(tmp_path), split_bytes=500).read()
+    expected = [(1, "real", ""), (2, "xxxx", "real"), (3, "", "last")]
+    assert_same_rows(records.select("id", F.substring("first", 1, 4), "second"), expected)
+
+    (tmp_path / "notes.dta").write_bytes(stored.replace(b"<strls>GSO", b"<strls>???"))
+    with pytest.raises(StataFormatError, match="damaged in .*notes.dta"):
+        StataFiles.at(spark, str(tmp_path)).read()
+
+
 def test_files_are_merged_by_variable_name(spark, tmp_path):
     first = pd.DataFrame({"hhidpn": np.array([10, 10], "int32"), "r1mstat": np.array([1, 1], "int8")})
     second = pd.DataFrame({"r2mstat": [3.0], "r1mstat": [1.0], "hhidpn": [4999227010.0]})

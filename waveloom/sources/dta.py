@@ -3,6 +3,7 @@
 This module is sent to the workers with the tasks that use it, so it imports nothing else from the package.
 """
 
+import struct
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -48,6 +49,9 @@ FIXED_STRING, LONG_STRING = "str", "strL"
 _OLD_TYPE_CODES = {251: "byte", 252: "int", 253: "long", 254: "float", 255: "double"}
 _TYPE_CODES = {32_768: LONG_STRING, 65_526: "double", 65_527: "float", 65_528: "long", 65_529: "int", 65_530: "byte"}
 
+# The two kinds of long string.
+_BINARY, _TERMINATED = 129, 130
+
 _BATCH_BYTES = 16 << 20
 
 
@@ -211,16 +215,32 @@ class DtaFile:
             parts["text"] = labels.take(pa.array(places, mask=missing | (codes[places] != values)))
         return parts
 
-    def long_strings(self) -> Iterator[dict[int, bytes]]:
-        """The long strings by pointer, in batches. Entries are chained by length, so they are read in sequence."""
-        self._position, batch, batch_start = self._strings.start, {}, self._strings.start
-        while self._position < self._strings.stop:
-            self._expect(b"GSO")
-            variable, row = self._number(4), self._number(self._widths.row_count)
-            is_terminated = self._number(1) == 130
-            text = self._take(self._number(4))
-            batch[variable | row << 8 * self._widths.pointer_variable] = text[:-1] if is_terminated else text
-            if self._position - batch_start >= _BATCH_BYTES:
+    def long_strings(self, start: int, end: int) -> Iterator[list[tuple[int | None, bytes | None, int, int]]]:
+        """The long strings that begin in a byte range, in batches of pointer, text, first byte and next byte.
+
+        Entries are chained by length, so a range is entered at the first bytes that look like one. A closing entry
+        leads from the end of the chain back to its start: the entries of all ranges are right if they form a ring.
+        """
+        strings = self._strings
+        if start <= strings.start < end:
+            yield [(None, None, strings.stop, strings.start)]
+        order, row_type = ">" if self._order == "big" else "<", "Q" if self._widths.row_count == 8 else "I"
+        head = struct.Struct(f"{order}3sI{row_type}BI")
+        position, end = max(start, strings.start), min(end, strings.stop - head.size + 1)
+        while position < end:
+            size, at, batch = min(end - position, _BATCH_BYTES), 0, []
+            block = self._take(size + head.size, at=position)
+            while 0 <= (at := block.find(b"GSO", at)) < size:
+                _, variable, row, kind, length = head.unpack_from(block, at)
+                body, following = at + head.size, at + head.size + length
+                is_cell = variable <= len(self.variables) and row <= self.row_count
+                if not is_cell or kind not in (_BINARY, _TERMINATED) or position + following > strings.stop:
+                    at += 1
+                    continue
+                text = block[body:following] if following <= len(block) else self._take(length, at=position + body)
+                pointer = variable | row << 8 * self._widths.pointer_variable
+                batch.append((pointer, text[:-1] if kind == _TERMINATED else text, position + at, position + following))
+                at = following
+            position = max([position + size, *(entry[3] for entry in batch[-1:])])
+            if batch:
                 yield batch
-                batch, batch_start = {}, self._position
-        yield batch

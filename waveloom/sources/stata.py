@@ -1,12 +1,13 @@
 """Read Stata files as a split, column-pruned scan.
 
 Records have a fixed length, so a file is divided into byte ranges and each task slices the chosen variables out of
-its own records. Spark does the rest: it merges the files' schemas, decodes text, converts dates and joins in the
-long strings.
+its own records, or the long strings out of its own range. Spark does the rest: it merges the files' schemas, decodes
+text, converts dates and joins in the long strings.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -23,16 +24,17 @@ from pyspark.sql.types import DataType, StructType
 
 from waveloom.functions.values import as_text
 from waveloom.runtime.bounded import collect_metadata, metadata_table
+from waveloom.runtime.storage import Storage, arrow_uri, scratch_folder, stage
 from waveloom.sources import dta
 from waveloom.sources.dta import FIXED_STRING, LONG_STRING, NUMBER_TYPES, DtaFile, StataFormatError
-from waveloom.sources.text_files import decode_bytes, file_sizes, scan_folder
+from waveloom.sources.text_files import StoredFile, decode_bytes, file_sizes, scan_folder
 
 # The task functions travel with their code, so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(dta)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SPLIT_BYTES = 128 << 20
-_MIN_SPLIT_BYTES = 1 << 20
+_MIN_SPLIT_BYTES = 16 << 10
 _SPLITS_PER_CORE = 4
 RECORD_COLUMNS = ("source_file", "row_no")
 
@@ -56,13 +58,9 @@ Task = Callable[[pa.NativeFile, int, int], Iterator[Columns]]
 def _run_task(task: Task, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Open each file of a partition and shape what ``task`` yields; a column that it leaves out is null."""
     for batch in batches:
-        for name, content, start, end in zip(*batch.columns):
-            if content.is_valid:
-                source = pa.BufferReader(content.as_buffer())
-            else:
-                system, path = pyarrow.fs.FileSystem.from_uri(name.as_py().replace("s3a://", "s3://", 1))
-                source = system.open_input_file(path)
-            with source:
+        for name, uri, start, end in zip(*batch.columns):
+            system, path = pyarrow.fs.FileSystem.from_uri(uri.as_py())
+            with system.open_input_file(path) as source:
                 for columns in task(source, start.as_py(), end.as_py()):
                     count = len(next(iter(columns.values())))
                     columns["source_file"] = pa.repeat(name, count)
@@ -70,6 +68,17 @@ def _run_task(task: Task, schema: pa.Schema, batches: Iterator[pa.RecordBatch])
                     yield pa.record_batch(arrays, schema)
 
 
+def _write_out(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each ``(name, content)`` to a file of a new name, so that a retried task does no harm, and list them."""
+    system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            copy, data = f"{uuid.uuid4().hex}.dta", content.as_buffer() if content.is_valid else b""
+            with system.open_output_stream(f"{folder}/{copy}") as stream:
+                stream.write(data)
+            yield pa.record_batch({"name": [name.as_py()], "uri": [f"{folder_uri}/{copy}"], "size": [len(data)]})
+
+
 def _declare(source: pa.NativeFile, start: int, end: int) -> Iterator[Columns]:
     try:
         variables = DtaFile(source).variables.values()
@@ -99,8 +108,15 @@ def _slice_records(names: Sequence[str], source: pa.NativeFile, start: int, end:
 
 
 def _slice_long_strings(source: pa.NativeFile, start: int, end: int) -> Iterator[Columns]:
-    for strings in DtaFile(source).long_strings():
-        yield {"pointer": list(strings), "long_text": list(strings.values())}
+    for entries in DtaFile(source).long_strings(start, end):
+        yield dict(zip(("pointer", "long_text", "first_byte", "next_byte"), map(list, zip(*entries))))
+
+
+def _broken_chains(entries: DataFrame) -> list[str]:
+    """The files in which the entries of long strings do not each end where another begins."""
+    ring = F.bit_xor(F.xxhash64("first_byte").bitwiseXOR(F.xxhash64("next_byte"))).alias("ring")
+    broken = entries.groupBy("source_file").agg(ring).where("ring != 0")
+    return [row.source_file for row in collect_metadata(broken, "Stata files")]
 
 
 def _count_cells(source: pa.NativeFile, start: int, end: int) -> Iterator[Columns]:
@@ -137,20 +153,20 @@ class StataVariable:
     date_formats: frozenset[str]
     is_labelled: bool
 
-    def parts(self, labels: bool) -> dict[str, str]:
+    def parts(self, as_label: bool) -> dict[str, str]:
         """The raw columns that tasks produce for it, with their Spark types."""
         parts = {}
         if numeric := [storage for storage in NUMBER_TYPES if storage in self.storage]:
             parts["number"] = "double" if {"long", "float"} <= self.storage else _SPARK_TYPES[numeric[-1]]
-        if self.storage & {FIXED_STRING, LONG_STRING} or (labels and self.is_labelled):
+        if self.storage & {FIXED_STRING, LONG_STRING} or as_label:
             parts["text"] = "binary"
         if LONG_STRING in self.storage:
             parts["pointer"] = "bigint"
         return parts
 
-    def value(self, place: int, labels: bool) -> Column:
+    def value(self, place: int, as_label: bool) -> Column:
         """Its final value, from the raw columns numbered ``place``."""
-        parts, number, raw_text = self.parts(labels), F.col(f"number_{place}"), F.col(f"text_{place}")
+        parts, number, raw_text = self.parts(as_label), F.col(f"number_{place}"), F.col(f"text_{place}")
         if "text" in parts:
             text = F.when(F.col("is_utf8"), decode_bytes(raw_text, "UTF-8")).otherwise(
                 decode_bytes(raw_text, "ISO-8859-1")
@@ -169,41 +185,41 @@ class StataFiles:
     Variables are matched by name, so format, byte order and variable order may differ from file to file.
     """
 
-    def __init__(self, files: DataFrame, split_bytes: int | None = None, task_count: int | None = None) -> None:
-        """``files`` has ``source_file``, ``length`` and ``content``; with null content, ``source_file`` is a URI."""
-        self._files = files
-        self._split_bytes = split_bytes
-        self._task_count = task_count
+    def __init__(self, spark: SparkSession, files: Sequence[StoredFile], split_bytes: int = MAX_SPLIT_BYTES) -> None:
+        """Files are divided into ranges of at most ``split_bytes``, and into smaller ones if cores would be idle."""
+        self._spark, self._files = spark, files
+        total, cores = sum(file.size for file in files), spark.sparkContext.defaultParallelism
+        self._split_bytes = min(split_bytes, max(total // (_SPLITS_PER_CORE * cores), _MIN_SPLIT_BYTES))
+        self._task_count = total // MAX_SPLIT_BYTES + 1
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, split_bytes: int = MAX_SPLIT_BYTES) -> Self:
-        """One ``.dta`` file, or all of those below a folder.
-
-        Files are divided into ranges of at most ``split_bytes``, and into smaller ones if cores would be left idle.
-        """
-        listed = file_sizes(scan_folder(spark, path))
-        sizes = {uri: size for uri, size in listed.items() if uri.lower().endswith(".dta")}
-        files = metadata_table(
-            spark,
-            [{"source_file": uri, "length": size} for uri, size in sizes.items()],
-            "source_file string, length bigint, content binary",
-        )
-        total, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
-        split_bytes = min(split_bytes, max(total // (_SPLITS_PER_CORE * cores), _MIN_SPLIT_BYTES))
-        if total <= split_bytes:
-            return cls(files)
-        return cls(files, split_bytes, task_count=max(total // MAX_SPLIT_BYTES + 1, cores))
+        """One ``.dta`` file, or all of those below a folder."""
+        sizes = file_sizes(scan_folder(spark, path))
+        files = [StoredFile(uri, uri, size) for uri, size in sizes.items() if uri.lower().endswith(".dta")]
+        return cls(spark, files, split_bytes)
 
     @classmethod
-    def in_table(cls, table: DataFrame, name: Column, content: Column) -> Self:
-        """Files held as binary values of a table. Each is decoded in the partition that holds its row."""
-        return cls(table.select(name.alias("source_file"), F.length(content).alias("length"), content.alias("content")))
-
-    def _map(self, task: Task, schema: str, split: bool = False) -> DataFrame:
-        ranges = self._files.select("source_file", "content", F.lit(0).alias("start"), F.col("length").alias("end"))
-        if split and self._split_bytes:
-            start = F.explode(F.sequence(F.lit(0), F.col("end") - 1, F.lit(self._split_bytes)))
-            ranges = ranges.withColumn("start", start).withColumn("end", F.col("start") + self._split_bytes)
+    def in_table(cls, table: DataFrame, name: Column, content: Column, split_bytes: int = MAX_SPLIT_BYTES) -> Self:
+        """Files held as binary values of a table.
+
+        A value cannot be divided between tasks, so each is first copied, undecoded, to a file in shared scratch space.
+        """
+        spark = table.sparkSession
+        write = partial(_write_out, arrow_uri(Storage(spark).uri(scratch_folder(spark, "stata"))))
+        held = table.select(name.alias("name"), content.alias("content"))
+        copies = stage(held.mapInArrow(write, "name string, uri string, size bigint"), "files")
+        return cls(spark, [StoredFile(*copy) for copy in collect_metadata(copies, "Stata files")], split_bytes)
+
+    def _map(self, task: Task, schema: str, split: bool = False, only: Collection[str] | None = None) -> DataFrame:
+        listed = []
+        for file in self._files:
+            if only is None or file.name in only:
+                step = self._split_bytes if split else file.size + 1
+                known = {"name": file.name, "uri": arrow_uri(file.uri)}
+                listed += [{**known, "start": start, "end": start + step} for start in range(0, file.size or 1, step)]
+        ranges = metadata_table(self._spark, listed, "name string, uri string, start bigint, end bigint")
+        if self._task_count > self._spark.sparkContext.defaultParallelism:
             ranges = ranges.repartition(self._task_count)
         declared = StructType.fromDDL(f"source_file string, {schema}")
         return ranges.mapInArrow(partial(_run_task, task, to_arrow_schema(declared)), declared)
@@ -231,33 +247,61 @@ class StataFiles:
             for row in rows
         }
 
+    @cached_property
     def _long_strings(self) -> DataFrame:
-        return self._map(_slice_long_strings, "pointer bigint, long_text binary")
+        """The ``long_text`` of each ``source_file`` and ``pointer``, read once and stored.
 
-    def read(self, names: Sequence[str] | None = None, labels: bool = True) -> DataFrame:
+        A text may hold bytes that look like an entry and mislead the task that enters there. Such a file is read
+        again from its first entry on.
+        """
+        schema = "pointer bigint, long_text binary, first_byte bigint, next_byte bigint"
+        entries = stage(self._map(_slice_long_strings, schema, split=True), "strings")
+        if misread := _broken_chains(entries):
+            again = stage(self._map(_slice_long_strings, schema, only=set(misread)), "strings")
+            if damaged := _broken_chains(again):
+                raise StataFormatError(f"the long strings are damaged in {', '.join(damaged)}")
+            entries = entries.where(~F.col("source_file").isin(misread)).union(again)
+        return entries.where(F.isnotnull("pointer")).select("source_file", "pointer", "long_text")
+
+    def _with_long_strings(self, records: DataFrame, places: Sequence[int]) -> DataFrame:
+        """Fill in the texts of the variables at ``places``, with one join however many they are."""
+        pointers = F.array(*(F.col(f"pointer_{place}") for place in places))
+        # Cells without a long string get keys of their own, or they would all meet in one task.
+        cells = records.select("*", F.posexplode(pointers).alias("cell", "pointer")).select(
+            *RECORD_COLUMNS,
+            "cell",
+            F.coalesce("pointer", -F.col("row_no")).alias("pointer"),
+            F.when(F.col("cell") == 0, F.struct(*records.columns)).alias("record"),
+        )
+        text = F.col("long_text")
+        texts = {f"long_{place}": F.when(F.col("cell") == cell, text) for cell, place in enumerate(places)}
+        found = cells.join(self._long_strings, ["source_file", "pointer"], "left").withColumns(texts)
+        if len(places) > 1:
+            gathered = (F.first(name, ignorenulls=True).alias(name) for name in ("record", *texts))
+            found = found.groupBy(*RECORD_COLUMNS).agg(*gathered)
+        filled = {f"text_{place}": F.coalesce(f"long_{place}", f"text_{place}") for place in places}
+        return found.select("record.*", *texts).withColumns(filled)
+
+    def read(self, names: Sequence[str] | None = None, labels: bool | Collection[str] = True) -> DataFrame:
         """One row per record, with ``source_file``, ``row_no`` (from 1) and the named variables (all by default).
 
         Every missing code is null, and so is a variable that a file lacks; a name that no file has is left out.
-        With ``labels``, a labelled variable is text: the label in the record's own file, or the code in digits.
+        The variables named in ``labels``, or with True those that some file labels, are text: the label in the
+        record's own file, or the code in digits.
         """
         chosen = [self.variables[name] for name in dict.fromkeys(names or self.variables) if name in self.variables]
+        if isinstance(labels, bool):
+            labels = {variable.name for variable in chosen if labels and variable.is_labelled}
         raw_columns = [
             f"{part}_{place} {spark_type}"
             for place, variable in enumerate(chosen)
-            for part, spark_type in variable.parts(labels).items()
+            for part, spark_type in variable.parts(variable.name in labels).items()
         ]
         task = partial(_slice_records, [variable.name for variable in chosen])
         records = self._map(task, ", ".join(["row_no bigint", "is_utf8 boolean", *raw_columns]), split=True)
-        for place, variable in enumerate(chosen):
-            if LONG_STRING in variable.storage:
-                # Records without a long string get keys of their own, or they would all meet in one task.
-                records = (
-                    records.withColumn("pointer", F.coalesce(f"pointer_{place}", -F.col("row_no")))
-                    .join(self._long_strings(), ["source_file", "pointer"], "left")
-                    .withColumn(f"text_{place}", F.coalesce("long_text", f"text_{place}"))
-                    .drop("pointer", "long_text")
-                )
-        values = (variable.value(place, labels).alias(variable.name) for place, variable in enumerate(chosen))
+        if places := [place for place, variable in enumerate(chosen) if LONG_STRING in variable.storage]:
+            records = self._with_long_strings(records, places)
+        values = (each.value(place, each.name in labels).alias(each.name) for place, each in enumerate(chosen))
         return records.select(*RECORD_COLUMNS, *values)
 
     def fill_counts(self) -> DataFrame:
@@ -267,7 +311,7 @@ class StataFiles:
             "variable string, storage string, records bigint, missing bigint, labelled bigint, pointer bigint",
             split=True,
         )
-        empty_strings = self._long_strings().where(F.length("long_text") == 0)
+        empty_strings = self._long_strings.where(F.length("long_text") == 0)
         total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("records", "missing", "labelled")}
         return (
             counts.join(empty_strings, ["source_file", "pointer"], "left")
