@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import plan_of
-from waveloom import MetadataLimitError, RequestError
+from tests.archives import REQUEST
+from tests.support import plan_of, plans_run_by, settings
+from waveloom import MetadataLimitError, RequestError, core_panel, open_archive
 from waveloom.jobs.registry import all_jobs
-from waveloom.runtime.bounded import collect_metadata
+from waveloom.operators.outer_join import MAX_GROUP_ROWS_SETTING
+from waveloom.runtime.bounded import MAX_METADATA_ROWS_SETTING, collect_metadata, lookup_side
 from waveloom.runtime.storage import CHECKPOINT_SETTING, scratch_folder, stage
 
 SHUFFLES = {
@@ -40,6 +42,27 @@ def test_all_years_are_read_in_one_scan_with_the_paths_pushed_down(spark, small_
     assert "PushedFilters: [In(file_path" in plan
 
 
+@pytest.mark.parametrize("group_rows", [20_000, 1], ids=["ordinary keys", "crowded keys"])
+def test_each_chosen_file_is_read_once_over_all_jobs_and_no_other(spark, sample_folder, group_rows):
+    archive = open_archive(spark, sample_folder)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: group_rows}):
+        plans = plans_run_by(spark, lambda: core_panel(archive, REQUEST, [2018]).collect())
+    (scan,) = re.findall("FileScan text.*", "\n".join(plans))
+    assert sorted(re.findall(r"(\w+)\.da\b", scan)) == ["H18A_R", "H18H_H", "H18P_R"]
+
+
+def test_merging_late_lines_reads_the_lines_once(spark, messy_data):
+    plans = plans_run_by(spark, lambda: all_jobs()["merge_late_lines"](spark, messy_data).collect())
+    assert len(re.findall("FileScan.*survey_lines", "\n".join(plans))) == 1
+
+
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for count, join in ((10, "BroadcastHashJoin"), (100, "SortMergeJoin")):
+            side = lookup_side(spark.range(count).selectExpr("id", "repeat('x', 100000) AS text"))
+            assert join in plan_of(spark.range(5).join(side, "id"))
+
+
 def test_only_matched_wide_columns_are_read(spark, small_data):
     plan = plan_of(all_jobs()["wide_core_panel"](spark, small_data, patterns=["h[12]itot"]))
     assert "ReadSchema: struct<hhidpn:bigint,h1itot:double,h2itot:double>" in plan
@@ -51,8 +74,13 @@ def test_household_lines_are_reduced_before_the_shuffle(spark, small_data):
 
 
 def test_oversized_metadata_is_refused(spark):
-    with pytest.raises(MetadataLimitError, match="more than 3 things"):
-        collect_metadata(spark.range(4), "things", limit=3)
+    with settings(spark, {MAX_METADATA_ROWS_SETTING: 3}), pytest.raises(MetadataLimitError, match="more than 3 things"):
+        collect_metadata(spark.range(4), "things")
+
+
+def test_the_limit_on_files_is_a_setting(spark, sample_folder):
+    with settings(spark, {MAX_METADATA_ROWS_SETTING: 5}), pytest.raises(MetadataLimitError, match="5 files"):
+        open_archive(spark, sample_folder)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

@@ -30,14 +30,13 @@ def wide(spark):
     )
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 1])
-def test_wide_panel_has_every_person_in_every_wave(spark, wide, monkeypatch, inline_limit):
-    monkeypatch.setattr("waveloom.operators.labels.MAX_INLINE_LABELS", inline_limit)
+@pytest.mark.parametrize("coded", [None, ["rmstat"]])
+def test_wide_panel_has_every_person_in_every_wave(spark, wide, coded):
     labels = spark.createDataFrame(
         [("rmstat", 1, "married"), ("rmstat", 7, "widowed"), ("other", 8, "unused")],
         "feature string, label_code int, label_text string",
     )
-    panel = wide_panel(wide, ["r*mstat", "h*itot"], labels)
+    panel = wide_panel(wide, ["r*mstat", "h*itot"], labels, coded)
     assert panel.columns == ["hhidpn", "wave", "rmstat", "hitot"]
     first = [("000003010", 1, "married", None), ("000003010", 2, "married", 100.5), ("000003010", 10, "widowed", None)]
     second = [("010001010", 1, None, None), ("010001010", 2, "8", None), ("010001010", 10, None, None)]

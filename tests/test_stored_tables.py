@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_tables
-from tests.support import assert_as_specified, assert_same_rows, open_tables, specified
+from tests.support import assert_as_specified, assert_same_rows, jobs_run_by, open_tables, specified
 from waveloom import ArchiveError, Request, RequestError, open_archive
-from waveloom.jobs import maintenance
+from waveloom.jobs import maintenance, quality
 from waveloom.jobs.specifications import specification
 from waveloom.plans.conversion import Conversion
 from waveloom.plans.panel import plan_panel
@@ -135,6 +135,18 @@ def test_a_restarted_conversion_redoes_only_unfinished_files(spark, sample_folde
     assert_same_rows(stacked, [(1, 7.0), (1, 7.0), (1, 5.0), (4, 2.0)])
 
 
+def test_converting_more_files_takes_no_more_jobs(spark, small_data, tmp_path):
+    conversion = Conversion(open_archive(spark, small_data), str(tmp_path))
+    assert jobs_run_by(spark, lambda: conversion.run([2001])) == jobs_run_by(spark, conversion.run) <= 5
+    assert conversion.summary().count() > 100
+
+
+def test_lines_can_be_checked_again_into_the_same_folder(spark, messy_data, tmp_path):
+    runs = [quality.quarantine_lines(spark, messy_data, output=str(tmp_path)) for _ in range(2)]
+    assert_same_rows(*runs)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["run-1", "run-2"]
+
+
 def test_jobs_go_on_from_what_is_stored(spark, messy_data, tmp_path):
     panel, merged, release = (str(tmp_path / name) for name in ("panel", "merged", "release"))
     maintenance.append_new_wave(spark, messy_data, releases=[2016], output=panel)

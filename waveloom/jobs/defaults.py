@@ -9,5 +9,8 @@ CORE_PATTERNS = ("r*mstat", "r*agey_b", "h*itot")
 RACE_PATTERNS = ("s*racem", "r*racem")
 SPENDING_PATTERNS = ("h*ctots", "h*cdurs", "h*cndur", "h*ctotc")
 
+# The features of the wide releases whose values are codes.
+CODED_FEATURES = ("ragender", "raracem", "sracem", "riwstat", "rmstat", "rshlt")
+
 # Interview status codes of the wide release.
 INTERVIEWED, DEAD = 1, (5, 6)

@@ -8,19 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE
+from waveloom.jobs.defaults import BATCH, CODED_FEATURES, CORE_PATTERNS, EXPLORE
 from waveloom.jobs.panels import wide_core_panel
 from waveloom.operators.changes import latest_rows
 from waveloom.operators.selection import conform
 from waveloom.plans.conversion import Conversion
 from waveloom.plans.panel import plan_survey, survey_years
-from waveloom.plans.updates import merge_lines, store_release, store_years, upsert_release
+from waveloom.plans.panel_join import store_decoded
+from waveloom.plans.updates import merge_decoded, store_release, store_years, upsert_release
 from waveloom.plans.wide import read_matching, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import scratch_folder
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_waves
-from waveloom.sources.archive import TableArchive
-from waveloom.sources.positions import decode_ids
 from waveloom.sources.stata import RECORD_COLUMNS
 from waveloom.sources.tables import WIDE_CORE, StudyData, stata_file_id
 from waveloom.study import CORE
@@ -58,17 +57,18 @@ def merge_late_lines(
     A line is late from 1 July of the year after its survey year.
     """
     data = StudyData(spark, data_dir)
-    archive, request = data.archive, data.request(request)
-    plan = plan_survey(archive, request, CORE)
-    lines = archive.lines(plan.files)
-    dated, is_late = decode_ids(lines, plan.files), F.expr("received_at >= make_date(survey_year + 1, 7, 1)")
-    on_time, late = (dated.where(arrival).select(lines.columns) for arrival in (~is_late, is_late))
-
-    old_panel = plan.join(TableArchive(archive.listing(), on_time, archive.study), distinct=True)
-    table = WaveTable(spark, output or scratch_folder(spark, "panel"), old_panel.schema)
-    if not is_started(spark, table.path):
+    plan = plan_survey(data.archive, data.request(request), CORE)
+    is_late = F.expr("received_at >= make_date(survey_year + 1, 7, 1)").eqNullSafe(True)
+    decoded = store_decoded(plan.decode(data.archive).withColumn("_is_late", is_late))
+
+    path = output or scratch_folder(spark, "panel")
+    is_stored = is_started(spark, path)
+    # A panel that is already stored is not built again; joining no lines still tells its columns.
+    old_panel = plan.join_decoded(decoded.limit(0) if is_stored else decoded.where("NOT _is_late"), distinct=True)
+    table = WaveTable(spark, path, old_panel.schema)
+    if not is_stored:
         table.replace(old_panel, table.waves())
-    return merge_lines(table, plan, archive, late)
+    return merge_decoded(table, plan, decoded, F.col("_is_late"))
 
 
 def upsert_wide_release(
@@ -78,7 +78,7 @@ def upsert_wide_release(
 
     Of a person's several Stata records, the last one of the highest-numbered file counts.
     """
-    records = read_matching(StudyData(spark, data_dir).stata(WIDE_CORE), patterns)
+    records = read_matching(StudyData(spark, data_dir).stata(WIDE_CORE), patterns, CODED_FEATURES)
     latest = latest_rows(records, ["hhidpn"], [stata_file_id(), *RECORD_COLUMNS]).drop(*RECORD_COLUMNS)
     current = wide_core_panel(spark, data_dir, patterns=patterns)
     earlier = conform(wide_panel(latest, patterns), current.schema.toDDL())

@@ -1,6 +1,7 @@
 """Checks of the archive, and of how well the sources agree with each other."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from waveloom.operators.validation import check_lines, path_problems, repeated_k
 from waveloom.plans.extract import extract_answers
 from waveloom.plans.wide import release_waves, wide_keys, wide_panel
 from waveloom.request import Request
-from waveloom.runtime.storage import read_stored, scratch_folder, stage
+from waveloom.runtime.storage import Storage, read_stored, scratch_folder, stage
 from waveloom.sources.positions import decode_ids
 from waveloom.sources.tables import WIDE_CORE, StudyData
 from waveloom.stats.distributions import distribution_shifts
@@ -40,9 +41,11 @@ def quarantine_lines(spark: SparkSession, data_dir: str, *, output: str | None =
     """Check every line against its layout, set the bad ones aside, and return them with the reason.
 
     One write fills the tables ``status=accepted`` and ``status=quarantined``, so every line is in exactly one. They
-    lie in ``output/lines``, which must not exist yet.
+    lie in ``output/run-N``. Every run takes the next number, so it can be repeated and touches no earlier one.
     """
-    archive, folder = StudyData(spark, data_dir).archive, f"{output or scratch_folder(spark, 'checked')}/lines"
+    archive, output = StudyData(spark, data_dir).archive, output or scratch_folder(spark, "checked")
+    earlier = [int(run[1]) for name in Storage(spark).names(output) if (run := re.fullmatch(r"run-([0-9]+)", name))]
+    folder = f"{output}/run-{max(earlier, default=0) + 1}"
     checked = check_lines(archive.lines(), archive.files())
     status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     marked = checked.withColumn("status", status)

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.functions.values import as_text, labelled_value
-from waveloom.runtime.bounded import lookup_side
-
-MAX_INLINE_LABELS = 1_000
+from waveloom.runtime.bounded import collect_metadata, lookup_side
 
 
 def join_label(rows: DataFrame, labels: DataFrame, feature: Column, code: str, output: str) -> DataFrame:
@@ -25,26 +23,20 @@ def join_label(rows: DataFrame, labels: DataFrame, feature: Column, code: str, o
     )
 
 
-def apply_value_labels(rows: DataFrame, labels: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Label the columns in ``features``, a map from column to feature. A column without any labels is left as it is.
+def labelled_features(labels: DataFrame) -> set[str]:
+    """The features that have a label."""
+    return {row.feature for row in collect_metadata(labels.select("feature").distinct(), "labelled features")}
+
 
-    A short label table becomes part of the expressions, and a long one is joined.
-    """
-    labels = labels.where(F.col("feature").isin(*set(features.values())))
-    known = labels.take(MAX_INLINE_LABELS + 1)
-    if len(known) > MAX_INLINE_LABELS:
-        labelled = {row.feature for row in labels.select("feature").distinct().take(len(features))}
-        for name, feature in features.items():
-            if feature in labelled:
-                rows = join_label(rows, labels.where(F.col("feature") == feature), F.lit(feature), name, name)
-        return rows
+def apply_value_labels(rows: DataFrame, labels: DataFrame | None, features: Mapping[str, str]) -> DataFrame:
+    """Turn the columns in ``features``, a map from column to feature, into text, whether or not they have labels."""
     by_feature: dict[str, dict[int, str]] = defaultdict(dict)
-    for label in known:
-        by_feature[label.feature][label.label_code] = label.label_text
+    if labels is not None and features:
+        for label in collect_metadata(labels.where(F.col("feature").isin(*set(features.values()))), "value labels"):
+            by_feature[label.feature][label.label_code] = label.label_text
     return rows.withColumns(
         {
             name: labelled_value(F.col(name), rows.schema[name].dataType, by_feature[feature])
             for name, feature in features.items()
-            if feature in by_feature
         }
     )

@@ -1,26 +1,34 @@
 """Convert a fixed-width archive once into typed Parquet, so later reads touch only the columns they need."""
 
 import json
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
 from waveloom.operators.harmonize import harmonize, union_waves
 from waveloom.request import Request
-from waveloom.runtime.bounded import metadata_table
+from waveloom.runtime.bounded import collect_metadata, metadata_table
 from waveloom.runtime.concurrency import map_concurrently
-from waveloom.runtime.storage import Storage
+from waveloom.runtime.storage import Storage, stage
+from waveloom.sinks.file_tables import write_drafts, write_table
 from waveloom.sources.archive import Archive
-from waveloom.sources.fixed_width import FileDecoder, ReadOptions
+from waveloom.sources.fixed_width import ReadOptions, decode_all_fields, is_read_as_text
 from waveloom.sources.manifest import DataFile
 from waveloom.sources.positions import requested_fields
 
 SUMMARY_SCHEMA = "survey_year int, stem string, field_count int, row_count bigint, value_count bigint"
 
 
+def _table_schema(file: DataFile) -> pa.Schema:
+    return pa.schema({field.name: pa.string() if is_read_as_text(field) else pa.float64() for field in file.fields})
+
+
 class Conversion:
     """A converted copy of an archive, with one table per usable file in ``folder/YEAR/STEM``.
 
@@ -32,7 +40,7 @@ class Conversion:
         self._archive = archive
         self._folder = folder
         self._storage = Storage(archive.spark)
-        self._decoder = FileDecoder(options)
+        self._options = options
         self.files = archive.files(strict=options.strict)
 
     def _table_path(self, year: int, stem: str) -> str:
@@ -47,32 +55,44 @@ class Conversion:
         except json.JSONDecodeError:
             return None
 
-    def _convert(self, file: DataFile, lines: DataFrame) -> None:
-        table, written = self._decoder.decode(lines, file), Observation()
-        filled = ", ".join(f"`{name}` IS NOT NULL" for name in table.columns)
-        table.observe(
-            written,
-            F.expr("count(*) AS row_count"),
-            F.expr(f"coalesce(sum(size(array_remove(array({filled}), false))), 0) AS value_count"),
-        ).write.parquet(self._table_path(file.year.year, file.stem), mode="overwrite")
-        record = {"survey_year": file.year.year, "stem": file.stem, "field_count": len(file.fields), **written.get}
+    def _publish(self, file: DataFile, drafts: Sequence[Row]) -> None:
+        """Move a file's drafts into its table, and then record what they hold."""
+        path, schema = self._table_path(file.year.year, file.stem), _table_schema(file)
+        system, folder = self._storage.for_arrow(path)
+        system.create_dir(folder)
+        if self._storage.names(path):
+            self._archive.spark.createDataFrame(schema.empty_table()).write.parquet(path, mode="overwrite")
+        elif not drafts:
+            write_table(system, f"{folder}/part-empty.parquet", schema)
+        for draft in drafts:
+            system.move(draft.path, f"{folder}/{PurePosixPath(draft.path).name}")
+        counts = {name: sum(draft[name] for draft in drafts) for name in ("row_count", "value_count")}
+        record = {"survey_year": file.year.year, "stem": file.stem, "field_count": len(schema), **counts}
         self._storage.write_text(self._record_path(file.year.year, file.stem), json.dumps(record))
 
+    def _convert(self, files: Sequence[DataFile]) -> None:
+        lines = decode_all_fields(self._archive.lines(files), files, self._options)
+        with self._storage.work_folder(self._folder, "_drafts") as work:
+            written = write_drafts(lines, [_table_schema(file) for file in files], *self._storage.for_arrow(work))
+            drafts = defaultdict(list)
+            for draft in collect_metadata(stage(written, "drafts"), "converted parts"):
+                drafts[files[draft.file_no]].append(draft)
+            map_concurrently(self._archive.spark, lambda file: self._publish(file, drafts.get(file, [])), files)
+
     def run(self, years: Iterable[int] | None = None) -> list[DataFile]:
         """Convert the unfinished files of ``years`` (all by default) and return them.
 
-        Every file has its own schema and so its own write; several run at a time, each split between tasks.
+        It takes one scan and no shuffle, however many files there are.
         """
         wanted = None if years is None else set(years)
         due = [file for file in self.files if wanted is None or file.year.year in wanted]
         unfinished = [file for file in due if self._record(file.year.year, file.stem) is None]
         if unfinished:
-            lines_of = self._archive.line_reader(unfinished)
-            map_concurrently(self._archive.spark, lambda file: self._convert(file, lines_of(file)), unfinished)
+            self._convert(unfinished)
         return unfinished
 
     def summary(self) -> DataFrame:
-        """Each finished file with the numbers of fields, rows and non-null values that were written."""
+        """Each finished file with the numbers of fields, rows and non-null values that its table holds."""
         records = (self._record(file.year.year, file.stem) for file in self.files)
         return metadata_table(self._archive.spark, [record for record in records if record], SUMMARY_SCHEMA)
 

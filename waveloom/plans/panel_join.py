@@ -1,10 +1,11 @@
 """Join the chosen files of an archive into a panel.
 
-All years are read in one scan and joined in one shuffle, with the wave as part of the key.
+All years are read in one scan and joined in one shuffle, with the wave as part of the key. The join goes over its input
+more than once, so the few values that it needs of each line are stored first and no raw file is read twice.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -18,7 +19,6 @@ from waveloom.operators.outer_join import (
     SIDE,
     SPREAD,
     crowded_groups,
-    filter_by_keys,
     join_crowded_apart,
     join_stacked,
     pack,
@@ -26,6 +26,7 @@ from waveloom.operators.outer_join import (
     spread_null_keys,
 )
 from waveloom.request import Request
+from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
 from waveloom.sources.fixed_width import ReadOptions, decode_columns, text_aliases
 from waveloom.sources.manifest import DataFile
@@ -105,6 +106,11 @@ def _join_lines(sides: _Sides, distinct: bool, tables: Sequence[DataFrame], crow
     return attach_household(people, *household_lines, _HOUSEHOLD, crowded) if household_lines else people
 
 
+def store_decoded(decoded: DataFrame) -> DataFrame:
+    """Stage decoded lines without those facts about their origin that no join needs."""
+    return stage(decoded.drop("file_path", "received_at", "survey", "survey_year", "stem"), "decoded")
+
+
 @dataclass(frozen=True)
 class PanelPlan:
     """The files that make up a panel and the columns to take from them.
@@ -122,16 +128,24 @@ class PanelPlan:
     def files(self) -> list[DataFile]:
         return [*self.person_files, *self.household_files]
 
-    def _decode(self, archive: Archive, files: Sequence[DataFile], households: DataFrame | None) -> DataFrame:
-        held = {variable for file in files for variable, _ in requested_fields(file, self.request)}
+    def of_waves(self, waves: Collection[int]) -> Self:
+        """The plan of some waves, which gives the same columns from fewer files."""
+        people, households = (
+            [file for file in files if file.year.wave in waves] for files in (self.person_files, self.household_files)
+        )
+        return replace(self, person_files=people, household_files=households)
+
+    def decode(self, archive: Archive) -> DataFrame:
+        """The lines of all files with their origin, ids and requested values, as :meth:`join_decoded` takes them."""
+        held = {variable for file in self.files for variable, _ in requested_fields(file, self.request)}
         request = Request(tuple(variable for variable in self.request.variables if variable in held))
-        decoded = decode_columns(archive.lines(files), files, request, self.options)
-        return decoded if households is None else filter_by_keys(decoded, households)
+        return decode_columns(archive.lines(self.files), self.files, request, self.options)
 
-    def _household_lines(self, archive: Archive, households: DataFrame | None) -> DataFrame:
+    def _household_lines(self, decoded: DataFrame) -> DataFrame:
         """One row per household with the kept line of each of its files."""
         sides = _Sides.assign(self.household_files, self.request)
-        lines = self._decode(archive, self.household_files, households).withColumn(SIDE, sides.of_line())
+        own = decoded.withColumn("_file_no", F.col("_file_no") - len(self.person_files)).where("_file_no >= 0")
+        lines = own.withColumn(SIDE, sides.of_line())
         kept = (
             first_line(self.priority, ["record_id", *aliases], F.col(SIDE) == side).alias(side_column(side))
             for side, aliases in enumerate(sides.aliases)
@@ -148,24 +162,25 @@ class PanelPlan:
             for alias in self.request.aliases
         ]
 
-    def join(
-        self,
-        archive: Archive,
-        distinct: bool = False,
-        households: DataFrame | None = None,
-        list_sections: bool = False,
-    ) -> DataFrame:
+    def join(self, archive: Archive, distinct: bool = False, list_sections: bool = False) -> DataFrame:
         """Join the files of each year: ``hhid``, ``pn``, ``hhidpn``, ``wave`` and a column for every alias.
 
         Person files are full-outer-joined on their ids, and then the households' kept lines on ``hhid``. Repeated
         keys multiply and null keys never match. An alias takes its first non-null value: person files first, each
-        kind by stem. ``distinct`` keeps identical rows once. ``households`` limits the result to some waves and
-        households. ``list_sections`` adds ``sections``, those of the person lines in the row.
+        kind by stem. ``distinct`` keeps identical rows once. ``list_sections`` adds ``sections``, those of the person
+        lines in the row.
         """
+        decoded = self.decode(archive)
+        if self.household_files or len(_Sides.assign(self.person_files, self.request, distinct, list_sections)) > 1:
+            decoded = store_decoded(decoded)
+        return self.join_decoded(decoded, distinct, list_sections)
+
+    def join_decoded(self, decoded: DataFrame, distinct: bool = False, list_sections: bool = False) -> DataFrame:
+        """:meth:`join` for any lines of :meth:`decode`, which should have gone through :func:`store_decoded`."""
         sides = _Sides.assign(self.person_files, self.request, distinct, list_sections)
-        decoded = self._decode(archive, self.person_files, households)
-        lines = sides.stack(spread_null_keys(decoded, ["hhid"], by=["record_id"]))
-        tables = [lines, self._household_lines(archive, households)] if self.household_files else [lines]
+        of_people = decoded.where(F.col("_file_no") < len(self.person_files))
+        lines = sides.stack(spread_null_keys(of_people, ["hhid"], by=["record_id"]))
+        tables = [lines, self._household_lines(decoded)] if self.household_files else [lines]
         join = partial(_join_lines, sides, distinct)
         if len(sides) == len(tables) == 1:
             rows = join(tables, False)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.errors import RequestError
@@ -12,7 +12,7 @@ from waveloom.operators.households import HOUSEHOLD_KEYS
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.outer_join import filter_by_keys
 from waveloom.plans.panel import plan_panel
-from waveloom.plans.panel_join import PanelPlan
+from waveloom.plans.panel_join import PanelPlan, store_decoded
 from waveloom.request import Request
 from waveloom.runtime.storage import stage
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_types, waves_of
@@ -39,16 +39,32 @@ def store_years(
     return table
 
 
+def _households_of(lines: DataFrame) -> DataFrame:
+    return stage(lines.select(*HOUSEHOLD_KEYS).distinct(), "households")
+
+
 def merge_lines(table: WaveTable, plan: PanelPlan, archive: Archive, new_lines: DataFrame) -> DataFrame:
     """Bring a stored panel up to date with ``new_lines``, which ``archive`` already holds.
 
-    Every row of a panel depends only on the lines of its own wave and household. So just the households that got
-    new lines are rebuilt, and just the waves that really change are rewritten. Returns the added and removed rows
-    behind a ``change`` column; merging the same lines again returns none and writes nothing.
+    Every row of a panel depends only on the lines of its own wave and household. So just the files of the waves that
+    got new lines are read, just the households that got some are rebuilt, and just the waves that really change are
+    rewritten. Returns the added and removed rows behind a ``change`` column; merging the same lines again returns
+    none and writes nothing.
     """
+    touched = _households_of(decode_ids(new_lines, plan.files))
+    plan = plan.of_waves(waves_of(touched))
+    return _rebuild(table, plan, store_decoded(filter_by_keys(plan.decode(archive), touched)), touched)
+
+
+def merge_decoded(table: WaveTable, plan: PanelPlan, decoded: DataFrame, is_new: Column) -> DataFrame:
+    """:func:`merge_lines` for a caller that has already decoded and stored all lines, old and new."""
+    touched = _households_of(decoded.where(is_new))
+    return _rebuild(table, plan, filter_by_keys(decoded, touched), touched)
+
+
+def _rebuild(table: WaveTable, plan: PanelPlan, decoded: DataFrame, touched: DataFrame) -> DataFrame:
     table.finish_interrupted_update()
-    touched = stage(decode_ids(new_lines, plan.files).select(*HOUSEHOLD_KEYS).distinct(), "households")
-    rebuilt = plan.join(archive, distinct=True, households=touched)
+    rebuilt = plan.join_decoded(decoded, distinct=True)
     compared = stage(compare_rows(filter_by_keys(table.read(), touched), rebuilt), "changes")
     changes = compared.where(F.col("change") != UNCHANGED)
     current = compared.where(F.col("change") != REMOVED).drop("change")

@@ -1,6 +1,6 @@
 """Turn a wide release, stored as a table or as Stata files, into a panel that joins with the core panel."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,20 @@ from pyspark.sql.types import ByteType, ShortType
 from waveloom.functions.keys import pad_key
 from waveloom.functions.names import parse_wide_name
 from waveloom.operators.joins import PANEL_KEYS
-from waveloom.operators.labels import apply_value_labels
+from waveloom.operators.labels import apply_value_labels, labelled_features
 from waveloom.operators.reshape import wide_to_long
 from waveloom.operators.selection import match_names
 from waveloom.sources.stata import RECORD_COLUMNS, StataFiles
 
+# The features whose values are codes. They become text, and no others do, whatever labels a release brings along.
+# With None, those that have labels do.
+Coded = Collection[str] | None
 
-def wide_panel(wide: DataFrame, patterns: Sequence[str], labels: DataFrame | None = None) -> DataFrame:
-    """One row per person and wave under the person key, with the matched features labelled by ``labels``.
+
+def wide_panel(
+    wide: DataFrame, patterns: Sequence[str], labels: DataFrame | None = None, coded: Coded = None
+) -> DataFrame:
+    """One row per person and wave under the person key, with the ``coded`` features labelled by ``labels``.
 
     Small integers become ``int``, so that releases which store them differently give the same schema.
     """
@@ -24,7 +30,9 @@ def wide_panel(wide: DataFrame, patterns: Sequence[str], labels: DataFrame | Non
     features = [field for field in long.schema if field.name not in PANEL_KEYS]
     narrow = [field.name for field in features if isinstance(field.dataType, ByteType | ShortType)]
     long = long.withColumns({name: F.col(name).cast("int") for name in narrow})
-    return long if labels is None else apply_value_labels(long, labels, {field.name: field.name for field in features})
+    if coded is None:
+        coded = () if labels is None else labelled_features(labels)
+    return apply_value_labels(long, labels, {field.name: field.name for field in features if field.name in coded})
 
 
 def release_waves(wide: DataFrame) -> list[int]:
@@ -38,11 +46,13 @@ def wide_keys(wide: DataFrame) -> DataFrame:
     return people.withColumn("wave", F.explode(F.lit(release_waves(wide))))
 
 
-def read_matching(files: StataFiles, patterns: Sequence[str]) -> DataFrame:
+def read_matching(files: StataFiles, patterns: Sequence[str], coded: Coded = None) -> DataFrame:
     """The records of Stata files with ``hhidpn`` and the variables that match; no other is decoded."""
-    return files.read(["hhidpn", *match_names(list(files.variables), patterns, ["hhidpn"])])
+    names = match_names(list(files.variables), patterns, ["hhidpn"])
+    labelled = True if coded is None else [name for name in names if parse_wide_name(name).feature in coded]
+    return files.read(["hhidpn", *names], labelled)
 
 
-def stata_panel(files: StataFiles, patterns: Sequence[str]) -> DataFrame:
+def stata_panel(files: StataFiles, patterns: Sequence[str], coded: Coded = None) -> DataFrame:
     """:func:`wide_panel` from Stata files, with their own labels. A person with several records has rows for each."""
-    return wide_panel(read_matching(files, patterns).drop(*RECORD_COLUMNS), patterns)
+    return wide_panel(read_matching(files, patterns, coded).drop(*RECORD_COLUMNS), patterns)

@@ -153,6 +153,32 @@ def decode_columns(
     )
 
 
+def is_read_as_text(field: Field) -> bool:
+    """Ids are text even where a layout does not say so, because their leading zeros count."""
+    return field.is_text or field.name in ID_FIELDS
+
+
+def decode_all_fields(lines: DataFrame, files: Sequence[DataFile], options: ReadOptions = ReadOptions()) -> DataFrame:
+    """Each line's ``_texts`` and ``_numbers`` in layout order, and ``_file_no``, the place of its file in ``files``.
+
+    Lines that are blank in every field are dropped.
+    """
+    facts = {
+        file: {
+            "_file_no": number,
+            "_texts_fields": [field_record(field) for field in file.fields if is_read_as_text(field)],
+            "_numbers_fields": [field_record(field) for field in file.fields if not is_read_as_text(field)],
+        }
+        for number, file in enumerate(files)
+    }
+    arrays = _ValueArrays(options)
+    return (
+        with_layout(lines, facts, f"_file_no int, _texts_fields {FIELDS_TYPE}, _numbers_fields {FIELDS_TYPE}")
+        .where(F.exists(arrays.fields, lambda field: is_filled(cut(field))))
+        .select("_file_no", *(value.alias(kind) for kind, value in arrays.columns.items()))
+    )
+
+
 class FileDecoder:
     """Decodes the lines of one file at a time into columns named as in its layout.
 
@@ -173,7 +199,7 @@ class FileDecoder:
         listed, columns = defaultdict(list), []
         for field in file.fields:
             if wanted is None or field.name in wanted:
-                kind = _ValueArrays.TEXTS if field.is_text or field.name in ID_FIELDS else _ValueArrays.NUMBERS
+                kind = _ValueArrays.TEXTS if is_read_as_text(field) else _ValueArrays.NUMBERS
                 columns.append(f"{kind}[{len(listed[kind])}] AS `{field.name}`")
                 listed[kind].append(field_record(field))
         positions = (
