@@ -1,18 +1,22 @@
 """Assemblies, their restart, the CSV export and the command line."""
 
 import csv
+import io
 import logging
+import shutil
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from tests.archives import IDS, REQUEST, core_file, write_folder
+from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_folder
 from tests.support import assert_same_rows
-from waveloom import Assembly, AssemblySpec, RequestError, WideSource, assemble, read_csv, write_csv
+from waveloom import Assembly, AssemblySpec, Request, RequestError, WideSource, assemble, read_csv, write_csv
 from waveloom.cli import main
+from waveloom.jobs import assemblies, maintenance, panels
 from waveloom.settings import parse_spec
 
 # Made-up texts that CSV tends to damage.
@@ -66,6 +70,60 @@ def test_a_restart_builds_only_what_is_unfinished(spark, spec, tmp_path, caplog)
     ]
 
 
+def test_the_downloads_alone_give_the_four_source_export(spark, tmp_path):
+    files = {path: content for path, content in SAMPLE.items() if "H18A_R" in path or "MAIL09_R" in path}
+    folder = write_folder(tmp_path / "data", files)
+    releases = {
+        "wide_core": {"hhidpn": [3010, 77010], "r14mstat": [1, 4], "r14agey_b": [71, 55], "h14itot": [900.5, None]},
+        "wide_mail": {"hhidpn": [3010], **{f"h9{name}": [2.5] for name in ("ctots", "cdurs", "cndur", "ctotc")}},
+    }
+    for source, columns in releases.items():
+        Path(folder, "stata", source).mkdir(parents=True)
+        labels = {"r14mstat": {1: "married, together"}, "r14agey_b": {55: "not a code"}} if "core" in source else None
+        pd.DataFrame(columns).to_stata(Path(folder, "stata", source, "1.dta"), write_index=False, value_labels=labels)
+
+    request = Request.of(core={"a500": "month"}, mail={"b1": "car"})
+    assert assemblies.assemble_downloads(spark, folder, request=request, output=str(tmp_path)).count() == 6
+    lines = {line for part in (tmp_path / "all_data.csv").glob("part-*") for line in part.read_text().splitlines()}
+    assert lines == {
+        "hhid,pn,hhidpn,wave,month,rmstat,ragey_b,hitot,hctots,hcdurs,hcndur,hctotc,car",
+        '000003,010,000003010,14,4.0,"married, together",71,900.5,,,,,',
+        "000003,020,000003020,14,11.0,,,,,,,,",
+        "010001,010,010001010,14,,,,,,,,,",
+        ",,000077010,14,,4,55,,,,,,",
+        "000003,010,000003010,9,,,,,2.5,2.5,2.5,2.5,5.0",
+        "000003,010,000003010,9,,,,,2.5,2.5,2.5,2.5,1.0",
+    }
+
+
+@pytest.fixture(scope="module")
+def unlabelled_data(messy_data, tmp_path_factory):
+    """A study without a single label, in its table or in its Stata files."""
+    folder = shutil.copytree(messy_data, tmp_path_factory.mktemp("unlabelled") / "data")
+    pq.write_table(pq.read_table(folder / "value_labels.parquet")[:0], folder / "value_labels.parquet")
+    release = io.BytesIO()
+    pd.DataFrame({"hhidpn": [3010], "r1mstat": [4], "r1agey_b": [55], "h1itot": [1.0]}).to_stata(release)
+    files = pd.DataFrame({"file_id": [1], "source_name": "wide_core", "file_bytes": release.getvalue()})
+    files.to_parquet(folder / "stata_files.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "coded"),
+    [
+        (panels.wide_core_panel, ["rmstat"]),
+        (panels.stata_panel, ["rmstat"]),
+        (panels.join_release_panels, ["rmstat_earlier", "rmstat_current"]),
+        (maintenance.upsert_wide_release, ["rmstat"]),
+        (assemblies.assemble_two_sources, ["sracem", "raracem"]),
+        (assemblies.assemble_four_sources, ["rmstat"]),
+    ],
+)
+def test_coded_features_are_text_without_any_labels(spark, unlabelled_data, job, coded):
+    for values in zip(*job(spark, unlabelled_data).select(coded).collect()):
+        assert any(values) and all(value.isdigit() for value in values if value is not None)
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path, single_file):
     path = str(tmp_path / "out.csv")

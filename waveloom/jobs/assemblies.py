@@ -1,11 +1,20 @@
 """Whole assemblies. Those that export return the rows of the export as read back."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE, HOUSING, RACE_PATTERNS, SPENDING_PATTERNS
+from waveloom.jobs.defaults import (
+    BATCH,
+    CODED_FEATURES,
+    CORE_PATTERNS,
+    EXPLORE,
+    HOUSING,
+    RACE_PATTERNS,
+    SPENDING_PATTERNS,
+)
 from waveloom.operators.coverage import join_coverage
 from waveloom.plans.assembly import Assembly, AssemblySpec, WideSource, assemble
 from waveloom.plans.panel import core_panel, mail_panel
@@ -30,7 +39,7 @@ def study_spec(
     return AssemblySpec(
         archive=archive or data.folder,
         request=data.request(request),
-        wide_core=WideSource(data.path(WIDE_CORE), tuple(core_patterns), data.path("value_labels")),
+        wide_core=WideSource(data.path(WIDE_CORE), tuple(core_patterns), data.path("value_labels"), CODED_FEATURES),
         wide_mail=WideSource(data.path(WIDE_MAIL), tuple(mail_patterns)),
         options=ReadOptions(strict),
         study=data.study,
@@ -71,6 +80,24 @@ def assemble_four_sources(
     return _exported(spark, spec, output)
 
 
+def assemble_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    request: Request | str = EXPLORE,
+    archive: str | None = None,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Export all four sources as they were downloaded: fixed-width files, and both wide releases as Stata files."""
+    data = StudyData(spark, data_dir)
+    wide = {
+        source: WideSource(data.folder, patterns, coded=CODED_FEATURES, stata_source=source)
+        for source, patterns in ((WIDE_CORE, CORE_PATTERNS), (WIDE_MAIL, SPENDING_PATTERNS))
+    }
+    return _exported(spark, replace(study_spec(data, request, archive=archive, strict=strict), **wide), output)
+
+
 def resume_assembly(
     spark: SparkSession, data_dir: str, *, first_sources: Sequence[str] = (CORE, WIDE_CORE), output: str | None = None
 ) -> DataFrame:
@@ -106,8 +133,8 @@ def assemble_stage_coverage(
     archive, request = data.archive, data.request(request)
     builders = {
         "core": lambda: core_panel(archive, request, core_years),
-        "stata_core": lambda: stata_panel(data.stata(WIDE_CORE), CORE_PATTERNS),
-        "stata_mail": lambda: stata_panel(data.stata(WIDE_MAIL), SPENDING_PATTERNS),
+        "stata_core": lambda: stata_panel(data.stata(WIDE_CORE), CORE_PATTERNS, CODED_FEATURES),
+        "stata_mail": lambda: stata_panel(data.stata(WIDE_MAIL), SPENDING_PATTERNS, CODED_FEATURES),
         "mail": lambda: mail_panel(archive, request),
     }
     sources = list(builders)

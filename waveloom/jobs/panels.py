@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.keys import pad_key, person_key
-from waveloom.jobs.defaults import BATCH, CORE_PATTERNS, EXPLORE, SPENDING_PATTERNS
+from waveloom.jobs.defaults import BATCH, CODED_FEATURES, CORE_PATTERNS, EXPLORE, SPENDING_PATTERNS
 from waveloom.operators import coverage, reshape
 from waveloom.operators.changes import all_equal
 from waveloom.operators.joins import PANEL_KEYS, join_panels
@@ -68,7 +68,7 @@ def balanced_panel(
 def wide_core_panel(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = CORE_PATTERNS) -> DataFrame:
     """The current wide core release as a labelled panel, with a row for every person in every wave."""
     data = StudyData(spark, data_dir)
-    return wide.wide_panel(data.table(WIDE_CORE), patterns, data.table("value_labels"))
+    return wide.wide_panel(data.table(WIDE_CORE), patterns, data.table("value_labels"), CODED_FEATURES)
 
 
 def wide_mail_panel(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = SPENDING_PATTERNS) -> DataFrame:
@@ -80,7 +80,7 @@ def stata_panel(
     spark: SparkSession, data_dir: str, *, source: str = WIDE_CORE, patterns: Sequence[str] = CORE_PATTERNS
 ) -> DataFrame:
     """A wide release in Stata files as a panel, labelled by each file's own labels."""
-    return wide.stata_panel(StudyData(spark, data_dir).stata(source), patterns)
+    return wide.stata_panel(StudyData(spark, data_dir).stata(source), patterns, CODED_FEATURES)
 
 
 def wave_coverage(spark: SparkSession, data_dir: str, *, request: Request | str = BATCH) -> DataFrame:
@@ -98,7 +98,8 @@ def join_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_release_panels(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = CORE_PATTERNS) -> DataFrame:
     """The earlier (Stata) and the current wide core release side by side, with a status that shows revisions."""
     files = StudyData(spark, data_dir).stata(WIDE_CORE)
-    earlier, current = wide.stata_panel(files, patterns), wide_core_panel(spark, data_dir, patterns=patterns)
+    earlier = wide.stata_panel(files, patterns, CODED_FEATURES)
+    current = wide_core_panel(spark, data_dir, patterns=patterns)
     crowded = frequent_keys(files.read(["hhidpn"]).withColumn("hhidpn", pad_key(F.col("hhidpn"))), ["hhidpn"])
     in_both = [name for name in earlier.columns if name in current.columns and name not in PANEL_KEYS]
     status = (

@@ -22,7 +22,7 @@ from waveloom.sinks.csv import read_csv, write_csv
 from waveloom.sources.archive import Archive, open_archive
 from waveloom.sources.fixed_width import ReadOptions
 from waveloom.sources.stata import StataFiles
-from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL
+from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.study import CORE, LEGACY, MAIL, Study
 
 logger = logging.getLogger(__name__)
@@ -35,18 +35,23 @@ class WideSource:
     """A wide release and the shell patterns of the columns to take from it.
 
     ``location`` is a table if it ends in ``.parquet``, and then ``labels`` may name a table of value labels.
-    Otherwise it is a ``.dta`` file or a folder of them.
+    Otherwise it is a ``.dta`` file or a folder of them; with ``stata_source``, it is a data folder that holds the
+    Stata release of that name. ``coded`` names the features to return as text; by default, those that have labels.
     """
 
     location: str
     patterns: tuple[str, ...]
     labels: str | None = None
+    coded: tuple[str, ...] | None = None
+    stata_source: str | None = None
 
     def panel(self, spark: SparkSession) -> DataFrame:
+        if self.stata_source:
+            return stata_panel(StudyData(spark, self.location).stata(self.stata_source), self.patterns, self.coded)
         if not self.location.rstrip("/").endswith(".parquet"):
-            return stata_panel(StataFiles.at(spark, self.location), self.patterns)
+            return stata_panel(StataFiles.at(spark, self.location), self.patterns, self.coded)
         labels = spark.read.parquet(self.labels) if self.labels else None
-        return wide_panel(spark.read.parquet(self.location), self.patterns, labels)
+        return wide_panel(spark.read.parquet(self.location), self.patterns, labels, self.coded)
 
 
 @dataclass(frozen=True)
