@@ -5,7 +5,7 @@ gets a unique *address* from its shard and place, which tells repeated rows and
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from waveloom.llm.arrays import run_offsets
 from waveloom.llm.columns import slices_of
@@ -58,6 +58,11 @@ def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None)
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def _by_place(names: Sequence[str]) -> list[str]:
+    """Stand-ins for the way to and from Python workers, where a name must be unique and may not hold a dot."""
+    return [f"_{place}" for place in range(len(names))]
+
+
 def _sealed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -93,14 +98,17 @@ class Shards:
     """Stores ``rows`` when it is made. Task functions get a shard as the address of its first row and a table."""
 
     def __init__(self, rows: DataFrame, text: str, shard_bytes: int = SHARD_BYTES) -> None:
+        names = rows.columns
+
         def seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (batch[part] for batch in batches for part in slices_of(batch[text], shard_bytes))
+            named = (batch.rename_columns(names) for batch in batches)
+            parts = (batch[part] for batch in named for part in slices_of(batch[text], shard_bytes))
             for number, part in enumerate(parts, TaskContext.get().partitionId() << _SEQUENCE_BITS):
                 shard = {"shard": number << _PLACE_BITS, "text_bytes": part[text].nbytes, "rows": _sealed(part)}
                 yield pa.RecordBatch.from_pylist([shard])
 
         self.schema = rows.schema
-        sealed = rows.mapInArrow(seal, "shard bigint, text_bytes bigint, rows binary")
+        sealed = rows.toDF(*_by_place(names)).mapInArrow(seal, "shard bigint, text_bytes bigint, rows binary")
         self._stored = store(sealed, "shards", _SHARD_PARQUET)
         self.text_bytes = self._stored.agg(F.sum("text_bytes")).first()[0] or 0
 
@@ -117,12 +125,16 @@ class Shards:
         self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Run ``work`` on every shard together with the ``notes`` whose ``address`` lies in it."""
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names = _by_place(declared.names)
 
         def run(shard: pa.Table, own_notes: pa.Table) -> pa.Table:
-            return work(*next(_opened(shard)), own_notes)
+            return work(*next(_opened(shard)), own_notes).rename_columns(names)
 
         addressed = notes.withColumn("shard", F.col("address").bitwiseAND(-1 << _PLACE_BITS))
-        return self._stored.groupBy("shard").cogroup(addressed.groupBy("shard")).applyInArrow(run, schema)
+        together = self._stored.groupBy("shard").cogroup(addressed.groupBy("shard"))
+        fields = [StructField(name, field.dataType) for name, field in zip(names, declared)]
+        return together.applyInArrow(run, StructType(fields)).toDF(*declared.names)
 
     def with_leaders(
         self,
