@@ -64,17 +64,19 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _is_telling(toxic: int, clean: int, base_rate: float) -> bool:
-    """Whether uses lean to toxic texts strongly, and too consistently to be chance among millions of terms."""
-    if toxic <= 0 or toxic * (1 - base_rate) < _LEAST_ODDS_RATIO * clean * base_rate:
-        return False
+def _leans_toxic(toxic: int, clean: int, base_rate: float) -> bool:
+    return toxic >= 2 and toxic * (1 - base_rate) >= _LEAST_ODDS_RATIO * clean * base_rate
+
+
+def _is_beyond_chance(toxic: int, clean: int, base_rate: float) -> bool:
+    """Whether uses differ from the base rate by more than chance allows among millions of terms."""
     sides = (toxic, base_rate), (clean, 1 - base_rate)
     log_likelihood = sum(count * np.log(count / (toxic + clean) / rate) for count, rate in sides if count)
     return log_likelihood >= _LEAST_LOG_LIKELIHOOD
 
 
 def _learn_vocabulary(examples: DataFrame, max_terms: int) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """The words and the stems that mark toxic texts. A stem must do so by uses that no longer term explains."""
+    """The words and the stems that mark toxic texts. A stem must also do so where no longer term applies."""
     words = store(_word_counts(examples), "words")
     toxic_uses, clean_uses = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic_uses or not clean_uses:
@@ -93,10 +95,11 @@ def _learn_vocabulary(examples: DataFrame, max_terms: int) -> tuple[tuple[str, .
     is_frequent = F.col("toxic") >= float(_LEAST_LOG_LIKELIHOOD / -np.log(base_rate))
     shortlist = terms.where(F.col("in_several") & leans & is_frequent).orderBy(F.desc("toxic"), "term").limit(max_terms)
 
-    unexplained = {row.term: np.array([row.toxic, row.clean]) for row in shortlist.collect()}
+    telling = (row for row in shortlist.collect() if _is_beyond_chance(row.toxic, row.clean, base_rate))
+    unexplained = {row.term: np.array([row.toxic, row.clean]) for row in telling}
     chosen = []
     for term in sorted(unexplained, key=lambda term: (term.endswith("-"), -len(term), term)):
-        if _is_telling(*unexplained[term], base_rate):
+        if _leans_toxic(*unexplained[term], base_rate):
             chosen.append(term)
             for length in range(_SHORTEST_STEM, min(len(term.rstrip("-")), _LONGEST_STEM + 1)):
                 if (stem := f"{term[:length]}-") in unexplained:
