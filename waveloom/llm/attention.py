@@ -94,7 +94,7 @@ def train(instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, seed: in
     starts = offsets_of(sizes)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, _STEPS + 1 if len(sizes) else 0):
-        bags = random.integers(len(sizes), size=_BAGS_PER_STEP)
+        bags = random.choice(len(sizes), min(len(sizes), _BAGS_PER_STEP), replace=False)
         slopes = gradient(network, instances[ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])
         rate = _LEARNING_RATE * (1 - step / (_STEPS + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, slopes, means, squares):
