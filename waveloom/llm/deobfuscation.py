@@ -23,8 +23,9 @@ _LABEL = "[a-z0-9-]{1,63}+"
 _MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |_at_"
 _MARKED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|_dot_"
 _SPELLED_DOT = rf"(?: dot |{_MARKED_DOT})"
-# A plain "at" is an ordinary word unless a domain follows whose last dot is spelled out too.
-_PLAIN_AT = rf" at (?={_LABEL}(?:(?:\.|{_SPELLED_DOT}){_LABEL}){{0,4}}{_SPELLED_DOT}(?:{_COMMON_DOMAINS})\b)"
+_SPELLED_DOMAIN = rf"{_LABEL}(?:(?:\.|{_SPELLED_DOT}){_LABEL}){{0,4}}{_SPELLED_DOT}(?:{_COMMON_DOMAINS})\b"
+# A plain "at" is an ordinary word before an article, and unless a domain follows whose last dot is spelled out too.
+_PLAIN_AT = rf" at (?!(?:the|an?) )(?={_SPELLED_DOMAIN})"
 
 
 class Rewriter(NamedTuple):
