@@ -4,6 +4,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 the columns that they were given.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from waveloom.llm.secret_scan import redact_secrets
 from waveloom.llm.shards import store
 from waveloom.llm.tokenization import encode_texts
 from waveloom.llm.toxicity import score_toxicity
+from waveloom.session import build_session
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -72,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = store(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
