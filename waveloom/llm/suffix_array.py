@@ -44,6 +44,10 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     order[ranges(buckets[1:] - rising_counts, rising_counts)] = rising
 
     free = buckets[:-1].copy()
+    if len(data) and data[-1]:
+        # The empty suffix comes before all others and induces the last one.
+        order[free[data[-1]]] = len(data) - 1
+        free[data[-1]] += 1
     for byte in np.flatnonzero(np.diff(buckets)):
         # Lower buckets have induced the last suffix of each falling run of this byte. Longer ones sort later.
         seeds = order[buckets[byte] : free[byte]]
