@@ -8,8 +8,12 @@ are emitted, so a word of any length is encoded in a buffer of constant size.
 import codecs
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
-_NO_MERGE = 1 << 62
+import numpy as np
+import pyarrow as pa
+
+_NO_MERGE, _END = 1 << 29, -1
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
@@ -38,60 +42,70 @@ class WordEncoder:
     ) -> None:
         self.lookahead = sufficient_lookahead(merges)
         self._inner, self._final = inner, final
-        self._ranks = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
         self._merged = [vocabulary[left + right] for left, right in merges]
         self._lengths = {number: len(token) for token, number in vocabulary.items()}
         self._step = self.lookahead + max(self._lengths.values())
+        self._capacity = self._step + self.lookahead
 
-    def _merge(self, tokens: list[int]) -> list[int]:
+    def _merge(self, buffer: bytes | bytearray, last_ids: list[int]) -> list[int]:
         """Apply the earliest merge, leftmost first, until none applies."""
-        rank_of, merged = self._ranks.get, self._merged
-        ranks = [rank_of(left << 32 | right, _NO_MERGE) for left, right in zip(tokens, tokens[1:])]
-        while ranks and (rank := min(ranks)) != _NO_MERGE:
+        inner, ranks_after, merged = self._inner, self._ranks, self._merged
+        tokens = [inner[byte] for byte in buffer]
+        tokens[-1] = last_ids[buffer[-1]]
+        tokens.append(_END)
+        ranks = [ranks_after[left].get(right, _NO_MERGE) for left, right in pairwise(tokens)]
+        while (rank := min(ranks)) != _NO_MERGE:
             place = ranks.index(rank)
+            del tokens[place], ranks[place]
             token = tokens[place] = merged[rank]
-            del tokens[place + 1], ranks[place]
+            ranks[place] = ranks_after[token].get(tokens[place + 1], _NO_MERGE)
             if place:
-                ranks[place - 1] = rank_of(tokens[place - 1] << 32 | token, _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of(token << 32 | tokens[place + 1], _NO_MERGE)
+                ranks[place - 1] = ranks_after[tokens[place - 1]].get(token, _NO_MERGE)
+        tokens.pop()
         return tokens
 
-    def encode(self, word: Iterable[int]) -> Iterator[int]:
+    def stream(self, word: Iterable[int]) -> Iterator[int]:
         """The tokens of a non-empty stream of bytes, each emitted soon after it has become final."""
-        inner, capacity = self._inner, self.lookahead + self._step
-        pending: list[int] = []
+        buffer = bytearray()
         for byte in word:
-            if len(pending) == capacity:
+            if len(buffer) == self._capacity:
                 settled = 0
-                for token in self._merge(pending.copy()):
+                for token in self._merge(buffer, self._inner):
                     if settled + self._lengths[token] > self._step:
                         break
                     settled += self._lengths[token]
                     yield token
-                del pending[:settled]
-            pending.append(inner[byte])
-        pending[-1] = self._final[byte]
-        yield from self._merge(pending)
+                del buffer[:settled]
+            buffer.append(byte)
+        yield from self._merge(buffer, self._final)
+
+    def encode(self, word: bytes) -> Iterable[int]:
+        """:meth:`stream` for a word at hand. One that fits the buffer need not be copied into it byte by byte."""
+        return self._merge(word, self._final) if len(word) <= self._capacity else self.stream(word)
 
 
 class TextDecoder:
     """Turns ids into text as they come. Bytes that end within a character wait for the rest of it.
 
-    ``spellings`` holds the bytes of each id, and ``separator`` stands between any two. Unknown ids are skipped, and
-    bytes that are not UTF-8 become replacement characters.
+    ``spellings`` holds the bytes of each id, which begin with a separator of ``separator_length`` bytes that the first
+    token goes without. Unknown ids are skipped, and bytes that are not UTF-8 become replacement characters.
     """
 
-    def __init__(self, spellings: Mapping[int, bytes], separator: bytes) -> None:
-        self._spellings, self._separator = spellings, separator
+    def __init__(self, spellings: pa.BinaryArray, separator_length: int = 0) -> None:
+        self._spellings, self._unwanted = spellings, separator_length
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
-        self._lead = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
-        data = self._separator.join(filter(None, map(self._spellings.get, ids)))
-        if data:
-            data, self._lead = self._lead + data, self._separator
-        return self._characters.decode(data)
+    def feed(self, ids: np.ndarray) -> str:
+        spelled = self._spellings.take(ids[ids < len(self._spellings)])
+        _, offsets, data = spelled.buffers()
+        size = int(np.frombuffer(offsets, np.int32)[len(spelled)])
+        if not size:
+            return ""
+        start, self._unwanted = self._unwanted, 0
+        return self._characters.decode(data[start:size].to_pybytes())
 
     def finish(self) -> str:
         return self._characters.decode(b"", final=True)

@@ -5,6 +5,7 @@ of the ``tokenizers`` library with ``add_special_tokens=False``.
 """
 
 import json
+import re
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -26,11 +27,13 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
-# Below this code point, every Unicode version in use agrees on case, composition and what is a letter.
-_FIRST_UNSETTLED = "\u0530"
+# Beyond Latin, Greek, Cyrillic and common punctuation, versions of Unicode differ on case, composition and what is a
+# letter. Such text is normalized and split by the tables of the library that defines the file.
+_UNSETTLED = re.compile(r"[^\x00-\u052f\u2010-\u2027]")
 
-_CACHED_CHUNKS, _LONGEST_CACHED_CHUNK = 500_000, 48
+_CACHED_CHUNKS, _LONGEST_CACHED_CHUNK = 600_000, 48
 _CHARACTERS_AT_ONCE = _IDS_AT_ONCE = 1 << 16
 
 
@@ -45,48 +48,63 @@ class Tokenizer:
 
     def __init__(self, definition: dict, words: WordEncoder) -> None:
         model, self.words = definition["model"], words
-        self._word_pattern = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         no_model = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._unicode_rules = tokenizers.Tokenizer.from_str(json.dumps(definition | no_model))
         self._byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._special_pattern = regex.compile(r"\L<tokens>", tokens=self._special)
+        self._special_pattern = re.compile("|".join(map(re.escape, sorted(self._special, key=len, reverse=True))))
         self._cache: dict[str, bytes] = {}
 
         suffix = model["end_of_word_suffix"]
-        self._spelled = {number: token.encode() for token, number in (model["vocab"] | self._special).items()}
-        self._readable = {number: f"{token} ".encode() for token, number in self._special.items()} | {
+        spelled = {number: f" {token}".encode() for token, number in (model["vocab"] | self._special).items()}
+        readable = {number: f"{token} ".encode() for token, number in self._special.items()} | {
             number: self._bytes(token.removesuffix(suffix)) + b" " * token.endswith(suffix)
             for token, number in model["vocab"].items()
         }
+        self._spelled, self._readable = (
+            pa.array([table.get(number, b"") for number in range(max(table) + 1)]) for table in (spelled, readable)
+        )
 
     def _bytes(self, spelled: str) -> bytes:
         return bytes(map(self._byte_of.__getitem__, spelled))
 
-    def _split(self, chunk: str) -> list[bytes]:
-        """The normalized words of a chunk."""
-        if chunk.isascii() or max(chunk) < _FIRST_UNSETTLED:
-            # Characters are lowered one by one, so a sigma never takes its final form.
-            normalized = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-            return [word.encode() for word in self._word_pattern.findall(normalized)]
-        normalized = self._unicode_rules.normalizer.normalize_str(chunk)
-        return [self._bytes(word) for word, _ in self._unicode_rules.pre_tokenizer.pre_tokenize_str(normalized)]
+    def _normalized(self, text: str) -> str:
+        """Composed and in lower case. White space needs no care, because no word holds any."""
+        if _UNSETTLED.search(text):
+            return self._unicode_rules.normalizer.normalize_str(text)
+        # Characters are lowered one by one, so a sigma never takes its final form.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [token for word in self._split(chunk) for token in self.words.encode(word)]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+    def _split(self, chunk: str) -> list[str]:
+        if not chunk.isascii() and _UNSETTLED.search(chunk):
+            return [chunk[start:end] for _, (start, end) in self._unicode_rules.pre_tokenizer.pre_tokenize_str(chunk)]
+        return [chunk] if chunk.isalpha() else _WORD.findall(chunk)
+
+    def _remembered(self, chunk: str, packed: bytes) -> bytes:
         if len(chunk) <= _LONGEST_CACHED_CHUNK:
             if len(self._cache) == _CACHED_CHUNKS:
-                self._cache.clear()
+                # Frequent chunks were seen early, so the later half makes room.
+                for _ in range(_CACHED_CHUNKS // 2):
+                    self._cache.popitem()
             self._cache[chunk] = packed
         return packed
 
+    def _encode_word(self, word: str) -> bytes:
+        ids = tuple(self.words.encode(word.encode()))
+        return self._remembered(word, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        words = self._split(chunk)
+        if words == [chunk]:
+            return self._encode_word(chunk)
+        return self._remembered(chunk, b"".join([self._cache.get(word) or self._encode_word(word) for word in words]))
+
     def _encode_range(self, text: str, start: int, end: int) -> Iterator[bytes]:
         cached = self._cache.get
         while start < end:
             space = text.find(" ", start + _CHARACTERS_AT_ONCE, end)
             stop = end if space < 0 else space
-            chunks = text[start:stop].replace("\n", " ").split(" ")
+            chunks = self._normalized(text[start:stop]).replace("\n", " ").split(" ")
             yield b"".join([cached(chunk) or self._encode_chunk(chunk) for chunk in chunks if chunk])
             start = stop
 
@@ -103,11 +121,11 @@ class Tokenizer:
 
         With ``readable`` it restores the normalized text instead, with a space after every word.
         """
-        return TextDecoder(self._readable, b"") if readable else TextDecoder(self._spelled, b" ")
+        return TextDecoder(self._readable) if readable else TextDecoder(self._spelled, separator_length=1)
 
     def decode(self, packed: bytes, readable: bool = False) -> str:
         ids, decoder = np.frombuffer(packed, "<u4"), self.decoder(readable)
-        pieces = [decoder.feed(ids[at : at + _IDS_AT_ONCE].tolist()) for at in range(0, len(ids), _IDS_AT_ONCE)]
+        pieces = [decoder.feed(ids[at : at + _IDS_AT_ONCE]) for at in range(0, len(ids), _IDS_AT_ONCE)]
         return "".join([*pieces, decoder.finish()])
 
 
@@ -119,7 +137,7 @@ def load_tokenizer(path: str) -> Tokenizer:
             "normalizer": {"normalizers": normalizers},
             "pre_tokenizer": {
                 "pretokenizers": [
-                    {"type": "Split", "behavior": "Removed", "invert": True},
+                    {"type": "Split", "pattern": {"Regex": _WORD.pattern}, "behavior": "Removed", "invert": True},
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
