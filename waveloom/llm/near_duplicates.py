@@ -1,9 +1,9 @@
 """Group documents whose sets of word shingles are similar, by an exact Jaccard join.
 
-1. Shingles are ordered from rare to frequent by counts over the whole corpus. Two similar sets share a shingle among
-   their first few, their *prefixes*, and boilerplate stays out of those.
-2. Equal sets become one. A set goes to the group of each leader of its prefix, so similar sets meet in some group. A
-   set whose prefix is shared with nobody goes nowhere.
+1. Shingles are ordered from rare to frequent by counts over the whole corpus. Two similar sets share several shingles
+   among their first few, their *prefixes*, and boilerplate stays out of those.
+2. Equal sets become one. A set goes to the group of each leader of its prefix, so similar sets meet in some group. It
+   may skip the leaders of a few shingles, so one that shares only stray phrases goes nowhere.
 3. Each group is joined by :class:`SetIndex`. A group too large for a task is cut into blocks, and each pair of blocks
    is joined by itself. A link counts only under the lowest leader that its two ends have in common.
 4. Tasks return counts of links and a spanning forest, never the pairs, and the forests are merged into components.
@@ -115,6 +115,28 @@ def _frequency_levels(shards: Shards, text: str, words: int) -> np.ndarray:
     return levels.ravel()
 
 
+def _spare_shingles(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many shingles of its prefix a set may ignore: a small part of those that it shares with any similar set."""
+    return (sizes * float(threshold**2 / 16)).astype(np.int64)
+
+
+def _long_prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Each shingle added to the prefixes is one more that similar sets share there. These outlast what both ignore."""
+    largest_partners = sizes * threshold.denominator // threshold.numerator
+    spare = _spare_shingles(sizes, threshold) + _spare_shingles(largest_partners, threshold)
+    return np.minimum(prefix_lengths(sizes, threshold) + spare, sizes)
+
+
+def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> pa.ListArray:
+    """Each row's distinct leaders, without those that lead the fewest of its shingles, ``spare`` in all at most."""
+    led = pa.table({"row": rows, "leader": leaders}).group_by(["row", "leader"], use_threads=False)
+    led = led.aggregate([([], "count_all")]).sort_by([(name, "ascending") for name in ("row", "count_all", "leader")])
+    rows, running = led["row"].to_numpy(), offsets_of(led["count_all"].to_numpy())
+    is_main = running[1:] - running[np.searchsorted(rows, rows)] > spare[rows]
+    counts = np.bincount(rows[is_main], minlength=len(spare))
+    return pa.ListArray.from_arrays(offsets_of(counts), led["leader"].to_numpy()[is_main])
+
+
 def _describe(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
     """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text."""
     words, threshold = options.words, options.exact_threshold
@@ -124,25 +146,24 @@ def _describe(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> D
         sets = shingle_sets(rows[text], words)
         sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
         ranked = levels[shingles & (len(levels) - 1)].astype(np.uint64) << 56 | shingles >> 8
-        offsets, lengths = offsets_of(sizes), prefix_lengths(sizes, threshold)
+        offsets, lengths = offsets_of(sizes), _long_prefix_lengths(sizes, threshold)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             ranked[start:end].sort()
         return _Prefixes(mix(ranked[ranges(offsets[:-1], lengths)]), np.repeat(np.arange(len(sets)), lengths), sets)
 
     def describe(address: int, rows: pa.Table, prefixes: _Prefixes, leaders: np.ndarray) -> pa.Table:
-        is_shared = leaders != UNSHARED
-        named = pa.table({"row": prefixes.holders[is_shared], "leader": leaders[is_shared]})
-        named = named.group_by(["row", "leader"], use_threads=False).aggregate([]).sort_by("row")
-        counts = np.bincount(named["row"].to_numpy(), minlength=len(rows))
-        digests = [xxhash.xxh3_128_digest(own) if count else None for own, count in zip(prefixes.sets, counts)]
+        is_shared, sizes = leaders != UNSHARED, np.array([len(own) for own in prefixes.sets])
+        main = _main_leaders(prefixes.holders[is_shared], leaders[is_shared], _spare_shingles(sizes, threshold))
+        is_candidate = main.value_lengths().to_numpy() > 0
+        digests = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(prefixes.sets, is_candidate)]
         return pa.table(
             {
                 "address": address + np.arange(len(rows)),
                 "doc_id": rows[doc_id].cast(pa.int64()),
-                "n_shingles": [len(own) for own in prefixes.sets],
+                "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "leaders": pa.ListArray.from_arrays(offsets_of(counts), named["leader"].to_numpy()),
-                "text": pc.if_else(counts > 0, rows[text], None),
+                "leaders": main,
+                "text": pc.if_else(is_candidate, rows[text], None),
             }
         )
 
