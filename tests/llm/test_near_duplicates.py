@@ -12,9 +12,11 @@ from tests.llm.brute_force import jaccard_groups
 from tests.llm.corpora import ODD_TEXTS, edited, made_up_words, numbered, prose, table_of, texts_in
 from tests.support import assert_same_rows
 from waveloom import RequestError
+from waveloom.llm import join_groups
 from waveloom.llm.jobs import near_duplicate_groups
-from waveloom.llm.near_duplicates import JoinOptions, drop_near_duplicates, jaccard_join
+from waveloom.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from waveloom.llm.set_index import SetIndex
+from waveloom.llm.shingles import JoinOptions
 
 SMALL_TASKS = {"shard_bytes": 6000, "block_sets": 25, "block_shingles": 2000}
 
@@ -24,7 +26,7 @@ def index_of(sets, threshold):
     return SetIndex(tokens, np.array([len(own) for own in sets]), threshold)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 14), min_size=1), st.booleans()), min_size=1, max_size=25),
     st.sampled_from([Fraction(1, 3), Fraction(3, 5), Fraction(3, 4), Fraction(1)]),
@@ -76,6 +78,30 @@ def test_components_and_links_are_exact_however_the_work_is_cut(spark, rows, opt
     assert_same_rows(jaccard_join(table_of(spark, rows), options).drop("is_first"), expected)
 
 
+def test_long_texts_around_the_threshold_lose_no_link(spark):
+    chance, texts = random.Random(4), []
+    passages = [" ".join(made_up_words(chance, chance.randint(6, 60))) for _ in range(60)]
+    for _ in range(12):
+        own = chance.sample(passages, 14)
+        for _ in range(12):
+            kept = own[chance.randint(0, 2) :] + chance.sample(passages, chance.randint(0, 1))
+            texts.append(edited(chance, " ".join(kept), chance.randint(0, 6)))
+    chance.shuffle(texts)
+    groups = jaccard_join(numbered(spark, texts), JoinOptions(**SMALL_TASKS))
+    assert_same_rows(groups.drop("is_first"), jaccard_groups(list(enumerate(texts))))
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    dealt, deal = [], join_groups._deal_to_cells
+    monkeypatch.setattr(join_groups, "_deal_to_cells", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    chance = random.Random(5)
+    original = prose(chance, 16)
+    crowd = numbered(spark, (f"{edited(chance, original, 1)} {number}" for number in range(5000)))
+    groups = jaccard_join(crowd, JoinOptions(block_sets=100))
+    assert_same_rows(groups.groupBy("component_id", "n_links").count(), [(0, 4999, 5000)])
+    assert dealt[0].count() <= 2 * 5000
+
+
 def test_the_threshold_itself_links(spark):
     own = [f"w{number}" for number in range(104)]
     texts = [" ".join(own[:79]), " ".join(own), " ".join(own[26:])]

@@ -36,7 +36,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return computed.drop(*computed.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 
 
-def slices_of(texts: pa.Array, size: int) -> Iterator[slice]:
+def slices_of(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices that hold about ``size`` bytes of text, or one longer text."""
     # Each row counts for a few bytes more, which bounds the slices of empty texts too.
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 64)[:-1]

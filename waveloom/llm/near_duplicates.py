@@ -1,173 +1,21 @@
 """Group documents whose sets of word shingles are similar, by an exact Jaccard join.
 
-1. Shingles are ordered from rare to frequent by counts over the whole corpus. Two similar sets share several shingles
-   among their first few, their *prefixes*, and boilerplate stays out of those.
-2. Equal sets become one. A set goes to the group of each leader of its prefix, so similar sets meet in some group. It
-   may skip the leaders of a few shingles, so one that shares only stray phrases goes nowhere.
-3. Each group is joined by :class:`SetIndex`. A group too large for a task is cut into blocks, and each pair of blocks
-   is joined by itself. A link counts only under the lowest leader that its two ends have in common.
-4. Tasks return counts of links and a spanning forest, never the pairs, and the forests are merged into components.
-
-Shingles are compared by 64-bit hashes.
+1. :mod:`waveloom.llm.join_candidates` finds the documents that may have a partner, and groups in which they meet it.
+2. Equal sets become one.
+3. :mod:`waveloom.llm.join_groups` joins each group with the skipping index of :mod:`waveloom.llm.set_index`.
+4. Its tasks return counts of links and spanning forests, never the pairs, and the forests are merged into components.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.errors import RequestError
-from waveloom.llm.arrays import bytes_of, hash_windows, mix, offsets_of, ranges, run_offsets, split_words
-from waveloom.llm.exchange import UNSHARED, pack, unpack
-from waveloom.llm.set_index import SetIndex, prefix_lengths
-from waveloom.llm.shards import SHARD_BYTES, Shards, store
+from waveloom.llm.join_candidates import describe_rows
+from waveloom.llm.join_groups import link_sets
+from waveloom.llm.shards import Shards, store
+from waveloom.llm.shingles import JoinOptions
 from waveloom.operators.components import connected_components
-from waveloom.runtime.bounded import lookup_side
-
-# Shingles are counted in a table of hashed counters, of which tasks get one byte each: 16 MB at most.
-_MIN_COUNTER_BITS, _MAX_COUNTER_BITS = 16, 24
-_COUNTER_PARTS = 256
-
-_DESCRIPTIONS = "address bigint, doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, text string"
-_FOREST = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
-
-
-@dataclass(frozen=True)
-class JoinOptions:
-    """Documents link when the Jaccard similarity of their shingles of ``words`` words is at least ``threshold``.
-
-    The other fields size the tasks and never change a result: the bytes of text in a shard, and the sets and the
-    shingles in a block.
-    """
-
-    words: int = 5
-    threshold: float = 0.75
-    shard_bytes: int = SHARD_BYTES
-    block_sets: int = 768
-    block_shingles: int = 400_000
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.threshold <= 1:
-            raise RequestError("shingles need a word or more, and the threshold must be above 0 and at most 1")
-
-    @property
-    def exact_threshold(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-
-class _Prefixes(NamedTuple):
-    keys: np.ndarray
-    holders: np.ndarray
-    sets: list[np.ndarray]
-
-
-def shingle_sets(texts: pa.ChunkedArray, words: int) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct shingles, ignoring the case of A to Z."""
-    found = split_words(*bytes_of(pc.ascii_lower(texts)))
-    # Blanks after each text keep shingles within it, and fill up the only shingle of a text that is too short.
-    starts = offsets_of(found.counts + words - 1)
-    spaced = np.zeros(starts[-1], np.uint64)
-    spaced[ranges(starts[:-1], found.counts)] = found.hashes
-    hashes = mix(hash_windows(spaced, words))
-    counts = np.maximum(found.counts - words + 1, found.counts > 0)
-    sets = []
-    for start, count in zip(starts.tolist(), counts.tolist()):
-        shingles = np.sort(hashes[start : start + count])
-        is_repeat = shingles[1:] == shingles[:-1]
-        sets.append(shingles[np.append(True, ~is_repeat)] if is_repeat.any() else shingles)
-    return sets
-
-
-def _frequency_levels(shards: Shards, text: str, words: int) -> np.ndarray:
-    """For each value of a shingle's low bits, a byte that rises with how many documents have such shingles."""
-    size = 1 << min(max((shards.text_bytes >> 8).bit_length(), _MIN_COUNTER_BITS), _MAX_COUNTER_BITS)
-
-    def count(own_shards: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
-        counters = np.zeros(size, np.uint32)
-        for _, rows in own_shards:
-            shingles = np.concatenate(shingle_sets(rows[text], words))
-            np.add.at(counters, (shingles & (size - 1)).astype(np.intp), np.uint32(1))
-        parts = counters.reshape(_COUNTER_PARTS, -1)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.table({"part": used, "counters": pa.array([pack(parts[part]) for part in used], pa.binary())})
-
-    def grade(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (unpack(packed.as_py(), np.uint32) for batch in batches for packed in batch["counters"])
-        totals = sum(counts, np.int64(0))
-        # Rare shingles fill all counters about evenly, so only what rises above that floor tells anything.
-        excess = np.maximum(totals - np.quantile(totals, 0.01), 0)
-        graded = np.minimum(8 * np.log2(1 + excess), 255).astype(np.uint8)
-        yield pa.record_batch({"part": [key[0].as_py()], "levels": [pack(graded)]})
-
-    graded = shards.scan(count, "part bigint, counters binary").groupBy("part")
-    levels = np.zeros((_COUNTER_PARTS, size // _COUNTER_PARTS), np.uint8)
-    for part, packed in graded.applyInArrow(grade, "part bigint, levels binary").collect():
-        levels[part] = unpack(packed, np.uint8)
-    return levels.ravel()
-
-
-def _spare_shingles(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """How many shingles of its prefix a set may ignore: a small part of those that it shares with any similar set."""
-    return (sizes * float(threshold**2 / 16)).astype(np.int64)
-
-
-def _long_prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Each shingle added to the prefixes is one more that similar sets share there. These outlast what both ignore."""
-    largest_partners = sizes * threshold.denominator // threshold.numerator
-    spare = _spare_shingles(sizes, threshold) + _spare_shingles(largest_partners, threshold)
-    return np.minimum(prefix_lengths(sizes, threshold) + spare, sizes)
-
-
-def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> pa.ListArray:
-    """Each row's distinct leaders, without those that lead the fewest of its shingles, ``spare`` in all at most."""
-    led = pa.table({"row": rows, "leader": leaders}).group_by(["row", "leader"], use_threads=False)
-    led = led.aggregate([([], "count_all")]).sort_by([(name, "ascending") for name in ("row", "count_all", "leader")])
-    rows, running = led["row"].to_numpy(), offsets_of(led["count_all"].to_numpy())
-    is_main = running[1:] - running[np.searchsorted(rows, rows)] > spare[rows]
-    counts = np.bincount(rows[is_main], minlength=len(spare))
-    return pa.ListArray.from_arrays(offsets_of(counts), led["leader"].to_numpy()[is_main])
-
-
-def _describe(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
-    """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text."""
-    words, threshold = options.words, options.exact_threshold
-    levels = _frequency_levels(shards, text, words)
-
-    def find_prefixes(rows: pa.Table) -> _Prefixes:
-        sets = shingle_sets(rows[text], words)
-        sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
-        ranked = levels[shingles & (len(levels) - 1)].astype(np.uint64) << 56 | shingles >> 8
-        offsets, lengths = offsets_of(sizes), _long_prefix_lengths(sizes, threshold)
-        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-            ranked[start:end].sort()
-        return _Prefixes(mix(ranked[ranges(offsets[:-1], lengths)]), np.repeat(np.arange(len(sets)), lengths), sets)
-
-    def describe(address: int, rows: pa.Table, prefixes: _Prefixes, leaders: np.ndarray) -> pa.Table:
-        is_shared, sizes = leaders != UNSHARED, np.array([len(own) for own in prefixes.sets])
-        main = _main_leaders(prefixes.holders[is_shared], leaders[is_shared], _spare_shingles(sizes, threshold))
-        is_candidate = main.value_lengths().to_numpy() > 0
-        digests = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(prefixes.sets, is_candidate)]
-        return pa.table(
-            {
-                "address": address + np.arange(len(rows)),
-                "doc_id": rows[doc_id].cast(pa.int64()),
-                "n_shingles": sizes,
-                "digest": pa.array(digests, pa.binary()),
-                "leaders": main,
-                "text": pc.if_else(is_candidate, rows[text], None),
-            }
-        )
-
-    return store(shards.with_leaders(find_prefixes, describe, _DESCRIPTIONS), "descriptions")
 
 
 def _distinct_sets(candidates: DataFrame) -> DataFrame:
@@ -182,80 +30,11 @@ def _distinct_sets(candidates: DataFrame) -> DataFrame:
     return store(sets, "sets")
 
 
-def _deal_to_cells(sets: DataFrame, options: JoinOptions) -> DataFrame:
-    """Send each set to a ``cell`` for each of its leaders. Small groups share cells.
-
-    In a large group, a set goes to one cell for each block, its own included. ``side`` is 0 where a block meets
-    itself, and otherwise tells the two blocks apart.
-    """
-    members = sets.withColumn("leader", F.explode("leaders"))
-    blocks = F.ceil(F.greatest(F.count("*") / options.block_sets, F.sum("n_shingles") / options.block_shingles))
-    groups = members.groupBy("leader").agg(F.least(blocks, F.count("*")).alias("blocks"))
-    members = members.join(lookup_side(groups.where("blocks > 1")), "leader", "left").fillna({"blocks": 1})
-
-    load = F.size("leaders") * (F.col("n_shingles") / options.block_shingles + 1 / options.block_sets)
-    cell_count = math.ceil(sets.agg(F.sum(load)).first()[0] or 1)
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other_block")
-    pair = F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
-    cell = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(pair, F.lit(cell_count)))
-    return members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        cell.alias("cell"), "leader", F.signum(own - other).alias("side"), "node", "copies", "leaders", "text"
-    )
-
-
-def _join_group(members: pa.Table, sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """For the members that have links here: their node, the lowest node they reach, and their links to documents."""
-    leader = members["leader"][0].as_py()
-    nodes, sides, copies = (members[name].to_numpy() for name in ("node", "side", "copies"))
-    lower_leaders = [[other for other in own if other < leader] for own in members["leaders"].to_pylist()]
-    followers = defaultdict(lambda: np.zeros(len(nodes), bool))
-    for member, own in enumerate(lower_leaders):
-        for other in own:
-            followers[other][member] = True
-
-    def rivals(member: int) -> np.ndarray:
-        """The members whose link with this one, if any, is to be counted here and from this end."""
-        is_rival = sides > sides[member] if sides[member] else nodes > nodes[member]
-        for other in lower_leaders[member]:
-            is_rival &= ~followers[other]
-        return is_rival
-
-    roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    has_rivals = np.array([rivals(member).any() for member in range(len(nodes))])
-    if has_rivals.any():
-        index = SetIndex(np.concatenate(sets), np.array([len(own) for own in sets]), threshold)
-        for member, is_similar in index.answers(has_rivals):
-            partners = np.flatnonzero(is_similar & rivals(member))
-            links[member] += copies[partners].sum()
-            links[partners] += copies[member]
-            if (roots[partners] != roots[member]).any():
-                joined = np.append(roots[partners], roots[member])
-                roots[np.isin(roots, joined)] = joined.min()
-    return np.stack([nodes, roots, links])[:, links > 0]
-
-
-def _link_sets(sets: DataFrame, options: JoinOptions) -> DataFrame:
-    words, threshold = options.words, options.exact_threshold
-
-    def join_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("leader")
-        sizes = np.diff(run_offsets(cell["leader"].to_numpy()))
-        cell, edges = cell.filter(np.repeat(sizes > 1, sizes)), offsets_of(sizes[sizes > 1]).tolist()
-        if not cell.num_rows:
-            return _FOREST.empty_table()
-        shingles = shingle_sets(cell["text"], words)
-        found = [_join_group(cell[start:end], shingles[start:end], threshold) for start, end in zip(edges, edges[1:])]
-        return pa.table(list(np.hstack(found)), _FOREST)
-
-    cells = _deal_to_cells(sets, options).groupBy("cell")
-    return store(cells.applyInArrow(join_cell, "node bigint, root bigint, links bigint"), "forest")
-
-
 def _classify(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
-    described = _describe(shards, options, doc_id, text)
+    described = describe_rows(shards, options, doc_id, text)
     candidates, alone = described.where("digest IS NOT NULL"), described.where("digest IS NULL")
     sets = _distinct_sets(candidates)
-    forest = _link_sets(sets, options)
+    forest = link_sets(sets.drop("digest", "first"), options)
     components = connected_components(forest.selectExpr("node AS a", "root AS b"))
     linked = (
         sets.join(components, "node", "left")
