@@ -14,7 +14,7 @@ from waveloom.llm.personal_data import personal_spans, redact_personal_data
 PIECES = [*"@.+-_ ()a07é５​", "255", "256", "1.2", "b.c", "a@b", "4111 1111", "0000", "+1 ", " one", " [at] "]
 
 
-@settings(max_examples=2500, deadline=None)
+@settings(max_examples=2500)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
     spans = personal_spans(text)

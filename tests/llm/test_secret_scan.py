@@ -34,7 +34,7 @@ def wallet_key():
     return spelled(int.from_bytes(payload + sha256(sha256(payload).digest()).digest()[:4]), alphabet, 111)
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_the_prefilter_loses_and_adds_no_match(text):
     assert [span[:3] for span in SCANNER(text) if span.is_base] == matches(text, SECRET_PATTERNS)

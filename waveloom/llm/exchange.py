@@ -1,21 +1,31 @@
-"""Let groups of rows learn the lowest value that any of them holds for a key.
+"""Let groups of rows learn the lowest value that any of them offers for a key.
 
 It is an aggregation and a join back, for keys so numerous that a Spark row for each would outweigh the corpus. Every
 group asks about each of its keys once, so a key held by a third of all documents still comes only once per group.
 Keys are dealt to buckets by hash, and what one group has for one bucket travels as a single compressed row.
+
+With very many buckets, such a row would again hold a single key. Questions then reach their bucket in several hops,
+one digit of its number at a time, and are combined at each stop.
 """
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
-from waveloom.llm.arrays import offsets_of, run_offsets
+from waveloom.llm.arrays import mix, offsets_of, run_offsets
+
+QUESTIONS = "asker bigint, stop bigint, count bigint, buckets binary, keys binary, offers binary"
+_ANSWERS = "asker bigint, stop bigint, lowest binary"
 
-QUESTIONS = "asker bigint, bucket bigint, keys binary, offers binary"
+# The most rows that one group sends. Two hops serve some hundreds of terabytes of text.
+FAN_OUT = 4096
 
-# The answer for a key that no other group asked about.
+# The answer for a key for which there is nothing but the asker's own offer.
 UNSHARED = np.iinfo(np.int64).max
 
 
@@ -29,43 +39,78 @@ def unpack(packed: bytes, dtype: DTypeLike) -> np.ndarray:
     return planes.T.ravel().view(dtype)
 
 
-def ask(asker: int, buckets: np.ndarray, keys: np.ndarray, offers: np.ndarray) -> pa.Table:
-    """The questions of one group: its distinct ``keys``, each with its bucket and the group's own lowest value."""
-    order = np.argsort(buckets, kind="stable")
-    edges = run_offsets(buckets[order])
-    parts = [order[start:end] for start, end in zip(edges, edges[1:])]
-    return pa.table(
-        {
-            "asker": np.full(len(parts), asker, np.int64),
-            "bucket": buckets[order[edges[:-1]]].astype(np.int64),
-            "keys": pa.array([pack(keys[part]) for part in parts], pa.binary()),
-            "offers": pa.array([pack(offers[part]) for part in parts], pa.binary()),
+class Tally:
+    """The distinct ``keys`` of one group, each with its bucket and the lowest of its ``offers``."""
+
+    def __init__(self, buckets: np.ndarray, keys: np.ndarray, offers: np.ndarray) -> None:
+        self._order = np.argsort(keys)
+        edges = run_offsets(keys[self._order])
+        firsts, self._counts, offers = self._order[edges[:-1]], np.diff(edges), offers[self._order]
+        self.buckets, self.keys = buckets[firsts].astype(np.uint32), keys[firsts]
+        self.offers = np.minimum.reduceat(offers, edges[:-1])
+        self._is_contested = np.maximum.reduceat(offers, edges[:-1]) > self.offers
+
+    def lowest(self, elsewhere: np.ndarray | int = UNSHARED) -> np.ndarray:
+        """The answer for each key as it was given, from those that other groups gave for the distinct ones."""
+        by_key = np.minimum(elsewhere, np.where(self._is_contested, self.offers, UNSHARED))
+        answers = np.empty(len(self._order), np.int64)
+        answers[self._order] = np.repeat(by_key, self._counts)
+        return answers
+
+
+class Exchange:
+    """The route for keys of one type. Equal keys must be given the same one of ``bucket_count`` buckets."""
+
+    def __init__(self, key_type: DTypeLike, least_buckets: int, fan_out: int = FAN_OUT) -> None:
+        self._types = {"buckets": np.uint32, "keys": key_type, "offers": np.int64}
+        self._hops = math.ceil(math.log(max(least_buckets, 2), fan_out))
+        self._base = math.ceil(max(least_buckets, 1) ** (1 / self._hops))
+        self.bucket_count = self._base**self._hops
+
+    def _next_stops(self, asker: int, tally: Tally, hop: int) -> np.ndarray:
+        place = asker if hop else int(mix(np.array([asker]).view(np.uint64))[0]) % self.bucket_count
+        unit = self._base**hop
+        return place + (tally.buckets.astype(np.int64) // unit % self._base - place // unit % self._base) * unit
+
+    def ask(self, asker: int, tally: Tally, hop: int = 0) -> pa.Table:
+        """The ``QUESTIONS`` of one group."""
+        stops = self._next_stops(asker, tally, hop)
+        order = np.argsort(stops, kind="stable")
+        edges = run_offsets(stops[order])
+        packed = {
+            name: pa.array([pack(values[order[start:end]]) for start, end in pairwise(edges)], pa.binary())
+            for name, values in zip(self._types, (tally.buckets, tally.keys, tally.offers))
         }
-    )
-
-
-def answer(questions: DataFrame, key_type: DTypeLike) -> DataFrame:
-    """The answers to all questions, to be grouped by ``asker`` and passed to :func:`read_answers`."""
-
-    def answer_bucket(bucket: pa.Table) -> pa.Table:
-        asked = [unpack(packed.as_py(), key_type) for packed in bucket["keys"]]
-        keys = np.concatenate(asked)
-        offers = np.concatenate([unpack(packed.as_py(), np.int64) for packed in bucket["offers"]])
-        order = np.argsort(keys)
-        edges = run_offsets(keys[order])
-        askers = np.diff(edges)
-        lowest = np.where(askers > 1, np.minimum.reduceat(offers[order], edges[:-1]), UNSHARED)
-        offers[order] = np.repeat(lowest, askers)
-        replies = np.split(offers, offsets_of([len(part) for part in asked])[1:-1])
-        return bucket.select(["asker", "bucket"]).append_column("lowest", pa.array(map(pack, replies), pa.binary()))
-
-    return questions.groupBy("bucket").applyInArrow(answer_bucket, "asker bigint, bucket bigint, lowest binary")
-
-
-def read_answers(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
-    """The lowest value or ``UNSHARED`` for each key of one group, which must list them as it did for :func:`ask`."""
-    lowest = np.full(len(buckets), UNSHARED)
-    if len(buckets):
-        replies = [unpack(packed.as_py(), np.int64) for packed in answers.sort_by("bucket")["lowest"]]
-        lowest[np.argsort(buckets, kind="stable")] = np.concatenate(replies)
-    return lowest
+        askers = np.full(len(edges) - 1, asker, np.int64)
+        return pa.table({"asker": askers, "stop": stops[order[edges[:-1]]], "count": np.diff(edges), **packed})
+
+    def read(self, asker: int, tally: Tally, answers: pa.Table, hop: int = 0) -> np.ndarray:
+        """The lowest offer or ``UNSHARED`` for each key that ``tally`` was given, from the answers to its group."""
+        elsewhere = np.full(len(tally.keys), UNSHARED)
+        if answers.num_rows:
+            replies = [unpack(packed.as_py(), np.int64) for packed in answers.sort_by("stop")["lowest"]]
+            elsewhere[np.argsort(self._next_stops(asker, tally, hop), kind="stable")] = np.concatenate(replies)
+        return tally.lowest(elsewhere)
+
+    def _combined(self, questions: pa.Table) -> Tally:
+        columns = ([unpack(packed.as_py(), own) for packed in questions[name]] for name, own in self._types.items())
+        return Tally(*map(np.concatenate, columns))
+
+    def answer(self, questions: DataFrame, hop: int = 1) -> DataFrame:
+        """The answers to all questions, to be grouped by ``asker`` and passed to :meth:`read`."""
+
+        def reply(asked: pa.Table, lowest: np.ndarray) -> pa.Table:
+            replies = map(pack, np.split(lowest, offsets_of(asked["count"].to_numpy())[1:-1]))
+            return asked.select(["asker", "stop"]).append_column("lowest", pa.array(replies, pa.binary()))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return self.ask(asked["stop"][0].as_py(), self._combined(asked), hop)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return reply(asked, self.read(asked["stop"][0].as_py(), self._combined(asked), answers, hop))
+
+        at_stops = questions.groupBy("stop")
+        if hop == self._hops:
+            return at_stops.applyInArrow(lambda asked: reply(asked, self._combined(asked).lowest()), _ANSWERS)
+        from_further = self.answer(at_stops.applyInArrow(pass_on, QUESTIONS), hop + 1)
+        return at_stops.cogroup(from_further.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)

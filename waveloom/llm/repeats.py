@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from waveloom.errors import RequestError
 from waveloom.llm.arrays import binary_array, bytes_of, eight_bytes, hash_windows, mix, offsets_of, ranges, run_offsets
-from waveloom.llm.exchange import QUESTIONS, UNSHARED, answer, ask, read_answers
+from waveloom.llm.exchange import QUESTIONS, UNSHARED, Exchange, Tally
 from waveloom.llm.shards import SHARD_BYTES, Shards, store
 from waveloom.llm.suffix_array import common_prefixes, suffix_array
 from waveloom.runtime.bounded import lookup_side
@@ -142,15 +142,14 @@ class _SortedCell:
         self._firsts = np.flatnonzero(common_prefixes(self._data, self._order, length) < length)
         self.earliest = np.minimum.reduceat(owners[passage[is_window]], self._firsts)
 
-    def windows(self) -> np.ndarray:
-        return sliding_window_view(self._data, self._length)[self._order[self._firsts]].ravel().view(f"S{self._length}")
-
-    def buckets(self, count: int) -> np.ndarray:
+    def tally(self, bucket_count: int) -> Tally:
+        """The windows themselves as keys, each offering its earliest document."""
         words, starts = eight_bytes(self._data), self._order[self._firsts]
         hashes = np.zeros(len(starts), np.uint64)
         for skipped in range(0, self._length, 8):
             hashes = mix(hashes + words[starts + min(skipped, self._length - 8)])
-        return hashes % np.uint64(count)
+        windows = sliding_window_view(self._data, self._length)[starts].ravel().view(f"S{self._length}")
+        return Tally(hashes % np.uint64(bucket_count), windows, self.earliest)
 
     def repeats(self) -> pa.Table:
         """The byte ranges that are covered by windows of an earlier document."""
@@ -168,18 +167,19 @@ class _SortedCell:
 
 def _find_repeats(passages: DataFrame, length: int, cell_bytes: int) -> DataFrame:
     cells, part_count = _deal_to_cells(passages, cell_bytes)
+    exchange = Exchange(f"S{length}", part_count)
 
-    def offer_windows(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        cell = _SortedCell(rows, length)
-        return ask(key[0].as_py(), cell.buckets(part_count), cell.windows(), cell.earliest)
+    def offer_windows(rows: pa.Table) -> pa.Table:
+        return exchange.ask(rows["cell"][0].as_py(), _SortedCell(rows, length).tally(exchange.bucket_count))
 
     def search(rows: pa.Table, answers: pa.Table) -> pa.Table:
         cell = _SortedCell(rows, length)
         if answers.num_rows:
-            cell.earliest = np.minimum(cell.earliest, read_answers(answers, cell.buckets(part_count)))
+            elsewhere = exchange.read(rows["cell"][0].as_py(), cell.tally(exchange.bucket_count), answers)
+            cell.earliest = np.minimum(cell.earliest, elsewhere)
         return cell.repeats()
 
-    merged = answer(cells.where("cell < 0").groupBy("cell").applyInArrow(offer_windows, QUESTIONS), f"S{length}")
+    merged = exchange.answer(cells.where("cell < 0").groupBy("cell").applyInArrow(offer_windows, QUESTIONS))
     together = cells.groupBy("cell").cogroup(merged.groupBy("asker"))
     return store(together.applyInArrow(search, "address bigint, start bigint, end bigint"), "repeats")
 

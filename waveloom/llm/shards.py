@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from waveloom.llm.arrays import run_offsets
 from waveloom.llm.columns import slices_of
-from waveloom.llm.exchange import QUESTIONS, UNSHARED, answer, ask, read_answers
+from waveloom.llm.exchange import QUESTIONS, Exchange, Tally
 from waveloom.runtime.evaluation import task_count
 from waveloom.runtime.storage import stage
 
@@ -75,23 +74,10 @@ def _opened(shards: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Table]]
         yield address.as_py(), pa.ipc.open_stream(rows.as_py()).read_all()
 
 
-class _Tally:
-    """The distinct keys of a shard. They are cut to a bucket and 32 bits, so a few different keys will pass as one."""
-
-    def __init__(self, address: int, found: HeldKeys, bucket_count: int) -> None:
-        cut = ((found.keys >> 32) * np.uint64(bucket_count) >> 32 << 32) | (found.keys & 0xFFFFFFFF)
-        self._order = np.argsort(cut)
-        self._edges = run_offsets(cut[self._order])
-        distinct, holders = cut[self._order[self._edges[:-1]]], address + found.holders[self._order]
-        self.buckets, self.keys = distinct >> 32, distinct.astype(np.uint32)
-        self.lowest = np.minimum.reduceat(holders, self._edges[:-1])
-        self._is_shared_here = np.maximum.reduceat(holders, self._edges[:-1]) > self.lowest
-
-    def leaders(self, answers: pa.Table) -> np.ndarray:
-        by_key = np.minimum(read_answers(answers, self.buckets), np.where(self._is_shared_here, self.lowest, UNSHARED))
-        leaders = np.empty(len(self._order), np.int64)
-        leaders[self._order] = np.repeat(by_key, np.diff(self._edges))
-        return leaders
+def _tally(address: int, found: HeldKeys, bucket_count: int) -> Tally:
+    """Keys are cut to a bucket and 32 bits, so a few different ones will pass as one."""
+    buckets = (found.keys >> 32) * np.uint64(bucket_count) >> 32
+    return Tally(buckets, buckets << 32 | found.keys & 0xFFFFFFFF, address + found.holders)
 
 
 class Shards:
@@ -147,16 +133,17 @@ class Shards:
         A key's leader is its lowest holder in the whole corpus, or ``UNSHARED`` if it has only one holder. Holders of
         one key thus name the same leader, and those that share many keys mostly name the same one for all of them.
         """
-        bucket_count = max(task_count(self._stored.sparkSession), math.ceil(self.text_bytes / _TEXT_BYTES_PER_BUCKET))
+        buckets = max(task_count(self._stored.sparkSession), math.ceil(self.text_bytes / _TEXT_BYTES_PER_BUCKET))
+        exchange = Exchange(np.uint64, buckets)
 
         def questions(shards: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
             for address, rows in shards:
-                tally = _Tally(address, find_keys(rows), bucket_count)
-                yield ask(address, tally.buckets, tally.keys, tally.lowest)
+                yield exchange.ask(address, _tally(address, find_keys(rows), exchange.bucket_count))
 
         def conclude(address: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
             found = find_keys(rows)
-            return work(address, rows, found, _Tally(address, found, bucket_count).leaders(answers))
+            leaders = exchange.read(address, _tally(address, found, exchange.bucket_count), answers)
+            return work(address, rows, found, leaders)
 
-        answers = answer(self.scan(questions, QUESTIONS), np.uint32)
+        answers = exchange.answer(self.scan(questions, QUESTIONS))
         return self.join(answers.withColumnRenamed("asker", "address"), conclude, schema)
