@@ -21,7 +21,7 @@ from waveloom.runtime.storage import scratch_folder
 from waveloom.sinks import csv
 from waveloom.sources.archive import Archive
 from waveloom.sources.cell_rows import decode_cells
-from waveloom.sources.fixed_width import FileDecoder, ReadOptions
+from waveloom.sources.fixed_width import ReadOptions, decode_file
 from waveloom.sources.manifest import DataFile
 from waveloom.sources.positions import requested_fields
 from waveloom.sources.tables import WIDE_CORE, StudyData, stata_file_id
@@ -41,7 +41,7 @@ def read_fixed_width(spark: SparkSession, data_dir: str, *, options: ReadOptions
     files = archive.files((F.col("survey_year") == 2018) & (F.col("stem") == "h18b_r"), options.strict)
     if not files:
         return metadata_table(spark, [], BACKGROUND_SCHEMA)
-    return conform(FileDecoder(options).decode(archive.lines(files), files[0], BACKGROUND_FIELDS), BACKGROUND_SCHEMA)
+    return conform(decode_file(archive.lines(files), files[0], BACKGROUND_FIELDS, options), BACKGROUND_SCHEMA)
 
 
 def renamed_file(
@@ -54,7 +54,7 @@ def renamed_file(
         raise ArchiveError(f"the archive has no usable person file of section {section}")
     file = files[-1]
     aliases = {field.name: variable.alias for variable, field in requested_fields(file, data.request(request))}
-    return rename_variables(FileDecoder().decode(data.archive.lines([file]), file), aliases)
+    return rename_variables(decode_file(data.archive.lines([file]), file), aliases)
 
 
 def read_stata(

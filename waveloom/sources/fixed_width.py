@@ -1,9 +1,9 @@
 """Decode fixed-width lines into typed columns, under requested aliases or under the names in their layout."""
 
-import json
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,6 @@ from waveloom.request import Request
 from waveloom.sources.layouts import Field, with_fields
 from waveloom.sources.manifest import DataFile
 from waveloom.sources.positions import (
-    ASCII_BYTES,
     FIELDS_TYPE,
     ORIGIN_COLUMNS,
     cut,
@@ -179,34 +178,19 @@ def decode_all_fields(lines: DataFrame, files: Sequence[DataFile], options: Read
     )
 
 
-class FileDecoder:
-    """Decodes the lines of one file at a time into columns named as in its layout.
+def decode_file(
+    lines: DataFrame, file: DataFile, names: Iterable[str] | None = None, options: ReadOptions = ReadOptions()
+) -> DataFrame:
+    """The ids and the fields in ``names`` (all by default), in layout order, without lines blank in all of them.
 
-    The expressions are built once and the positions are filled in per file, so planning hundreds of files is cheap.
+    Case is ignored, and so are names that the layout lacks.
     """
-
-    def __init__(self, options: ReadOptions = ReadOptions()) -> None:
-        arrays = _ValueArrays(options)
-        self._is_filled = F.exists(arrays.fields, lambda field: is_filled(cut(field)))
-        self._values = [value.alias(kind) for kind, value in arrays.columns.items()]
-
-    def decode(self, lines: DataFrame, file: DataFile, names: Iterable[str] | None = None) -> DataFrame:
-        """The ids and the fields in ``names`` (all by default), in layout order, without lines blank in all of them.
-
-        Case is ignored, and so are names that the layout lacks.
-        """
-        wanted = None if names is None else {*ID_FIELDS, *(name.lower() for name in names)}
-        listed, columns = defaultdict(list), []
-        for field in file.fields:
-            if wanted is None or field.name in wanted:
-                kind = _ValueArrays.TEXTS if is_read_as_text(field) else _ValueArrays.NUMBERS
-                columns.append(f"{kind}[{len(listed[kind])}] AS `{field.name}`")
-                listed[kind].append(field_record(field))
-        positions = (
-            f"from_json('{json.dumps(listed[kind])}', '{FIELDS_TYPE}') AS {kind}_fields" for kind in _ValueArrays.KINDS
-        )
-        placed = lines.selectExpr("*", f"{ASCII_BYTES} AS _line_bytes", *positions)
-        return placed.where(self._is_filled).select(self._values).selectExpr(columns)
+    wanted = None if names is None else {*ID_FIELDS, *(name.lower() for name in names)}
+    fields = tuple(field for field in file.fields if wanted is None or field.name in wanted)
+    places = {kind: count() for kind in _ValueArrays.KINDS}
+    kinds = (_ValueArrays.TEXTS if is_read_as_text(field) else _ValueArrays.NUMBERS for field in fields)
+    columns = [f"{kind}[{next(places[kind])}] AS `{field.name}`" for kind, field in zip(kinds, fields)]
+    return decode_all_fields(lines, [replace(file, fields=fields)], options).selectExpr(columns)
 
 
 def read_fixed_width(
@@ -217,11 +201,11 @@ def read_fixed_width(
     options: ReadOptions = ReadOptions(),
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read a data file by its layout, both given by path. See :meth:`FileDecoder.decode` for the columns."""
+    """Read a data file by its layout, both given by path. See :func:`decode_file` for the columns."""
     layout = scan_folder(spark, layout_path).select(decode_bytes(F.col("content"), encoding).alias("layout_text"))
     parsed = with_fields(layout).select("fields").first()
     if parsed is None or parsed.fields is None:
         raise ArchiveError(f"{layout_path} is not a valid layout")
     parts = [StoredFile(data_path, uri, size) for uri, size in file_sizes(scan_folder(spark, data_path)).items()]
     file = DataFile(data_path, tuple(Field(*field) for field in parsed.fields))
-    return FileDecoder(options).decode(read_lines(spark, parts, encoding), file, names)
+    return decode_file(read_lines(spark, parts, encoding), file, names, options)
