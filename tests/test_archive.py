@@ -104,8 +104,8 @@ def test_invalid_layouts_and_empty_years_are_reported(spark, messy_data, caplog)
 
 def test_every_line_is_either_accepted_or_quarantined(spark, messy_data, tmp_path):
     bad = quality.quarantine_lines(spark, messy_data, output=str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/lines/status=accepted")
-    quarantined = spark.read.parquet(f"{tmp_path}/lines/status=quarantined")
+    accepted = spark.read.parquet(f"{tmp_path}/run-1/status=accepted")
+    quarantined = spark.read.parquet(f"{tmp_path}/run-1/status=quarantined")
     lines = open_archive(spark, messy_data).lines()
     assert_same_rows(accepted.union(quarantined).select(lines.columns), lines)
     assert quarantined.dropna(subset="reason").count() == quarantined.count() == bad.count()

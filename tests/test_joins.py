@@ -149,4 +149,4 @@ def test_only_the_rows_of_crowded_keys_are_stored_on_the_way(spark):
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 10}):
         joined = join_panels({"a": many, "b": many.where("id >= 49")})
     assert joined.count() == 1000
-    assert spark.read.parquet(*joined.inputFiles()).count() == 51
+    assert spark.read.parquet(*(uri for uri in joined.inputFiles() if "-lookup-" not in uri)).count() == 51

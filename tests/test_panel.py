@@ -1,11 +1,11 @@
 """Panels of a hand-made archive, against rows worked out by hand."""
 
-from pathlib import Path
+import re
 
 import pytest
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_folder, write_tables
-from tests.support import assert_as_specified, assert_same_rows, settings, specified
+from tests.support import assert_as_specified, assert_same_rows, plans_run_by, settings, specified
 from waveloom import (
     ArchiveError,
     ReadOptions,
@@ -48,8 +48,8 @@ def test_core_panel_of_all_eras(archive, caplog):
         ],
     )
     assert "core/h98da/H98F_H.da is skipped" in caplog.text
-    read = {Path(uri).stem for uri in panel.inputFiles()}
-    assert read == {"HEALTH", "H98A_R", "H04A_R", "H18A_R", "H18P_R", "H18H_H"}
+    read = re.findall(r"(\w+)\.da\b", "".join(plans_run_by(archive.spark, lambda: core_panel(archive, REQUEST))))
+    assert set(read) == {"HEALTH", "H98A_R", "H04A_R", "H18A_R", "H18P_R", "H18H_H"}
 
 
 def test_household_priority_is_a_setting(spark, sample_folder):

@@ -1,5 +1,6 @@
 """Appending waves, merging late lines, upserting releases and converting an archive, with stops on the way."""
 
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -7,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_tables
-from tests.support import assert_as_specified, assert_same_rows, jobs_run_by, open_tables, specified
+from tests.support import assert_as_specified, assert_same_rows, jobs_run_by, open_tables, plans_run_by, specified
 from waveloom import ArchiveError, Request, RequestError, open_archive
 from waveloom.jobs import maintenance, quality
 from waveloom.jobs.specifications import specification
 from waveloom.plans.conversion import Conversion
 from waveloom.plans.panel import plan_panel
 from waveloom.plans.updates import merge_lines, store_release, store_years, upsert_release
+from waveloom.runtime.storage import stage
 from waveloom.sinks.wave_table import WaveTable
 from waveloom.sources.archive import TableArchive
 
@@ -74,6 +76,16 @@ def test_a_late_household_line_changes_all_members_and_only_once(spark, tmp_path
     assert data_files(table.path) == merged
 
 
+def test_a_late_line_is_merged_from_the_files_of_its_own_wave(spark, sample_folder, tmp_path):
+    archive = open_archive(spark, sample_folder)
+    plan = plan_panel(archive, REQUEST, [2004, 2018])
+    table = store_years(archive, REQUEST, [2018], str(tmp_path))
+    late = stage(archive.lines().where("line_text = '12000003010'"), "late")
+    plans = plans_run_by(spark, lambda: merge_lines(table, plan, archive, late))
+    assert re.findall(r"(\w+)\.da\b", "".join(plans)) == ["H04A_R"]
+    assert_same_rows(table.read(), plan.join(archive, distinct=True))
+
+
 def test_a_repeated_upsert_changes_no_values(spark, tmp_path):
     earlier = spark.createDataFrame([("a", 1, 1.0), ("b", 1, None), ("c", 1, 3.0), ("a", 2, 4.0)], RELEASE_SCHEMA)
     current = spark.createDataFrame([("a", 1, None), ("b", 1, None), ("d", 1, 5.0), ("a", 3, 6.0)], RELEASE_SCHEMA)

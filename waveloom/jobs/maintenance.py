@@ -15,11 +15,12 @@ from waveloom.operators.selection import conform
 from waveloom.plans.conversion import Conversion
 from waveloom.plans.panel import plan_survey, survey_years
 from waveloom.plans.panel_join import store_decoded
-from waveloom.plans.updates import merge_decoded, store_release, store_years, upsert_release
+from waveloom.plans.updates import merge_decoded, merge_lines, store_release, store_years, upsert_release
 from waveloom.plans.wide import read_matching, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import scratch_folder
 from waveloom.sinks.wave_table import WaveTable, is_started, stored_waves
+from waveloom.sources.positions import decode_ids
 from waveloom.sources.stata import RECORD_COLUMNS
 from waveloom.sources.tables import WIDE_CORE, StudyData, stata_file_id
 from waveloom.study import CORE
@@ -57,17 +58,19 @@ def merge_late_lines(
     A line is late from 1 July of the year after its survey year.
     """
     data = StudyData(spark, data_dir)
-    plan = plan_survey(data.archive, data.request(request), CORE)
+    archive, path = data.archive, output or scratch_folder(spark, "panel")
+    plan = plan_survey(archive, data.request(request), CORE)
     is_late = F.expr("received_at >= make_date(survey_year + 1, 7, 1)").eqNullSafe(True)
-    decoded = store_decoded(plan.decode(data.archive).withColumn("_is_late", is_late))
-
-    path = output or scratch_folder(spark, "panel")
-    is_stored = is_started(spark, path)
-    # A panel that is already stored is not built again; joining no lines still tells its columns.
-    old_panel = plan.join_decoded(decoded.limit(0) if is_stored else decoded.where("NOT _is_late"), distinct=True)
+    if is_started(spark, path):
+        lines, no_rows = archive.lines(plan.files), plan.of_waves([]).join(archive)
+        late = decode_ids(lines, plan.files).where(is_late).select(lines.columns)
+        return merge_lines(WaveTable(spark, path, no_rows.schema), plan, archive, late)
+
+    # The first run needs every line anyway, so one decoding serves both the old panel and the merge.
+    decoded = store_decoded(plan.decode(archive).withColumn("_is_late", is_late))
+    old_panel = plan.join_decoded(decoded.where("NOT _is_late"), distinct=True)
     table = WaveTable(spark, path, old_panel.schema)
-    if not is_stored:
-        table.replace(old_panel, table.waves())
+    table.replace(old_panel, table.waves())
     return merge_decoded(table, plan, decoded, F.col("_is_late"))
 
 
