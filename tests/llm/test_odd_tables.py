@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose, table_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 from waveloom.llm.examples import labelled_examples
 from waveloom.llm.jobs import word_tokenizer
 from waveloom.llm.mixing import mix_sources
@@ -68,3 +68,15 @@ def test_an_empty_table_gives_an_empty_result(odd_table, name):
 def test_dropping_near_duplicates_keeps_all_columns(odd_table):
     assert_same_rows(drop_near_duplicates(odd_table), odd_table.distinct())
     assert drop_near_duplicates(odd_table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("large_types", [False, True])
+def test_columns_of_any_type_pass_through_shards(spark, large_types):
+    table = spark.sql(
+        """SELECT 1 AS doc_id, 'a' AS text, timestamp '2020-03-29 02:30' AS zoned, timestamp_ntz '2020-01-01' AS plain,
+        1.50 AS amount, map('k', array(timestamp '2020-01-01')) AS nested, struct(1 AS a, X'00' AS b) AS pair,
+        interval 2 days AS gap, 1 AS twice, 2 AS twice"""
+    )
+    session = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.execution.arrow.useLargeVarTypes": large_types}
+    with settings(spark, session):
+        assert remove_repeats(table).drop("removed", "kept").collect() == table.collect()

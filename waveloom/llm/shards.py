@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from waveloom.llm.columns import slices_of
@@ -112,15 +113,16 @@ class Shards:
     ) -> DataFrame:
         """Run ``work`` on every shard together with the ``notes`` whose ``address`` lies in it."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        names = _by_place(declared.names)
+        placed = StructType(list(map(StructField, _by_place(declared.names), (field.dataType for field in declared))))
+        expected = to_arrow_schema(placed)
 
         def run(shard: pa.Table, own_notes: pa.Table) -> pa.Table:
-            return work(*next(_opened(shard)), own_notes).rename_columns(names)
+            # Timestamps reach a worker in the session's time zone, but must leave it in UTC.
+            return work(*next(_opened(shard)), own_notes).rename_columns(expected.names).cast(expected)
 
         addressed = notes.withColumn("shard", F.col("address").bitwiseAND(-1 << _PLACE_BITS))
         together = self._stored.groupBy("shard").cogroup(addressed.groupBy("shard"))
-        fields = [StructField(name, field.dataType) for name, field in zip(names, declared)]
-        return together.applyInArrow(run, StructType(fields)).toDF(*declared.names)
+        return together.applyInArrow(run, placed).toDF(*declared.names)
 
     def with_leaders(
         self,
