@@ -91,9 +91,15 @@ def test_long_texts_around_the_threshold_lose_no_link(spark):
     assert_same_rows(groups.drop("is_first"), jaccard_groups(list(enumerate(texts))))
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    dealt, deal = [], join_groups._deal_to_cells
-    monkeypatch.setattr(join_groups, "_deal_to_cells", lambda *given: dealt.append(deal(*given)) or dealt[0])
+@pytest.fixture
+def dealt(monkeypatch):
+    """Receives the rows that are sent to the joining tasks."""
+    seen, deal = [], join_groups._deal_to_cells
+    monkeypatch.setattr(join_groups, "_deal_to_cells", lambda *given: seen.append(deal(*given)) or seen[-1])
+    return seen
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, dealt):
     chance = random.Random(5)
     original = prose(chance, 16)
     crowd = numbered(spark, (f"{edited(chance, original, 1)} {number}" for number in range(5000)))
@@ -102,6 +108,14 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert dealt[0].count() <= 2 * 5000
 
 
+def test_a_template_filled_in_many_ways_takes_linear_work(spark, dealt):
+    template = " ".join(f"w{number}" for number in range(84))
+    pages = (f"{template} {' '.join(f'p{page}-{word}' for word in range(20))}" for page in range(5000))
+    groups = jaccard_join(numbered(spark, [template, *pages]), JoinOptions(block_sets=100))
+    assert_same_rows(groups.groupBy("component_id", "n_links").count(), [(0, 5000, 1), (0, 1, 5000)])
+    assert dealt[0].count() <= 2 * 5000
+
+
 def test_the_threshold_itself_links(spark):
     own = [f"w{number}" for number in range(104)]
     texts = [" ".join(own[:79]), " ".join(own), " ".join(own[26:])]

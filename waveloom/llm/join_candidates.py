@@ -25,7 +25,8 @@ from waveloom.llm.shingles import JoinOptions, shingle_sets
 _MIN_COUNTER_BITS, _MAX_COUNTER_BITS = 16, 24
 _COUNTER_PARTS = 256
 
-_DESCRIPTIONS = "address bigint, doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, text string"
+_DESCRIPTIONS = """address bigint, doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>,
+    is_fringe boolean, text string"""
 
 
 class _Prefixes(NamedTuple):
@@ -85,7 +86,10 @@ def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> p
 
 
 def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
-    """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text."""
+    """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text.
+
+    A set ``is_fringe`` if so much of it occurs nowhere else that only a smaller set can be similar to it.
+    """
     words, threshold = options.words, options.exact_threshold
     levels = _frequency_levels(shards, text, words)
 
@@ -101,7 +105,9 @@ def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str)
     def describe(address: int, rows: pa.Table, prefixes: _Prefixes, leaders: np.ndarray) -> pa.Table:
         is_shared, sizes = leaders != UNSHARED, np.array([len(own) for own in prefixes.sets])
         main = _main_leaders(prefixes.holders[is_shared], leaders[is_shared], _spare_shingles(sizes, threshold))
-        is_candidate = main.value_lengths().to_numpy() > 0
+        above, below = threshold.as_integer_ratio()
+        most_overlap = sizes - np.bincount(prefixes.holders[~is_shared], minlength=len(sizes))
+        is_candidate = (main.value_lengths().to_numpy() > 0) & (most_overlap * below >= sizes * above)
         digests = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(prefixes.sets, is_candidate)]
         return pa.table(
             {
@@ -110,6 +116,7 @@ def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str)
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "leaders": main,
+                "is_fringe": most_overlap * (above + below) < 2 * sizes * above,
                 "text": pc.if_else(is_candidate, rows[text], None),
             }
         )

@@ -2,9 +2,10 @@
 
 A group too large for a task is cut into blocks, and each pair of blocks is joined by itself. A crowd of near copies
 would still take quadratic work that way, so their answers are derived together: all sets close enough to one centre,
-the crowd's *core*, are similar to each other and are never compared.
+the crowd's *core*, are similar to each other and are never compared. Nor are those on its *fringe*, such as pages that
+fill one template with much text of their own, because no two of them can be similar.
 
-Sets come as rows of ``node``, ``copies``, ``n_shingles``, ``text`` and ``leaders``, the one that leads most last.
+Sets come as rows of ``node``, ``copies``, ``n_shingles``, ``is_fringe``, ``text`` and ``leaders``, the main one last.
 """
 
 import math
@@ -14,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.llm.arrays import offsets_of, run_offsets
@@ -68,35 +69,41 @@ def _find_cores(sets: DataFrame, options: JoinOptions) -> DataFrame:
     return homed.join(centres, "core").mapInArrow(near_members, "node bigint, copies bigint, core bigint")
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    """For each ``leader`` of a large group: its ``largest_core``, and how many blocks each kind of member needs."""
+    kinds = members.groupBy("leader", "core", "is_fringe").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core"))).over(Window.partitionBy("leader"))
+    in_core, is_fringe = F.expr("nvl(core = largest_core, false)"), F.col("is_fringe")
+    needs = {"core_blocks": in_core, "fringe_start": ~in_core & ~is_fringe, "fringe_blocks": ~in_core & is_fringe}
+    blocks = (F.ceil(F.sum(F.col("load") * is_kind.cast("int"))).alias(name) for name, is_kind in needs.items())
+    groups = kinds.withColumn("largest_core", largest["core"]).groupBy("leader", "largest_core")
+    return lookup_side(groups.agg(*blocks, F.sum("load").alias("total")).where("total > 1"))
+
+
 def _deal_to_cells(sets: DataFrame, options: JoinOptions) -> DataFrame:
     """Send each set to a ``cell`` for each of its leaders. Small groups share cells.
 
-    In a large group, a set goes to one cell for each block that its own has to meet. The largest core has blocks of
-    its own, with negative numbers, and these do not meet each other. ``side`` is 0 where a block meets itself, and
-    otherwise tells the two blocks apart.
+    In a large group, a set goes to one cell for each block that its own has to meet. The largest core has the blocks
+    below 0 and the fringe those from ``fringe_start`` on; neither kind meets itself. ``side`` is 0 where a block meets
+    itself, and otherwise tells the two blocks apart.
     """
     members = sets.withColumns({"leader": F.explode("leaders"), "load": _load(options)})
-    by_core = members.groupBy("leader", "core").agg(F.sum("load").alias("load"))
-    largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core"))).alias("largest")
-    crowded = by_core.groupBy("leader").agg(F.sum("load").alias("load"), largest).where("load > 1")
-    crowded = crowded.selectExpr(
-        "leader",
-        "largest.core AS largest_core",
-        "nvl(ceil(largest.load), 0) AS core_blocks",
-        "ceil(load - nvl(largest.load, 0)) AS other_blocks",
-    )
     cell_count = math.ceil(members.agg(F.sum("load")).first()[0] or 1)
-
-    draw, is_small = F.xxhash64("node"), F.isnull("other_blocks")
-    in_core = F.when(F.col("core") == F.col("largest_core"), -1 - F.pmod(draw, "core_blocks"))
-    own = F.when(is_small, 0).otherwise(in_core.otherwise(F.pmod(draw, "other_blocks")))
-    partners = F.sequence(F.when(own < 0, 0).otherwise(-F.col("core_blocks")), F.col("other_blocks") - 1)
+    draw, is_small = F.xxhash64("node"), F.isnull("fringe_start")
+    own = (
+        F.when(is_small, 0)
+        .when(F.col("core") == F.col("largest_core"), -1 - F.pmod(draw, "core_blocks"))
+        .when(F.col("is_fringe"), F.col("fringe_start") + F.pmod(draw, "fringe_blocks"))
+        .otherwise(F.pmod(draw, "fringe_start"))
+    )
+    first = F.when(is_small | (own < 0), 0).otherwise(-F.col("core_blocks"))
+    fringe_met = F.when(own < F.col("fringe_start"), F.col("fringe_blocks")).otherwise(0)
+    last = F.when(is_small, 0).otherwise(F.col("fringe_start") + fringe_met - 1)
     pair = F.xxhash64("leader", F.least(own, "partner"), F.greatest(own, "partner"))
     cell = F.when(is_small, F.pmod(pair, F.lit(cell_count))).otherwise(pair)
     return (
-        members.join(lookup_side(crowded), "leader", "left")
-        .where(is_small | (F.col("other_blocks") > 0))
-        .withColumn("partner", F.explode(F.when(is_small, F.array(own)).otherwise(partners)))
+        members.join(_block_counts(members), "leader", "left")
+        .withColumn("partner", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(cell.alias("cell"), "leader", F.signum(own - F.col("partner")).alias("side"), *sets.columns)
         # Cells cost far more than their bytes suggest, so their partitions must not be merged by size.
         .repartition(task_count(sets.sparkSession), "cell")

@@ -25,7 +25,7 @@ def _distinct_sets(candidates: DataFrame) -> DataFrame:
         F.min("address").alias("node"),
         F.count("*").alias("copies"),
         F.min(first).alias("first"),
-        *(F.any_value(name).alias(name) for name in ("n_shingles", "leaders", "text")),
+        *(F.any_value(name).alias(name) for name in ("n_shingles", "leaders", "is_fringe", "text")),
     )
     return store(sets, "sets")
 
