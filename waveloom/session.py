@@ -17,6 +17,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             # Survey rows compress to a few bytes each, so even one megabyte is worth dividing between cores.
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # A request chooses a hundred files or so, and looking those up is quicker than starting a job for it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             # Jobs share most of their stages, and code that stays cached also stays compiled by the JVM.
             "spark.sql.codegen.cache.maxEntries": "1000",
             # The state of a stream grows with the lines, so it is kept on disk.
