@@ -85,17 +85,22 @@ def assemble_downloads(
     data_dir: str,
     *,
     request: Request | str = EXPLORE,
-    archive: str | None = None,
+    core_patterns: Sequence[str] = CORE_PATTERNS,
+    mail_patterns: Sequence[str] = SPENDING_PATTERNS,
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Export all four sources as they were downloaded: fixed-width files, and both wide releases as Stata files."""
+    """Export all four sources as they were downloaded: fixed-width files, and both wide releases as Stata files.
+
+    Everything is read from the one folder, and no prepared wide table is needed. The patterns choose the variables of
+    each wide release; a release without any is left out.
+    """
     data = StudyData(spark, data_dir)
     wide = {
-        source: WideSource(data.folder, patterns, coded=CODED_FEATURES, stata_source=source)
-        for source, patterns in ((WIDE_CORE, CORE_PATTERNS), (WIDE_MAIL, SPENDING_PATTERNS))
+        source: WideSource(data.folder, tuple(patterns), coded=CODED_FEATURES, stata_source=source)
+        for source, patterns in ((WIDE_CORE, core_patterns), (WIDE_MAIL, mail_patterns))
     }
-    return _exported(spark, replace(study_spec(data, request, archive=archive, strict=strict), **wide), output)
+    return _exported(spark, replace(study_spec(data, request, strict=strict), **wide), output)
 
 
 def resume_assembly(
