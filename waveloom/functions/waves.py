@@ -1,4 +1,4 @@
-"""From calendar years to waves."""
+"""Between calendar years and waves."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def wave_of_year(year: Column) -> Column:
     return (year - BASE_YEAR) / YEARS_PER_WAVE
 
 
+def year_of_wave(wave: Column) -> Column:
+    """The year of a wave's core interviews."""
+    return BASE_YEAR + YEARS_PER_WAVE * wave
+
+
 def align_wave(raw_wave: Column) -> Column:
     """The core wave at or before ``raw_wave``, which is the one that a mail survey is joined to."""
     return F.floor(raw_wave).cast("int")

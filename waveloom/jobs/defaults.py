@@ -13,4 +13,4 @@ SPENDING_PATTERNS = ("h*ctots", "h*cdurs", "h*cndur", "h*ctotc")
 CODED_FEATURES = ("ragender", "raracem", "sracem", "riwstat", "rmstat", "rshlt")
 
 # Interview status codes of the wide release.
-INTERVIEWED, DEAD = 1, (5, 6)
+INTERVIEWED, ALIVE_WITHOUT_INTERVIEW, DEAD = 1, 4, (5, 6)

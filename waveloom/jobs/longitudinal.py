@@ -1,10 +1,13 @@
 """Analyses that follow people across waves or relate one source to another."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waveloom.functions.keys import household_of_id, person_key
-from waveloom.jobs.defaults import BATCH, DEAD, INTERVIEWED
+from waveloom.functions.waves import year_of_wave
+from waveloom.jobs.defaults import ALIVE_WITHOUT_INTERVIEW, BATCH, DEAD, INTERVIEWED
 from waveloom.jobs.panels import core_panel
 from waveloom.operators import participation
 from waveloom.operators.joins import PANEL_KEYS, never_broadcast
@@ -16,6 +19,7 @@ from waveloom.plans.panel import plan_survey
 from waveloom.request import Request
 from waveloom.sources.tables import WIDE_CORE, WIDE_MAIL, StudyData
 from waveloom.stats.fixed_effects import wave_effects
+from waveloom.stats.survival import product_limit
 from waveloom.study import CORE
 
 # The unknown and refused codes of the background answers that are asked only once.
@@ -65,15 +69,22 @@ def home_value_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(histogram.groupBy(group).agg(((lower + upper) / 2).alias("median_odds")), group)
 
 
+def _first_wave(statuses: Iterable[tuple[int, str]], meets: Callable[[int, Column], Column]) -> Column:
+    """The first of some waves, each given with its status column, that ``meets`` a condition."""
+    return F.coalesce(*(F.when(meets(wave, F.col(name)), wave) for wave, name in statuses))
+
+
+def _entry_wave(wide: DataFrame) -> Column:
+    return _first_wave(feature_columns(wide, "riwstat").items(), lambda _, status: status == INTERVIEWED)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry cohort in every later wave: interviewed, dead or otherwise lost, and the living who are retained."""
     wide = StudyData(spark, data_dir).table(WIDE_CORE)
-    statuses = feature_columns(wide, "riwstat")
-    entry_wave = F.coalesce(*(F.when(F.col(name) == INTERVIEWED, wave) for wave, name in statuses.items()))
     status = F.col("riwstat")
     size, interviewed, dead = F.count("*"), F.count_if(status == INTERVIEWED), F.count_if(status.isin(*DEAD))
     return (
-        wide_to_long(wide.withColumn("entry_wave", entry_wave), ["entry_wave"], ["r*iwstat"])
+        wide_to_long(wide.withColumn("entry_wave", _entry_wave(wide)), ["entry_wave"], ["r*iwstat"])
         .where(F.col("wave") >= F.col("entry_wave"))
         .groupBy("entry_wave", "wave")
         .agg(
@@ -86,6 +97,26 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def life_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality and survival by gender and age, unweighted, allowing for people who join late or drop out.
+
+    People are followed from their first interview to the first later wave that reports them dead, or else to the last
+    in which they are known to be alive. Those without an interview, a gender or a year of birth are left out.
+    """
+    wide = StudyData(spark, data_dir).table(WIDE_CORE).dropna(subset=["ragender", "rabyear"])
+    statuses = feature_columns(wide, "riwstat").items()
+    death_wave = _first_wave(statuses, lambda wave, status: status.isin(*DEAD) & (F.col("entry_wave") < wave))
+    last_alive = _first_wave(reversed(statuses), lambda _, status: status.isin(INTERVIEWED, ALIVE_WITHOUT_INTERVIEW))
+    people = wide.withColumn("entry_wave", _entry_wave(wide)).withColumn("death_wave", death_wave)
+    spells = people.select(
+        F.col("ragender").cast("int").alias("gender"),
+        (year_of_wave(F.col("entry_wave")) - F.col("rabyear")).cast("int").alias("entry_age"),
+        (year_of_wave(F.coalesce("death_wave", last_alive)) - F.col("rabyear")).cast("int").alias("exit_age"),
+        F.isnotnull("death_wave").alias("died"),
+    )
+    return product_limit(spells, ["gender"])
+
+
 def marital_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between marital states from each wave to the next, with each move's share of those from its state."""
     data = StudyData(spark, data_dir)
