@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from waveloom.operators.reshape import wide_to_long
 from waveloom.operators.selection import is_section
 from waveloom.operators.validation import check_lines, path_problems, repeated_keys
 from waveloom.plans.extract import extract_answers
+from waveloom.plans.panel import plan_survey
+from waveloom.plans.provenance import trace_answers
 from waveloom.plans.wide import release_waves, wide_keys, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.storage import Storage, read_stored, scratch_folder, stage
@@ -54,6 +57,14 @@ def quarantine_lines(spark: SparkSession, data_dir: str, *, output: str | None =
     return quarantined.select("record_id", "file_path", "reason", "field_name", "cell_text")
 
 
+def trace_panel_answers(
+    spark: SparkSession, data_dir: str, *, request: Request | str = BATCH, years: Iterable[int] | None = None
+) -> DataFrame:
+    """The file, line, field and raw text behind every answer in the core panel, to audit a surprising value."""
+    data = StudyData(spark, data_dir)
+    return trace_answers(plan_survey(data.archive, data.request(request), CORE, years), data.archive)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """People with several lines in one file, which would multiply rows in a join. One variant means pure copies."""
     archive = StudyData(spark, data_dir).archive

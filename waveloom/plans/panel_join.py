@@ -135,11 +135,11 @@ class PanelPlan:
         )
         return replace(self, person_files=people, household_files=households)
 
-    def decode(self, archive: Archive) -> DataFrame:
-        """The lines of all files with their origin, ids and requested values, as :meth:`join_decoded` takes them."""
+    def decode(self, archive: Archive, cells: bool = False) -> DataFrame:
+        """The lines of all files as :meth:`join_decoded` takes them; see :func:`decode_columns` for the columns."""
         held = {variable for file in self.files for variable, _ in requested_fields(file, self.request)}
         request = Request(tuple(variable for variable in self.request.variables if variable in held))
-        return decode_columns(archive.lines(self.files), self.files, request, self.options)
+        return decode_columns(archive.lines(self.files), self.files, request, self.options, cells)
 
     def _household_lines(self, decoded: DataFrame) -> DataFrame:
         """One row per household with the kept line of each of its files."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waveloom.errors import ArchiveError
 from waveloom.functions.cells import decode_number, is_filled, missing_reason, plain_decimal, trim_padding
-from waveloom.functions.sql import quote_name
+from waveloom.functions.sql import quote_name, quote_text
 from waveloom.request import Request
 from waveloom.sources.layouts import Field, with_fields
 from waveloom.sources.manifest import DataFile
@@ -28,6 +28,8 @@ from waveloom.sources.positions import (
 from waveloom.sources.text_files import StoredFile, decode_bytes, file_sizes, read_lines, scan_folder
 from waveloom.study import ID_FIELDS
 
+CELLS = "_cells"
+
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -117,12 +119,30 @@ class _Slots:
         lists = (f"{kind}_fields {FIELDS_TYPE}" for kind in _ValueArrays.KINDS)
         return ", ".join([*lists, *(f"{slot} int" for slot in self._names.values())])
 
+    def _indexes(self, alias: str) -> list[str]:
+        return [slot for (owner, _), slot in self._names.items() if owner == alias] or ["null"]
+
     def value(self, alias: str) -> Column:
         """The first non-null value in the slots of an alias."""
-        indexes = [slot for (owner, _), slot in self._names.items() if owner == alias] or ["null"]
-        values = ", ".join(f"get({self._kind(alias)}, {index})" for index in indexes)
+        values = ", ".join(f"get({self._kind(alias)}, {index})" for index in self._indexes(alias))
         return F.expr(f"coalesce({values}) AS {quote_name(alias)}")
 
+    def cells(self, aliases: Sequence[str]) -> Column:
+        """The cell behind the :meth:`value` of each alias that has one."""
+
+        def source(alias: str) -> Column:
+            kind = self._kind(alias)
+            filled = ", ".join(f"nvl2(get({kind}, {index}), {index}, null)" for index in self._indexes(alias))
+            return F.expr(f"struct({quote_text(alias)} AS var_alias, get({kind}_fields, coalesce({filled})) AS field)")
+
+        def cell(found: Column) -> Column:
+            name, text = found.field["name"], trim_padding(cut(found.field))
+            return F.struct(found.var_alias.alias("var_alias"), name.alias("field_name"), text.alias("cell_text"))
+
+        # An alias that no file holds gives an empty array its type.
+        sources = F.array(*map(source, aliases or [""]))
+        return F.transform(F.filter(sources, lambda found: found.field.isNotNull()), cell).alias(CELLS)
+
 
 def text_aliases(files: Iterable[DataFile], request: Request) -> set[str]:
     """The aliases that are text: declared so, or held as text by any of the files."""
@@ -133,22 +153,28 @@ def text_aliases(files: Iterable[DataFile], request: Request) -> set[str]:
 
 
 def decode_columns(
-    lines: DataFrame, files: Sequence[DataFile], request: Request, options: ReadOptions = ReadOptions()
+    lines: DataFrame,
+    files: Sequence[DataFile],
+    request: Request,
+    options: ReadOptions = ReadOptions(),
+    cells: bool = False,
 ) -> DataFrame:
     """One row per line of ``files``, with its origin, ``hhid``, ``pn`` and a column for each alias.
 
     Codes are resolved by each file's own year. An alias takes its first non-null field and is null where the file
     has none. One that is text in any file is text in all, with numbers in plain decimal form. Lines that are blank
-    in every field read are dropped. ``_file_no`` is the place of the line's file in ``files``.
+    in every field read are dropped. ``_file_no`` is the place of the line's file in ``files``. ``cells`` adds
+    :data:`CELLS`, which lists the ``var_alias``, ``field_name`` and undecoded ``cell_text`` of each non-null value.
     """
     slots = _Slots(text_aliases(files, request))
     facts = {file: {"_file_no": number, **slots.place(file, request)} for number, file in enumerate(files)}
     arrays = _ValueArrays(options, slots.has_numbers_as_text)
+    sources = [slots.cells(request.aliases)] if cells else []
     return (
         with_ids(with_layout(lines, facts, f"_file_no int, {slots.schema}"))
         .where(~is_blank_line(arrays.fields))
         .withColumns(arrays.columns | {name: _unless_null_text(F.col(name), options) for name in ID_FIELDS})
-        .select(*ORIGIN_COLUMNS, "_file_no", *ID_FIELDS, *map(slots.value, request.aliases))
+        .select(*ORIGIN_COLUMNS, "_file_no", *ID_FIELDS, *map(slots.value, request.aliases), *sources)
     )
 
 
