@@ -11,6 +11,7 @@ from waveloom.operators.joins import PANEL_KEYS
 from waveloom.operators.reshape import shift_feature, wide_to_long
 from waveloom.sources.tables import WIDE_CORE, StudyData
 from waveloom.stats import weights
+from waveloom.stats.bootstrap import Resampling, median_errors
 from waveloom.stats.distributions import weighted_distribution
 
 
@@ -54,6 +55,20 @@ def income_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.withColumnRenamed("rows", "people")
 
 
+def bootstrap_errors(spark: SparkSession, data_dir: str, *, replicates: int = 500, seed: int = 0) -> DataFrame:
+    """People's weighted median household income per wave and its change, with bootstrap standard errors.
+
+    Whole households are resampled within the cohort of their first member, and in all waves alike. The errors thus
+    allow for members who share an income, and for the same people being behind both medians of a change.
+    """
+    household = household_of_id(F.col("hhidpn")).alias("cluster")
+    wide = StudyData(spark, data_dir).table(WIDE_CORE)
+    households = wide.groupBy(household).agg(F.min_by("racohort", "hhidpn").alias("stratum"))
+    incomes = _weighted_incomes(spark, data_dir).select(household, "wave", F.col("hitot").alias("value"), "weight")
+    names = {"clusters": "households", "median": "median_income", "change": "median_change"}
+    return median_errors(Resampling(incomes, households, replicates, seed)).withColumnsRenamed(names)
+
+
 def weighted_sample(spark: SparkSession, data_dir: str, *, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Every weighted person and wave, with the chance of being drawn and whether this seed draws them."""
     people = _weighted_people(StudyData(spark, data_dir).table(WIDE_CORE))

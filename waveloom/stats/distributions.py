@@ -1,6 +1,6 @@
 """Exact quantiles, inequality and distances between distributions. Equal values are merged before any sort."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,17 +10,19 @@ from waveloom.runtime.bounded import lookup_side
 from waveloom.runtime.storage import stage
 
 
-def weighted_distribution(rows: DataFrame, value: str, weight: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per wave: the number of ``rows``, the named weighted ``quantiles`` of a value, and its ``gini`` coefficient.
+def weighted_distribution(
+    rows: DataFrame, value: str, weight: str, quantiles: Mapping[str, float], group: Sequence[str] = ("wave",)
+) -> DataFrame:
+    """Per group: the number of ``rows``, the named weighted ``quantiles`` of a value, and its ``gini`` coefficient.
 
     A quantile is the lowest value with at least that share of the weight at or below it.
     """
-    levels = rows.groupBy("wave", value).agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
+    levels = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
     amount, own, running, total = map(F.col, (value, "weight", "running_weight", "total_weight"))
     below_less_above = 2 * running - own - total
     return (
-        with_running_totals(levels, ["wave"], [value], {"weight": own})
-        .groupBy("wave")
+        with_running_totals(levels, group, [value], {"weight": own})
+        .groupBy(*group)
         .agg(
             F.sum("rows").alias("rows"),
             *(F.min(F.when(running >= share * total, amount)).alias(name) for name, share in quantiles.items()),
