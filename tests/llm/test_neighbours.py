@@ -8,8 +8,9 @@ import pytest
 
 from tests.support import assert_same_rows
 from waveloom.llm.jobs import embedding_neighbours
-from waveloom.llm.kd_tree import KdTree
-from waveloom.llm.neighbours import ProjectedIndex, SearchOptions, chi_square_quantile, nearest_neighbours
+from waveloom.llm.kd_tree import KdTree, Regions
+from waveloom.llm.neighbours import SearchOptions, nearest_neighbours
+from waveloom.llm.projections import ProjectedIndex, Projection, chi_square_quantile
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -43,9 +44,30 @@ def test_chi_square_quantiles_match_the_tables():
 def test_the_stopping_test_spares_most_of_clustered_data():
     random = np.random.default_rng(0)
     vectors = np.repeat(random.normal(size=(100, 48)), 40, axis=0) + random.normal(0, 0.1, (4000, 48))
-    index = ProjectedIndex(np.arange(4000), vectors, projections=12, confidence=0.98, seed=0)
-    ids, _ = index.search(0, vectors[0], 10)
-    assert set(ids) <= set(range(1, 40)) and index.verified < 200
+    index = ProjectedIndex(np.arange(4000), vectors, Projection(12, confidence=0.98, seed=0))
+    (own, *ids), _ = index.search(vectors[0], 11)
+    assert own == 0 and len(ids) == 10 and set(ids) <= set(range(1, 40)) and index.verified < 200
+
+
+def test_regions_are_even_and_none_with_a_point_in_reach_is_skipped():
+    random = np.random.default_rng(2)
+    points, queries = random.normal(size=(20_000, 4)), random.normal(size=(100, 4))
+    regions = Regions(points[:4000], depth=6)
+    homes = regions.of(points)
+    assert len(set(homes)) == 64 and np.bincount(homes).max() < 1.5 * len(points) / 64
+    visits = {(query, region) for region, near in regions.within(queries, np.full(100, 0.2)) for query in near}
+    askers, near = np.nonzero(np.square(queries[:, None] - points).sum(axis=2) <= 0.2)
+    assert set(zip(askers, homes[near])) <= visits and len(visits) < 10 * len(queries)
+
+
+def test_recall_holds_in_clusters_beside_a_third_of_copies(spark):
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(60, 24)), 50, axis=0) + random.normal(0, 0.05, (3000, 24))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    options = SearchOptions(shard_rows=100, block_rows=8, sample_rows=600)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), options=options).toPandas()
+    assert found.query_id.nunique() == 150 and recall(found, np.arange(3000), vectors) >= 0.95
 
 
 def test_recall_holds_across_shards_and_blocks(spark):

@@ -1,4 +1,4 @@
-"""A kd-tree over the points that one task holds, which hands them out nearest first."""
+"""A kd-tree in two tiers: top levels that divide points between tasks, and a tree over the points of one task."""
 
 import heapq
 from collections.abc import Iterator
@@ -8,6 +8,50 @@ import numpy as np
 _LEAF_SIZE = 256
 
 
+class Regions:
+    """The top ``depth`` levels, cut at the medians of a sample. The regions below them cover all of space.
+
+    Nodes are numbered from 1. Node ``n`` has the children ``2n``, up to its cut, and ``2n + 1``, above it.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self._depth = depth
+        self._axes, self._cuts = np.zeros(1 << depth, np.intp), np.zeros(1 << depth)
+        waiting = [(1, sample)]
+        while waiting:
+            node, points = waiting.pop()
+            if node < len(self._cuts) and len(points):
+                low, median, high = np.quantile(points, [0.1, 0.5, 0.9], axis=0)
+                axis = (high - low).argmax()
+                self._axes[node], self._cuts[node] = axis, median[axis]
+                is_above = points[:, axis] > median[axis]
+                waiting += [(2 * node, points[~is_above]), (2 * node + 1, points[is_above])]
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The region that holds each point."""
+        nodes = np.ones(len(points), np.int32)
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self._axes[nodes]] > self._cuts[nodes])
+        return nodes
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each region that is within the squared distance ``reach`` of some points, with the numbers of those."""
+        waiting = [(1, np.arange(len(points)), np.zeros_like(points))]
+        while waiting:
+            node, numbers, gaps = waiting.pop()
+            if node >= len(self._cuts):
+                yield node, numbers
+                continue
+            axis = self._axes[node]
+            above = points[numbers, axis] - self._cuts[node]
+            for child, beyond in ((2 * node, above), (2 * node + 1, -above)):
+                widened = gaps.copy()
+                widened[:, axis] = np.maximum(gaps[:, axis], beyond)
+                is_near = np.square(widened).sum(axis=1) <= reach[numbers]
+                if is_near.any():
+                    waiting.append((child, numbers[is_near], widened[is_near]))
+
+
 class KdTree:
     """Each node is a range of the reordered points with its bounding box, split at the median of its widest side."""
 

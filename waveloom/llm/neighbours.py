@@ -1,34 +1,42 @@
-"""Approximate Euclidean nearest neighbours from a few stable projections (Sun and others, "SRS", VLDB 2014).
+"""Approximate Euclidean nearest neighbours, by the search of :mod:`waveloom.llm.projections` in one large kd-tree.
 
-Vectors are projected on ``m`` Gaussian directions. The squared distance of two projections, divided by that of the
-vectors, then follows a chi-square law with ``m`` degrees of freedom. A kd-tree hands out the projections nearest
-first, and each is verified on the real vectors until that law says that a nearer one would have shown up by now.
+The top of the tree divides the projected vectors into *regions*, and tasks hold what lies below. A query first searches
+its own region. That bounds the distance of its neighbours, and it then visits only those other regions that the
+chi-square test cannot rule out. Queries with equal vectors make one *probe* and are searched once.
 
-Vectors are dealt to shards, each with its own tree, and queries to blocks. A task searches one shard for one block.
+A region with many vectors is dealt to several shards, and many visitors to several blocks. A task searches one shard
+for one block, so its size is bounded however the vectors crowd together.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from waveloom.errors import RequestError
-from waveloom.llm.kd_tree import KdTree
+from waveloom.llm.kd_tree import Regions
+from waveloom.llm.projections import ProjectedIndex, Projection
 from waveloom.llm.shards import store
+from waveloom.runtime.bounded import lookup_side
+from waveloom.runtime.evaluation import task_count
 
-_MOST_VERIFIED_AT_ONCE = 1024
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_SAMPLED_PER_REGION = 16
+_REGION = ["dimensions", "region"]
+_FOUND = pa.schema({"probe": pa.binary(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class SearchOptions:
     """Each true neighbour is found with a probability of at least ``confidence``, whatever the data.
 
-    More ``projections`` stop a search sooner but blunt the tree. ``shard_rows`` and ``block_rows`` size the tasks.
+    More ``projections`` stop a search sooner but blunt the tree. ``shard_rows`` and ``block_rows`` size the tasks. The
+    regions are cut on at most ``sample_rows`` vectors; every vector is indexed, whether it is among those or not.
     """
 
     projections: int = 12
@@ -36,77 +44,147 @@ class SearchOptions:
     seed: int = 0
     shard_rows: int = 8192
     block_rows: int = 4096
+    sample_rows: int = 1 << 18
 
     def __post_init__(self) -> None:
         if self.projections < 2 or self.projections % 2 or not 0 < self.confidence < 1:
             raise RequestError("the number of projections must be even, and the confidence between 0 and 1")
 
-
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """By bisection on the distribution function, which is a finite sum for even ``degrees``."""
-    low, high = 0.0, 100.0 + 10 * degrees
-    for _ in range(60):
-        half = (low + high) / 4
-        above = sum(math.exp(term * math.log(half) - half - math.lgamma(term + 1)) for term in range(degrees // 2))
-        low, high = (2 * half, high) if 1 - above < probability else (low, 2 * half)
-    return high
-
-
-class ProjectedIndex:
-    """The vectors of one shard. ``verified`` counts the real distances that its searches have computed."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, confidence: float, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        self._stretch = chi_square_quantile(confidence, projections)
-        self._tree = KdTree(vectors @ self._directions)
-        self.verified = 0
-
-    def search(self, own_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the ``count`` nearest that are found, without those of ``own_id``."""
-        projected = query @ self._directions
-        # Equal vectors may be projected a few last bits apart, and must still all be seen for their tie.
-        slack = 1e-20 * (query @ query)
-        ids, distances, radius = np.empty(0, np.int64), np.empty(0), np.inf
-        step = 2 * count
-        for numbers, projected_distances in self._tree.nearest_first(projected):
-            while len(numbers):
-                within = np.searchsorted(projected_distances[:step], self._stretch * radius**2 + slack, "right")
-                if not within:
-                    return ids, distances
-                batch, numbers, projected_distances = numbers[:within], numbers[within:], projected_distances[within:]
-                self.verified += within
-                step = min(2 * step, _MOST_VERIFIED_AT_ONCE)
-                real = np.sqrt(np.square(self._vectors[batch] - query).sum(axis=1))
-                is_better = (real <= radius) & (self._ids[batch] != own_id)
-                if is_better.any():
-                    ids, distances = np.append(ids, self._ids[batch[is_better]]), np.append(distances, real[is_better])
-                    order = np.lexsort((ids, distances))
-                    best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
-                    ids, distances = ids[best], distances[best]
-                    radius = distances[-1] if len(ids) == count else np.inf
-        return ids, distances
+    def projection(self) -> Projection:
+        return Projection(self.projections, self.confidence, self.seed)
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """The distinct rows that have an id and a finite vector other than zero."""
+    """The rows that have an id and a finite vector other than zero, with its number of ``dimensions``."""
     chosen = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     chosen = chosen.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return store(chosen.distinct(), "vectors")
+    return chosen.withColumn("dimensions", F.size("vector"))
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    return rows.select(
-        "*",
-        F.size("vector").alias("dimensions"),
-        F.pmod(F.xxhash64("id", "vector"), F.lit(own_count)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    )
+def _of_equal_length(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = batch["dimensions"].to_numpy()
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _cut_regions(vectors: DataFrame, rows: int, options: SearchOptions) -> Regions:
+    """Regions of up to about a shard each, as far as the sample can tell so many apart."""
+    project = options.projection()
+    wanted = min(math.ceil(rows / options.shard_rows), options.sample_rows // _SAMPLED_PER_REGION)
+
+    def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"point": list(project(_matrix(batch)))}) for batch in _of_equal_length(batches))
+
+    # Half of the bound is drawn on average, so that the bound itself all but never decides what the sample holds.
+    drawn = vectors.where(F.pmod(F.xxhash64("id", "vector"), F.lit(max(rows, 1))) < options.sample_rows // 2)
+    sample = drawn.mapInArrow(projected, "point array<double>").limit(options.sample_rows).toArrow()
+    points = pc.list_flatten(sample["point"]).to_numpy().reshape(-1, options.projections)
+    return Regions(points, depth=max(wanted - 1, 0).bit_length())
+
+
+def _best(found: DataFrame, asker: str, count: int) -> DataFrame:
+    """The ``count`` nearest distinct ids that each ``asker`` has found, with their ``rank``."""
+    # Spark applies a limit on a rank within each task first, so only a task's best few per asker are shuffled.
+    by_nearness = Window.partitionBy(asker).orderBy("score", "vec_id")
+    distinct = found.groupBy(asker, "vec_id").agg(F.min("score").alias("score"))
+    ranked = distinct.select(asker, F.row_number().over(by_nearness).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= count)
+
+
+class VectorIndex:
+    """The distinct usable vectors of a table, stored with their regions. It serves any number of searches."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        options: SearchOptions = SearchOptions(),
+        vec_id: str = "vec_id",
+        vector: str = "embedding",
+    ) -> None:
+        self._options, self._columns = options, (vec_id, vector)
+        vectors = _usable(rows, vec_id, vector)
+        self._regions = _cut_regions(vectors, rows.count(), options)
+        self._vectors = store(self._with_region(vectors.distinct()), "vectors")
+
+    def _with_region(self, rows: DataFrame) -> DataFrame:
+        project, regions = self._options.projection(), self._regions
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _of_equal_length(batches):
+                yield batch.append_column("region", pa.array(regions.of(project(_matrix(batch)))))
+
+        return rows.mapInArrow(place, rows.withColumn("region", F.lit(0)).schema)
+
+    def _further_visits(self, probes: DataFrame) -> DataFrame:
+        """Each probe once for every region but its own that may hold a vector within its ``radius``."""
+        project, regions = self._options.projection(), self._regions
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _of_equal_length(batches):
+                queries, homes = _matrix(batch), batch["region"].to_numpy()
+                reach, place = project.reach(queries, batch["radius"].to_numpy()), batch.column_names.index("region")
+                for region, near in regions.within(project(queries), reach):
+                    if len(visitors := near[homes[near] != region]):
+                        column = pa.array(np.full(len(visitors), region, np.int32))
+                        yield batch.take(visitors).set_column(place, "region", column)
+
+        return probes.mapInArrow(visit, probes.schema)
+
+    def _search_regions(self, visits: DataFrame, count: int) -> DataFrame:
+        """What each ``probe`` finds in each shard of the ``region`` that it visits. No other region is moved."""
+        options, project = self._options, self._options.projection()
+
+        def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+            return rows.groupBy(_REGION).agg(F.ceil(F.count("*") / size).alias(name))
+
+        def cells(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+            dealt = rows.join(grid, _REGION).select(
+                *rows.columns,
+                F.pmod(F.xxhash64(identity, "vector"), f"{own}s").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            )
+            # Cells cost far more than their bytes suggest, so their partitions must not be merged by size.
+            cell = *_REGION, "shard", "block"
+            return dealt.repartition(task_count(rows.sparkSession), *cell).groupBy(*cell)
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not shard.num_rows or not block.num_rows:
+                return _FOUND.empty_table()
+            shard = shard.sort_by("id")
+            index = ProjectedIndex(shard["id"].to_numpy(), _matrix(shard), project)
+            queries = zip(_matrix(block), block["radius"].to_pylist())
+            ids, distances = zip(*(index.search(query, count, radius) for query, radius in queries))
+            askers = block["probe"].take(np.repeat(np.arange(len(block)), [len(own) for own in ids]))
+            return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], _FOUND)
+
+        shards, blocks = parts(self._vectors, options.shard_rows, "shards"), parts(visits, options.block_rows, "blocks")
+        grid = lookup_side(shards.join(blocks, _REGION))
+        paired = cells(self._vectors, "id", "shard", "block").cogroup(cells(visits, "probe", "block", "shard"))
+        return paired.applyInArrow(search, "probe binary, vec_id bigint, score double")
+
+    def search(self, queries: DataFrame, count: int = 10) -> DataFrame:
+        """:func:`nearest_neighbours` for ``queries`` that have the columns of the indexed table."""
+        if count < 1:
+            raise RequestError("at least one neighbour must be asked for")
+        digest = F.unhex(F.md5(F.col("vector").cast("string")))
+        queries = store(_usable(queries, *self._columns).withColumn("probe", digest), "queries")
+        probes = store(self._with_region(queries.drop("id").distinct()), "probes")
+        # One more is found than asked for, because a query's own id may be among them.
+        wanted = count + 1
+        at_home = self._search_regions(probes.withColumn("radius", F.lit(math.inf)), wanted)
+        at_home = store(_best(at_home, "probe", wanted), "nearby")
+        radii = at_home.where(F.col("rank") == wanted).select("probe", F.col("score").alias("radius"))
+        bounded = probes.join(radii, "probe", "left").fillna(math.inf, "radius")
+        elsewhere = self._search_regions(self._further_visits(bounded), wanted)
+        # Stored sides let adaptive execution split the queries of a probe that has very many.
+        nearest = store(_best(at_home.drop("rank").unionByName(elsewhere), "probe", wanted), "nearest")
+        asked = queries.select(F.col("id").alias("query_id"), "probe").join(nearest, "probe")
+        return _best(asked.where("vec_id != query_id"), "query_id", count)
 
 
 def nearest_neighbours(
@@ -124,31 +202,4 @@ def nearest_neighbours(
     zero or hold a null or non-finite value. Only vectors of equal length are compared. An id that comes several times
     counts once, at its smallest distance. Other columns are not read.
     """
-    if count < 1:
-        raise RequestError("at least one neighbour must be asked for")
-    vectors, queries = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
-    shards = max(math.ceil(vectors.count() / options.shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / options.block_rows), 1)
-    settings = options.projections, options.confidence, options.seed
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        shard, query_ids = shard.sort_by("id"), block["id"].to_numpy()
-        index = ProjectedIndex(shard["id"].to_numpy(), _matrix(shard), *settings)
-        ids, distances = zip(*(index.search(own, query, count) for own, query in zip(query_ids, _matrix(block))))
-        askers = np.repeat(query_ids, [len(own) for own in ids])
-        return pa.table([askers, np.concatenate(ids), np.concatenate(distances)], _FOUND)
-
-    cell = "dimensions", "shard", "block"
-    found = (
-        _dealt(vectors, "shard", shards, "block", blocks)
-        .groupBy(*cell)
-        .cogroup(_dealt(queries, "block", blocks, "shard", shards).groupBy(*cell))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    # Spark applies a limit on a rank within each task first, so only a task's best few per query are shuffled.
-    by_nearness = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    distinct = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = distinct.select("query_id", F.row_number().over(by_nearness).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= count)
+    return VectorIndex(vectors, options, vec_id, vector).search(queries, count)
