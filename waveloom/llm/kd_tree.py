@@ -89,8 +89,9 @@ class KdTree:
                     heapq.heappush(closed, (left, start, middle))
                     heapq.heappush(closed, (right, middle, end))
                 else:
+                    offsets = self._points[start:end] - query
                     numbers.append(self._order[start:end])
-                    distances.append(np.square(self._points[start:end] - query).sum(axis=1))
+                    distances.append(np.einsum("ij,ij->i", offsets, offsets))
             seen, how_far = np.concatenate(numbers), np.concatenate(distances)
             is_ready = how_far <= (closed[0][0] if closed else np.inf)
             order = np.argsort(how_far[is_ready])

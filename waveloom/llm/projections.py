@@ -52,6 +52,16 @@ class ProjectedIndex:
         self._tree = KdTree(projection(vectors))
         self.verified = 0
 
+    def _verify(self, numbers: np.ndarray, query: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and real distances of those of some vectors that lie within ``radius``."""
+        self.verified += len(numbers)
+        differences = self._vectors.take(numbers, axis=0)
+        differences -= query
+        # A dot product is quick, but its last bits depend on the processor. It only screens, so that ties stay ties.
+        close = np.flatnonzero(np.vecdot(differences, differences) <= radius**2 * (1 + 1e-9))
+        real = np.sqrt(np.square(differences[close]).sum(axis=1))
+        return self._ids[numbers[close[real <= radius]]], real[real <= radius]
+
     def search(self, query: np.ndarray, count: int, radius: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the ``count`` nearest that are found within ``radius``."""
         ids, distances = np.empty(0, np.int64), np.empty(0)
@@ -62,14 +72,10 @@ class ProjectedIndex:
                 if not within:
                     return ids, distances
                 batch, numbers, projected_distances = numbers[:within], numbers[within:], projected_distances[within:]
-                self.verified += within
-                step = min(2 * step, _MOST_VERIFIED_AT_ONCE)
-                differences = self._vectors.take(batch, axis=0)
-                differences -= query
-                real = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-                is_better = real <= radius
-                if is_better.any():
-                    ids, distances = np.append(ids, self._ids[batch[is_better]]), np.append(distances, real[is_better])
+                step = min(4 * step, _MOST_VERIFIED_AT_ONCE)
+                better_ids, better_distances = self._verify(batch, query, radius)
+                if len(better_ids):
+                    ids, distances = np.append(ids, better_ids), np.append(distances, better_distances)
                     order = np.lexsort((ids, distances))
                     best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
                     ids, distances = ids[best], distances[best]
