@@ -95,6 +95,10 @@ def test_the_downloads_alone_give_the_four_source_export(spark, tmp_path):
         "000003,010,000003010,9,,,,,2.5,2.5,2.5,2.5,1.0",
     }
 
+    patterns = {"core_patterns": ["h*itot"], "mail_patterns": []}
+    narrower = assemblies.assemble_downloads(spark, folder, request=request, output=str(tmp_path), **patterns)
+    assert narrower.columns == ["hhid", "pn", "hhidpn", "wave", "month", "hitot", "car"] and narrower.count() == 6
+
 
 @pytest.fixture(scope="module")
 def unlabelled_data(messy_data, tmp_path_factory):
