@@ -116,6 +116,17 @@ def test_a_template_filled_in_many_ways_takes_linear_work(spark, dealt):
     assert dealt[0].count() <= 2 * 5000
 
 
+def test_a_cut_template_links_with_its_extended_copy_among_many_filled_ones(spark):
+    template = [f"w{number}" for number in range(954)]
+    pages = [template + [f"p{page}-{word}" for word in range(250)] for page in range(400)]
+    truncated = template[:804]
+    extended = truncated + [f"e{word}" for word in range(200)]
+    texts = [" ".join(own) for own in (*pages, truncated, extended)]
+    expected = jaccard_groups(list(enumerate(texts)))
+    assert expected[-2:] == [(400, 800, 400, 1), (401, 1000, 400, 1)]
+    assert_same_rows(jaccard_join(numbered(spark, texts)).drop("is_first"), expected)
+
+
 def test_the_threshold_itself_links(spark):
     own = [f"w{number}" for number in range(104)]
     texts = [" ".join(own[:79]), " ".join(own), " ".join(own[26:])]

@@ -75,6 +75,20 @@ def _long_prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.minimum(prefix_lengths(sizes, threshold) + spare, sizes)
 
 
+def _most_overlap(sizes: np.ndarray, rows: np.ndarray, is_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The most shingles that each set can have in common with a similar one, from the prefixes end to end.
+
+    A shingle that is in no other prefix may still lie past the prefix of a partner. But the first shingles that two
+    similar sets have in common are in both prefixes, and there are more of those than the two may ignore together.
+    So an unshared shingle is in no similar set if at most that many shared ones come before it.
+    """
+    smallest_partners = -(-sizes * threshold.numerator // threshold.denominator)
+    spare = _spare_shingles(sizes, threshold) + _spare_shingles(smallest_partners, threshold)
+    running = np.cumsum(is_shared) - is_shared
+    shared_before = running - running[offsets_of(np.bincount(rows, minlength=len(sizes)))[rows]]
+    return sizes - np.bincount(rows[~is_shared & (shared_before <= spare[rows])], minlength=len(sizes))
+
+
 def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> pa.ListArray:
     """Each row's distinct leaders, without those that lead the fewest of its shingles, ``spare`` in all at most."""
     led = pa.table({"row": rows, "leader": leaders}).group_by(["row", "leader"], use_threads=False)
@@ -88,7 +102,7 @@ def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> p
 def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
     """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text.
 
-    A set ``is_fringe`` if so much of it occurs nowhere else that only a smaller set can be similar to it.
+    A set ``is_fringe`` if so much of it is in no similar set that only a smaller set can be similar to it.
     """
     words, threshold = options.words, options.exact_threshold
     levels = _frequency_levels(shards, text, words)
@@ -106,7 +120,7 @@ def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str)
         is_shared, sizes = leaders != UNSHARED, np.array([len(own) for own in prefixes.sets])
         main = _main_leaders(prefixes.holders[is_shared], leaders[is_shared], _spare_shingles(sizes, threshold))
         above, below = threshold.as_integer_ratio()
-        most_overlap = sizes - np.bincount(prefixes.holders[~is_shared], minlength=len(sizes))
+        most_overlap = _most_overlap(sizes, prefixes.holders, is_shared, threshold)
         is_candidate = (main.value_lengths().to_numpy() > 0) & (most_overlap * below >= sizes * above)
         digests = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(prefixes.sets, is_candidate)]
         return pa.table(
