@@ -1,16 +1,17 @@
-"""The lowest offer for each key, in one hop and in several."""
+"""The lowest offer for each key, over few buckets and over many."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
 from waveloom.llm.exchange import QUESTIONS, UNSHARED, Exchange, Tally
 
 
-@pytest.mark.parametrize("fan_out", [100, 6, 3], ids=["one hop", "two hops", "three hops"])
-def test_every_group_learns_the_lowest_offer_and_sends_few_rows(spark, fan_out):
-    exchange = Exchange(np.int64, least_buckets=26, fan_out=fan_out)
+@pytest.mark.parametrize("bucket_count", [5000, 26, 6, 3])
+def test_every_group_learns_the_lowest_offer_and_sends_few_rows(spark, bucket_count):
+    exchange = Exchange(np.int64, bucket_count)
     offers = spark.range(6000).selectExpr(
         "id % 40 - 20 AS asker", "if(id % 3 = 0, 7, pmod(xxhash64(id), 3000)) AS key", "id AS offer"
     )
@@ -20,11 +21,16 @@ def test_every_group_learns_the_lowest_offer_and_sends_few_rows(spark, fan_out):
         return rows["asker"][0].as_py(), Tally(keys % exchange.bucket_count, keys, rows["offer"].to_numpy())
 
     def read(rows, answers):
-        return rows.append_column("lowest", pa.array(exchange.read(*tally_of(rows), answers)))
+        return rows.append_column("lowest", pa.array(exchange.read(tally_of(rows)[1], answers)))
 
     questions = offers.groupBy("asker").applyInArrow(lambda rows: exchange.ask(*tally_of(rows)), QUESTIONS)
     answered = offers.groupBy("asker").cogroup(exchange.answer(questions).groupBy("asker"))
     rows = answered.applyInArrow(read, "asker bigint, key bigint, offer bigint, lowest bigint").toPandas()
     by_key = rows.groupby("key").offer
     assert rows.lowest.equals(by_key.transform("min").where(by_key.transform("size") > 1, UNSHARED))
-    assert questions.groupBy("asker").count().agg(F.max("count")).first()[0] <= fan_out
+    assert questions.groupBy("asker").count().agg(F.max("count")).first()[0] <= bucket_count
+
+
+def test_questions_are_shuffled_once_however_many_buckets_there_are(spark):
+    answers = Exchange(np.int64, 100_000).answer(spark.createDataFrame([], QUESTIONS))
+    assert plan_of(answers).count("Exchange hashpartitioning") == 1

@@ -3,12 +3,8 @@
 It is an aggregation and a join back, for keys so numerous that a Spark row for each would outweigh the corpus. Every
 group asks about each of its keys once, so a key held by a third of all documents still comes only once per group.
 Keys are dealt to buckets by hash, and what one group has for one bucket travels as a single compressed row.
-
-With very many buckets, such a row would again hold a single key. Questions then reach their bucket in several hops,
-one digit of its number at a time, and are combined at each stop.
 """
 
-import math
 from itertools import pairwise
 
 import numpy as np
@@ -17,13 +13,10 @@ import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
-from waveloom.llm.arrays import mix, offsets_of, run_offsets
-
-QUESTIONS = "asker bigint, stop bigint, count bigint, buckets binary, keys binary, offers binary"
-_ANSWERS = "asker bigint, stop bigint, lowest binary"
+from waveloom.llm.arrays import offsets_of, run_offsets
 
-# The most rows that one group sends. Two hops serve some hundreds of terabytes of text.
-FAN_OUT = 4096
+QUESTIONS = "asker bigint, bucket bigint, count bigint, keys binary, offers binary"
+_ANSWERS = "asker bigint, bucket bigint, lowest binary"
 
 # The answer for a key for which there is nothing but the asker's own offer.
 UNSHARED = np.iinfo(np.int64).max
@@ -61,56 +54,37 @@ class Tally:
 class Exchange:
     """The route for keys of one type. Equal keys must be given the same one of ``bucket_count`` buckets."""
 
-    def __init__(self, key_type: DTypeLike, least_buckets: int, fan_out: int = FAN_OUT) -> None:
-        self._types = {"buckets": np.uint32, "keys": key_type, "offers": np.int64}
-        self._hops = math.ceil(math.log(max(least_buckets, 2), fan_out))
-        self._base = math.ceil(max(least_buckets, 1) ** (1 / self._hops))
-        self.bucket_count = self._base**self._hops
-
-    def _next_stops(self, asker: int, tally: Tally, hop: int) -> np.ndarray:
-        place = asker if hop else int(mix(np.array([asker]).view(np.uint64))[0]) % self.bucket_count
-        unit = self._base**hop
-        return place + (tally.buckets.astype(np.int64) // unit % self._base - place // unit % self._base) * unit
+    def __init__(self, key_type: DTypeLike, bucket_count: int) -> None:
+        self._types = {"keys": key_type, "offers": np.int64}
+        self.bucket_count = max(bucket_count, 1)
 
-    def ask(self, asker: int, tally: Tally, hop: int = 0) -> pa.Table:
+    def ask(self, asker: int, tally: Tally) -> pa.Table:
         """The ``QUESTIONS`` of one group."""
-        stops = self._next_stops(asker, tally, hop)
-        order = np.argsort(stops, kind="stable")
-        edges = run_offsets(stops[order])
+        order = np.argsort(tally.buckets, kind="stable")
+        edges = run_offsets(tally.buckets[order])
         packed = {
             name: pa.array([pack(values[order[start:end]]) for start, end in pairwise(edges)], pa.binary())
-            for name, values in zip(self._types, (tally.buckets, tally.keys, tally.offers))
+            for name, values in zip(self._types, (tally.keys, tally.offers))
         }
-        askers = np.full(len(edges) - 1, asker, np.int64)
-        return pa.table({"asker": askers, "stop": stops[order[edges[:-1]]], "count": np.diff(edges), **packed})
+        askers, buckets = np.full(len(edges) - 1, asker, np.int64), tally.buckets[order[edges[:-1]]].astype(np.int64)
+        return pa.table({"asker": askers, "bucket": buckets, "count": np.diff(edges), **packed})
 
-    def read(self, asker: int, tally: Tally, answers: pa.Table, hop: int = 0) -> np.ndarray:
+    def read(self, tally: Tally, answers: pa.Table) -> np.ndarray:
         """The lowest offer or ``UNSHARED`` for each key that ``tally`` was given, from the answers to its group."""
         elsewhere = np.full(len(tally.keys), UNSHARED)
         if answers.num_rows:
-            replies = [unpack(packed.as_py(), np.int64) for packed in answers.sort_by("stop")["lowest"]]
-            elsewhere[np.argsort(self._next_stops(asker, tally, hop), kind="stable")] = np.concatenate(replies)
+            replies = [unpack(packed.as_py(), np.int64) for packed in answers.sort_by("bucket")["lowest"]]
+            elsewhere[np.argsort(tally.buckets, kind="stable")] = np.concatenate(replies)
         return tally.lowest(elsewhere)
 
-    def _combined(self, questions: pa.Table) -> Tally:
-        columns = ([unpack(packed.as_py(), own) for packed in questions[name]] for name, own in self._types.items())
-        return Tally(*map(np.concatenate, columns))
-
-    def answer(self, questions: DataFrame, hop: int = 1) -> DataFrame:
+    def answer(self, questions: DataFrame) -> DataFrame:
         """The answers to all questions, to be grouped by ``asker`` and passed to :meth:`read`."""
 
-        def reply(asked: pa.Table, lowest: np.ndarray) -> pa.Table:
-            replies = map(pack, np.split(lowest, offsets_of(asked["count"].to_numpy())[1:-1]))
-            return asked.select(["asker", "stop"]).append_column("lowest", pa.array(replies, pa.binary()))
-
-        def pass_on(asked: pa.Table) -> pa.Table:
-            return self.ask(asked["stop"][0].as_py(), self._combined(asked), hop)
-
-        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-            return reply(asked, self.read(asked["stop"][0].as_py(), self._combined(asked), answers, hop))
+        def reply(asked: pa.Table) -> pa.Table:
+            counts = asked["count"].to_numpy()
+            columns = ([unpack(packed.as_py(), own) for packed in asked[name]] for name, own in self._types.items())
+            lowest = Tally(np.repeat(asked["bucket"].to_numpy(), counts), *map(np.concatenate, columns)).lowest()
+            replies = map(pack, np.split(lowest, offsets_of(counts)[1:-1]))
+            return asked.select(["asker", "bucket"]).append_column("lowest", pa.array(replies, pa.binary()))
 
-        at_stops = questions.groupBy("stop")
-        if hop == self._hops:
-            return at_stops.applyInArrow(lambda asked: reply(asked, self._combined(asked).lowest()), _ANSWERS)
-        from_further = self.answer(at_stops.applyInArrow(pass_on, QUESTIONS), hop + 1)
-        return at_stops.cogroup(from_further.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+        return questions.groupBy("bucket").applyInArrow(reply, _ANSWERS)

@@ -175,7 +175,7 @@ def _find_repeats(passages: DataFrame, length: int, cell_bytes: int) -> DataFram
     def search(rows: pa.Table, answers: pa.Table) -> pa.Table:
         cell = _SortedCell(rows, length)
         if answers.num_rows:
-            elsewhere = exchange.read(rows["cell"][0].as_py(), cell.tally(exchange.bucket_count), answers)
+            elsewhere = exchange.read(cell.tally(exchange.bucket_count), answers)
             cell.earliest = np.minimum(cell.earliest, elsewhere)
         return cell.repeats()
 

@@ -144,7 +144,7 @@ class Shards:
 
         def conclude(address: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
             found = find_keys(rows)
-            leaders = exchange.read(address, _tally(address, found, exchange.bucket_count), answers)
+            leaders = exchange.read(_tally(address, found, exchange.bucket_count), answers)
             return work(address, rows, found, leaders)
 
         answers = exchange.answer(self.scan(questions, QUESTIONS))
