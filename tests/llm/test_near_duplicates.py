@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import jaccard_groups
 from tests.llm.corpora import ODD_TEXTS, edited, made_up_words, numbered, prose, table_of, texts_in
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from waveloom import RequestError
 from waveloom.llm import join_groups
 from waveloom.llm.jobs import near_duplicate_groups
@@ -141,6 +141,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(table_of(spark, rows)), kept)
 
 
+def test_duplicates_are_dropped_by_an_anti_join_that_reads_only_the_wanted_columns(spark):
+    kept = drop_near_duplicates(numbered(spark, ["one text", "one text", "another"])).select("doc_id")
+    assert_same_rows(kept, [(0,), (2,)])
+    plan = plan_of(kept)
+    assert "LeftAnti" in plan and "InArrow" not in plan and ":string" not in plan
+
+
 def test_the_job_groups_the_sample_corpus(spark, small_data):
     groups = near_duplicate_groups(spark, small_data)
     assert groups.dtypes[:4] == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id", "n_links")]

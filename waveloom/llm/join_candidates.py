@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from waveloom.llm.arrays import mix, offsets_of, ranges
+from waveloom.llm.columns import slices_of
 from waveloom.llm.exchange import UNSHARED, pack, unpack
 from waveloom.llm.set_index import prefix_lengths
 from waveloom.llm.shards import Shards, store
@@ -35,18 +36,20 @@ class _Prefixes(NamedTuple):
     sets: list[np.ndarray]
 
 
-def _frequency_levels(shards: Shards, text: str, words: int) -> np.ndarray:
+def _frequency_levels(shards: Shards, words: int) -> np.ndarray:
     """For each value of a shingle's low bits, a byte that rises with how many documents have such shingles."""
     size = 1 << min(max((shards.text_bytes >> 8).bit_length(), _MIN_COUNTER_BITS), _MAX_COUNTER_BITS)
+    shard_bytes = shards.shard_bytes
 
-    def count(own_shards: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(size, np.uint32)
-        for _, rows in own_shards:
-            shingles = np.concatenate(shingle_sets(rows[text], words))
+        for rows in (batch[part] for batch in batches for part in slices_of(batch["text"], shard_bytes)):
+            shingles = np.concatenate(shingle_sets(rows["text"], words))
             np.add.at(counters, (shingles & (size - 1)).astype(np.intp), np.uint32(1))
         parts = counters.reshape(_COUNTER_PARTS, -1)
         used = np.flatnonzero(parts.any(axis=1))
-        yield pa.table({"part": used, "counters": pa.array([pack(parts[part]) for part in used], pa.binary())})
+        packed = pa.array([pack(parts[part]) for part in used], pa.binary())
+        yield pa.record_batch({"part": used, "counters": packed})
 
     def grade(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (unpack(packed.as_py(), np.uint32) for batch in batches for packed in batch["counters"])
@@ -56,7 +59,7 @@ def _frequency_levels(shards: Shards, text: str, words: int) -> np.ndarray:
         graded = np.minimum(8 * np.log2(1 + excess), 255).astype(np.uint8)
         yield pa.record_batch({"part": [key[0].as_py()], "levels": [pack(graded)]})
 
-    graded = shards.scan(count, "part bigint, counters binary").groupBy("part")
+    graded = shards.texts.select("text").mapInArrow(count, "part bigint, counters binary").groupBy("part")
     levels = np.zeros((_COUNTER_PARTS, size // _COUNTER_PARTS), np.uint8)
     for part, packed in graded.applyInArrow(grade, "part bigint, levels binary").collect():
         levels[part] = unpack(packed, np.uint8)
@@ -99,16 +102,16 @@ def _main_leaders(rows: np.ndarray, leaders: np.ndarray, spare: np.ndarray) -> p
     return pa.ListArray.from_arrays(offsets_of(counts), led["leader"].to_numpy()[is_main])
 
 
-def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
+def describe_rows(shards: Shards, options: JoinOptions) -> DataFrame:
     """Each row's number of shingles. Rows that may have a partner also get a digest, their leaders and their text.
 
     A set ``is_fringe`` if so much of it is in no similar set that only a smaller set can be similar to it.
     """
     words, threshold = options.words, options.exact_threshold
-    levels = _frequency_levels(shards, text, words)
+    levels = _frequency_levels(shards, words)
 
     def find_prefixes(rows: pa.Table) -> _Prefixes:
-        sets = shingle_sets(rows[text], words)
+        sets = shingle_sets(rows["text"], words)
         sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
         ranked = levels[shingles & (len(levels) - 1)].astype(np.uint64) << 56 | shingles >> 8
         offsets, lengths = offsets_of(sizes), _long_prefix_lengths(sizes, threshold)
@@ -116,7 +119,7 @@ def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str)
             ranked[start:end].sort()
         return _Prefixes(mix(ranked[ranges(offsets[:-1], lengths)]), np.repeat(np.arange(len(sets)), lengths), sets)
 
-    def describe(address: int, rows: pa.Table, prefixes: _Prefixes, leaders: np.ndarray) -> pa.Table:
+    def describe(rows: pa.Table, prefixes: _Prefixes, leaders: np.ndarray) -> pa.Table:
         is_shared, sizes = leaders != UNSHARED, np.array([len(own) for own in prefixes.sets])
         main = _main_leaders(prefixes.holders[is_shared], leaders[is_shared], _spare_shingles(sizes, threshold))
         above, below = threshold.as_integer_ratio()
@@ -125,13 +128,13 @@ def describe_rows(shards: Shards, options: JoinOptions, doc_id: str, text: str)
         digests = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(prefixes.sets, is_candidate)]
         return pa.table(
             {
-                "address": address + np.arange(len(rows)),
-                "doc_id": rows[doc_id].cast(pa.int64()),
+                "address": rows["address"],
+                "doc_id": rows["doc_id"].cast(pa.int64()),
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "leaders": main,
                 "is_fringe": most_overlap * (above + below) < 2 * sizes * above,
-                "text": pc.if_else(is_candidate, rows[text], None),
+                "text": pc.if_else(is_candidate, rows["text"], None),
             }
         )
 

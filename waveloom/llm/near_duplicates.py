@@ -6,8 +6,6 @@
 4. Its tasks return counts of links and spanning forests, never the pairs, and the forests are merged into components.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +28,8 @@ def _distinct_sets(candidates: DataFrame) -> DataFrame:
     return store(sets, "sets")
 
 
-def _classify(shards: Shards, options: JoinOptions, doc_id: str, text: str) -> DataFrame:
-    described = describe_rows(shards, options, doc_id, text)
+def _classify(shards: Shards, options: JoinOptions) -> DataFrame:
+    described = describe_rows(shards, options)
     candidates, alone = described.where("digest IS NOT NULL"), described.where("digest IS NULL")
     sets = _distinct_sets(candidates)
     forest = link_sets(sets.drop("digest", "first"), options)
@@ -63,18 +61,14 @@ def jaccard_join(
     links with nothing. Every row is a document: repeated rows link with each other, and a shared id alone links
     nothing. A row without an id comes last in its component. Other columns are not read.
     """
-    shards = Shards(documents.select(doc_id, text), text, options.shard_bytes)
-    return _classify(shards, options, doc_id, text).drop("address")
+    shards = Shards(documents.select(doc_id, text), doc_id, text, options.shard_bytes)
+    return _classify(shards, options).drop("address")
 
 
 def drop_near_duplicates(
     documents: DataFrame, options: JoinOptions = JoinOptions(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`jaccard_join` marks as first, with all their columns: exactly one of each component."""
-
-    def without(address: int, rows: pa.Table, dropped: pa.Table) -> pa.Table:
-        return rows.take(np.delete(np.arange(len(rows)), dropped["address"].to_numpy() - address))
-
-    shards = Shards(documents, text, options.shard_bytes)
-    later = _classify(shards, options, doc_id, text).where("NOT is_first").select("address")
-    return shards.join(later, without, shards.schema)
+    shards = Shards(documents, doc_id, text, options.shard_bytes)
+    later = _classify(shards, options).where("NOT is_first").select("address")
+    return shards.restore(shards.rows.join(later, "address", "left_anti"))

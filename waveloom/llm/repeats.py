@@ -13,6 +13,7 @@ Hashes only decide what is compared. Whether two windows are equal is always dec
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from waveloom.errors import RequestError
 from waveloom.llm.arrays import binary_array, bytes_of, eight_bytes, hash_windows, mix, offsets_of, ranges, run_offsets
+from waveloom.llm.columns import slices_of, with_fields
 from waveloom.llm.exchange import QUESTIONS, UNSHARED, Exchange, Tally
 from waveloom.llm.shards import SHARD_BYTES, Shards, store
 from waveloom.llm.suffix_array import common_prefixes, suffix_array
@@ -88,11 +90,11 @@ def _find_anchors(texts: pa.ChunkedArray, ids: pa.ChunkedArray, length: int) ->
     )
 
 
-def _shared_passages(shards: Shards, length: int, doc_id: str, text: str) -> DataFrame:
+def _shared_passages(shards: Shards, length: int) -> DataFrame:
     """The stretches of text whose windows may occur elsewhere, each with the leader of its anchors."""
 
-    def cut(address: int, rows: pa.Table, anchors: _Anchors, leaders: np.ndarray) -> pa.Table:
-        data, offsets = bytes_of(rows[text])
+    def cut(rows: pa.Table, anchors: _Anchors, leaders: np.ndarray) -> pa.Table:
+        data, offsets = bytes_of(rows["text"])
         edges = run_offsets(anchors.holders, leaders)
         is_shared = leaders[edges[:-1]] != UNSHARED
         first, last = edges[:-1][is_shared], edges[1:][is_shared] - 1
@@ -101,14 +103,14 @@ def _shared_passages(shards: Shards, length: int, doc_id: str, text: str) -> Dat
         return pa.table(
             {
                 "leader": leaders[first],
-                "address": address + row,
-                "doc_id": rows[doc_id].take(row).cast(pa.int64()),
+                "address": rows["address"].take(row),
+                "doc_id": rows["doc_id"].take(row).cast(pa.int64()),
                 "start": starts - offsets[row],
                 "passage": binary_array(data[ranges(starts, sizes)], sizes),
             }
         )
 
-    passages = shards.with_leaders(lambda rows: _find_anchors(rows[text], rows[doc_id], length), cut, _PASSAGES)
+    passages = shards.with_leaders(lambda rows: _find_anchors(rows["text"], rows["doc_id"], length), cut, _PASSAGES)
     return store(passages.withColumn("size", F.octet_length("passage")), "passages")
 
 
@@ -184,13 +186,12 @@ def _find_repeats(passages: DataFrame, length: int, cell_bytes: int) -> DataFram
     return store(together.applyInArrow(search, "address bigint, start bigint, end bigint"), "repeats")
 
 
-def _cut_out(address: int, texts: pa.ChunkedArray, repeats: pa.Table) -> tuple[pa.Array, pa.Array]:
-    """The maximal removed runs and the remaining bytes of each text of a shard."""
+def _cut_out(texts: pa.Array, repeats: pa.ListArray) -> tuple[pa.Array, pa.Array]:
+    """The maximal removed runs and the remaining bytes of each text, from its repeated ranges in order."""
     data, offsets = bytes_of(texts)
-    repeats = repeats.sort_by([("address", "ascending"), ("start", "ascending")])
-    row = repeats["address"].to_numpy() - address
-    starts = offsets[row] + repeats["start"].to_numpy()
-    reached = np.maximum.accumulate(offsets[row] + repeats["end"].to_numpy())
+    row, found = np.repeat(np.arange(len(texts)), repeats.value_lengths().fill_null(0).to_numpy()), repeats.flatten()
+    starts = offsets[row] + found.field("start").to_numpy()
+    reached = np.maximum.accumulate(offsets[row] + found.field("end").to_numpy())
     edges = run_offsets(row, np.cumsum(starts > np.append(-1, reached)[:-1]))
     row, starts, ends = row[edges[:-1]], starts[edges[:-1]], reached[edges[1:] - 1]
 
@@ -222,11 +223,15 @@ def remove_repeats(
     if length < 8:
         raise RequestError("repeats must be at least 8 bytes long")
     results = StructType.fromDDL(_RESULTS)
-    shards = Shards(documents.drop(*results.names), text, shard_bytes)
-    repeats = _find_repeats(_shared_passages(shards, length, doc_id, text), length, cell_bytes)
-
-    def finish(address: int, rows: pa.Table, own_repeats: pa.Table) -> pa.Table:
-        removed, kept = _cut_out(address, rows[text], own_repeats)
-        return rows.append_column("removed", removed).append_column("kept", kept)
-
-    return shards.join(repeats, finish, StructType(shards.schema.fields + results.fields))
+    shards = Shards(documents.drop(*results.names), doc_id, text, shard_bytes)
+    repeats = _find_repeats(_shared_passages(shards, length), length, cell_bytes)
+
+    @F.arrow_udf(results)
+    def finish(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts, own_repeats in (batch.flatten() for batch in batches):
+            for part in slices_of(texts, shard_bytes):
+                yield pa.StructArray.from_arrays(_cut_out(texts[part], own_repeats[part]), names=results.names)
+
+    by_row = repeats.groupBy("address").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
+    finished = with_fields(shards.rows.join(by_row, "address", "left"), finish(F.struct(shards.text, "repeats")))
+    return shards.restore(finished, *results.names)

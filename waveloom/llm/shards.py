@@ -1,41 +1,32 @@
-"""A corpus stored as compressed shards of a few megabytes, for operators that go over it several times.
+"""A corpus staged as Parquet and worked on in shards of a few megabytes, for operators that go over it several times.
 
-Rows are put into shards by position and not by any value, so no id, source or group of copies can crowd one. Each row
-gets a unique *address* from its shard and place, which tells repeated rows and ids apart and leads results back to it.
+Each row gets a unique *address*, the position of its text in the corpus, which tells repeated rows and ids apart and
+joins results back to it. A shard is a range of addresses, so no id, source or group of copies can crowd one.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
 
-from waveloom.llm.columns import slices_of
+from waveloom.llm.arrays import offsets_of
 from waveloom.llm.exchange import QUESTIONS, Exchange, Tally
 from waveloom.runtime.evaluation import task_count
 from waveloom.runtime.storage import stage
 
 SHARD_BYTES = 4 << 20
 
-_PLACE_BITS = _SEQUENCE_BITS = 20
+# Each row counts for a few bytes more, which gives empty texts an address too and bounds their shards.
+_ROW_BYTES = 64
+_PARTITION_BYTES = 1 << 40
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Shards are compressed already, and each is a row group of its own so that readers hold one at a time.
-_SHARD_PARQUET = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-    "parquet.block.size": str(1 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
-
 
 class HeldKeys(Protocol):
     """Well-mixed 64-bit ``keys`` found in a shard, and the number within the shard of what holds each."""
@@ -47,32 +38,29 @@ class HeldKeys(Protocol):
 Keys = TypeVar("Keys", bound=HeldKeys)
 
 
-def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def store(rows: DataFrame, label: str) -> DataFrame:
     """Stage ``rows`` in shared scratch space and free the shuffle files that led to them, which nothing needs again."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows, label, options or {"compression": "zstd"})
+        return stage(rows, label, {"compression": "zstd"})
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def _by_place(names: Sequence[str]) -> list[str]:
-    """Stand-ins for the way to and from Python workers, where a name must be unique and may not hold a dot."""
-    return [f"_{place}" for place in range(len(names))]
-
+def _addresses(text_bytes: Column) -> Column:
+    """A running total within each partition, which a window could only give after a shuffle."""
 
-def _sealed(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    @F.arrow_udf("bigint")
+    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start = TaskContext.get().partitionId() * _PARTITION_BYTES
+        for sizes in batches:
+            offsets = start + offsets_of(sizes.to_numpy() + _ROW_BYTES)
+            start = offsets[-1]
+            yield pa.array(offsets[:-1])
 
-
-def _opened(shards: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    for address, rows in zip(shards["shard"], shards["rows"]):
-        yield address.as_py(), pa.ipc.open_stream(rows.as_py()).read_all()
+    return positions.asNondeterministic()(text_bytes)
 
 
 def _tally(address: int, found: HeldKeys, bucket_count: int) -> Tally:
@@ -82,70 +70,52 @@ def _tally(address: int, found: HeldKeys, bucket_count: int) -> Tally:
 
 
 class Shards:
-    """Stores ``rows`` when it is made. Task functions get a shard as the address of its first row and a table."""
-
-    def __init__(self, rows: DataFrame, text: str, shard_bytes: int = SHARD_BYTES) -> None:
-        names = rows.columns
-
-        def seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            named = (batch.rename_columns(names) for batch in batches)
-            parts = (batch[part] for batch in named for part in slices_of(batch[text], shard_bytes))
-            for number, part in enumerate(parts, TaskContext.get().partitionId() << _SEQUENCE_BITS):
-                shard = {"shard": number << _PLACE_BITS, "text_bytes": part[text].nbytes, "rows": _sealed(part)}
-                yield pa.RecordBatch.from_pylist([shard])
-
-        self.schema = rows.schema
-        sealed = rows.toDF(*_by_place(names)).mapInArrow(seal, "shard bigint, text_bytes bigint, rows binary")
-        self._stored = store(sealed, "shards", _SHARD_PARQUET)
-        self.text_bytes = self._stored.agg(F.sum("text_bytes")).first()[0] or 0
-
-    def scan(self, work: Callable[[Iterator[tuple[int, pa.Table]]], Iterator[pa.Table]], schema: str) -> DataFrame:
-        """Run ``work`` over the shards of each task."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in work(shard for batch in batches for shard in _opened(batch)):
-                yield from table.to_batches()
-
-        return self._stored.mapInArrow(run, schema)
-
-    def join(
-        self, notes: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
-        """Run ``work`` on every shard together with the ``notes`` whose ``address`` lies in it."""
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        placed = StructType(list(map(StructField, _by_place(declared.names), (field.dataType for field in declared))))
-        expected = to_arrow_schema(placed)
-
-        def run(shard: pa.Table, own_notes: pa.Table) -> pa.Table:
-            # Timestamps reach a worker in the session's time zone, but must leave it in UTC.
-            return work(*next(_opened(shard)), own_notes).rename_columns(expected.names).cast(expected)
-
-        addressed = notes.withColumn("shard", F.col("address").bitwiseAND(-1 << _PLACE_BITS))
-        together = self._stored.groupBy("shard").cogroup(addressed.groupBy("shard"))
-        return together.applyInArrow(run, placed).toDF(*declared.names)
+    """Stages ``documents`` when it is made.
+
+    ``rows`` has their ``address``, and their columns under stand-in names, because the real ones may repeat or clash
+    with working columns. ``texts`` has just ``address``, ``doc_id`` and ``text``.
+    """
+
+    def __init__(self, documents: DataFrame, doc_id: str, text: str, shard_bytes: int = SHARD_BYTES) -> None:
+        self._names = {f"_{place}": name for place, name in enumerate(documents.columns)}
+        self.shard_bytes = shard_bytes
+        ids, self.text = (F.col(f"_{documents.columns.index(name)}") for name in (doc_id, text))
+        size = F.coalesce(F.octet_length(self.text), F.lit(0)).cast("bigint")
+        sized = documents.toDF(*self._names).withColumn("text_bytes", size)
+        stored = store(sized.withColumn("address", _addresses(F.col("text_bytes"))), "documents")
+        self.text_bytes = stored.agg(F.sum("text_bytes")).first()[0] or 0
+        self.rows = stored.drop("text_bytes")
+        self.texts = stored.select("address", ids.alias("doc_id"), self.text.alias("text"))
+
+    def restore(self, rows: DataFrame, *results: str) -> DataFrame:
+        """From a table made of ``rows``: the documents' columns under their real names, and ``results``."""
+        return rows.select(*self._names, *results).toDF(*self._names.values(), *results)
 
     def with_leaders(
-        self,
-        find_keys: Callable[[pa.Table], Keys],
-        work: Callable[[int, pa.Table, Keys, np.ndarray], pa.Table],
-        schema: str,
+        self, find_keys: Callable[[pa.Table], Keys], work: Callable[[pa.Table, Keys, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
-        """Run ``work`` on every shard together with its keys and their *leaders*.
+        """Run ``work`` on the ``texts`` of every shard together with its keys and their *leaders*.
 
         A key's leader is its lowest holder in the whole corpus, or ``UNSHARED`` if it has only one holder. Holders of
         one key thus name the same leader, and those that share many keys mostly name the same one for all of them.
         """
-        buckets = max(task_count(self._stored.sparkSession), math.ceil(self.text_bytes / _TEXT_BYTES_PER_BUCKET))
+        buckets = max(task_count(self.texts.sparkSession), math.ceil(self.text_bytes / _TEXT_BYTES_PER_BUCKET))
         exchange = Exchange(np.uint64, buckets)
 
-        def questions(shards: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.Table]:
-            for address, rows in shards:
-                yield exchange.ask(address, _tally(address, find_keys(rows), exchange.bucket_count))
-
-        def conclude(address: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        def tallied(shard: pa.Table) -> tuple[pa.Table, Keys, Tally]:
+            rows = shard.sort_by("address")
             found = find_keys(rows)
-            leaders = exchange.read(_tally(address, found, exchange.bucket_count), answers)
-            return work(address, rows, found, leaders)
+            # A shard has fewer holders than bytes, so counting them from its first address keeps them unique.
+            return rows, found, _tally(rows["address"][0].as_py(), found, exchange.bucket_count)
+
+        def ask(shard: pa.Table) -> pa.Table:
+            _, _, tally = tallied(shard)
+            return exchange.ask(shard["shard"][0].as_py(), tally)
+
+        def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
+            rows, found, tally = tallied(shard)
+            return work(rows, found, exchange.read(tally, answers))
 
-        answers = exchange.answer(self.scan(questions, QUESTIONS))
-        return self.join(answers.withColumnRenamed("asker", "address"), conclude, schema)
+        shards = self.texts.withColumn("shard", F.expr(f"address div {self.shard_bytes}")).groupBy("shard")
+        answers = exchange.answer(shards.applyInArrow(ask, QUESTIONS))
+        return shards.cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
