@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings, specified
+from tests.support import assert_same_rows, plans_run_by, settings, specified
 from waveloom.jobs import models
 from waveloom.stats.imputation import impute, pool_means
 from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms, with_category_effect
@@ -163,6 +163,13 @@ def test_imputations_depend_on_the_seed_and_not_on_the_partitions(spark, truth):
     assert set(imputed(spark, few, imputations=2, sweeps=2, seed=1).collect()) != set(first)
 
 
+def test_rows_are_prepared_once_for_all_sweeps(spark, truth):
+    plans = plans_run_by(spark, lambda: imputed(spark, truth[:200], imputations=2, sweeps=2).collect())
+    passes = [plan for plan in plans if "MapIn" in plan]
+    assert len(passes) == 3
+    assert not any(work in plan for plan in passes for work in ("xxhash64", "array_position", "concat_ws"))
+
+
 def test_imputed_amounts_reach_the_end_of_a_heavy_tail(spark):
     count = 30_000
     income = np.random.default_rng(3).pareto(1.2, count) * 1000

@@ -11,6 +11,7 @@ from waveloom import MetadataLimitError, RequestError, core_panel, open_archive
 from waveloom.jobs.registry import all_jobs
 from waveloom.operators.outer_join import MAX_GROUP_ROWS_SETTING
 from waveloom.runtime.bounded import MAX_METADATA_ROWS_SETTING, collect_metadata, lookup_side
+from waveloom.runtime.evaluation import TASK_INPUT_BYTES, small_tasks
 from waveloom.runtime.storage import CHECKPOINT_SETTING, scratch_folder, stage
 
 SHUFFLES = {
@@ -102,3 +103,12 @@ def test_a_cell_is_cut_and_decoded_once_even_under_a_filter(spark, small_data):
     plan = plan_of(all_jobs()["decode_answers"](spark, small_data).where("num_value > 3 AND hhid IS NOT NULL"))
     assert plan.count("substr(line_text") == len(["hhid", "pn", "cell"])
     assert plan.count("as double) % Infinity") == 1
+
+
+def test_small_tasks_only_lower_the_settings_and_restore_them_after_a_failure(spark):
+    read, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {read: "1g", shuffled: "1k"}):
+        with pytest.raises(RequestError), small_tasks(spark):
+            assert (spark.conf.get(read), spark.conf.get(shuffled)) == (str(TASK_INPUT_BYTES), "1k")
+            raise RequestError("stopped")
+        assert (spark.conf.get(read), spark.conf.get(shuffled)) == ("1g", "1k")

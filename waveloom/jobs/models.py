@@ -140,13 +140,17 @@ def multiple_imputation(
     """
     spec = study_spec(StudyData(spark, data_dir), EXPLORE, CORE_PATTERNS, SPENDING_PATTERNS)
     assembled = Assembly(spark, replace(spec, options=ReadOptions(drop_sentinels=True))).panel(flags=True)
-    answers, participation = [], []
+    answers, in_survey = [], {}
     for survey, names in _ANSWERS_BY_SURVEY.items():
         answers += [F.min(name).alias(name) for name in names]
-        participation.append(F.bool_or(F.greatest(f"in_{survey}", *map(F.isnotnull, names))).alias(survey))
-    panel = assembled.dropna(subset="hhidpn").groupBy(*PANEL_KEYS).agg(*answers, *participation)
+        in_survey[survey] = F.greatest(f"in_{survey}", *map(F.isnotnull, names))
+    # A wide release has a row for everyone in every wave. Those outside both surveys hold no answer to merge.
+    participants = (
+        assembled.where(F.isnotnull("hhidpn") & F.greatest(*in_survey.values()))
+        .groupBy(*PANEL_KEYS)
+        .agg(*answers, *(F.bool_or(flag).alias(survey) for survey, flag in in_survey.items()))
+    )
     took_part = {name: F.col(survey) for survey, names in _ANSWERS_BY_SURVEY.items() for name in names}
-    participants = panel.where(F.greatest(*_ANSWERS_BY_SURVEY))
     return impute(participants, took_part, ["rmstat", *_PURCHASES], imputations, sweeps, seed)
 
 

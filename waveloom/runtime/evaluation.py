@@ -1,10 +1,18 @@
 """Help for work that costs more per row than Spark assumes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TASK_INPUT_BYTES = 16 << 20
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": TASK_INPUT_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_INPUT_BYTES // 2,
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are computed exactly here, once per row.
@@ -19,3 +27,27 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or its number of cores if that is more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int = 1) -> Iterator[None]:
+    """Run the actions of a block in tasks of a few megabytes, with shuffles that start from at least ``partitions``.
+
+    Spark sizes tasks by compressed bytes, and survey rows are ten to thirty times as large in a hash table or a sort.
+    Settings that already give smaller tasks stay. The others change for the whole session until the block ends.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    before = {key: spark.conf.get(key, None) for key in (*_TASK_BYTES, _INITIAL_PARTITIONS)}
+    changes = {key: most for key, most in _TASK_BYTES.items() if before[key] is None or as_bytes(before[key]) > most}
+    if partitions > int(before[_INITIAL_PARTITIONS] or spark.conf.get("spark.sql.shuffle.partitions")):
+        changes[_INITIAL_PARTITIONS] = partitions
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

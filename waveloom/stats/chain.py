@@ -3,30 +3,43 @@
 This module is sent to the workers with the tasks that use it, so it imports nothing else from the package.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CARRIED_COLUMNS = ["hhidpn", "wave", "imputed"]
+CARRIED_COLUMNS = ["hhidpn", "wave"]
 _SCORES = np.linspace(-7.5, 7.5, 1501)
 _PROBABILITIES = np.array([NormalDist().cdf(score) for score in _SCORES])
 _RIDGE = 1.0
 
+# So many rows of a design matrix stay in the processor's cache while they are weighted and multiplied.
+_BLOCK_ROWS = 512
 
-def _uniform(hashes: np.ndarray, *purpose: int) -> np.ndarray:
-    """Draws from (0, 1), one per hash and independent between purposes, by the SplitMix64 mixer."""
-    mixed = hashes.view(np.uint64) + np.random.SeedSequence([len(purpose), *purpose]).generate_state(1, np.uint64)
+
+def _salt(*purpose: int) -> np.ndarray:
+    return np.random.SeedSequence([len(purpose), *purpose]).generate_state(1, np.uint64)
+
+
+def _uniform(hashes: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    """Draws from (0, 1), one per hash and independent between salts, by the SplitMix64 mixer."""
+    mixed = hashes.view(np.uint64) + salt
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
     return ((mixed >> np.uint64(12)) + 0.5) / 2.0**52
 
 
 def _normal_scores(probabilities: np.ndarray) -> np.ndarray:
-    return np.interp(probabilities, _PROBABILITIES, _SCORES)
+    # Interpolation is faster on values that are nearly in order, and a byte is sorted in one pass.
+    order, scores = (probabilities * 255).astype(np.uint8).argsort(kind="stable"), np.empty_like(probabilities)
+    scores[order] = np.interp(probabilities[order], _PROBABILITIES, _SCORES)
+    return scores
 
 
 @dataclass(frozen=True)
@@ -44,27 +57,39 @@ class Scale:
     def is_categorical(self) -> bool:
         return self.below is None
 
-    def encode(self, values: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Indicator columns or a normal score, zero where missing. Tied amounts are spread over their ranks."""
+    @property
+    def width(self) -> int:
+        """The number of columns that encode a value."""
+        return len(self.levels) if self.is_categorical else 1
+
+    def ranks(self, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of the answers below and at the level of each amount."""
+        level = np.searchsorted((self.levels[1:] + self.levels[:-1]) / 2, amounts)
+        return self.below[level], np.diff(self.below)[level]
+
+    def encode(self, values: np.ndarray) -> np.ndarray:
+        """Indicator columns or the normal score of the middle rank, zero where missing."""
         if self.is_categorical:
             return (values[:, None] == self.levels).astype(float)
-        level = np.searchsorted((self.levels[1:] + self.levels[:-1]) / 2, values)
-        scores = _normal_scores(self.below[level] + noise * np.diff(self.below)[level])
-        return np.where(np.isnan(values), 0.0, scores)[:, None]
+        below, tied = self.ranks(values)
+        return np.where(np.isnan(values), 0.0, _normal_scores(below + 0.5 * tied))[:, None]
 
-    def draw(self, expected: np.ndarray, spread: float, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Values drawn around what a model expects, and their encoding."""
+    def draw(self, expected: np.ndarray, spread: float, noise: np.ndarray) -> np.ndarray:
+        """Encoded values drawn around what a model expects."""
         if self.is_categorical:
             odds = expected.clip(min=1e-6).cumsum(axis=1)
-            chosen = (odds < noise[:, None] * odds[:, -1:]).sum(axis=1)
-            return self.levels[chosen], np.eye(len(self.levels))[chosen]
-        scores = expected[:, 0] + spread * _normal_scores(noise)
-        level = np.searchsorted(self.below[1:-1], np.interp(scores, _SCORES, _PROBABILITIES))
-        return self.levels[level], scores[:, None]
+            return np.eye(self.width)[(odds < noise[:, None] * odds[:, -1:]).sum(axis=1)]
+        return expected + spread * _normal_scores(noise)[:, None]
+
+    def decode(self, drawn: np.ndarray) -> np.ndarray:
+        """The values that the results of :meth:`draw` stand for."""
+        if self.is_categorical:
+            return self.levels[drawn.argmax(axis=1)]
+        return self.levels[np.searchsorted(self.below[1:-1], np.interp(drawn[:, 0], _SCORES, _PROBABILITIES))]
 
     def fit(self, products: np.ndarray) -> tuple[np.ndarray, float]:
         """Ridge coefficients and residual spread from cross-products, the constant first and this variable last."""
-        inputs = len(products) - (len(self.levels) if self.is_categorical else 1)
+        inputs = len(products) - self.width
         inverse = np.linalg.inv(products[:inputs, :inputs] + _RIDGE * np.eye(inputs))
         coefficients = inverse @ products[:inputs, inputs:]
         residual = products[-1, -1] - coefficients[:, -1] @ products[:inputs, -1]
@@ -72,69 +97,176 @@ class Scale:
         return coefficients, float(np.sqrt((max(residual, 0) + 1) / (max(freedom, 0) + 1)))
 
 
+@dataclass(frozen=True)
+class Variable:
+    """A variable that can be modelled. ``waves`` are those in which somebody answered; an amount has no categories."""
+
+    name: str
+    waves: Sequence[int]
+    categories: Sequence[str]
+    scale: Scale
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns with its answer, the answer in a nearby wave, and whether the person took part in its survey."""
+        return [self.name, f"_nearby_{self.name}", f"_took_part_{self.name}"]
+
+    def coded(self, values: pa.Array) -> np.ndarray:
+        """Amounts or the numbers of categories, NaN where missing."""
+        if self.categories:
+            values = pc.index_in(values, pa.array(self.categories, values.type)).cast(pa.float64())
+        return values.to_numpy(zero_copy_only=False)
+
+
+class _Cells:
+    """One variable in a batch. ``known`` lists the rows to learn from, and ``gaps`` those to fill."""
+
+    def __init__(self, variable: Variable, rows: Mapping[str, pa.Array]) -> None:
+        answers, nearby, took_part = (rows[name] for name in variable.columns)
+        self.scale, self.values, self._nearby = variable.scale, variable.coded(answers), variable.coded(nearby)
+        is_null, is_missing = np.asarray(answers.is_null()), np.isnan(self.values)
+        self.is_withheld = is_null & np.asarray(took_part) & np.isin(np.asarray(rows["wave"]), variable.waves)
+        self.is_asked = ~is_null | self.is_withheld
+        self.known, self.gaps = np.flatnonzero(~is_missing), np.flatnonzero(is_missing & self.is_asked)
+
+    def hints(self, chosen: np.ndarray) -> np.ndarray:
+        """The model inputs that the answers in a nearby wave give for some rows."""
+        nearby = self._nearby[chosen]
+        return np.column_stack([self.scale.encode(nearby), np.isnan(nearby)])
+
+
 @dataclass(frozen=True)
 class Chain:
     """The models of the sweeps so far, by imputation and variable.
 
-    Rows have the :data:`CARRIED_COLUMNS`, ``row_hash``, ``household_hash`` and, for variable n, ``value_n``,
-    ``nearby_n`` and ``asked_n``.
+    Rows have ``wave``, ``_row_hash``, ``_household_hash`` and the :attr:`packed` arrays. A model's inputs are the
+    shared columns, its variable's hints, and the other variables in the *state*, which holds every encoded value.
+    Only the state differs between imputations and sweeps, so all else is prepared once per batch.
     """
 
-    scales: Sequence[Scale]
-    waves: Sequence[int]
+    variables: Sequence[Variable]
     imputations: int
     sweeps: tuple[Mapping[tuple[int, int], tuple[np.ndarray, float]], ...] = ()
 
-    def _matrix(self, rows: pd.DataFrame, part: str) -> np.ndarray:
-        return rows[[f"{part}_{number}" for number in range(len(self.scales))]].to_numpy(float)
-
-    def _design(self, rows: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """The design matrix, the columns that each variable's model takes, and those left free for its own values."""
-        nearby, asked = self._matrix(rows, "nearby"), self._matrix(rows, "asked")
-        blocks = [np.column_stack([np.ones(len(rows)), rows[["wave"]].to_numpy() == self.waves, asked])]
-        for number, scale in enumerate(self.scales):
-            hint = scale.encode(nearby[:, number], np.full(len(rows), 0.5))
-            blocks += [np.zeros_like(hint), np.column_stack([hint, np.isnan(nearby[:, number])])]
-        bounds = accumulate((block.shape[1] for block in blocks), initial=0)
-        shared, *spans = (np.arange(start, end) for start, end in pairwise(bounds))
-        own, hints = spans[0::2], spans[1::2]
-        inputs = [np.concatenate([shared, hint, *own[:place], *own[place + 1 :]]) for place, hint in enumerate(hints)]
-        return np.ascontiguousarray(np.hstack(blocks)), inputs, own
-
-    def _replay(self, rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For each imputation in turn: the filled values, the design matrix, and the columns of each model."""
-        observed, hashes = self._matrix(rows, "value"), rows["row_hash"].to_numpy()
-        gaps = [np.flatnonzero(is_gap) for is_gap in (np.isnan(observed) & (self._matrix(rows, "asked") == 1)).T]
-        design, inputs, own = self._design(rows)
+    @cached_property
+    def packed(self) -> dict[str, list[str]]:
+        """The :attr:`Variable.columns` in one array per type, as each column passed to Python costs time per row."""
+        arrays = defaultdict(list)
+        for variable in self.variables:
+            *answers, took_part = variable.columns
+            arrays["_texts" if variable.categories else "_amounts"] += answers
+            arrays["_took_part"].append(took_part)
+        return dict(arrays)
+
+    @cached_property
+    def _spans(self) -> list[slice]:
+        """Each variable's columns in the state."""
+        bounds = accumulate((variable.scale.width for variable in self.variables), initial=0)
+        return [slice(start, end) for start, end in pairwise(bounds)]
+
+    @cached_property
+    def _salts(self) -> dict[tuple[int, ...], np.ndarray]:
+        """By imputation for the weights, also by variable for tied amounts, and also by sweep for the draws."""
+        counts = self.imputations, len(self.variables), len(self.sweeps)
+        return {purpose: _salt(*purpose) for depth in (1, 2, 3) for purpose in np.ndindex(counts[:depth])}
+
+    @cached_property
+    def _steps(self) -> dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray, float]]:
+        """By imputation, variable and sweep: the coefficients of the fixed inputs and of the state, and the spread."""
+        steps = {}
+        for sweep, models in enumerate(self.sweeps):
+            for (imputation, number), (coefficients, spread) in models.items():
+                width = self.variables[number].scale.width
+                of_fixed, of_others = np.split(coefficients, [len(coefficients) - self._spans[-1].stop + width])
+                of_state = np.insert(of_others, [self._spans[number].start] * width, 0, axis=0)
+                steps[imputation, number, sweep] = of_fixed, of_state, spread
+        return steps
+
+    def _read(self, rows: pa.RecordBatch) -> tuple[list[_Cells], np.ndarray]:
+        """Each variable's cells, and the inputs that all models share: a constant, the wave and what was asked."""
+        columns = {"wave": rows["wave"]}
+        for array, names in self.packed.items():
+            values, starts = rows[array].flatten(), np.arange(len(rows)) * len(names)
+            columns |= {name: values.take(starts + place) for place, name in enumerate(names)}
+        cells = [_Cells(variable, columns) for variable in self.variables]
+        waves = sorted({wave for variable in self.variables for wave in variable.waves})
+        in_wave = np.asarray(rows["wave"])[:, None] == waves
+        return cells, np.column_stack([np.ones(len(rows), bool), in_wave, *(own.is_asked for own in cells)])
+
+    def _replay(self, cells: Sequence[_Cells], shared: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """The state after all sweeps so far, for each imputation in turn. The next one overwrites it."""
+        state, ranks = np.zeros((len(hashes), sum(own.scale.width for own in cells))), {}
+        for number, (own, span) in enumerate(zip(cells, self._spans)):
+            if own.scale.is_categorical:
+                state[own.known, span] = own.scale.encode(own.values[own.known])
+            else:
+                ranks[number] = own.scale.ranks(own.values[own.known])
+        fixed = [np.hstack([shared[own.gaps], own.hints(own.gaps)]) for own in cells]
         for imputation in range(self.imputations):
-            values = observed.copy()
-            for number, scale in enumerate(self.scales):
-                design[:, own[number]] = scale.encode(observed[:, number], _uniform(hashes, imputation, number))
-            for sweep, models in enumerate(self.sweeps):
-                for number, (scale, gap) in enumerate(zip(self.scales, gaps)):
-                    coefficients, spread = models[imputation, number]
-                    expected = design[gap].take(inputs[number], axis=1) @ coefficients
-                    noise = _uniform(hashes[gap], imputation, number, sweep)
-                    values[gap, number], design[np.ix_(gap, own[number])] = scale.draw(expected, spread, noise)
-            yield values, design, [np.concatenate(pair) for pair in zip(inputs, own)]
-
-    def cross_products(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for number, (own, span) in enumerate(zip(cells, self._spans)):
+                state[own.gaps, span] = 0
+                if number in ranks:
+                    # Tied amounts are spread over their ranks.
+                    (below, tied), noise = ranks[number], _uniform(hashes[own.known], self._salts[imputation, number])
+                    state[own.known, span.start] = _normal_scores(below + noise * tied)
+            for sweep in range(len(self.sweeps)):
+                for number, (own, span) in enumerate(zip(cells, self._spans)):
+                    of_fixed, of_state, spread = self._steps[imputation, number, sweep]
+                    expected = fixed[number] @ of_fixed + state.take(own.gaps, axis=0) @ of_state
+                    noise = _uniform(hashes[own.gaps], self._salts[imputation, number, sweep])
+                    state[own.gaps, span] = own.scale.draw(expected, spread, noise)
+            yield state
+
+    def _own_last(self, number: int, products: np.ndarray) -> np.ndarray:
+        """Cross-products that end with the state, with one variable's columns moved behind the others."""
+        columns = np.arange(len(products))
+        own = columns[-self._spans[-1].stop :][self._spans[number]]
+        order = np.append(np.delete(columns, own), own)
+        return products[np.ix_(order, order)]
+
+    def cross_products(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A partition's sums for every model, over the rows in which its variable was observed."""
         sums: dict[tuple[int, int], np.ndarray] = {}
         for rows in batches:
-            is_observed, households = ~np.isnan(self._matrix(rows, "value")), rows["household_hash"].to_numpy()
-            for imputation, (_, design, columns) in enumerate(self._replay(rows)):
-                bootstrap_weights = -np.log(_uniform(households, imputation))
-                weighted = design * np.sqrt(bootstrap_weights)[:, None]
-                for number, chosen in enumerate(columns):
-                    examples = weighted[is_observed[:, number]].take(chosen, axis=1)
-                    sums[imputation, number] = sums.get((imputation, number), 0) + examples.T @ examples
+            cells, shared = self._read(rows)
+            fixed = [(shared[own.known], own.hints(own.known)) for own in cells]
+            for imputation, state in enumerate(self._replay(cells, shared, rows["_row_hash"].to_numpy())):
+                bootstrap_weights = -np.log(_uniform(rows["_household_hash"].to_numpy(), self._salts[(imputation,)]))
+                factors = np.sqrt(bootstrap_weights)
+                for number, own in enumerate(cells):
+                    for start in range(0, len(own.known), _BLOCK_ROWS):
+                        block = slice(start, start + _BLOCK_ROWS)
+                        chosen = own.known[block]
+                        examples = np.hstack([*(part[block] for part in fixed[number]), state.take(chosen, axis=0)])
+                        examples *= factors[chosen, None]
+                        sums[imputation, number] = sums.get((imputation, number), 0) + examples.T @ examples
         if sums:
-            yield pd.DataFrame([(*model, total.ravel()) for model, total in sums.items()])
+            imputations, numbers = zip(*sums)
+            products = [self._own_last(number, total).ravel() for (_, number), total in sums.items()]
+            yield pa.record_batch({"imputation": imputations, "number": numbers, "products": products})
+
+    def _imputed_names(self, cells: Sequence[_Cells], count: int) -> pa.Array:
+        """The names of the withheld answers in each of ``count`` rows, separated by commas."""
+        is_withheld = np.array([own.is_withheld for own in cells], bool).reshape(len(cells), count).T
+        names = pa.array([variable.name for variable in self.variables], pa.string()).take(is_withheld.nonzero()[1])
+        offsets = pa.array(np.append(0, is_withheld.sum(axis=1).cumsum()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, names), ",")
+
+    def completed_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row once per ``imputation``, with ``drawn_n``, the observed or filled value of variable n.
 
-    def completed_rows(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Every row once per ``imputation``, with ``drawn_n``, the observed or filled value of variable n."""
+        The :data:`CARRIED_COLUMNS` are passed on, and ``imputed`` names the variables that were filled.
+        """
         for rows in batches:
-            for imputation, (values, _, _) in enumerate(self._replay(rows), start=1):
-                drawn = {f"drawn_{number}": column for number, column in enumerate(values.T)}
-                yield rows[CARRIED_COLUMNS].assign(imputation=imputation, **drawn)
+            cells, shared = self._read(rows)
+            carried = {name: rows[name] for name in CARRIED_COLUMNS}
+            carried["imputed"] = self._imputed_names(cells, len(rows))
+            for imputation, state in enumerate(self._replay(cells, shared, rows["_row_hash"].to_numpy()), start=1):
+                columns = {**carried, "imputation": np.full(len(rows), imputation, np.int32)}
+                for number, (own, span) in enumerate(zip(cells, self._spans)):
+                    values = own.values.copy()
+                    if self.sweeps:
+                        values[own.gaps] = own.scale.decode(state[own.gaps, span])
+                    drawn = pa.array(values, from_pandas=True)
+                    columns[f"drawn_{number}"] = drawn.cast(pa.int32()) if own.scale.is_categorical else drawn
+                yield pa.record_batch(columns)

@@ -13,7 +13,7 @@ Bayesian bootstrap, so the imputations also differ by the uncertainty of the mod
 import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,14 +21,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from waveloom.functions.keys import household_of_key
 from waveloom.operators.joins import PANEL_KEYS
 from waveloom.runtime.bounded import collect_metadata
-from waveloom.runtime.evaluation import task_count
+from waveloom.runtime.evaluation import small_tasks, task_count
 from waveloom.runtime.storage import stage
 from waveloom.stats import chain as task_code
-from waveloom.stats.chain import CARRIED_COLUMNS, Chain, Scale
+from waveloom.stats.chain import CARRIED_COLUMNS, Chain, Scale, Variable
 from waveloom.stats.regression import categories_of
 
 cloudpickle.register_pickle_by_value(task_code)
@@ -37,43 +38,30 @@ cloudpickle.register_pickle_by_value(task_code)
 _RESOLUTION = 0.002
 
 
-@dataclass(frozen=True)
-class _Variable:
-    """A variable that can be modelled. ``waves`` are those in which somebody answered; an amount has no categories."""
-
-    name: str
-    waves: Sequence[int]
-    categories: Sequence[str]
-    scale: Scale
-
-    def coded(self, value: Column) -> Column:
-        """A value as the number that tasks work with."""
-        number = F.array_position(F.lit(self.categories), value.cast("string")) if self.categories else value
-        return number.cast("double")
-
-    def decoded(self, number: Column) -> Column:
-        return F.try_element_at(F.lit(self.categories), number.cast("int")) if self.categories else number
-
-    @property
-    def is_gap(self) -> Column:
-        """Whether a row lacks an answer that the person was asked for."""
-        return F.isnull(self.name) & F.col(f"_took_part_{self.name}") & F.col("wave").isin(self.waves)
-
+def _with_context(
+    panel: DataFrame, took_part: Mapping[str, Column], categorical: Sequence[str], seed: int
+) -> DataFrame:
+    """All that a :class:`Chain` needs of each row, so that a sweep only has to read it.
 
-def _with_context(panel: DataFrame, took_part: Mapping[str, Column]) -> DataFrame:
-    """The keys and variables, each with the person's answer in a nearby wave and whether they took part."""
-    earlier, later = (
-        Window.partitionBy("hhidpn").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for order in (F.asc("wave"), F.desc("wave"))
-    )
-    context = []
+    Each variable, as text or a double, comes with the person's answer in a nearby wave and whether they took part.
+    """
+    history = Window.partitionBy("hhidpn").orderBy("wave")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    later = history.rowsBetween(1, Window.unboundedFollowing)
+    answers, nearby = [], []
     for name, is_participant in took_part.items():
-        answer = F.last(name, ignorenulls=True)
-        context.append(F.coalesce(answer.over(earlier), answer.over(later)).alias(f"_nearby_{name}"))
-        context.append(F.coalesce(is_participant, F.lit(False)).alias(f"_took_part_{name}"))
+        answers.append(F.col(name).cast("string" if name in categorical else "double").alias(name))
+        answers.append(F.coalesce(is_participant, F.lit(False)).alias(f"_took_part_{name}"))
+        before, after = F.last(name, ignorenulls=True).over(earlier), F.first(name, ignorenulls=True).over(later)
+        nearby.append(F.coalesce(before, after).alias(f"_nearby_{name}"))
     # The sweeps cost far more than the rows' bytes suggest, so these partitions must not be merged by size.
-    by_person = panel.repartition(task_count(panel.sparkSession), "hhidpn")
-    return by_person.select(*PANEL_KEYS, *took_part, *context)
+    by_person = panel.select(*PANEL_KEYS, *answers).repartition(task_count(panel.sparkSession), "hhidpn")
+    return by_person.select(
+        "*",
+        *nearby,
+        F.xxhash64(F.lit(seed), *PANEL_KEYS).alias("_row_hash"),
+        F.xxhash64(F.lit(seed), household_of_key(F.col("hhidpn"))).alias("_household_hash"),
+    )
 
 
 def _amount_scales(panel: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
@@ -99,44 +87,31 @@ def _amount_scales(panel: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
     return {name: scale(counts) for name, counts in answers.items()}
 
 
-def _describe(panel: DataFrame, names: Sequence[str], categorical: Sequence[str]) -> list[_Variable]:
+def _describe(panel: DataFrame, names: Sequence[str], categorical: Sequence[str]) -> list[Variable]:
     """The waves and scale of each variable. One that nobody ever answered has nothing to learn from and is left out."""
     categories, amounts = categories_of(panel, categorical), [name for name in names if name not in categorical]
-    scales = {name: Scale(np.arange(len(own)) + 1.0) for name, own in categories.items() if own}
+    scales = {name: Scale(np.arange(len(own), dtype=float)) for name, own in categories.items() if own}
     scales |= _amount_scales(panel, amounts) if amounts else {}
-    waves = panel.agg(*(F.collect_set(F.when(F.isnotnull(name), F.col("wave"))).alias(name) for name in names)).first()
-    return [_Variable(name, waves[name], categories.get(name, []), scales[name]) for name in names if name in scales]
-
-
-def _task_rows(panel: DataFrame, variables: Sequence[_Variable], seed: int) -> DataFrame:
-    """The rows in the form that a :class:`Chain` takes."""
-    columns, gaps = [], []
-    for number, variable in enumerate(variables):
-        is_gap = variable.is_gap
-        columns += [
-            variable.coded(F.col(variable.name)).alias(f"value_{number}"),
-            variable.coded(F.col(f"_nearby_{variable.name}")).alias(f"nearby_{number}"),
-            (F.isnotnull(variable.name) | is_gap).alias(f"asked_{number}"),
-        ]
-        gaps.append(F.when(is_gap, variable.name))
-    return panel.select(
-        *PANEL_KEYS,
-        F.concat_ws(",", *gaps).alias("imputed"),
-        F.xxhash64(F.lit(seed), *PANEL_KEYS).alias("row_hash"),
-        F.xxhash64(F.lit(seed), household_of_key(F.col("hhidpn"))).alias("household_hash"),
-        *columns,
-    )
+    counts = collect_metadata(panel.dropna(subset="wave").groupBy("wave").agg(F.array(*map(F.count, names))), "waves")
+    waves = {name: [wave for wave, answers in counts if answers[place]] for place, name in enumerate(names)}
+    return [Variable(name, waves[name], categories.get(name, []), scales[name]) for name in names if name in scales]
+
+
+def _decoded(variable: Variable, drawn: Column, kind: DataType) -> Column:
+    """The value behind a number that tasks work with."""
+    return F.get(F.lit(variable.categories).cast(ArrayType(kind)), drawn) if variable.categories else drawn
 
 
 def _after_sweep(chain: Chain, rows: DataFrame) -> Chain:
     """The chain with one more set of models, fitted to the rows as it completes them now."""
     sums = (
-        rows.mapInPandas(chain.cross_products, "imputation int, number int, products array<double>")
+        rows.mapInArrow(chain.cross_products, "imputation bigint, number bigint, products array<double>")
         .groupBy("imputation", "number")
         .agg(Summarizer.sum(array_to_vector("products")))
     )
+    scales = [variable.scale for variable in chain.variables]
     models = {
-        (imputation, number): chain.scales[number].fit(total.toArray().reshape(math.isqrt(len(total)), -1))
+        (imputation, number): scales[number].fit(total.toArray().reshape(math.isqrt(len(total)), -1))
         for imputation, number, total in collect_metadata(sums, "imputation models")
     }
     return replace(chain, sweeps=(*chain.sweeps, models))
@@ -157,24 +132,24 @@ def impute(
     are never changed. Returns ``imputation`` (from 1), the keys, the variables, and ``imputed``, the names of those
     filled in the row, separated by commas.
     """
-    stored = stage(_with_context(panel, took_part), "imputation")
-    variables = _describe(stored, list(took_part), categorical)
-    rows = _task_rows(stored, variables, seed)
-
-    waves = sorted({wave for variable in variables for wave in variable.waves})
-    chain = Chain([variable.scale for variable in variables], waves, imputations)
-    for _ in range(sweeps):
-        chain = _after_sweep(chain, rows)
-
-    schema = [rows.select(*CARRIED_COLUMNS).schema.toDDL(), "imputation int"]
+    with small_tasks(panel.sparkSession):
+        stored = stage(_with_context(panel, took_part, categorical, seed), "imputation")
+        chain = Chain(_describe(stored, list(took_part), categorical), imputations)
+        arrays = (F.array(*names).alias(array) for array, names in chain.packed.items())
+        rows = stored.select(*CARRIED_COLUMNS, "_row_hash", "_household_hash", *arrays)
+        for _ in range(sweeps):
+            chain = _after_sweep(chain, rows.drop("hhidpn"))
+
+    types = {name: field.dataType for name, field in zip(took_part, panel.select(*took_part).schema)}
+    schema = [rows.select(*CARRIED_COLUMNS).schema.toDDL(), "imputed string, imputation int"]
     completed = dict.fromkeys(took_part, F.lit(None))
-    for number, variable in enumerate(variables):
-        schema.append(f"drawn_{number} double")
-        completed[variable.name] = variable.decoded(F.col(f"drawn_{number}"))
-    return rows.mapInPandas(chain.completed_rows, ", ".join(schema)).select(
+    for number, variable in enumerate(chain.variables):
+        schema.append(f"drawn_{number} {'int' if variable.categories else 'double'}")
+        completed[variable.name] = _decoded(variable, F.col(f"drawn_{number}"), types[variable.name])
+    return rows.mapInArrow(chain.completed_rows, ", ".join(schema)).select(
         "imputation",
         *PANEL_KEYS,
-        *(value.cast(stored.schema[name].dataType).alias(name) for name, value in completed.items()),
+        *(value.cast(types[name]).alias(name) for name, value in completed.items()),
         "imputed",
     )
 
