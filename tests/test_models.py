@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plans_run_by, settings, specified
+from tests.support import assert_same_rows, plan_of, plans_run_by, settings, specified
 from waveloom.jobs import models
 from waveloom.stats.imputation import impute, pool_means
 from waveloom.stats.regression import categories_of, fit_probability, fit_value, model_terms, with_category_effect
@@ -190,6 +190,16 @@ def test_pooled_means_summarize_the_imputed_panel(spark, small_data, monkeypatch
     assert np.allclose((pooled.missing_share * pooled.std_error**2).sort_index(), means.var() * 4 / 3)
 
 
+def test_variables_with_different_gaps_are_pooled_side_by_side(spark):
+    answers = [("1010", 1, 2.0, None), ("1020", 1, float("nan"), 5), ("2010", 1, 4.0, 7), ("2010", 2, 1.0, None)]
+    rows = [(imputation, *answer) for imputation in (1, 2) for answer in [*answers, (None, 1, 9.0, 9)]]
+    completed = spark.createDataFrame(rows, "imputation int, hhidpn string, wave int, x double, y int")
+    pooled = pool_means(completed, ["x", "y"])
+    before_shuffle = plan_of(pooled).rpartition("Exchange")[2]
+    assert "Expand" not in before_shuffle and "Generate" not in before_shuffle
+    assert_same_rows(pooled, [(1, "x", 2, 3.0, 1.0, 0.0), (1, "y", 2, 6.0, 1.0, 0.0), (2, "x", 1, 1.0, None, None)])
+
+
 def test_pooling_follows_rubins_rules(spark):
     values = {1: [1.0, 3.0, 8.0], 2: [1.0, 3.0, 14.0]}
     keys = ["1010", "1020", "2010"]

@@ -161,9 +161,19 @@ def pool_means(completed: DataFrame, names: Sequence[str]) -> DataFrame:
     units. ``missing_share`` is the part of the variance that comes from non-response.
     """
     estimate = ["wave", "variable", "imputation"]
-    cells = completed.unpivot(["imputation", *PANEL_KEYS], list(names), "variable", "value").dropna()
-    households = cells.groupBy(*estimate, household_of_key(F.col("hhidpn"))).agg(
-        F.sum("value").cast("double").alias("total"), F.count("*").alias("people")
+
+    def sums(name: str) -> Column:
+        value = F.when(~F.isnan(name), F.col(name))
+        total, people = F.sum(value).cast("double").alias("total"), F.count(value).alias("people")
+        return F.struct(F.lit(name).alias("variable"), total, people)
+
+    # The variables stay side by side until after the shuffle, which then moves one row for all of them.
+    households = (
+        completed.dropna(subset=["imputation", *PANEL_KEYS])
+        .groupBy(household_of_key(F.col("hhidpn")), "wave", "imputation")
+        .agg(F.array(*map(sums, names)).alias("sums"))
+        .select("wave", "imputation", F.inline("sums"))
+        .where(F.col("people") > 0)
     )
     mean = F.sum("total") / F.sum("people")
     scatter = F.var_samp("total") - 2 * mean * F.covar_samp("total", "people") + mean**2 * F.var_samp("people")
