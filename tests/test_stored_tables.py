@@ -5,7 +5,10 @@ import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.archives import IDS, REQUEST, SAMPLE, core_file, write_tables
 from tests.support import assert_as_specified, assert_same_rows, jobs_run_by, open_tables, plans_run_by, specified
@@ -16,6 +19,7 @@ from waveloom.plans.conversion import Conversion
 from waveloom.plans.panel import plan_panel
 from waveloom.plans.updates import merge_lines, store_release, store_years, upsert_release
 from waveloom.runtime.storage import stage
+from waveloom.sinks.file_tables import write_drafts
 from waveloom.sinks.wave_table import WaveTable
 from waveloom.sources.archive import TableArchive
 
@@ -153,6 +157,23 @@ def test_converting_more_files_takes_no_more_jobs(spark, small_data, tmp_path):
     assert conversion.summary().count() > 100
 
 
+def test_conversion_never_gathers_all_lines_of_a_task(spark, sample_folder, tmp_path):
+    conversion = Conversion(open_archive(spark, sample_folder), str(tmp_path))
+    (writing,) = (plan for plan in plans_run_by(spark, conversion.run) if "MapInArrow" in plan)
+    assert not re.search(r"\b(Sort|Exchange) ", writing)
+
+
+def test_interleaved_files_are_written_a_buffer_at_a_time(spark, tmp_path):
+    columns = "int(id % 3) AS _file_no", "array(string(id)) AS _texts", "array(double(id)) AS _numbers"
+    lines = spark.range(45_000, numPartitions=1).selectExpr(*columns)
+    schemas = [pa.schema({"text": pa.string(), "number": pa.float64()})] * 3
+    drafts = write_drafts(lines, schemas, LocalFileSystem(), str(tmp_path), buffer_bytes=400_000).collect()
+    assert max(draft.row_count for draft in drafts) < 7000
+    for file in range(3):
+        stored = pa.concat_tables(pq.read_table(draft.path) for draft in drafts if draft.file_no == file)
+        assert stored.to_pylist() == [{"text": str(line), "number": line} for line in range(file, 45_000, 3)]
+
+
 def test_lines_can_be_checked_again_into_the_same_folder(spark, messy_data, tmp_path):
     runs = [quality.quarantine_lines(spark, messy_data, output=str(tmp_path)) for _ in range(2)]
     assert_same_rows(*runs)

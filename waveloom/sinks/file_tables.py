@@ -8,8 +8,9 @@ This module is sent to the workers with the tasks that use it, so it imports not
 
 import sys
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROW_GROUP_BYTES = 64 << 20
+# A task gathers no more decoded lines than this, however many it reads and however their files are interleaved.
+_BUFFER_BYTES = 64 << 20
 
 
 def _typed(lines: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -30,24 +32,34 @@ def _typed(lines: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pc.list_element(lines[kind], next(places[kind])) for kind in kinds], schema)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _buffers(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches of about ``limit`` bytes together. The list is emptied when the next one is asked for."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held.clear()
+            size = 0
+    yield held
+
+
+def _by_file(batches: Iterable[pa.RecordBatch]) -> dict[int, list[pa.RecordBatch]]:
+    """Each file's runs of lines, as slices that copy nothing."""
+    runs = defaultdict(list)
     for batch in batches:
         numbers = batch["_file_no"].to_numpy()
         for start, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
-            yield int(numbers[start]), batch[start:end]
+            runs[int(numbers[start])].append(batch[start:end])
+    return runs
 
 
-def write_table(system: FileSystem, path: str, schema: pa.Schema, lines: Iterable[pa.RecordBatch] = ()) -> None:
+def write_table(system: FileSystem, path: str, schema: pa.Schema, lines: Sequence[pa.RecordBatch] = ()) -> None:
     with pq.ParquetWriter(path, schema, filesystem=system) as writer:
-        group, size = [], 0
-        for batch in lines:
-            group.append(_typed(batch, schema))
-            size += group[-1].nbytes
-            if size >= _ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(group))
-                group, size = [], 0
-        if group:
-            writer.write_table(pa.Table.from_batches(group))
+        if lines:
+            for batch in pa.Table.from_batches(lines).combine_chunks().to_batches():
+                writer.write_batch(_typed(batch, schema))
 
 
 def _stored_counts(system: FileSystem, path: str) -> dict[str, int]:
@@ -58,17 +70,22 @@ def _stored_counts(system: FileSystem, path: str) -> dict[str, int]:
     return {"row_count": footer.num_rows, "value_count": footer.num_rows * footer.num_columns - nulls}
 
 
-def write_drafts(lines: DataFrame, schemas: Sequence[pa.Schema], system: FileSystem, folder: str) -> DataFrame:
+def write_drafts(
+    lines: DataFrame, schemas: Sequence[pa.Schema], system: FileSystem, folder: str, buffer_bytes: int = _BUFFER_BYTES
+) -> DataFrame:
     """One row per draft: its ``file_no``, its ``path`` in ``folder``, and the rows and values that it holds.
 
     ``lines`` has ``_file_no``, the place of a schema, and that schema's values in ``_texts`` and ``_numbers``.
+    Whenever a task has gathered ``buffer_bytes`` of them, it writes a draft for each file among them.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, runs in groupby(_runs(batches), key=lambda run: run[0]):
-            path = f"{folder}/part-{uuid.uuid4().hex}.parquet"
-            write_table(system, path, schemas[number], (batch for _, batch in runs))
-            yield pa.RecordBatch.from_pylist([{"file_no": number, "path": path, **_stored_counts(system, path)}])
+        for held in _buffers((batch.sort_by("_file_no") for batch in batches), buffer_bytes):
+            for number, runs in _by_file(held).items():
+                path = f"{folder}/part-{uuid.uuid4().hex}.parquet"
+                write_table(system, path, schemas[number], runs)
+                runs.clear()
+                yield pa.RecordBatch.from_pylist([{"file_no": number, "path": path, **_stored_counts(system, path)}])
 
     schema = "file_no bigint, path string, row_count bigint, value_count bigint"
-    return lines.sortWithinPartitions("_file_no").mapInArrow(write, schema)
+    return lines.mapInArrow(write, schema)
