@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.stata_files import core_rows, long_rows, pandas_records
-from tests.support import assert_same_rows, open_tables, specified
+from tests.support import assert_same_rows, open_tables, rows_per_task, specified
 from waveloom import RequestError, StataFiles, StataFormatError, stata_panel
 from waveloom.jobs import assemblies, catalog, extracts, maintenance, panels
 from waveloom.jobs.specifications import specification
@@ -241,3 +241,11 @@ def test_stage_coverage_equals_counting_the_real_joins(spark, messy_data):
             stacked = sql.sql(f"UNPIVOT ({counts}) ON COLUMNS(* EXCLUDE (wave))")
             expected += [(stage, *row) for row in stacked.fetchall()]
     assert_same_rows(assemblies.assemble_stage_coverage(spark, messy_data), expected)
+
+
+def test_a_large_file_among_many_small_ones_is_shared_between_tasks(spark, tmp_path):
+    for number, count in enumerate([200_000, *[1] * 200]):
+        pd.DataFrame({"hhidpn": np.arange(count, dtype=float)}).to_stata(tmp_path / f"{number}.dta", write_index=False)
+    tasks = rows_per_task(StataFiles.at(spark, str(tmp_path)).read())
+    assert sum(tasks) == 200_200
+    assert max(tasks) < 1.5 * sum(tasks) / spark.sparkContext.defaultParallelism

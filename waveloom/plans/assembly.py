@@ -17,6 +17,7 @@ from waveloom.plans.wide import stata_panel, wide_panel
 from waveloom.request import Request
 from waveloom.runtime.bounded import collect_metadata
 from waveloom.runtime.concurrency import map_concurrently
+from waveloom.runtime.evaluation import TASK_INPUT_BYTES, small_tasks
 from waveloom.runtime.storage import Storage, scratch_folder
 from waveloom.sinks.csv import read_csv, write_csv
 from waveloom.sources.archive import Archive, open_archive
@@ -143,7 +144,8 @@ class Assembly:
         else:
             panel = (spec.wide_core if source == WIDE_CORE else spec.wide_mail).panel(self._spark)
         folder = self._folder(source)
-        panel.write.parquet(folder, mode="overwrite")
+        # A row group is the least that a task of the join can read.
+        panel.write.option("parquet.block.size", TASK_INPUT_BYTES // 2).parquet(folder, mode="overwrite")
         self._storage.write_text(f"{folder}/_SCHEMA", panel.schema.json())
         self._storage.write_text(f"{folder}/_FINISHED", "")
         logger.info("finished the %s panel in %s", source, folder)
@@ -151,7 +153,8 @@ class Assembly:
     def build_sources(self, sources: Iterable[str] | None = None) -> list[str]:
         """Build and store the unfinished ones among ``sources`` (all by default), side by side, and name them."""
         unfinished = [source for source in sources or self.spec.sources if not self.is_finished(source)]
-        map_concurrently(self._spark, self._build, unfinished)
+        with small_tasks(self._spark):
+            map_concurrently(self._spark, self._build, unfinished)
         return unfinished
 
     def source_panel(self, source: str) -> DataFrame:
@@ -163,7 +166,8 @@ class Assembly:
     def panel(self, flags: bool = False) -> DataFrame:
         """All requested sources joined on person and wave. ``flags`` adds an ``in_SOURCE`` column for each."""
         self.build_sources()
-        return join_panels({source: self.source_panel(source) for source in self.spec.sources}, flags=flags)
+        with small_tasks(self._spark):
+            return join_panels({source: self.source_panel(source) for source in self.spec.sources}, flags=flags)
 
     def export(self, path: str, single_file: bool = False, sort_by: Sequence[str] = ()) -> AssemblyResult:
         """Write the joined panel as CSV, replacing an earlier export, and log the core panel's coverage."""
@@ -171,7 +175,8 @@ class Assembly:
         coverage = wave_coverage(self.source_panel(CORE))
         for row in collect_metadata(coverage, "waves"):
             logger.info("core coverage: %s", ", ".join(f"{name}={count}" for name, count in row.asDict().items()))
-        write_csv(panel, path, single_file, sort_by)
+        with small_tasks(self._spark):
+            write_csv(panel, path, single_file, sort_by)
         return AssemblyResult(path, read_csv(self._spark, path, panel.schema), coverage)
 
 

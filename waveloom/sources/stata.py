@@ -212,17 +212,24 @@ class StataFiles:
         return cls(spark, [StoredFile(*copy) for copy in collect_metadata(copies, "Stata files")], split_bytes)
 
     def _map(self, task: Task, schema: str, split: bool = False, only: Collection[str] | None = None) -> DataFrame:
-        listed = []
+        listed, work = [], 0
         for file in self._files:
             if only is None or file.name in only:
                 step = self._split_bytes if split else file.size + 1
                 known = {"name": file.name, "uri": arrow_uri(file.uri)}
-                listed += [{**known, "start": start, "end": start + step} for start in range(0, file.size or 1, step)]
-        ranges = metadata_table(self._spark, listed, "name string, uri string, start bigint, end bigint")
-        if self._task_count > self._spark.sparkContext.defaultParallelism:
+                for start in range(0, file.size or 1, step):
+                    listed.append({**known, "start": start, "end": start + step, "before": work})
+                    work += min(step, file.size - start)
+        ranges = metadata_table(self._spark, listed, "name string, uri string, start bigint, end bigint, before bigint")
+        cores = self._spark.sparkContext.defaultParallelism
+        if split:
+            # Files differ greatly in size, so tasks get equal shares of the bytes and not of the ranges.
+            tasks = max(min(max(self._task_count, cores), len(listed)), 1)
+            ranges = ranges.repartitionById(tasks, F.expr(f"int(before div {work // tasks + 1})"))
+        elif self._task_count > cores:
             ranges = ranges.repartition(self._task_count)
         declared = StructType.fromDDL(f"source_file string, {schema}")
-        return ranges.mapInArrow(partial(_run_task, task, to_arrow_schema(declared)), declared)
+        return ranges.drop("before").mapInArrow(partial(_run_task, task, to_arrow_schema(declared)), declared)
 
     @cached_property
     def variables(self) -> dict[str, StataVariable]:
