@@ -1,10 +1,12 @@
-"""Sketched profiles stay within their error bounds of exact counts."""
+"""Exact profiles divide their work by the size of the archive, and sketched ones stay within their error bounds."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import specified
+from tests.archives import IDS, core_file, write_folder
+from tests.support import assert_same_rows, plans_run_by, settings, specified
 from waveloom.jobs import profiles
 
 
@@ -60,3 +62,13 @@ def test_people_and_households_are_counted_once_over_files_and_years(spark, data
         ids = groups[row[:2]].values()
         assert row.people == pytest.approx(len({hhid + pn for hhid, pn in ids if hhid and pn}), rel=0.05, abs=2)
         assert row.households == pytest.approx(len({hhid for hhid, _ in ids if hhid}), rel=0.05, abs=2)
+
+
+def test_distinct_values_are_counted_by_as_many_tasks_as_read_the_lines(spark, tmp_path):
+    lines = [f"{number:06}010" for number in range(2000)]
+    folder, rows = write_folder(tmp_path, core_file(2018, "H18A_R", IDS, *lines)), []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.shuffle.partitions": 2}):
+        plans = plans_run_by(spark, lambda: rows.extend(profiles.field_profile(spark, folder).collect()))
+    assert re.findall(r"hashpartitioning\(field_id.*raw#\d+, (\d+)\)", "\n".join(plans)) == ["20"]
+    counts = [(row.field_name, row.value_count, row.distinct_count) for row in rows]
+    assert_same_rows(counts, [("hhid", 2000, 2000), ("pn", 2000, 1)])

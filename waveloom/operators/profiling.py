@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.cells import missing_reason
 from waveloom.runtime.bounded import metadata_table
+from waveloom.runtime.evaluation import small_tasks
+from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
 from waveloom.sources.cell_rows import cut_cells, with_values
 from waveloom.sources.layouts import Field
@@ -61,7 +63,8 @@ def answer_counts(archive: Archive, fields: Fields) -> DataFrame:
 def profile_fields(archive: Archive, fields: Fields) -> DataFrame:
     """Each field's numbers of blank, malformed, valid and distinct values, and a number field's range and mean.
 
-    Answers repeat a great deal, so equal cells are counted first and each spelling is decoded only once.
+    Answers repeat a great deal, so equal cells are counted first and each spelling is decoded only once. Ids and
+    amounts hardly repeat, so a task's counts grow with what it reads: more lines get more tasks, never larger ones.
     """
     spellings = raw_cells(archive, fields).groupBy("field_id", "is_text", "raw").agg(F.count("*").alias("cells"))
     cells, number = F.col("cells"), F.col("num_value")
@@ -83,6 +86,10 @@ def profile_fields(archive: Archive, fields: Fields) -> DataFrame:
         F.max(number).alias("max_value"),
         (F.sum(number * cells) / counts["value_count"]).alias("mean_value"),
     )
+    with small_tasks(archive.spark):
+        splits = archive.lines(fields).rdd.getNumPartitions()
+    with small_tasks(archive.spark, splits):
+        profile = stage(profile, "profile")
     return _named(profile, fields, "left").fillna(0, list(counts))
 
 
