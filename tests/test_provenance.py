@@ -3,10 +3,12 @@
 from pyspark.sql import functions as F
 
 from tests.archives import IDS, REQUEST, core_file, write_folder, write_tables
-from tests.support import assert_same_rows
-from waveloom import Request
+from tests.support import assert_same_rows, plans_run_by
+from waveloom import Request, open_archive
 from waveloom.jobs.panels import core_panel
 from waveloom.jobs.quality import trace_panel_answers
+from waveloom.plans.panel import plan_files
+from waveloom.plans.provenance import trace_answers
 
 HOUSEHOLD = "HHID $ 1-6 QPN_CS $ 7 QPN_FIN $ 8 QPN_FAM $ 9 QH004 10"
 
@@ -55,3 +57,17 @@ def test_a_crowded_person_costs_their_lines_and_not_their_billion_rows(spark, tm
 
 def test_a_request_that_no_file_answers_has_no_cells(spark, sample_folder):
     assert trace_panel_answers(spark, sample_folder, request=Request.of({"a999": "absent"})).collect() == []
+
+
+def test_household_lines_are_chosen_once_and_their_first_answer_wins(spark, tmp_path):
+    files = {
+        **core_file(2018, "H18A_R", f"{IDS} QA500 10", "0000010101"),
+        **core_file(2018, "H18A_H", HOUSEHOLD, "0000011  6", "0000021", "         1"),
+        **core_file(2018, "H18H_H", HOUSEHOLD, "0000011  7", "0000021  8", "         2"),
+    }
+    archive, rows = open_archive(spark, write_tables(tmp_path, files)), []
+    plan = plan_files(archive.files(), REQUEST, archive.study.household_priority)
+    plans = plans_run_by(spark, lambda: rows.extend(trace_answers(plan, archive).collect()))
+    tenures = [(row.hhid, row.pn, row.cell_text) for row in rows if row.var_alias == "tenure"]
+    assert_same_rows(tenures, [("000001", "010", "6"), ("000002", None, "8"), (None, None, "1"), (None, None, "2")])
+    assert "".join(plans).count("partial_min(struct(") == 1

@@ -2,49 +2,75 @@
 
 The panel's rows are not built for this. They hold every combination of a person's lines in different files, so a cell
 reaches some row unless an earlier file answers its alias on all of that person's lines. One summary per person tells
-where that is so, and the work follows the number of lines even where the rows would multiply.
+where that is so, and the work follows the number of lines even where the rows would multiply. The layouts tell which
+files compete for an alias at all; the cells of all other person files are listed without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.operators.households import HOUSEHOLD_KEYS, household_representative
 from waveloom.operators.joins import never_broadcast
 from waveloom.plans.panel_join import PanelPlan
+from waveloom.runtime.concurrency import map_concurrently
 from waveloom.runtime.storage import stage
 from waveloom.sources.archive import Archive
 from waveloom.sources.fixed_width import CELLS
+from waveloom.sources.positions import requested_fields
 
 _PERSON = ["hhid", "pn", "wave"]
 _SOURCE = ["record_id", "file_path", "field_name", "cell_text"]
+_LINE = ["_file_no", "record_id", "file_path", CELLS]
 
+# By alias and wave, the numbers of the files that hold the alias, in the order in which they may answer it.
+_Holders = Mapping[tuple[str, int], Sequence[int]]
 
-def _members(person_lines: DataFrame, aliases: Sequence[str]) -> DataFrame:
-    """Each person and wave of a household with ``_last_file``: by alias, the file after which no row lacks a value."""
-    flags = {alias: f"_always_{number}" for number, alias in enumerate(aliases)}
-    always = (F.bool_and(F.array_contains(f"{CELLS}.var_alias", alias)).alias(flag) for alias, flag in flags.items())
-    by_file = person_lines.dropna(subset="hhid").groupBy(*_PERSON, "_file_no").agg(*always)
 
-    def last_file(flag: str) -> Column:
-        first_complete = F.min(F.when(F.col(flag), F.col("_file_no")))
+def _holders(plan: PanelPlan) -> _Holders:
+    holders = defaultdict(list)
+    for number, file in enumerate(plan.files):
+        for alias in dict.fromkeys(variable.alias for variable, _ in requested_fields(file, plan.request)):
+            holders[alias, file.year.wave].append(number)
+    return holders
+
+
+def _members(person_lines: DataFrame, holders: _Holders, person_files: int) -> DataFrame:
+    """Each person and wave of a household with ``_last_file``: by alias, the file after which no row lacks a value.
+
+    Only aliases that a person file may keep from a later file are listed.
+    """
+    rivals: dict[str, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    for (alias, _), numbers in holders.items():
+        for turn, number in enumerate(numbers[:-1]):
+            if number < person_files:
+                rivals[alias][turn].append(number)
+
+    def last_file(alias: str) -> Column:
+        file, answers = F.col("_file_no"), F.array_contains(f"{CELLS}.var_alias", alias)
+        # A wave has one file in each turn, and any line without an answer rules that file out.
+        turns = (F.min(F.when(file.isin(own), F.when(answers, file).otherwise(-1))) for own in rivals[alias].values())
+        first_complete = F.coalesce(*(F.when(found >= 0, found) for found in turns))
         # A line without a person number is a row of its own, which only the household's lines can fill.
-        return F.when(F.isnotnull("pn"), first_complete).when(F.bool_and(flag), F.max("_file_no"))
+        return F.when(F.isnotnull("pn"), first_complete).when(F.bool_and(answers), F.max(file))
 
-    last_files = F.map_from_arrays(F.lit(list(flags)), F.array(*map(last_file, flags.values())))
-    return by_file.groupBy(_PERSON).agg(last_files.alias("_last_file"))
+    last_files = F.create_map(*(part for alias in rivals for part in (F.lit(alias), last_file(alias))))
+    by_person = person_lines.dropna(subset="hhid").groupBy(_PERSON)
+    return by_person.agg(last_files.cast("map<string, int>").alias("_last_file"))
 
 
-def _household_cells(household_lines: DataFrame, priority: Sequence[str]) -> DataFrame:
-    """The first cell of each household and alias in its kept lines. Lines without a household number stay apart."""
-    kept = household_representative(household_lines, [*HOUSEHOLD_KEYS, "_file_no"], priority)
-    return (
-        kept.select(*HOUSEHOLD_KEYS, "_file_no", "record_id", "file_path", F.inline(CELLS))
-        .groupBy(*HOUSEHOLD_KEYS, "var_alias", F.when(F.isnull("hhid"), F.col("_file_no")))
-        .agg(F.min(F.struct("_file_no", *_SOURCE)).alias("_first"))
-        .select(*HOUSEHOLD_KEYS, "var_alias", "_first.*")
-    )
+def _kept_lines(household_lines: DataFrame, plan: PanelPlan) -> DataFrame:
+    """Each household's kept lines with only its first cell of each alias. Those without its number stay apart."""
+    kept = household_representative(household_lines, [*HOUSEHOLD_KEYS, "_file_no"], plan.priority)
+    if len({file.year.wave for file in plan.household_files}) < len(plan.household_files):
+        earlier = Window.partitionBy(*HOUSEHOLD_KEYS).orderBy("_file_no").rowsBetween(Window.unboundedPreceding, -1)
+        first_cells = F.filter(CELLS, lambda cell: F.isnull("hhid") | ~F.array_contains("_answered", cell.var_alias))
+        answered = F.flatten(F.collect_list(f"{CELLS}.var_alias").over(earlier))
+        kept = kept.withColumn("_answered", answered).withColumn(CELLS, first_cells)
+    return kept.select(*HOUSEHOLD_KEYS, *_LINE)
 
 
 def trace_answers(plan: PanelPlan, archive: Archive) -> DataFrame:
@@ -55,15 +81,25 @@ def trace_answers(plan: PanelPlan, archive: Archive) -> DataFrame:
     """
     decoded = plan.decode(archive, cells=True)
     lines = stage(decoded.select(*_PERSON, "_file_no", "record_id", "file_path", *plan.priority, CELLS), "traced")
-    of_person = F.col("_file_no") < len(plan.person_files)
+    holders, of_person = _holders(plan), F.col("_file_no") < len(plan.person_files)
     # Being stored lets adaptive execution split a crowded person or household in the joins below.
-    members = stage(_members(lines.where(of_person), plan.request.aliases), "members")
-    answering = lines.where(of_person & (F.size(CELLS) > 0)).drop(*plan.priority)
-    own = answering.join(never_broadcast(members), _PERSON, "left").select("*", F.inline(CELLS))
-
-    keys, shared = list(HOUSEHOLD_KEYS), _household_cells(lines.where(~of_person), plan.priority)
-    copied = shared.join(never_broadcast(members), keys)
-    without_members = shared.join(members.select(keys).distinct(), keys, "anti")
-    cells = own.unionByName(copied, allowMissingColumns=True).unionByName(without_members, allowMissingColumns=True)
+    summaries = {
+        "members": _members(lines.where(of_person), holders, len(plan.person_files)),
+        "households": _kept_lines(lines.where(~of_person), plan),
+    }
+    members, shared = map_concurrently(archive.spark, lambda label: stage(summaries[label], label), summaries)
+
+    comes_later = F.col("_file_no").isin(sorted({number for numbers in holders.values() for number in numbers[1:]}))
+    answering = lines.where(of_person & (F.size(CELLS) > 0)).select(*_PERSON, *_LINE)
+    keys = list(HOUSEHOLD_KEYS)
+    parts = [
+        answering.where(~comes_later),
+        answering.where(comes_later).join(never_broadcast(members), _PERSON, "left"),
+        shared.join(never_broadcast(members), keys),
+        shared.join(never_broadcast(members.select(keys).distinct()), keys, "anti"),
+    ]
+    # Lines are joined whole and only then divided into their cells.
+    placed = reduce(lambda found, part: found.unionByName(part, allowMissingColumns=True), parts)
+    cells = placed.select("*", F.inline(CELLS))
     last_file = F.try_element_at("_last_file", F.col("var_alias"))
     return cells.where(F.isnull(last_file) | (F.col("_file_no") <= last_file)).select(*_PERSON, "var_alias", *_SOURCE)
